@@ -21,10 +21,8 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     stored_bytes = sum((table.data / folder).size_in_bytes() for folder in base.folders)
     task_count = max(1, math.ceil(stored_bytes / target_file_bytes))
 
-    partitions = table.layout.partitions()
-    folders = table.write_folders(
-        rows.withColumns(partitions).repartitionByRange(task_count, *partitions, *table.layout.keys)
-    )
+    order = [*table.layout.partition_columns, *table.layout.keys]
+    folders = table.write_folders(table.layout.with_partitions(rows).repartitionByRange(task_count, *order))
     if _checksum(table.read_folders(folders, base.schema)) != _checksum(rows):
         raise RuntimeError(f"compaction changed the rows of {table.name}; the table keeps its old files")
     table.publish(base, base.schema, folders, base.last_loads)

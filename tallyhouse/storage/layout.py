@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "key_block"
@@ -31,10 +31,14 @@ class Layout:
         run = F.call_function("div", F.coalesce(self.keys[0], F.lit(0)), F.lit(self.ids_per_block))
         return F.pmod(run, BLOCK_COUNT).cast("int")
 
-    def partitions(self) -> dict[str, Column]:
-        """The partition columns, outermost folder first."""
+    @property
+    def partition_columns(self) -> list[str]:
+        """Outermost folder first."""
+        return [YEAR, MONTH, BLOCK] if self.month_of else [BLOCK]
+
+    def with_partitions(self, rows: DataFrame) -> DataFrame:
         calendar = {YEAR: F.year(self.month_of), MONTH: F.month(self.month_of)} if self.month_of else {}
-        return {**calendar, BLOCK: self.block()}
+        return rows.withColumns({**calendar, BLOCK: self.block()})
 
 
 def partition_values(folder: str) -> dict[str, str]:

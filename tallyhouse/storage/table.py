@@ -145,7 +145,7 @@ class Table:
 
     def write_folders(self, partitioned: DataFrame) -> list[str]:
         """Write rows that already have their partition columns to new folders, which no reader sees yet."""
-        columns = list(self.layout.partitions())
+        columns = self.layout.partition_columns
         target = f"{WRITE_ID}={uuid4().hex[:16]}"
         ordered = partitioned.sortWithinPartitions(*columns, *self.layout.keys)
         ordered.write.partitionBy(*columns).parquet((self.data / target).path)
@@ -162,19 +162,18 @@ class Table:
 
     def register(self, snapshot: Snapshot) -> None:
         """Point the table's SQL name to ``snapshot``."""
-        partition_columns = [WRITE_ID, *self.layout.partitions()]
+        partition_columns = [WRITE_ID, *self.layout.partition_columns]
         publish_folders(self.name, self.data, snapshot.schema, partition_columns, snapshot.folders)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and failed writes, which can be expired once no job uses them."""
-        pattern = "/".join(f"{column}=*" for column in (WRITE_ID, *self.layout.partitions()))
+        pattern = "/".join(f"{column}=*" for column in (WRITE_ID, *self.layout.partition_columns))
         unused = set(self.data.glob(pattern)).difference(self.require_snapshot().folders)
         return [(self.data / folder).path for folder in sorted(unused)]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        partitions = self.layout.partitions()
         # Rebalancing gathers each folder's rows into few files and still splits a folder too large for one task.
-        return self.write_folders(rows.withColumns(partitions).hint("rebalance", *partitions))
+        return self.write_folders(self.layout.with_partitions(rows).hint("rebalance", *self.layout.partition_columns))
 
     def _inspect(self, changes: DataFrame) -> tuple[list[int], int]:
         """The blocks that ``changes`` touch, at most ``BLOCK_COUNT``, and their number of rows."""

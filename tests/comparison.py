@@ -43,7 +43,7 @@ def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> No
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    rows = map(tuple, frame.select(*columns or frame.columns).collect())
+    rows = map(tuple, frame.select(*columns or "*").collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
