@@ -9,7 +9,8 @@ from tallyhouse.functions.times import SECONDS_PER_DAY, days, seconds_between, t
 from tallyhouse.functions.votes import is_known, is_up
 from tallyhouse.operators.ordered import running_totals, with_next_row
 from tallyhouse.operators.sets import union_all
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import keep_keys
+from tallyhouse.storage.scratch import materialize_with
 
 
 def lifecycles(votes: DataFrame) -> DataFrame:
@@ -39,12 +40,19 @@ def effects(posts: DataFrame, votes: DataFrame, window_days: int = 7) -> DataFra
     Pairing bounties with events would be quadratic for a post with many of both. Instead each bounty reads its
     post's running event counts at three times, and takes their differences.
     """
-    starts = votes.where(is_known("post_id") & (F.col("vote_type_id") == BOUNTY_START))
-    readings = starts.select(
-        "post_id", "id", F.col("creation_date").alias("started_at"), F.explode(F.lit([-1, 0, 1])).alias("step")
-    ).withColumn("time", F.col("started_at") + days(window_days) * F.col("step"))
+    is_start, steps = F.col("vote_type_id") == BOUNTY_START, [-1, 0, 1]
+    relevant = votes.where(is_known("post_id") & (is_start | is_up()))
+    votes, start_count = materialize_with(relevant, "votes", F.count_if(is_start))
+    readings = (
+        votes.where(is_start)
+        .select("post_id", "id", F.col("creation_date").alias("started_at"), F.explode(F.lit(steps)).alias("step"))
+        .withColumn("time", F.col("started_at") + days(window_days) * F.col("step"))
+    )
 
-    events = _events_near(posts, votes, readings, window_days)
+    # Only the events in the window-long time slots that a bounty's readings span can count.
+    slot = time_slot(F.col("time"), window_days * SECONDS_PER_DAY).alias("slot")
+    spanned = readings.select("post_id", slot).distinct()
+    events = keep_keys(_events(posts, votes).select("*", slot), spanned, start_count * len(steps)).drop("slot")
     timeline = union_all([events, readings]).fillna(0, ["upvotes", "answers"])
     # A reading sorts before the events of its own time, so it counts exactly the earlier ones.
     order = ["time", F.desc_nulls_last("step"), "id"]
@@ -65,13 +73,10 @@ def effects(posts: DataFrame, votes: DataFrame, window_days: int = 7) -> DataFra
     )
 
 
-def _events_near(posts: DataFrame, votes: DataFrame, readings: DataFrame, window_days: int) -> DataFrame:
-    """The up votes and answers in the window-long time slots that a bounty's readings span; no other can count."""
+def _events(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """One row per up vote and per answer, with the post it belongs to."""
     time = F.col("creation_date").alias("time")
     upvotes = votes.where(is_up()).select("post_id", "id", time, F.lit(1).alias("upvotes"))
     answered = F.col("parent_id").alias("post_id")
     answers = posts.where(is_answer()).select(answered, "id", time, F.lit(1).alias("answers"))
-    slot = time_slot(F.col("time"), window_days * SECONDS_PER_DAY).alias("slot")
-    events = union_all([upvotes, answers]).select("*", slot)
-    spanned = readings.select("post_id", slot).distinct()
-    return salted_join(events, spanned, ["post_id", "slot"], "left_semi").drop("slot")
+    return union_all([upvotes, answers])

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import authors, bounties, dashboards, estimates, network, tags, threads, votes
+from tallyhouse.codes import FAVOURITE, TYPES_WITH_BOUNTY
 from tallyhouse.plans import silver
-from tallyhouse.plans.current import read_current_posts, read_current_votes
+from tallyhouse.plans.current import current_votes_of_types, read_current_posts, read_current_votes
 from tallyhouse.plans.queries import gold_vote_stats_all_years
 from tallyhouse.scope import DEFAULT_SCOPE
 from tallyhouse.sources.deliveries import read_votes
@@ -33,7 +34,8 @@ def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def votes_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same months of 2022 and 2023 side by side, for each vote type."""
-    return dashboards.year_over_year(silver.clean_votes(read_votes(spark, data_dir)), *DEFAULT_SCOPE.source_years)
+    silver_votes = silver.clean_vote_facts(read_votes(spark, data_dir))
+    return dashboards.year_over_year(silver_votes, *DEFAULT_SCOPE.source_years)
 
 
 def post_approval_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,8 @@ def vote_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounty_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bounty's start and close: what was offered, what was awarded and how long it ran."""
-    return bounties.lifecycles(read_current_votes(spark, data_dir, "user_id", "bounty_amount"))
+    bounty_votes = current_votes_of_types(read_votes(spark, data_dir), TYPES_WITH_BOUNTY, "user_id", "bounty_amount")
+    return bounties.lifecycles(bounty_votes)
 
 
 def bounty_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +139,7 @@ def user_answer_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_posts_by_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each post, the five posts most often favourited by the same people."""
-    return network.related_by_fans(read_current_votes(spark, data_dir, "user_id"))
+    return network.related_by_fans(current_votes_of_types(read_votes(spark, data_dir), [FAVOURITE], "user_id"))
 
 
 def approx_voted_posts(spark: SparkSession, data_dir: str) -> DataFrame:

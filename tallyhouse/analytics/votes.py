@@ -8,15 +8,15 @@ from tallyhouse.functions.posts import is_answer, is_question
 from tallyhouse.functions.times import time_slot
 from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_down, is_known, is_up, sum_vote_counts
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.operators.skew import salted_join
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.operators.skew import lookup_join
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
 WEEK = 7
 
 
 def approval_ranking(posts: DataFrame, votes: DataFrame) -> DataFrame:
     """Posts with up or down votes, ranked by the Wilson lower bound of their approval. Equal posts share a place."""
-    rated = materialize(
+    rated, post_count = materialize_counted(
         votes.where(is_up() | is_down())
         .groupBy("post_id")
         .agg(*count_votes())
@@ -28,7 +28,7 @@ def approval_ranking(posts: DataFrame, votes: DataFrame) -> DataFrame:
     # Ranking the distinct approvals instead of the posts avoids sorting all posts.
     levels = running_totals(rated.groupBy("approval").count(), [], [F.desc("approval")], ["count"])
     places = levels.select("approval", (F.col("running_count") - F.col("count") + 1).alias("place"))
-    return salted_join(rated, places, "approval").select(*rated.columns, "place")
+    return lookup_join(rated, places, post_count, "approval").select(*rated.columns, "place")
 
 
 def daily_trend(votes: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     votes = runner.read_landing(Location(spark, args.landing), VOTES)
     job = VOTE_STREAMS[args.job](_lake(spark, args), votes, _scope(args))
     if args.every:
-        runner.start(spark, job.trigger(processingTime=args.every)).awaitTermination()
+        runner.keep_running(spark, job, args.every).awaitTermination()
     else:
         runner.run_available(spark, job)
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.codes import ANSWER, QUESTION
 from tallyhouse.functions.times import days
 from tallyhouse.models.evaluation import report_quality
-from tallyhouse.operators.skew import salted_join
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
 EARLY_DAYS = 7
 HORIZON_DAYS = 60
@@ -24,6 +24,7 @@ def vote_phases(posts: DataFrame, votes: DataFrame) -> DataFrame:
     dated = posts.where(F.isnotnull("creation_date")).select(
         F.col("id").alias("post_id"), "post_type_id", F.col("creation_date").alias("posted_at")
     )
+    dated, post_count = materialize_counted(dated, "dated-posts")
     age = F.col("creation_date") - F.col("posted_at")
     phases = {
         "first_day_votes": age < days(1),
@@ -31,7 +32,7 @@ def vote_phases(posts: DataFrame, votes: DataFrame) -> DataFrame:
         "later_votes": (age >= days(EARLY_DAYS)) & (age < days(HORIZON_DAYS)),
     }
     counts = (
-        salted_join(votes.select("id", "post_id", "creation_date"), dated.drop("post_type_id"), "post_id")
+        lookup_join(votes.select("id", "post_id", "creation_date"), dated.drop("post_type_id"), post_count, "post_id")
         .groupBy("post_id")
         .agg(*(F.count_if(phase).alias(name) for name, phase in phases.items()))
     )

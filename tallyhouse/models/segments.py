@@ -23,14 +23,16 @@ def segment(lake: Lakehouse, activity: DataFrame, count: int = 5, seed: int = 1)
     number of authors. Each segment's centre and size are stored beside the model.
     """
     authors = materialize(activity.where("questions + answers > 0").select("user_id", *MEASURES), "authors")
-    if authors.isEmpty():
-        return authors.withColumn("segment", F.lit(0))
+    points, point_count = materialize_counted(authors.groupBy(*MEASURES).count(), "points")
 
     home = lake.models / "author_segments"
-    points = _with_point(authors.groupBy(*MEASURES).count())
-    learner = KMeans(k=count, weightCol="count", predictionCol="segment", seed=seed, maxIter=40, tol=1e-3)
-    learner.fit(points).write().overwrite().save((home / "model").path)
-    segmented = KMeansModel.load((home / "model").path).transform(_with_point(authors)).drop("features")
+    if point_count > 1:
+        learner = KMeans(k=count, weightCol="count", predictionCol="segment", seed=seed, maxIter=40, tol=1e-3)
+        learner.fit(_with_point(points)).write().overwrite().save((home / "model").path)
+        segmented = KMeansModel.load((home / "model").path).transform(_with_point(authors)).drop("features")
+    else:
+        # Spark's k-means fails unless it finds two different centres.
+        segmented = authors.withColumn("segment", F.lit(0))
 
     centres = [F.avg(F.log1p(name)).alias(f"centre_{name}") for name in MEASURES]
     write_output(segmented.groupBy("segment").agg(F.count("*").alias("authors"), *centres), home / "segments")

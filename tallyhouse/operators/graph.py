@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import every_salt, salt, salted_join, salted_lookups, salts_for
-from tallyhouse.storage.scratch import cached, materialize
+from tallyhouse.storage.scratch import cached, materialize, materialize_counted, materialize_with
 
 EDGES_PER_PARTITION = 500_000
 
@@ -24,13 +24,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     The rank of a node without outgoing edges is shared among all nodes, so the ranks add up to 1.
     """
-    edges = materialize(edges, "edges")
+    edges, edge_count = materialize_counted(edges, "edges")
     ends = union_all([edges.select(F.col("src").alias("node"), "weight"), edges.select(F.col("dst").alias("node"))])
-    nodes = materialize(
+    nodes, node_count = materialize_counted(
         ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), salts_for(F.count("weight")).alias("salts")),
         "nodes",
     )
-    edge_count, node_count = edges.count(), max(nodes.count(), 1)
+    if node_count == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
 
     # The edges are salted and partitioned once; an iteration then shuffles only ranks and their partial sums.
     links = (
@@ -44,16 +45,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         for _ in range(iterations):
             flows = links.join(ranks.select("node", every_salt("salts").alias("salt"), "rank"), ["node", "salt"])
             received = flows.select("dst", F.lit(0), F.col("rank") * F.col("share") * damping)
-            inflows = materialize(
+            inflows, total_inflow = materialize_with(
                 nodes.select("node", "salts", F.lit(0.0).alias("inflow"))
                 .union(received)
                 .groupBy("node")
                 .agg(F.max("salts").alias("salts"), F.sum("inflow").alias("inflow")),
                 "ranks",
+                F.sum("inflow"),
             )
             # Whatever did not flow along an edge, by teleport or for lack of edges, is spread evenly.
-            even_share = inflows.select((1 - F.sum("inflow")) / node_count).scalar()
-            ranks = inflows.withColumn("rank", F.col("inflow") + even_share)
+            ranks = inflows.withColumn("rank", F.col("inflow") + (1 - total_inflow) / node_count)
     return ranks.select("node", "rank")
 
 
@@ -110,15 +111,17 @@ def _best_modularity_gain(edges: DataFrame, max_edges: int, level: int) -> DataF
 
 def _contract(edges: DataFrame, choose_leaders: LeaderChoice) -> DataFrame:
     """Merge the nodes that share a leader, again and again until every node leads itself."""
-    edges = materialize(_undirected(edges.where("src != dst")), "edges")
-    max_edges = edges.count()
-    levels = [materialize(choose_leaders(edges, max_edges, 0), "leaders")]
-    while not levels[-1].where("node != leader").isEmpty():
-        ends = {"src": levels[-1].toDF("src", "src_leader"), "dst": levels[-1].toDF("dst", "dst_leader")}
-        merged = salted_lookups(edges, ends, max_edges).select("src_leader", "dst_leader", "weight")
-        edges = materialize(_undirected(merged.toDF("src", "dst", "weight")), "edges")
-        levels.append(materialize(choose_leaders(edges, max_edges, len(levels)), "leaders"))
-    return _name_groups(_final_leaders(levels[:-1] or levels, max_edges + 1), max_edges + 1)
+    edges, max_edges = materialize_counted(_undirected(edges.where("src != dst")), "edges")
+    levels, edge_count = [], max_edges
+    while True:
+        choice = choose_leaders(edges, edge_count, len(levels))
+        leaders, followers = materialize_with(choice, "leaders", F.expr("count_if(node != leader)"))
+        if followers == 0:
+            return _name_groups(_final_leaders(levels or [leaders], max_edges + 1), max_edges + 1)
+        levels.append(leaders)
+        ends = {"src": leaders.toDF("src", "src_leader"), "dst": leaders.toDF("dst", "dst_leader")}
+        merged = salted_lookups(edges, ends, edge_count).select("src_leader", "dst_leader", "weight")
+        edges, edge_count = materialize_counted(_undirected(merged.toDF("src", "dst", "weight")), "edges")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.hashing import digest
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.skew import salted_join, salted_lookups
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
 BUSY_MEMBER_ITEMS = 16
 
@@ -28,8 +28,7 @@ def top_overlaps(memberships: DataFrame, count: int) -> DataFrame:
     Ties go to the smaller item. The result also has ``place`` and both items' member counts, ``size`` and
     ``other_size``.
     """
-    memberships = materialize(memberships.select("item", "member").distinct(), "memberships")
-    membership_count = memberships.count()
+    memberships, membership_count = materialize_counted(memberships.select("item", "member").distinct(), "memberships")
     degrees = {
         "item": memberships.groupBy("item").agg(F.count("*").alias("size")),
         "member": memberships.groupBy("member").agg(F.count("*").alias("reach")).where("reach > 1"),

@@ -18,6 +18,10 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def fits_broadcast(key_count: int) -> bool:
+    return key_count <= MAX_BROADCAST_KEYS
+
+
 def salts_for(row_count: Column) -> Column:
     """Over how many tasks to spread a key with this many rows."""
     return F.least(F.ceil(row_count / ROWS_PER_SALT), F.lit(MAX_SALTS))
@@ -91,13 +95,23 @@ def salted_lookups(skewed: DataFrame, lookups: Mapping[str, DataFrame], row_coun
     return joined
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """The rows that match one of ``keys``, a DataFrame of ``key_count`` rows of numeric key columns.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, lookup_count: int, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` of at most ``lookup_count`` short, fixed-width rows.
 
-    A few keys are broadcast, which filters ``rows`` as they are scanned. Many keys take a salted join.
+    A small lookup is broadcast, so that ``rows`` are not shuffled at all. A large one takes a salted join.
     """
-    if key_count <= MAX_BROADCAST_KEYS:
-        matching = rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    else:
-        matching = salted_join(rows, keys, keys.columns, "left_semi")
-    return matching.select(rows.columns)
+    if fits_broadcast(lookup_count):
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that match one of ``keys``, at most ``key_count`` rows of numeric key columns."""
+    return lookup_join(rows, keys, key_count, keys.columns, "left_semi").select(rows.columns)
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """``keep_keys`` if that takes no shuffle, else all rows. For a job that discards the other keys later anyway."""
+    return keep_keys(rows, keys, key_count) if fits_broadcast(key_count) else rows

@@ -1,13 +1,36 @@
-"""The row logic of a merge, apart from any storage."""
+"""The row logic of a merge, apart from any storage.
+
+As in SQL's MERGE, an update replaces the rows with its keys however old it is, and null keys match nothing.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _has_null(keys: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, keys))
+
+
+def repeats_key(keys: Sequence[str]) -> Column:
+    """True for all rows of a key but one. Rows that come straight from grouping by the key are not shuffled again."""
+    return (F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) > 1) & ~_has_null(keys)
+
 
-from pyspark.sql import DataFrame
+def not_updated(target: DataFrame, few_updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``target`` rows that stay, filtered where they are read. The updates' keys must fit a broadcast."""
+    return target.join(F.broadcast(few_updates.select(*keys)), list(keys), "left_anti").select(target.columns)
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the ``target`` rows that share ``keys`` with an update, and add the other updates.
+    """The ``target`` rows that stay and all ``updates``, however many, partitioned into ranges of ``keys``.
 
-    As in SQL's MERGE, an update wins however old it is, and null keys match nothing.
+    One shuffle both matches the rows and arranges them for writing, where a join would need a second one.
     """
-    return target.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates).select(target.columns)
+    both = target.withColumn("_update", F.lit(False)).unionByName(updates.withColumn("_update", F.lit(True)))
+    is_updated = F.max("_update").over(Window.partitionBy(*keys)) & ~_has_null(keys)
+    marked = both.repartitionByRange(*keys).withColumn("_stays", F.col("_update") | ~is_updated)
+    return marked.where("_stays").select(target.columns)

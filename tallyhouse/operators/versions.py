@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.operators.skew import keep_keys
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_with
 
 
 def latest_version(rows: DataFrame, key: str, time: Column, columns: Sequence[str]) -> DataFrame:
@@ -40,13 +40,11 @@ def latest_version_without(rows: DataFrame, key: str, time: Column, columns: Seq
         F.max(F.struct(*rank, F.bitwise_not(content).alias("_content"))).alias("least"),
     )
     undecided = F.col("greatest._content") != F.bitwise_not("least._content")
-    winners = materialize(
-        extremes.select(key, *(f"greatest.{name}" for name in columns), undecided.alias("_undecided")), "versions"
-    )
-
-    undecided_keys = winners.where("_undecided").select(key)
-    undecided_count = undecided_keys.count()
+    winners = extremes.select(key, *(f"greatest.{name}" for name in columns), undecided.alias("_undecided"))
+    winners, undecided_count = materialize_with(winners, "versions", F.count_if("_undecided"))
     if undecided_count == 0:
         return winners.drop("_undecided")
+
+    undecided_keys = winners.where("_undecided").select(key)
     decided_by_bulk = latest_version(keep_keys(rows, undecided_keys, undecided_count), key, time, columns)
     return winners.where("NOT _undecided").drop("_undecided").unionByName(materialize(decided_by_bulk, "ties"))

@@ -1,8 +1,12 @@
 """The newest version of every post and vote, across all files and months. The analyses and models start here."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, net_votes
+from tallyhouse.operators.skew import prefilter
 from tallyhouse.operators.versions import latest_version, latest_version_without
 from tallyhouse.sources.datasets import POSTS, VOTES
 from tallyhouse.sources.deliveries import read_posts, read_votes
@@ -30,6 +34,13 @@ def current_votes(raw_votes: DataFrame, *further_columns: str) -> DataFrame:
     return latest_version(versions, "id", VOTES.version_time(), columns)
 
 
+def current_votes_of_types(raw_votes: DataFrame, types: Sequence[int], *further_columns: str) -> DataFrame:
+    """The ``current_votes`` of some rare ``types``. Only an id that was ever delivered with one of them can qualify."""
+    is_wanted = F.col("vote_type_id").isin(*types)
+    ids = raw_votes.where(is_wanted).select("id")
+    return current_votes(prefilter(raw_votes, ids, ids.count()), *further_columns).where(is_wanted)
+
+
 def with_vote_totals(posts: DataFrame, votes: DataFrame) -> DataFrame:
     """Add each post's ``upvotes``, ``downvotes``, ``total_votes`` and their balance ``net``; 0 without votes."""
     totals = votes.groupBy("post_id").agg(*count_votes()).withColumnRenamed("post_id", "id")

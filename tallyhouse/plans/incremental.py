@@ -1,5 +1,7 @@
 """Keeping Gold exact by recomputing only the posts that a load touches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import keep_keys
 from tallyhouse.plans import gold, silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import LOAD_NO
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.lakehouse import Lakehouse
@@ -30,8 +33,8 @@ def apply_load(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE) -> Non
     with cached(silver.clean_posts(load.posts, scope)) as posts, cached(silver.clean_votes(load.votes, scope)) as votes:
         if not lake.silver_votes.has_load(load.number):
             write_output(touched_posts(posts, votes, lake.silver_votes.lookup(votes)), touched)
-        lake.silver_posts.merge(silver.stamped(posts), load.number)
-        lake.silver_votes.merge(silver.stamped(votes), load.number)
+        changes = [(lake.silver_posts, posts), (lake.silver_votes, votes)]
+        side_by_side(lake.spark, [partial(table.merge, silver.stamped(rows), load.number) for table, rows in changes])
     refresh_posts(lake, lake.spark.read.schema("post_id bigint").parquet(touched.path), scope, load.number)
 
 

@@ -149,7 +149,7 @@ def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's votes per post and month, also for the posts that Silver lacks and Gold therefore leaves out."""
-    return gold.monthly_votes(silver.clean_votes(read_votes(spark, data_dir)))
+    return gold.monthly_votes(silver.clean_vote_facts(read_votes(spark, data_dir)))
 
 
 def gold_vote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,13 +160,13 @@ def gold_vote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_vote_stats_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote statistics per post and month for every year in Silver, without storing anything."""
     load = first_load(spark, data_dir)
-    return gold.vote_stats(silver.clean_post_counters(load.posts), silver.clean_votes(load.votes))
+    return gold.vote_stats(silver.clean_post_counters(load.posts), silver.clean_vote_facts(load.votes))
 
 
 def posts_with_monthly_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver post with its monthly vote counts, including the posts that nobody voted on."""
     load = first_load(spark, data_dir)
-    return gold.posts_with_votes(silver.clean_post_counters(load.posts), silver.clean_votes(load.votes))
+    return gold.posts_with_votes(silver.clean_post_counters(load.posts), silver.clean_vote_facts(load.votes))
 
 
 def gold_vote_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

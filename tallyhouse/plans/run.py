@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import partial
 
 from tallyhouse.plans import bronze, gold, silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import DATASETS
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.lakehouse import Lakehouse
@@ -30,11 +32,10 @@ def _begin(step: str, should_stop: StopCheck) -> None:
     log.info("starting %s", step)
 
 
-def run_bronze(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE, should_stop: StopCheck = _never) -> None:
+def run_bronze(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE) -> None:
     """Replace the Bronze years of posts and votes with those of ``load``."""
-    for dataset in DATASETS:
-        _begin(f"bronze.{dataset.name}", should_stop)
-        bronze.ingest(lake, dataset, load.rows[dataset.name], scope.source_years)
+    jobs = [partial(bronze.ingest, lake, dataset, load.rows[dataset.name], scope.source_years) for dataset in DATASETS]
+    side_by_side(lake.spark, jobs)
 
 
 def stored_load(lake: Lakehouse, scope: Scope = DEFAULT_SCOPE, load_no: int | None = None) -> Load:
@@ -59,7 +60,8 @@ def run_load(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE, should_s
     """Take one load through all three layers. A layer that fails twice fails the run, and no later one starts."""
     run_time = datetime.now(timezone.utc)
     lake.prepare()
-    _with_one_retry("bronze", lambda: run_bronze(lake, load, scope, should_stop))
+    _begin("bronze", should_stop)
+    _with_one_retry("bronze", lambda: run_bronze(lake, load, scope))
     _with_one_retry("silver", lambda: run_silver(lake, scope, load.number, run_time, should_stop))
     _begin("gold", should_stop)
     _with_one_retry("gold", lambda: gold.refresh(lake, scope, load.number, run_time))
@@ -78,8 +80,10 @@ def catch_up(
 def rebuild(lake: Lakehouse, load: Load, scope: Scope) -> None:
     """Replace Silver and Gold with what ``load`` alone gives under ``scope``, for instance to widen the months."""
     run_time = datetime.now(timezone.utc)
-    lake.silver_posts.replace(silver.stamped(silver.clean_posts(load.posts, scope), run_time), load.number)
-    lake.silver_votes.replace(silver.stamped(silver.clean_votes(load.votes, scope), run_time), load.number)
+    posts = silver.stamped(silver.clean_posts(load.posts, scope), run_time)
+    votes = silver.stamped(silver.clean_votes(load.votes, scope), run_time)
+    contents = [(lake.silver_posts, posts), (lake.silver_votes, votes)]
+    side_by_side(lake.spark, [partial(table.replace, rows, load.number) for table, rows in contents])
     lake.vote_stats.replace(gold.with_lineage(gold.derive(lake, scope), load.number, run_time), load.number)
 
 

@@ -11,6 +11,7 @@ So an id whose 2023 version leaves the months falls back to its 2022 version, bu
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tallyhouse.functions.times import day_text
 from tallyhouse.functions.votes import or_unknown
 from tallyhouse.operators.sets import union_all
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import POSTS, SOURCE_YEAR, VOTES, Dataset
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.lakehouse import Lakehouse
@@ -66,14 +68,15 @@ def in_months(creation_date: Column, scope: Scope) -> Column:
     return F.month(creation_date).isin(*scope.months)
 
 
-def newest_per_file(raw: DataFrame, dataset: Dataset, scope: Scope) -> DataFrame:
+def newest_per_file(raw: DataFrame, dataset: Dataset, scope: Scope, *further_aggregates: Column) -> DataFrame:
     """Step 1, as one row per ``id`` with each file's newest version, which ``file_versions`` selects.
 
     Holding the years side by side lets all three steps share a single shuffle. Also works on a stream.
     """
     version = F.struct(dataset.version_time().alias("_time"), *(name for name in raw.columns if name != "id"))
     newest = [F.max(F.when(F.col(SOURCE_YEAR) == year, version)).alias(f"_in_{year}") for year in scope.source_years]
-    return raw.where(dataset.is_usable() & F.col(SOURCE_YEAR).isin(*scope.source_years)).groupBy("id").agg(*newest)
+    versions = raw.where(dataset.is_usable() & F.col(SOURCE_YEAR).isin(*scope.source_years))
+    return versions.groupBy("id").agg(*newest, *further_aggregates)
 
 
 def file_versions(scope: Scope) -> list[Column]:
@@ -111,10 +114,19 @@ def deduplicate_files(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_S
     return versions.where(F.isnotnull(SOURCE_YEAR))
 
 
+def blank_outside_months(raw: DataFrame, dataset: Dataset, scope: Scope) -> DataFrame:
+    """Empty the payload of the versions that step 2 drops, so that it is not shuffled.
+
+    Such a version still displaces older ones, but its creation date alone tells it from every version that is kept.
+    """
+    is_wanted = in_months(F.col("creation_date"), scope)
+    return raw.withColumns({name: F.when(is_wanted, F.col(name)) for name in dataset.payload if name in raw.columns})
+
+
 def deduplicate(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The raw rows that are left after all three steps: one per id."""
-    survivors = unpack_version(newest_per_file(raw, dataset, scope), surviving_version(dataset, scope))
-    return survivors.where(F.isnotnull(SOURCE_YEAR))
+    versions = newest_per_file(blank_outside_months(raw, dataset, scope), dataset, scope)
+    return unpack_version(versions, surviving_version(dataset, scope)).where(F.isnotnull(SOURCE_YEAR))
 
 
 def bounty_medians(raw_votes: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -129,9 +141,8 @@ def bounty_medians(raw_votes: DataFrame, years: Sequence[int]) -> DataFrame:
     )
 
 
-def vote_columns(bounty: Column) -> list[Column]:
-    """The Silver columns of a raw vote. User and bounty are kept only for the vote types that carry them."""
-    vote_type = F.col("vote_type_id")
+def vote_fact_columns() -> list[Column]:
+    """The Silver columns that every raw vote has."""
     return [
         F.col("id"),
         or_unknown("post_id").alias("post_id_clean"),
@@ -139,6 +150,14 @@ def vote_columns(bounty: Column) -> list[Column]:
         F.col("creation_date").alias("creation_ts"),
         day_text(F.col("creation_date")).alias("creation_date_str"),
         F.year("creation_date").alias("creation_year"),
+    ]
+
+
+def vote_columns(bounty: Column) -> list[Column]:
+    """All Silver columns of a raw vote. User and bounty are kept only for the vote types that carry them."""
+    vote_type = F.col("vote_type_id")
+    return [
+        *vote_fact_columns(),
         F.when(vote_type.isin(*TYPES_WITH_USER), or_unknown("user_id")).otherwise(UNKNOWN).alias("user_id_clean"),
         F.when(vote_type.isin(*TYPES_WITH_BOUNTY), bounty.cast("double")).alias("bounty_amount_clean"),
     ]
@@ -146,8 +165,9 @@ def vote_columns(bounty: Column) -> list[Column]:
 
 def post_columns(raw_columns: Sequence[str]) -> list[Column]:
     """The Silver columns of a raw post that has ``raw_columns``. A value too large for its type becomes null."""
+    typed = [f"try_cast({raw} AS {kind}) AS {name}" for raw, (name, kind) in POST_COLUMNS.items() if raw in raw_columns]
     return [
-        *(F.col(raw).try_cast(kind).alias(name) for raw, (name, kind) in POST_COLUMNS.items() if raw in raw_columns),
+        *map(F.expr, typed),
         day_text(F.col("creation_date")).alias("creation_date_str"),
         F.year("creation_date").alias("year"),
     ]
@@ -165,12 +185,13 @@ def clean_votes(raw_votes: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame
     return type_votes(deduplicate(raw_votes, VOTES, scope), medians).drop(SOURCE_YEAR)
 
 
+def clean_vote_facts(raw_votes: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """``clean_votes`` without user and bounty, which is all that counting votes needs."""
+    return deduplicate(up_to_column(raw_votes, "creation_date"), VOTES, scope).select(vote_fact_columns())
+
+
 def clean_posts(raw_posts: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The Silver rows of a load of raw posts."""
-    if "body" in raw_posts.columns:
-        # A version outside the months can displace others but is never kept. Its creation date already tells it
-        # from every version that is, so its body need not be shuffled.
-        raw_posts = raw_posts.withColumn("body", F.when(in_months(F.col("creation_date"), scope), F.col("body")))
     return deduplicate(raw_posts, POSTS, scope).select(post_columns(raw_posts.columns))
 
 
@@ -189,7 +210,10 @@ def merge_load(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE, run_ti
 
     A cleaned row replaces the stored one even if it is older, and a row that cleaning drops deletes nothing.
     """
-    if POSTS.name in load.rows:
-        lake.silver_posts.merge(stamped(clean_posts(load.posts, scope), run_time), load.number)
-    if VOTES.name in load.rows:
-        lake.silver_votes.merge(stamped(clean_votes(load.votes, scope), run_time), load.number)
+    steps = {POSTS.name: (clean_posts, lake.silver_posts), VOTES.name: (clean_votes, lake.silver_votes)}
+
+    def merge(dataset: str) -> None:
+        clean, table = steps[dataset]
+        table.merge(stamped(clean(load.rows[dataset], scope), run_time), load.number)
+
+    side_by_side(lake.spark, [partial(merge, dataset) for dataset in load.rows])

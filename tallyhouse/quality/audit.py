@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from tallyhouse.codes import UNKNOWN
 from tallyhouse.functions.times import year_and_month
 from tallyhouse.operators.sets import union_all
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans import silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.sources.datasets import SOURCE_YEAR, Dataset
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
+from tallyhouse.storage.scratch import materialize_counted
 
 KEPT = "kept"
-_POSITION = ["_file", "source_row"]
 
 
 def _fate_on_arrival(dataset: Dataset, scope: Scope) -> Column:
@@ -26,40 +27,39 @@ def _fate_on_arrival(dataset: Dataset, scope: Scope) -> Column:
     return fate
 
 
-def _fates_of_file_winners(rows: DataFrame, dataset: Dataset, scope: Scope) -> DataFrame:
-    version = F.col("version")
-    fate = (
-        F.when(version["creation_date"].isNull(), "null_date")
-        .when(~silver.in_months(version["creation_date"], scope), "outside_months")
-        .when(version[SOURCE_YEAR] != F.col("surviving_year"), "superseded_across_years")
-        .otherwise(KEPT)
-    )
+def _contests(rows: DataFrame, dataset: Dataset, scope: Scope) -> DataFrame:
+    """For each id with several rows: the ``_place`` of each file's winner, and the file whose winner survives."""
+    winners = F.array_compact(F.array(*(version["_place"] for version in silver.file_versions(scope))))
+    surviving_year = silver.surviving_version(dataset, scope)[SOURCE_YEAR]
     return (
-        silver.newest_per_file(rows, dataset, scope)
-        .withColumn("surviving_year", silver.surviving_version(dataset, scope)[SOURCE_YEAR])
-        .select("surviving_year", F.explode(F.array(*silver.file_versions(scope))).alias("version"))
-        .where(version.isNotNull())
-        .select(*(version[name].alias(name) for name in _POSITION), fate.alias("_fate"))
+        silver.newest_per_file(rows, dataset, scope, F.count("*").alias("row_count"))
+        .where(F.col("row_count") > 1)
+        .select("id", winners.alias("_winners"), surviving_year.alias("_surviving_year"))
     )
 
 
 def row_fates(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every row of ``raw`` with its ``fate`` in Silver's cleaning, its ``source_file`` and its ``source_row``.
 
-    ``raw`` must be read straight from Parquet files. A row's place in its file tells identical copies apart, and
-    joining on it spreads the work evenly however often an id repeats.
+    ``raw`` must be read straight from Parquet files, because a row's place in its file tells identical copies apart.
+    Most ids have a single row, whose fate follows from that row alone.
     """
-    rows = raw.select(
-        *dataset.schema.names,
-        F.xxhash64("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("source_row"),
-        F.col("_metadata.file_path").alias("source_file"),
-    )
-    fate = F.coalesce(_fate_on_arrival(dataset, scope), "_fate", F.lit("superseded_in_year"))
-    winners = _fates_of_file_winners(rows.drop("source_file"), dataset, scope)
-    return rows.join(winners, _POSITION, "left").select(
-        *dataset.schema.names, fate.alias("fate"), "source_file", "source_row"
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    place = F.shiftright(F.xxhash64(file), 1) + row
+    columns = dataset.schema.names
+    rows = raw.select(*columns, place.alias("_place"), file.alias("source_file"), row.alias("source_row"))
+    contests, count = materialize_counted(_contests(rows.select(*columns, "_place"), dataset, scope), "contests")
+
+    fate = (
+        _fate_on_arrival(dataset, scope)
+        .when(~F.array_contains("_winners", F.col("_place")), "superseded_in_year")
+        .when(F.isnull("creation_date"), "null_date")
+        .when(~silver.in_months(F.col("creation_date"), scope), "outside_months")
+        .when(F.col(SOURCE_YEAR) != F.col("_surviving_year"), "superseded_across_years")
+        .otherwise(KEPT)
     )
+    judged = lookup_join(rows, contests, count, "id", "left")
+    return judged.select(*columns, fate.alias("fate"), "source_file", "source_row")
 
 
 def audit_rows(lake: Lakehouse, raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql.types import BinaryType, DataType, IntegralType, TimestampNTZTy
 from tallyhouse.functions.hashing import digest
 from tallyhouse.functions.times import year_and_month
 from tallyhouse.operators.sets import union_all
+from tallyhouse.operators.skew import prefilter
 from tallyhouse.sources.datasets import LOAD_NO, SOURCE_YEAR, VOTES, Dataset
+from tallyhouse.storage.scratch import materialize_counted
 
 
 def _cell(position: int, value: Column, data_type: DataType) -> Column:
@@ -47,19 +49,25 @@ def version_conflicts(raw: DataFrame, dataset: Dataset) -> DataFrame:
         digest(F.col(name)).alias(name) if isinstance(kind, BinaryType) else F.col(name)
         for name, kind in dataset.fields
     ]
-    copies = raw.where(F.isnotnull("id")).groupBy(*content, SOURCE_YEAR).count()
+    rows = raw.where(F.isnotnull("id"))
+    repeated_ids, count = materialize_counted(rows.groupBy("id").count().where("count > 1").select("id"), "repeated")
+    versions = (
+        prefilter(rows, repeated_ids, count)
+        .groupBy(*content)
+        .agg(F.count("*").alias("copies"), F.collect_set(SOURCE_YEAR).alias("years"))
+    )
 
     # Among the versions of the newest time, the greatest differs from the least exactly if there are two.
-    version, time = F.struct(*dataset.columns), dataset.version_time()
+    version, time = F.struct(*dataset.columns[1:]), dataset.version_time()
     age = F.expr("TIMESTAMP_NTZ '1970-01-01'") - time
     greatest = F.max(F.struct(time, version.alias("version")))["version"]
     least = F.min(F.struct(time.isNull(), age, version.alias("version")))["version"]
     return (
-        copies.groupBy("id")
+        versions.groupBy("id")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count_distinct(version).alias("version_count"),
-            F.size(F.collect_set(SOURCE_YEAR)).cast("bigint").alias("file_count"),
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("version_count"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("years")))).cast("bigint").alias("file_count"),
             (greatest != least).alias("tied"),
         )
         .where(F.col("version_count") > 1)

@@ -42,7 +42,7 @@ def gold_vote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Silver votes reach Gold, and why the others vanish."""
     raw_posts = read_posts(spark, data_dir)
     silver_posts = silver.clean_posts(silver.up_to_column(raw_posts, "last_activity_date"))
-    return audit.vote_coverage(raw_posts, silver_posts, silver.clean_votes(read_votes(spark, data_dir)))
+    return audit.vote_coverage(raw_posts, silver_posts, silver.clean_vote_facts(read_votes(spark, data_dir)))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

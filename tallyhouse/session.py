@@ -1,8 +1,10 @@
-"""Spark session settings for the jobs."""
+"""The Spark session of the jobs: its settings, and running several jobs in it at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -36,3 +38,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+    """Run independent jobs at once, so that executors do not idle while one of them plans or commits.
+
+    All are awaited before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for outcome in outcomes:
+        outcome.result()

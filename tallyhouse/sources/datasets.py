@@ -26,12 +26,14 @@ class Dataset:
     """A raw dataset. The order of its ``fields`` breaks ties between versions of the same time.
 
     ``time_columns`` date a version: the first one that is not null counts. A row without its ``required`` columns,
-    or with one of the ``excluded_ids``, is no version of anything.
+    or with one of the ``excluded_ids``, is no version of anything. The ``payload`` columns can only break ties
+    between versions that also share their creation date.
     """
 
     name: str
     fields: tuple[tuple[str, DataType], ...]
     time_columns: tuple[str, ...]
+    payload: tuple[str, ...]
     required: tuple[str, ...]
     excluded_ids: tuple[int, ...]
     first_load_table: str
@@ -89,6 +91,7 @@ VOTES = Dataset(
         ("bounty_amount", IntegerType()),
     ),
     time_columns=("creation_date",),
+    payload=("post_id", "vote_type_id", "user_id", "bounty_amount"),
     required=("id", "creation_date"),
     excluded_ids=(),
     first_load_table="raw_votes",
@@ -122,6 +125,7 @@ POSTS = Dataset(
         ("parent_id", LongType()),
     ),
     time_columns=("last_activity_date", "creation_date"),
+    payload=("body", "title", "tags", "content_license"),
     required=("id",),
     excluded_ids=ARTIFICIAL_POST_IDS,
     first_load_table="raw_posts",

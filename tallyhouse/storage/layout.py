@@ -40,6 +40,10 @@ class Layout:
         calendar = {YEAR: F.year(self.month_of), MONTH: F.month(self.month_of)} if self.month_of else {}
         return rows.withColumns({**calendar, BLOCK: self.block()})
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """``with_partitions``, each folder's rows gathered for few files. One too large for a task is still split."""
+        return self.with_partitions(rows).hint("rebalance", *self.partition_columns)
+
 
 def partition_values(folder: str) -> dict[str, str]:
     """The partition values that a relative path such as ``a=1/b=2`` spells out."""

@@ -6,9 +6,11 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.storage.files import Location
 
@@ -44,6 +46,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, together with the value of one aggregate over the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")), label)
+    return stored, observation.get["measure"]
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    return materialize_with(rows, label, F.count("*"))
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Hand ``rows`` to the session ``spark`` through a new scratch folder, which is removed after the block."""

@@ -11,21 +11,22 @@ A job that fails before that leaves the table as it was. A table takes one write
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.skew import MAX_BROADCAST_KEYS
-from tallyhouse.operators.upsert import upsert
+from tallyhouse.operators.skew import fits_broadcast
+from tallyhouse.operators.upsert import not_updated, repeats_key, upsert
 from tallyhouse.storage.catalog import publish_folders
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.layout import BLOCK, YEAR, Layout, partition_values
 from tallyhouse.storage.outputs import no_rows
-from tallyhouse.storage.scratch import cached
+from tallyhouse.storage.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +47,10 @@ class Snapshot:
     def schema(self) -> StructType:
         return StructType.fromJson(self.schema_json)
 
+    def has_load(self, feed: str, load_no: int | None) -> bool:
+        """Whether the numbered load, or a later one, is already merged. Loads without a number never are."""
+        return load_no is not None and feed in self.last_loads and self.last_loads[feed] >= load_no
+
     def folders_with(self, partition_column: str, values: Collection[int]) -> list[str]:
         return [folder for folder in self.folders if int(partition_values(folder)[partition_column]) in values]
 
@@ -82,12 +87,8 @@ class Table:
         return self.snapshot() is not None
 
     def has_load(self, load_no: int | None) -> bool:
-        """Whether the numbered load, or a later one, is already merged. Loads without a number never are."""
-        if load_no is None:
-            return False
         snapshot = self.snapshot()
-        last_load = snapshot.last_loads.get(self.feed) if snapshot else None
-        return last_load is not None and last_load >= load_no
+        return snapshot is not None and snapshot.has_load(self.feed, load_no)
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, unaffected by later writes. ``years`` prunes a table partitioned by month."""
@@ -95,12 +96,16 @@ class Table:
         folders = snapshot.folders if years is None else snapshot.folders_with(YEAR, years)
         return self.read_folders(folders, snapshot.schema)
 
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the blocks into which the first key column of ``wanted`` falls."""
+        return self._read_blocks(wanted.agg(F.collect_set(self.layout.block())).first()[0])
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose first key column occurs in ``wanted``. Other blocks are not opened."""
-        snapshot, key = self.require_snapshot(), self.layout.keys[0]
+        key = self.layout.keys[0]
         blocks, count = wanted.agg(F.collect_set(self.layout.block()), F.count("*")).first()
-        ids = F.broadcast(wanted.select(key)) if count <= MAX_BROADCAST_KEYS else wanted.select(key)
-        stored = self.read_folders(snapshot.folders_with(BLOCK, blocks), snapshot.schema)
+        ids = F.broadcast(wanted.select(key)) if fits_broadcast(count) else wanted.select(key)
+        stored = self._read_blocks(blocks)
         return stored.join(ids, key, "left_semi").select(stored.columns)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -109,11 +114,26 @@ class Table:
             return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(*((self.data / folder).path for folder in folders))
 
-    def replace(self, rows: DataFrame, load_no: int | None = None) -> None:
-        """Make ``rows``, which must be unique by key, the whole table. Loads merged before count as not merged."""
-        base = self.snapshot()
+    def replace(self, rows: DataFrame, load_no: int | None = None) -> int:
+        """Make ``rows``, which must be unique by key, the whole table, and return their number.
+
+        Loads merged before count as not merged.
+        """
+        base, written = self.snapshot(), Observation()
         self._check_columns(base, rows.schema)
-        self.publish(base, rows.schema, self._write(rows), _advanced({}, self.feed, load_no))
+        folders = self.write_folders(self.layout.rebalanced(rows).observe(written, F.count("*").alias("rows")))
+        self.publish(base, rows.schema, folders, _advanced({}, self.feed, load_no))
+        return written.get["rows"]
+
+    def append(self, rows: DataFrame, load_no: int) -> None:
+        """Add ``rows`` without reading the stored ones or checking keys. A repeated ``load_no`` is skipped."""
+        base = self.snapshot()
+        if base is None:
+            self.replace(rows, load_no)
+        elif not base.has_load(self.feed, load_no):
+            self._check_columns(base, rows.schema)
+            folders = [*base.folders, *self.write_folders(self.layout.rebalanced(rows))]
+            self.publish(base, base.schema, folders, _advanced(base.last_loads, self.feed, load_no))
 
     def merge(self, changes: DataFrame, load_no: int | None = None, match_on: Sequence[str] | None = None) -> int:
         """Create the table from ``changes``, or replace the stored rows they match and insert the rest.
@@ -123,22 +143,18 @@ class Table:
         already has is skipped, so a repeated or retried load has no effect. Only the blocks that hold a changed
         key are rewritten. Returns the number of changes applied.
         """
-        if self.has_load(load_no):
-            log.info("%s already holds load %s", self.name, load_no)
-            return 0
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
         base = self.snapshot()
         if base is None:
-            self.replace(_without_deleted(changes), load_no)
-            return self.read().count()
+            return self.replace(_without_deleted(changes), load_no)
+        if base.has_load(self.feed, load_no):
+            log.info("%s already holds load %s", self.name, load_no)
+            return 0
 
         self._check_columns(base, changes.drop(DELETED).schema)
-        with cached(changes):
-            blocks, change_count = self._inspect(changes)
+        with self._checked(changes) as (changes, blocks, change_count):
             outdated = base.folders_with(BLOCK, blocks)
-            stored = self.read_folders(outdated, base.schema).withColumn(DELETED, F.lit(False))
-            written = self._write(_without_deleted(upsert(stored, changes, match_on or self.layout.keys)))
+            stored = self.read_folders(outdated, base.schema)
+            written = self.write_folders(self._merged(stored, changes, change_count, match_on or self.layout.keys))
         folders = [*set(base.folders).difference(outdated), *written]
         self.publish(base, base.schema, folders, _advanced(base.last_loads, self.feed, load_no))
         return change_count
@@ -171,23 +187,36 @@ class Table:
         unused = set(self.data.glob(pattern)).difference(self.require_snapshot().folders)
         return [(self.data / folder).path for folder in sorted(unused)]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        # Rebalancing gathers each folder's rows into few files and still splits a folder too large for one task.
-        return self.write_folders(self.layout.with_partitions(rows).hint("rebalance", *self.layout.partition_columns))
-
-    def _inspect(self, changes: DataFrame) -> tuple[list[int], int]:
-        """The blocks that ``changes`` touch, at most ``BLOCK_COUNT``, and their number of rows."""
-        keys = list(self.layout.keys)
-        has_whole_key = ~F.array_contains(F.array(*map(F.isnull, keys)), True)
-        blocks, change_count, repeated_keys = (
-            changes.groupBy(*keys)
-            .agg(F.count("*").alias("_rows"))
-            .agg(F.collect_set(self.layout.block()), F.sum("_rows"), F.count_if(has_whole_key & (F.col("_rows") > 1)))
-            .first()
+    def _read_blocks(self, blocks: Collection[int]) -> DataFrame:
+        snapshot = self.require_snapshot()
+        return self.read_folders(snapshot.folders_with(BLOCK, blocks), snapshot.schema)
+
+    @contextmanager
+    def _checked(self, changes: DataFrame) -> Iterator[tuple[DataFrame, list[int], int]]:
+        """Compute ``changes`` once, refusing repeated keys. Gives them with the blocks they touch and their number."""
+        observation = Observation()
+        observed = changes.withColumn("_repeat", repeats_key(self.layout.keys)).observe(
+            observation, F.collect_set(self.layout.block()), F.count("*"), F.count_if("_repeat")
         )
-        if repeated_keys:
-            raise ValueError(f"cannot merge into {self.name}: {repeated_keys} keys occur more than once")
-        return blocks, change_count or 0
+        with staged(observed.drop("_repeat"), self.location.spark) as computed:
+            blocks, change_count, repeats = observation.get.values()
+            if repeats:
+                raise ValueError(f"cannot merge into {self.name}: keys occur more than once, in {repeats} extra rows")
+            yield computed, blocks, change_count
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, change_count: int, keys: Sequence[str]) -> DataFrame:
+        """The new content of the touched blocks, arranged for ``write_folders``.
+
+        If the changes are few, the stored rows are copied without a shuffle and the new ones get files of their own,
+        which ``compaction`` later folds in. Otherwise all rows are shuffled once.
+        """
+        layout = self.layout
+        if fits_broadcast(change_count):
+            kept = layout.with_partitions(not_updated(stored, changes, keys))
+            return kept.unionByName(layout.rebalanced(_without_deleted(changes)))
+        if DELETED in changes.columns:
+            stored = stored.withColumn(DELETED, F.lit(False))
+        return _without_deleted(upsert(layout.with_partitions(stored), layout.with_partitions(changes), [BLOCK, *keys]))
 
     def _check_columns(self, base: Snapshot | None, schema: StructType) -> None:
         if base is not None and _column_types(schema) != _column_types(base.schema):
@@ -203,4 +232,4 @@ def _column_types(schema: StructType) -> dict[str, str]:
 
 
 def _without_deleted(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED)
+    return changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes

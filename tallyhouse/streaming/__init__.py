@@ -1,8 +1,8 @@
 """Structured Streaming jobs over files of raw posts and votes as they land.
 
 Each job takes a lakehouse and its input streams and returns a ``DataStreamWriter`` whose progress is kept in that
-lakehouse. Start it with any trigger, or with ``runner.run_available``.
+lakehouse. Start it with ``runner.keep_running`` or ``runner.run_available``.
 
-Votes can arrive a year late, and these jobs must not lose them, so none sets a watermark. Their state grows with
-the number of ids and belongs in RocksDB, which ``runner.start`` selects.
+Votes can arrive a year late, and these jobs must not lose them, so none sets a watermark. What they remember grows
+with the number of ids. It is kept on disk, in RocksDB or in Parquet tables, and never on the heap.
 """

@@ -6,23 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import days, seconds_between
-from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_known, is_up, or_unknown
+from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_known, is_up
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.datasets import POSTS, VOTES
+from tallyhouse.sources.datasets import VOTES
 from tallyhouse.storage.lakehouse import Lakehouse, post_layout
 from tallyhouse.storage.layout import Layout
-from tallyhouse.storage.outputs import read_output
 from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.table import Table
-from tallyhouse.streaming.events import distinct_rows, vote_events
+from tallyhouse.streaming.events import vote_events
 from tallyhouse.streaming.runner import job_writer, on_updates
 
-FIRST_DAY_SCHEMA = (
-    "post_id bigint, posted_at timestamp_ntz, vote_id bigint, vote_type_id int, voted_at timestamp_ntz, "
-    "delay_seconds bigint"
-)
-
 
 def hourly_table(lake: Lakehouse) -> Table:
     return lake.table("gold", "hourly_votes", Layout(("hour_start",)))
@@ -69,46 +62,6 @@ def list_trending_posts(lake: Lakehouse, raw_votes: DataFrame, count: int = 5, w
     return on_updates(counts, lake, "trending_posts", merge)
 
 
-def match_first_day_votes(
-    lake: Lakehouse, raw_posts: DataFrame, raw_votes: DataFrame, salts: int = 4
-) -> DataStreamWriter:
-    """Append each vote cast within 24 hours of its post's creation, whichever of the two arrives first.
-
-    The join's key includes the vote's day and one of ``salts`` values, which spreads a viral post's votes over the
-    state partitions. A post waits under each salt of both days that its first 24 hours touch.
-    """
-    post_events = raw_posts.where(POSTS.is_usable() & F.isnotnull("creation_date")).select(
-        F.col("id").alias("post_id"), F.col("creation_date").alias("posted_at")
-    )
-    cast_votes = raw_votes.where(VOTES.is_usable() & F.isnotnull("post_id")).select(
-        "post_id",
-        F.col("id").alias("vote_id"),
-        or_unknown("vote_type_id").alias("vote_type_id"),
-        F.col("creation_date").alias("voted_at"),
-    )
-    posted_at, voted_at = F.col("posted_at"), F.col("voted_at")
-    waiting_posts = (
-        distinct_rows(post_events)
-        .withColumn("day", F.explode(F.array(posted_at.cast("date"), F.date_add(posted_at.cast("date"), 1))))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    waiting_votes = distinct_rows(cast_votes).withColumns(
-        {"day": voted_at.cast("date"), "salt": F.pmod(F.hash("vote_id"), salts)}
-    )
-    matches = (
-        waiting_posts.join(waiting_votes, ["post_id", "day", "salt"])
-        .where((voted_at >= posted_at) & (voted_at - posted_at < days(1)))
-        .withColumn("delay_seconds", seconds_between(posted_at, voted_at))
-        .drop("day", "salt")
-    )
-    writer = job_writer(matches, lake, "first_day_votes").format("parquet")
-    return writer.option("path", (lake.gold / "first_day_votes").path)
-
-
-def read_first_day_votes(lake: Lakehouse) -> DataFrame:
-    return read_output(lake.gold / "first_day_votes", FIRST_DAY_SCHEMA)
-
-
 def milestone_table(lake: Lakehouse) -> Table:
     return lake.table("gold", "post_milestones", post_layout())
 

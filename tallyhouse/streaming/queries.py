@@ -16,7 +16,7 @@ from tallyhouse.sources.datasets import POSTS, SOURCE_YEAR, VOTES
 from tallyhouse.sources.deliveries import first_load, read_votes, table_path
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import read_output
-from tallyhouse.streaming import activity, closing, layers
+from tallyhouse.streaming import activity, closing, first_day, layers
 from tallyhouse.streaming.replay import Replay
 
 VoteJob = Callable[[Lakehouse, DataFrame], DataStreamWriter]
@@ -79,8 +79,8 @@ def stream_first_day_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(lake)
     posts = replay.stream(table_path(data_dir, POSTS.first_load_table), POSTS)
     votes = replay.stream(table_path(data_dir, VOTES.first_load_table), VOTES)
-    replay.run(activity.match_first_day_votes(lake, posts, votes))
-    return activity.read_first_day_votes(lake)
+    replay.run(first_day.match_first_day_votes(lake, posts, votes))
+    return first_day.matches_table(lake).read()
 
 
 def stream_post_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -50,16 +50,26 @@ def on_updates(aggregate: DataFrame, lake: Lakehouse, job: str, handle: BatchHan
     return job_writer(aggregate, lake, job).outputMode("update").foreachBatch(stage_and_handle)
 
 
-def start(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None = None) -> StreamingQuery:
-    """Start ``job`` with its state in RocksDB. The first start fixes the number of ``state_partitions`` for good."""
+def _start(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None, changelog: bool) -> StreamingQuery:
+    """Start ``job`` with its state in RocksDB. The first start fixes the number of ``state_partitions`` for good.
+
+    Saving the state as a ``changelog`` makes small batches cheap, but the next start has to replay it row by row.
+    """
     partitioning = {} if state_partitions is None else {"spark.sql.shuffle.partitions": str(state_partitions)}
-    with session_settings(spark, {**STATE_SETTINGS, **partitioning}):
+    with session_settings(spark, {**STATE_SETTINGS, STATE_CHANGELOG: str(changelog).lower(), **partitioning}):
         return job.start()
 
 
+def keep_running(
+    spark: SparkSession, job: DataStreamWriter, interval: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start ``job`` and let it process what has landed at every ``interval``, such as "1 minute"."""
+    return _start(spark, job.trigger(processingTime=interval), state_partitions, changelog=True)
+
+
 def run_available(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None = None) -> None:
     """Process the files that have landed since the job last ran, then stop it."""
-    query = start(spark, job.trigger(availableNow=True), state_partitions)
+    query = _start(spark, job.trigger(availableNow=True), state_partitions, changelog=False)
     try:
         query.awaitTermination()
     finally:

@@ -9,7 +9,7 @@ from tallyhouse.plans import bronze, silver
 from tallyhouse.sources.datasets import POSTS, VOTES
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.files import Location
-from tallyhouse.streaming import activity, closing, layers, runner
+from tallyhouse.streaming import activity, closing, first_day, layers, runner
 from tests.builders import arrow_table, at, post, posts, vote, votes, write_file
 from tests.comparison import rows_of
 from tests.faults import fail_merges
@@ -84,14 +84,14 @@ def test_gold_refuses_silver_votes_that_another_stream_keeps(lake, landing, deli
 
 def test_a_vote_that_comes_before_its_post_is_matched_once(spark, lake, landing, deliver, tmp_path):
     post_landing = Landing(spark, tmp_path / "posts", POSTS)
-    job = activity.match_first_day_votes(lake, post_landing.stream, landing.stream)
+    job = first_day.match_first_day_votes(lake, post_landing.stream, landing.stream)
     in_time = vote(1, time="2023-01-11 11:59:59.999999")
     deliver(job, in_time, vote(2, time="2023-01-11 12:00"), vote(3, time="2023-01-10"))
-    assert rows_of(activity.read_first_day_votes(lake)) == []
+    assert rows_of(first_day.matches_table(lake).read()) == []
 
     post_landing.land(post(1, created="2023-01-10 12:00"), post(1, created="2023-01-10 12:00", score=5))
     deliver(job, in_time)
-    assert rows_of(activity.read_first_day_votes(lake), "vote_id", "delay_seconds") == [(1, 86_399)]
+    assert rows_of(first_day.matches_table(lake).read(), "vote_id", "delay_seconds") == [(1, 86_399)]
 
 
 def test_a_late_vote_moves_a_milestone_earlier(lake, landing, deliver):
