@@ -64,8 +64,8 @@ def hot_posts(raw_votes: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     post_ids = raw_votes.where(is_known("post_id")).select("post_id")
     summary = post_ids.coalesce(MAX_FREQUENCY_SUMMARIES).freqItems(["post_id"], min_share / 2)
-    candidates = summary.select(F.explode(summary.columns[0]).alias("post_id")).withColumn("candidate", F.col("post_id"))
-    counts = post_ids.join(F.broadcast(candidates), "post_id", "left").groupBy("candidate").count()
+    candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
+    counts = post_ids.join(F.broadcast(candidates), F.expr("post_id = candidate"), "left").groupBy("candidate").count()
     tally = F.struct(F.col("candidate").alias("post_id"), F.col("count").alias("estimated_rows"))
     return (
         counts.agg(F.collect_list(tally).alias("tallies"), F.sum("count").alias("total_rows"))

@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.codes import ANSWER, OTHER_POST_TYPE, POST_TYPE_NAMES, QUESTION
 
+# An HTML tag, an entity, or in group 1 a word.
+MARKUP_OR_WORD = r"<[^<>]*>|&#?\w+;|([\p{L}\p{M}\p{N}_]+)"
+
+# What stands between the separators of a tag text, without the spaces around it.
+TAG = "[^<>| ](?:[^<>|]*[^<>| ])?"
+
 
 def is_question() -> Column:
     return F.col("post_type_id") == QUESTION
@@ -32,10 +38,10 @@ def has_code(body: Column) -> Column:
 def word_set(html: Column) -> Column:
     """The distinct lower-case words of a whole text, without its HTML tags and entities. Null has none."""
     text = F.lower(F.coalesce(html.cast("string"), F.lit("")))
-    return F.array_remove(F.array_distinct(F.split(text, r"<[^<>]*>|&#?\w+;|[^\p{L}\p{M}\p{N}_]")), "")
+    return F.array_remove(F.array_distinct(F.regexp_extract_all(text, F.lit(MARKUP_OR_WORD), 1)), "")
 
 
 def tag_list(tags: Column) -> Column:
     """Unpack ``<a><b>`` or ``|a|b|`` into distinct lower-case tags, in order of first appearance."""
-    pieces = F.split(F.coalesce(tags.cast("string"), F.lit("")), "[<>|]")
-    return F.array_distinct(F.array_remove(F.transform(pieces, lambda piece: F.lower(F.trim(piece))), ""))
+    text = F.lower(F.coalesce(tags.cast("string"), F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TAG), 0))

@@ -38,12 +38,13 @@ def predict_acceptance(lake: Lakehouse, posts: DataFrame, first_scored_year: int
     )
 
     delay = F.greatest(seconds_between(F.col("asked_at"), F.col("creation_date")), F.lit(0))
+    is_by_asker = is_known("asker_id") & (F.col("owner_user_id") == F.col("asker_id"))
     features = {
         "competition": F.log("answers"),
         "is_first": F.col("creation_date") == F.col("first_answered_at"),
         "delay": F.log1p(delay),
         "size_behind_longest": F.col("greatest_size") - F.col("body_size"),
-        "is_self_answer": F.coalesce(is_known("asker_id") & (F.col("owner_user_id") == F.col("asker_id")), F.lit(False)),
+        "is_self_answer": F.coalesce(is_by_asker, F.lit(False)),
     }
     examples = salted_join(answers, questions.join(rivals, "parent_id"), "parent_id").withColumns(
         {

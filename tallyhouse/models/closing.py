@@ -21,7 +21,8 @@ def telling_terms(training: DataFrame, closed_share: float) -> DataFrame:
     """
     deviation = F.abs(F.count_if("label") - F.count("*") * closed_share) / F.sqrt(F.count("*"))
     uses = training.select(F.explode("terms").alias("term"), "label")
-    return uses.groupBy("term").agg(deviation.alias("deviation")).orderBy(F.desc("deviation"), "term").limit(MODEL_TERMS)
+    deviations = uses.groupBy("term").agg(deviation.alias("deviation"))
+    return deviations.orderBy(F.desc("deviation"), "term").limit(MODEL_TERMS)
 
 
 def predict_closing(lake: Lakehouse, posts: DataFrame, first_scored_year: int) -> DataFrame:

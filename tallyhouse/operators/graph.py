@@ -14,6 +14,7 @@ from tallyhouse.operators.skew import every_salt, salt, salted_join, salted_look
 from tallyhouse.storage.scratch import cached, materialize, materialize_counted, materialize_with
 
 EDGES_PER_PARTITION = 500_000
+LEVELS_PER_ORDER = 6
 
 # Given the edges, an upper bound of their number and the level, returns the ``leader`` of each ``node``.
 LeaderChoice = Callable[[DataFrame, int, int], DataFrame]
@@ -83,13 +84,19 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _first_in_random_order(edges: DataFrame, max_edges: int, level: int) -> DataFrame:
-    """Every node follows whichever of itself and its neighbours comes first in this level's pseudo-random order."""
-    return (
+    """Every node follows whichever of itself and its neighbours comes first in a pseudo-random order, and then
+    that one's choice.
+
+    The order is kept for some levels. A group that came first once then goes on to absorb all its neighbours, where
+    a new order would leave it half of them.
+    """
+    choices = (
         _both_directions(edges.where("src != dst"))
         .select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
         .groupBy("node")
-        .agg(F.min_by("candidate", F.xxhash64("candidate", F.lit(level))).alias("leader"))
+        .agg(F.min_by("candidate", F.xxhash64("candidate", F.lit(level // LEVELS_PER_ORDER))).alias("choice"))
     )
+    return salted_join(choices, choices.toDF("choice", "leader"), "choice", row_count=max_edges + 1).drop("choice")
 
 
 def _best_modularity_gain(edges: DataFrame, max_edges: int, level: int) -> DataFrame:

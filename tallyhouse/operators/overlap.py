@@ -34,7 +34,8 @@ def top_overlaps(memberships: DataFrame, count: int) -> DataFrame:
         "member": memberships.groupBy("member").agg(F.count("*").alias("reach")).where("reach > 1"),
     }
     dominates = F.col("reach") > F.greatest("size", F.lit(BUSY_MEMBER_ITEMS))
-    links = materialize(salted_lookups(memberships, degrees, membership_count).withColumn("dominates", dominates), "links")
+    with_degrees = salted_lookups(memberships, degrees, membership_count)
+    links = materialize(with_degrees.withColumn("dominates", dominates), "links")
 
     least_busy_first = F.sort_array(F.collect_list(F.when(F.col("dominates"), F.struct("reach", "member"))))
     items = links.groupBy("item", "size").agg(least_busy_first["member"].alias("dominators"))
@@ -83,6 +84,7 @@ def _unwalked_candidates(items: DataFrame, count: int, membership_count: int) ->
         .withColumn("kind", F.when(F.col("first") != second, F.col("kind")))
     )
     block = ["first", "second"]
-    partners = top_per_group(entries, [*block, "kind"], ["item"], count + 1).select(*block, F.col("item").alias("other"))
+    smallest = top_per_group(entries, [*block, "kind"], ["item"], count + 1)
+    partners = smallest.select(*block, F.col("item").alias("other"))
     pairs = salted_join(entries.drop("kind"), partners, block, row_count=membership_count)
     return pairs.where("item != other").select("item", "other")

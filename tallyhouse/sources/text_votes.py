@@ -19,11 +19,13 @@ TIME_FORM = (
 
 def _parse(text: Column, data_type: DataType) -> Column:
     form = TIME_FORM if data_type == TimestampNTZType() else INTEGER_FORM
-    return F.regexp_extract(F.trim(text), form, 1).try_cast(data_type)
+    matched = F.regexp_extract(F.trim(text), form, 1)
+    # A failing cast is slow, so it is not even tried on the many blank values.
+    return F.nullif(matched, F.lit("")).try_cast(data_type)
 
 
 def parse_text_votes(delivery: DataFrame) -> DataFrame:
-    """Each row in the raw vote schema, with the names of its ``bad_columns`` and its ``original`` text."""
+    """Each row in the raw vote schema, with the names of its ``bad_columns`` and, if any, its ``original`` text."""
     missing = [name for name in VOTES.schema.names if name not in delivery.columns]
     if missing:
         raise ValueError(f"the text delivery lacks the columns {', '.join(missing)}")
@@ -34,12 +36,13 @@ def parse_text_votes(delivery: DataFrame) -> DataFrame:
         F.struct(*VOTES.columns).alias("original"),
     )
     bad = [F.when(F.isnull(name) & (F.trim(f"original.{name}") != ""), name) for name in VOTES.columns]
-    return typed.withColumn("bad_columns", F.concat_ws(",", *bad))
+    judged = typed.withColumn("bad_columns", F.concat_ws(",", *bad))
+    return judged.withColumn("original", F.when(F.col("bad_columns") != "", F.col("original")))
 
 
 def load_text_votes(lake: Lakehouse, delivery: DataFrame) -> DataFrame:
     """Store the typed rows by source year, quarantine the text of those with bad values, and return the former."""
-    parsed = parse_text_votes(delivery)
-    rejected = parsed.where(F.col("bad_columns") != "").select("original.*", SOURCE_YEAR, "bad_columns")
+    stored = write_output(parse_text_votes(delivery), lake.bronze / "text_votes", SOURCE_YEAR)
+    rejected = stored.where(F.col("bad_columns") != "").select("original.*", SOURCE_YEAR, "bad_columns")
     write_output(rejected, lake.quarantine / "text_votes")
-    return write_output(parsed.drop("original"), lake.bronze / "text_votes", SOURCE_YEAR)
+    return stored.drop("original")
