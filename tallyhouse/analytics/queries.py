@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import authors, bounties, dashboards, estimates, network, tags, threads, votes
+from tallyhouse.analytics import authors, bounties, dashboards, estimates, network, reputation, tags, threads, votes
 from tallyhouse.codes import FAVOURITE, TYPES_WITH_BOUNTY
 from tallyhouse.plans import silver
 from tallyhouse.plans.current import current_votes_of_types, read_current_posts, read_current_votes
@@ -76,6 +76,12 @@ def question_thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.summaries(read_current_posts(spark, data_dir, *THREAD_COLUMNS), read_current_votes(spark, data_dir))
 
 
+def unanswered_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many questions are still waiting for a first answer, to see whether answerers keep up."""
+    posts = read_current_posts(spark, data_dir, "post_type_id", "creation_date", "closed_date", "parent_id")
+    return threads.backlog(posts)
+
+
 def accepted_vs_top_answer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions on which voters prefer another answer to the accepted one."""
     posts = read_current_posts(spark, data_dir, "post_type_id", "accepted_answer_id", "parent_id")
@@ -88,6 +94,12 @@ def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.scorecards(posts, read_current_votes(spark, data_dir))
 
 
+def user_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's points from votes, accepted answers and bounties, with a daily cap on those from up votes."""
+    posts = read_current_posts(spark, data_dir, "post_type_id", "accepted_answer_id", "owner_user_id", "parent_id")
+    return reputation.reputation(posts, read_current_votes(spark, data_dir, "user_id", "bounty_amount"))
+
+
 def author_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors grouped by the month of their first post, and how many post again in each later month."""
     return authors.cohort_retention(read_current_posts(spark, data_dir, "creation_date", "owner_user_id"))
@@ -95,7 +107,8 @@ def author_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a table of question and tag that analysts can join on, and return it."""
-    table = Lakehouse.scratch(spark).table("silver", "question_tags", Layout(("question_id", "tag"), POST_IDS_PER_BLOCK))
+    layout = Layout(("question_id", "tag"), POST_IDS_PER_BLOCK)
+    table = Lakehouse.scratch(spark).table("silver", "question_tags", layout)
     table.replace(tags.question_tag_rows(read_current_posts(spark, data_dir, "post_type_id", "tags")))
     return table.read()
 
@@ -145,7 +158,8 @@ def related_posts_by_favourites(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_voted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per day, and estimate from them the distinct posts voted on per day, month, year and overall."""
     sketches = estimates.daily_post_sketches(read_votes(spark, data_dir))
-    return estimates.voted_posts_by_period(write_output(sketches, Lakehouse.scratch(spark).gold / "daily_post_sketches"))
+    stored = write_output(sketches, Lakehouse.scratch(spark).gold / "daily_post_sketches")
+    return estimates.voted_posts_by_period(stored)
 
 
 def approx_post_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.posts import is_answer, is_question
 from tallyhouse.functions.times import seconds_between
+from tallyhouse.operators.ordered import running_totals
 from tallyhouse.plans.current import with_vote_totals
 from tallyhouse.storage.scratch import materialize
 
@@ -42,6 +43,30 @@ def summaries(posts: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
+def backlog(posts: DataFrame) -> DataFrame:
+    """Per day the questions ``asked``, first ``answered`` and ``closed`` unanswered, and those ``waiting`` at its end.
+
+    A dated question waits until its earliest dated answer or its closing, whichever comes first; on a tie it counts
+    as answered. It never leaves before the day on which it was asked. Days without any of this have no row.
+    """
+    first_answers = posts.where(is_answer()).groupBy("parent_id").agg(F.min("creation_date")).toDF("id", "answered_at")
+    asked_at, left_at = F.col("creation_date"), F.least("answered_at", "closed_date")
+    way_out = F.when(F.col("answered_at") == left_at, "answered").otherwise("closed")
+    arrival = F.struct(asked_at.alias("time"), F.lit("asked").alias("move"))
+    departure = F.struct(F.greatest(asked_at, left_at).alias("time"), way_out.alias("move"))
+
+    moves = ("asked", "answered", "closed")
+    days = (
+        posts.where(is_question() & asked_at.isNotNull())
+        .join(first_answers, "id", "left")
+        .select(F.inline(F.when(left_at.isNull(), F.array(arrival)).otherwise(F.array(arrival, departure))))
+        .groupBy(F.col("time").cast("date").alias("day"))
+        .agg(*(F.count_if(F.col("move") == move).alias(move) for move in moves))
+        .withColumn("growth", F.expr("asked - answered - closed"))
+    )
+    return running_totals(days, [], ["day"], ["growth"]).select("day", *moves, F.col("running_growth").alias("waiting"))
+
+
 def outvoted_acceptances(posts: DataFrame, votes: DataFrame) -> DataFrame:
     """The questions on which some answer has more net votes than the accepted one."""
     scored = materialize(with_vote_totals(posts, votes).select(*posts.columns, "net"), "scored-posts")
@@ -50,7 +75,8 @@ def outvoted_acceptances(posts: DataFrame, votes: DataFrame) -> DataFrame:
         question_id, F.col("id").alias("accepted_id"), F.col("net").alias("accepted_net")
     )
     # Even a thread with very many answers has few distinct balances.
-    balances = scored.where(is_answer()).groupBy(question_id, "net").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    answers = scored.where(is_answer())
+    balances = answers.groupBy(question_id, "net").agg(F.count("*").alias("n"), F.min("id").alias("id"))
     return (
         balances.join(accepted, "question_id")
         .where(F.col("net") > F.col("accepted_net"))

@@ -8,35 +8,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.plans import bronze, gold, reports, run
+from tallyhouse.plans import bronze, gold, incremental, reports, run
+from tallyhouse.quality import audit, invariants
 from tallyhouse.registry import all_queries
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.session import build_session
 from tallyhouse.sources import listing
-from tallyhouse.sources.datasets import DATASETS, VOTES
-from tallyhouse.sources.deliveries import all_loads, first_load
+from tallyhouse.sources.datasets import DATASETS, POSTS, VOTES
+from tallyhouse.sources.deliveries import all_loads, first_load, later_loads
+from tallyhouse.storage.catalog import merge_into_catalog
 from tallyhouse.storage.compaction import DEFAULT_FILE_BYTES, compact
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.lakehouse import Lakehouse
-from tallyhouse.streaming import activity, closing, layers, runner
+from tallyhouse.storage.lakehouse import LAYERS, Lakehouse
+from tallyhouse.streaming import activity, closing, first_day, layers, runner
 
 log = logging.getLogger(__name__)
 
+EXIT_MISSING_INPUT = 1
 EXIT_STOPPED = 3
-
-VOTE_STREAMS = {
-    "bronze": lambda lake, votes, scope: layers.ingest_bronze(lake, votes, VOTES),
-    "silver": layers.maintain_silver_votes,
-    "gold": layers.maintain_gold,
-    "hourly": lambda lake, votes, scope: activity.count_hourly_votes(lake, votes),
-    "trending": lambda lake, votes, scope: activity.list_trending_posts(lake, votes),
-    "milestones": lambda lake, votes, scope: activity.track_milestones(lake, votes),
-    "close-days": lambda lake, votes, scope: closing.close_vote_days(lake, votes),
+EXIT_VIOLATIONS = 4
+
+# Each streaming job with the datasets whose landing folders it reads. It is given the lakehouse, the scope and those.
+STREAMS = {
+    "bronze-posts": ([POSTS], lambda lake, scope, posts: layers.ingest_bronze(lake, posts, POSTS)),
+    "bronze-votes": ([VOTES], lambda lake, scope, votes: layers.ingest_bronze(lake, votes, VOTES)),
+    "current-posts": ([POSTS], lambda lake, scope, posts: layers.maintain_current_posts(lake, posts)),
+    "silver-votes": ([VOTES], lambda lake, scope, votes: layers.maintain_silver_votes(lake, votes, scope)),
+    "gold": ([VOTES], lambda lake, scope, votes: layers.maintain_gold(lake, votes, scope)),
+    "hourly": ([VOTES], lambda lake, scope, votes: activity.count_hourly_votes(lake, votes)),
+    "trending": ([VOTES], lambda lake, scope, votes: activity.list_trending_posts(lake, votes)),
+    "milestones": ([VOTES], lambda lake, scope, votes: activity.track_milestones(lake, votes)),
+    "close-days": ([VOTES], lambda lake, scope, votes: closing.close_vote_days(lake, votes)),
+    "first-day": (DATASETS, lambda lake, scope, posts, votes: first_day.match_first_day_votes(lake, posts, votes)),
 }
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(spark, args.lake, args.namespace_prefix)
+    elsewhere = {layer: path for layer in LAYERS if (path := getattr(args, f"{layer}_path"))}
+    return Lakehouse(spark, args.lake, args.namespace_prefix, elsewhere)
 
 
 def _scope(args: argparse.Namespace) -> Scope:
@@ -73,6 +82,11 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{gold.refresh(_lake(spark, args), _scope(args))} rows processed")
 
 
+def _increment(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the later loads that have not been run yet, and refresh Gold for just the posts that they touch."""
+    incremental.catch_up(_lake(spark, args), later_loads(spark, args.deliveries), _scope(args))
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build Silver and Gold anew from the first load, as for other months. "run --all-loads" then adds later ones."""
     run.rebuild(_lake(spark, args), first_load(spark, args.deliveries), _scope(args))
@@ -85,6 +99,23 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(*table.unused_folders(), sep="\n")
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check the rules of the Silver and Gold tables, and fail if a row violates one."""
+    report = invariants.check_tables(_lake(spark, args), _scope(args)).collect()
+    for line in report:
+        print(f"{line.table_name} {line.rule}: {line.violations} of {line.row_count} rows violate it")
+    return EXIT_VIOLATIONS if any(line.violations for line in report) else 0
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the rows of the first load that Silver does not keep, and count them by reason."""
+    lake, load = _lake(spark, args), first_load(spark, args.deliveries)
+    for dataset in DATASETS:
+        print(dataset.name)
+        counts = audit.audit_rows(lake, load.rows[dataset.name], dataset, _scope(args))
+        counts.orderBy(counts.columns).show(args.rows, truncate=False)
+
+
 def _files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report which Bronze datasets hold Parquet files."""
     listing.dataset_report(listing.list_objects(_lake(spark, args).bronze)).orderBy("dataset").show(truncate=False)
@@ -96,14 +127,22 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     spark.sql(args.statement).show(args.rows, truncate=60)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the Silver and Gold tables in another catalog, or merge them into it, for other engines to read."""
+    for table in _lake(spark, args).stored_tables():
+        name = args.target + table.name.removeprefix(args.namespace_prefix)
+        merge_into_catalog(table.read(), name, table.layout.keys, args.format)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Feed the vote files of a landing folder to a streaming job."""
-    votes = runner.read_landing(Location(spark, args.landing), VOTES)
-    job = VOTE_STREAMS[args.job](_lake(spark, args), votes, _scope(args))
+    """Feed the files of a landing folder to a streaming job."""
+    datasets, build_job = STREAMS[args.job]
+    streams = [runner.read_landing(Location(spark, args.landing) / dataset.name, dataset) for dataset in datasets]
+    job = build_job(_lake(spark, args), _scope(args), *streams)
     if args.every:
-        runner.keep_running(spark, job, args.every).awaitTermination()
+        runner.keep_running(spark, job, args.every, args.state_partitions).awaitTermination()
     else:
-        runner.run_available(spark, job)
+        runner.run_available(spark, job, args.state_partitions)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,6 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder or URL of the lakehouse")
     lake.add_argument("--namespace-prefix", default="", help="put before the SQL namespaces silver and gold")
+    for layer in LAYERS:
+        lake.add_argument(f"--{layer}-path", metavar="PATH", help=f"where {layer} lies, if not below the root")
     scope = argparse.ArgumentParser(add_help=False)
     scope.add_argument("--source-years", type=int, nargs="+", default=DEFAULT_SCOPE.source_years, metavar="YEAR")
     scope.add_argument(
@@ -135,7 +176,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--gold-years", type=int, nargs="*", default=DEFAULT_SCOPE.gold_years, metavar="YEAR", help="none means all"
     )
     shown = argparse.ArgumentParser(add_help=False)
-    shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    shown.add_argument("--rows", type=int, default=40, help="how many rows to print")
+    delivered = argparse.ArgumentParser(add_help=False)
+    delivered.add_argument("deliveries", help="folder with raw_posts.parquet and raw_votes.parquet")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="A lakehouse for posts and votes.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -146,21 +189,28 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    command = add(_run, lake, scope)
-    command.add_argument("deliveries", help="folder with raw_posts.parquet and raw_votes.parquet")
+    command = add(_run, lake, scope, delivered)
     command.add_argument("--all-loads", action="store_true", help="also the later loads; those already run are skipped")
     command = add(_bronze, lake)
     command.add_argument("dataset", choices=[dataset.name for dataset in DATASETS])
     command.add_argument("files", nargs="+", type=_year_and_path, metavar="YEAR=PATH")
     add(_silver, lake, scope)
     add(_gold, lake, scope)
-    add(_rebuild, lake, scope).add_argument("deliveries", help="folder with raw_posts.parquet and raw_votes.parquet")
+    command = add(_increment, lake, scope)
+    command.add_argument("deliveries", help="folder with post_reloads.parquet and vote_reloads.parquet")
+    add(_rebuild, lake, scope, delivered)
     add(_compact, lake).add_argument("--file-megabytes", type=int, default=DEFAULT_FILE_BYTES >> 20)
+    add(_check, lake, scope)
+    add(_audit, lake, scope, shown, delivered)
     add(_files, lake)
     add(_sql, lake, shown).add_argument("statement")
+    command = add(_export, lake)
+    command.add_argument("target", help="put before silver.posts and the other names, such as 'warehouse.'")
+    command.add_argument("--format", required=True, help="of new tables; merging needs one like iceberg or delta")
     command = add(_stream, lake, scope)
-    command.add_argument("job", choices=VOTE_STREAMS)
-    command.add_argument("landing", help="folder in which vote files arrive")
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("landing", help="folder in whose subfolders posts and votes the files arrive")
+    command.add_argument("--state-partitions", type=int, help="fixed for good by the job's first start")
     command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     command = add(_query, shown)
     command.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
@@ -174,11 +224,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args)
+        return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
     except run.RunStopped as stop:
         log.warning("%s; run the same command again to resume", stop)
         return EXIT_STOPPED
     except FileNotFoundError as missing:
         log.error("%s", missing)
-        return 1
-    return 0
+        return EXIT_MISSING_INPUT

@@ -10,6 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# An optional column of updates. Where it is true, the update only removes the rows that it matches.
+DELETED = "_deleted"
+
 
 def _has_null(keys: Sequence[str]) -> Column:
     return reduce(or_, map(F.isnull, keys))
@@ -20,17 +23,18 @@ def repeats_key(keys: Sequence[str]) -> Column:
     return (F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) > 1) & ~_has_null(keys)
 
 
-def not_updated(target: DataFrame, few_updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``target`` rows that stay, filtered where they are read. The updates' keys must fit a broadcast."""
-    return target.join(F.broadcast(few_updates.select(*keys)), list(keys), "left_anti").select(target.columns)
+def without_deleted(updates: DataFrame) -> DataFrame:
+    """The updates that leave a row behind."""
+    return updates.where(~F.col(DELETED)).drop(DELETED) if DELETED in updates.columns else updates
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``target`` rows that stay and all ``updates``, however many, partitioned into ranges of ``keys``.
+    """``target`` after all ``updates``, however many, partitioned into ranges of ``keys``.
 
     One shuffle both matches the rows and arranges them for writing, where a join would need a second one.
     """
-    both = target.withColumn("_update", F.lit(False)).unionByName(updates.withColumn("_update", F.lit(True)))
+    old = target.withColumn(DELETED, F.lit(False)) if DELETED in updates.columns else target
+    both = old.withColumn("_update", F.lit(False)).unionByName(updates.withColumn("_update", F.lit(True)))
     is_updated = F.max("_update").over(Window.partitionBy(*keys)) & ~_has_null(keys)
     marked = both.repartitionByRange(*keys).withColumn("_stays", F.col("_update") | ~is_updated)
-    return marked.where("_stays").select(target.columns)
+    return without_deleted(marked.where("_stays")).select(target.columns)

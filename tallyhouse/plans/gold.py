@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import share_in_thousandths
 from tallyhouse.functions.posts import post_type_name
 from tallyhouse.functions.times import year_and_month
 from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_known, net_votes
-from tallyhouse.plans.silver import stamped
+from tallyhouse.plans.silver import LOAD_DATE, stamped
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.sources.datasets import LOAD_NO
 from tallyhouse.storage.lakehouse import Lakehouse
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 KEYS = ["post_id", "year", "month"]
 POST_COUNTERS = ("ViewCount", "AnswerCount", "CommentCount", "FavoriteCount")
-LINEAGE_COLUMNS = ("load_date", LOAD_NO)
+LINEAGE_COLUMNS = (LOAD_DATE, LOAD_NO)
 
 
 def countable_votes(silver_votes: DataFrame, years: Collection[int] | None = None) -> DataFrame:

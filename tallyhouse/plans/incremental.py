@@ -1,40 +1,48 @@
 """Keeping Gold exact by recomputing only the posts that a load touches."""
 
-from functools import partial
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.votes import is_known
 from tallyhouse.operators.sets import union_all
-from tallyhouse.operators.skew import keep_keys
+from tallyhouse.operators.skew import prefilter
 from tallyhouse.plans import gold, silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import LOAD_NO
 from tallyhouse.sources.deliveries import Load
+from tallyhouse.storage.changes import measure
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
-from tallyhouse.storage.scratch import cached
-from tallyhouse.storage.table import DELETED
 
 
-def apply_load(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE) -> None:
+def catch_up(lake: Lakehouse, loads: Iterable[Load], scope: Scope = DEFAULT_SCOPE) -> None:
+    """Apply those of the numbered ``loads`` that have not reached Gold yet."""
+    pending = (load for load in loads if not lake.vote_stats.has_load(load.number))
+    with silver.staged_loads(lake, pending, scope) as staged:
+        for load in staged:
+            apply_load(lake, load, scope)
+
+
+def apply_load(lake: Lakehouse, load: silver.Staged, scope: Scope = DEFAULT_SCOPE) -> None:
     """Merge a numbered load into the existing Silver tables, then update, insert and delete the Gold rows it affects.
 
-    The touched posts are stored first, because once the votes are merged nothing tells which posts they moved away
-    from. A run that stops at any point can therefore simply be repeated.
+    The touched posts are stored before Silver changes, because afterwards nothing tells which posts the votes moved
+    away from. A run that stops at any point can therefore simply be repeated.
     """
     if load.number is None:
         raise ValueError("an incremental refresh needs a numbered load")
-    if lake.vote_stats.has_load(load.number):
-        return
     touched = lake.gold / "touched_posts" / f"{LOAD_NO}={load.number}"
-    with cached(silver.clean_posts(load.posts, scope)) as posts, cached(silver.clean_votes(load.votes, scope)) as votes:
+
+    def note_touched_posts() -> None:
         if not lake.silver_votes.has_load(load.number):
-            write_output(touched_posts(posts, votes, lake.silver_votes.lookup(votes)), touched)
-        changes = [(lake.silver_posts, posts), (lake.silver_votes, votes)]
-        side_by_side(lake.spark, [partial(table.merge, silver.stamped(rows), load.number) for table, rows in changes])
+            write_output(touched_posts(load.posts.rows, load.votes.rows, lake.silver_votes.lookup(load.votes)), touched)
+
+    drafts, _ = side_by_side(lake.spark, [lambda: silver.draft_merges(lake, load), note_touched_posts])
+    for draft in drafts.values():
+        draft.publish()
     refresh_posts(lake, lake.spark.read.schema("post_id bigint").parquet(touched.path), scope, load.number)
 
 
@@ -46,8 +54,7 @@ def touched_posts(new_posts: DataFrame, new_votes: DataFrame, replaced_votes: Da
 
 def refresh_posts(lake: Lakehouse, post_ids: DataFrame, scope: Scope, load_no: int | None = None) -> None:
     """Replace all Gold rows of the posts in ``post_ids`` with those that Silver gives now, which may be none."""
-    posts = lake.silver_posts.lookup(post_ids.toDF("Id"))
-    votes = keep_keys(lake.silver_votes.read(scope.gold_years), post_ids.toDF("post_id_clean"), post_ids.count())
-    fresh = gold.with_lineage(gold.vote_stats(posts, votes), load_no)
-    changes = union_all([fresh.withColumn(DELETED, F.lit(False)), post_ids.withColumn(DELETED, F.lit(True))])
-    lake.vote_stats.merge(changes, load_no, match_on=["post_id"])
+    touched = measure(post_ids, lake.vote_stats.layout)
+    posts = lake.silver_posts.lookup(touched.narrowed_to(post_ids.toDF("Id")))
+    votes = prefilter(lake.silver_votes.read(scope.gold_years), post_ids.toDF("post_id_clean"), touched.count)
+    lake.vote_stats.replace_matches(touched, gold.with_lineage(gold.vote_stats(posts, votes), load_no), load_no)

@@ -1,6 +1,6 @@
 """Jobs that look at how a load changes the stored posts: a recency guard, a change feed and a version history.
 
-Each takes the cleaned posts of one load. What depends on the stored state is written before that state is
+Each takes one load of ``silver.staged_loads``. What depends on the stored state is written before that state is
 changed, so a job that stops halfway can be run again.
 """
 
@@ -10,11 +10,15 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.silver import stamped
+from tallyhouse.plans.silver import LOAD_DATE, Staged, clean_posts
+from tallyhouse.scope import DEFAULT_SCOPE, Scope
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import LOAD_NO
+from tallyhouse.sources.deliveries import Load
+from tallyhouse.storage.changes import Changes
+from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import Lakehouse, post_layout
 from tallyhouse.storage.outputs import read_output, write_partitions
-from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.table import Table
 
 TRACKED_COLUMNS = ("Title", "Tags", "AcceptedAnswerId_clean", "ClosedDate")
@@ -25,18 +29,13 @@ CHANGE_SUMMARY_SCHEMA = (
 )
 
 
-def merge_if_newer(lake: Lakehouse, posts: DataFrame, load_no: int) -> None:
+def merge_if_newer(lake: Lakehouse, load: Staged) -> None:
     """Merge the posts that are at least as recently active as the stored ones, and quarantine the others."""
-    table = lake.silver_posts
-    if table.has_load(load_no):
-        return
-    with cached(posts):
-        stored = table.lookup(posts).select("Id", F.col("LastActivityDate").alias("stored_activity"))
-        compared = posts.join(stored, "Id", "left")
-        is_stale = F.coalesce(F.col("LastActivityDate") < F.col("stored_activity"), F.isnotnull("stored_activity"))
-        refused = compared.where(is_stale).withColumn(LOAD_NO, F.lit(load_no))
-        write_partitions(refused, lake.quarantine / "stale_posts", LOAD_NO)
-        table.merge(stamped(compared.where(~is_stale).select(posts.columns)), load_no)
+    stored = lake.silver_posts.lookup(load.posts).select("Id", F.col("LastActivityDate").alias("stored_activity"))
+    compared = load.posts.rows.join(stored, "Id", "left")
+    is_stale = F.coalesce(F.col("LastActivityDate") < F.col("stored_activity"), F.isnotnull("stored_activity"))
+    accepted = load.posts.narrowed_to(compared.where(~is_stale).drop("stored_activity"))
+    _merge_and_record(lake, accepted, load.number, compared.where(is_stale), lake.quarantine / "stale_posts")
 
 
 def describe_changes(posts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -57,15 +56,22 @@ def describe_changes(posts: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_with_change_feed(lake: Lakehouse, posts: DataFrame, load_no: int) -> None:
-    """Append what the load changes to the stored change feed, then merge it."""
-    table = lake.silver_posts
-    if table.has_load(load_no):
+def merge_with_change_feed(lake: Lakehouse, load: Staged) -> None:
+    """Append what the load changes to the stored change feed, and merge it."""
+    changes = describe_changes(load.posts.rows.drop(LOAD_DATE), lake.silver_posts.lookup(load.posts))
+    _merge_and_record(lake, load.posts, load.number, changes, lake.silver / "post_changes")
+
+
+def _merge_and_record(lake: Lakehouse, posts: Changes, load_no: int, record: DataFrame, output: Location) -> None:
+    """Merge ``posts``, but publish the merge only once ``record`` is stored as the load's part of ``output``."""
+    if lake.silver_posts.has_load(load_no):
         return
-    with cached(posts):
-        changes = describe_changes(posts, table.lookup(posts)).withColumn(LOAD_NO, F.lit(load_no))
-        write_partitions(changes, lake.silver / "post_changes", LOAD_NO)
-        table.merge(stamped(posts), load_no)
+    jobs = [
+        lambda: lake.silver_posts.draft_merge(posts, load_no),
+        lambda: write_partitions(record.withColumn(LOAD_NO, F.lit(load_no)), output, LOAD_NO),
+    ]
+    draft, _ = side_by_side(lake.spark, jobs)
+    draft.publish()
 
 
 def read_change_feed(lake: Lakehouse) -> DataFrame:
@@ -77,34 +83,38 @@ def history_table(lake: Lakehouse) -> Table:
     return lake.table("silver", "post_history", post_layout("version_no"))
 
 
-def record_versions(lake: Lakehouse, posts: DataFrame, load_no: int | None) -> None:
-    """Start a version for each post that is new or whose tracked columns changed, and close the one before it.
-
-    A version holds from ``from_load`` until ``to_load``, which is null for the current one. The first load is 0.
-    """
-    history = history_table(lake)
-    this_load = F.lit(load_no or 0)
-    incoming = posts.select(
+def _first_versions(posts: DataFrame, load_no: int) -> DataFrame:
+    return posts.select(
         F.col("Id").alias("post_id"),
         F.lit(1).alias("version_no"),
         *TRACKED_COLUMNS,
-        this_load.alias("from_load"),
+        F.lit(load_no).alias("from_load"),
         F.lit(None).cast("int").alias("to_load"),
     )
-    if not history.exists():
-        history.replace(incoming, load_no)
-        return
+
+
+def start_history(lake: Lakehouse, first_load: Load, scope: Scope = DEFAULT_SCOPE) -> None:
+    """Give each Silver post of the raw ``first_load``, which counts as number 0, its first version."""
+    history_table(lake).replace(_first_versions(clean_posts(first_load.posts, scope), 0))
+
+
+def record_versions(lake: Lakehouse, load: Staged) -> None:
+    """Start a version for each post that is new or whose tracked columns changed, and close the one before it.
+
+    A version holds from ``from_load`` until ``to_load``, which is null for the current one.
+    """
+    history = history_table(lake)
+    incoming = _first_versions(load.posts.rows, load.number)
+    current = history.lookup(load.posts.narrowed_to(incoming.select("post_id"))).where(F.isnull("to_load"))
 
     new, old = F.col("new"), F.col("old")
     is_changed = reduce(or_, (~new[name].eqNullSafe(old[name]) for name in TRACKED_COLUMNS), old.isNull())
     opened = new.withField("version_no", F.zeroifnull(old["version_no"]) + 1)
-    closed = old.withField("to_load", this_load)
-    with cached(incoming):
-        current = history.lookup(incoming).where(F.isnull("to_load"))
-        changes = (
-            incoming.select("post_id", F.struct("*").alias("new"))
-            .join(current.select("post_id", F.struct("*").alias("old")), "post_id", "left")
-            .where(is_changed)
-            .select(F.inline(F.array_compact(F.array(opened, closed))))
-        )
-        history.merge(changes, load_no)
+    closed = old.withField("to_load", F.lit(load.number))
+    changes = (
+        incoming.select("post_id", F.struct("*").alias("new"))
+        .join(current.select("post_id", F.struct("*").alias("old")), "post_id", "left")
+        .where(is_changed)
+        .select(F.inline(F.array_compact(F.array(opened, closed))))
+    )
+    history.merge(changes, load.number)

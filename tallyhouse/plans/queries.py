@@ -4,25 +4,15 @@ Those that store tables work in a new scratch lakehouse, so they can be tried on
 production one.
 """
 
-from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import bronze, gold, gold_copy, incremental, post_changes, reports, run, silver
+from tallyhouse.plans import bronze, gold, gold_copy, incremental, post_changes, reports, run, silver, trial
 from tallyhouse.scope import DEFAULT_SCOPE, FULL_YEARS
-from tallyhouse.sources.datasets import LOAD_NO, POSTS, SOURCE_YEAR, VOTES, Dataset
-from tallyhouse.sources.deliveries import (
-    Load,
-    all_loads,
-    first_load,
-    later_loads,
-    read_first_load,
-    read_later_loads,
-    read_posts,
-    read_votes,
-)
+from tallyhouse.sources.datasets import LOAD_NO, POSTS, SOURCE_YEAR, VOTES
+from tallyhouse.sources.deliveries import Load, all_loads, first_load, read_later_loads, read_posts, read_votes
 from tallyhouse.storage.compaction import compact
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.table import Table
@@ -34,40 +24,19 @@ def _content(table: Table) -> DataFrame:
     return table.read().drop(*gold.LINEAGE_COLUMNS)
 
 
-def _lake_with_bronze(spark: SparkSession, data_dir: str, dataset: Dataset) -> Lakehouse:
-    lake = Lakehouse.scratch(spark)
-    bronze.ingest(lake, dataset, read_first_load(spark, data_dir, dataset), YEARS)
-    return lake
-
-
-def _lake_with_silver(spark: SparkSession, loads: Sequence[Load]) -> Lakehouse:
-    lake = Lakehouse.scratch(spark)
-    for load in loads:
-        silver.merge_load(lake, load)
-    return lake
-
-
-def _lake_with_gold(spark: SparkSession, loads: Sequence[Load]) -> Lakehouse:
-    lake = Lakehouse.scratch(spark)
-    for load in loads:
-        silver.merge_load(lake, load)
-        gold.refresh(lake, load_no=load.number)
-    return lake
-
-
 def bronze_ingest_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yearly vote files into Bronze and return what it holds."""
-    return bronze.read(_lake_with_bronze(spark, data_dir, VOTES), VOTES, YEARS)
+    return bronze.read(trial.with_bronze(spark, data_dir, VOTES), VOTES, YEARS)
 
 
 def bronze_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yearly post files into Bronze and return what it holds."""
-    return bronze.read(_lake_with_bronze(spark, data_dir, POSTS), POSTS, YEARS)
+    return bronze.read(trial.with_bronze(spark, data_dir, POSTS), POSTS, YEARS)
 
 
 def bronze_replace_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze votes after their last year alone was replaced by its newest delivery."""
-    lake, year = _lake_with_bronze(spark, data_dir, VOTES), max(YEARS)
+    lake, year = trial.with_bronze(spark, data_dir, VOTES), max(YEARS)
     deliveries = read_later_loads(spark, data_dir, VOTES).where(F.col(SOURCE_YEAR) == year)
     newest = deliveries.agg(F.max(LOAD_NO)).first()[0]
     if newest is not None:
@@ -94,56 +63,49 @@ def cleaned_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Silver votes table from Bronze."""
-    lake = _lake_with_bronze(spark, data_dir, VOTES)
+    lake = trial.with_bronze(spark, data_dir, VOTES)
     silver.merge_load(lake, Load(None, {VOTES.name: bronze.read(lake, VOTES, YEARS)}))
     return _content(lake.silver_votes)
 
 
 def silver_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Silver posts table from Bronze."""
-    lake = _lake_with_bronze(spark, data_dir, POSTS)
+    lake = trial.with_bronze(spark, data_dir, POSTS)
     silver.merge_load(lake, Load(None, {POSTS.name: bronze.read(lake, POSTS, YEARS)}))
     return _content(lake.silver_posts)
 
 
 def silver_votes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver votes after every later load was merged in."""
-    return _content(_lake_with_silver(spark, all_loads(spark, data_dir, [VOTES])).silver_votes)
+    return _content(trial.after_jobs(spark, data_dir, [VOTES]).silver_votes)
 
 
 def silver_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver posts after every later load was merged in."""
-    return _content(_lake_with_silver(spark, all_loads(spark, data_dir, [POSTS])).silver_posts)
+    return _content(trial.after_jobs(spark, data_dir, [POSTS]).silver_posts)
 
 
 def silver_votes_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact Silver votes after all merges and describe each month's folder."""
-    lake = _lake_with_silver(spark, all_loads(spark, data_dir, [VOTES]))
+    lake = trial.after_jobs(spark, data_dir, [VOTES])
     compact(lake.silver_votes)
     return reports.vote_folder_report(lake)
 
 
 def silver_posts_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver posts after every later load was merged in under a guard against stale versions."""
-    lake = _lake_with_silver(spark, [first_load(spark, data_dir, [POSTS])])
-    for load in later_loads(spark, data_dir, [POSTS]):
-        post_changes.merge_if_newer(lake, silver.clean_posts(load.posts), load.number)
-    return _content(lake.silver_posts)
+    return _content(trial.after_jobs(spark, data_dir, [POSTS], later=post_changes.merge_if_newer).silver_posts)
 
 
 def silver_posts_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each later load inserts into or changes in Silver posts."""
-    lake = _lake_with_silver(spark, [first_load(spark, data_dir, [POSTS])])
-    for load in later_loads(spark, data_dir, [POSTS]):
-        post_changes.merge_with_change_feed(lake, silver.clean_posts(load.posts), load.number)
+    lake = trial.after_jobs(spark, data_dir, [POSTS], later=post_changes.merge_with_change_feed)
     return post_changes.read_change_feed(lake)
 
 
 def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state of each post's title, tags, accepted answer and closing, with the loads in which it held."""
-    lake = Lakehouse.scratch(spark)
-    for load in all_loads(spark, data_dir, [POSTS]):
-        post_changes.record_versions(lake, silver.clean_posts(load.posts), load.number)
+    lake = trial.after_jobs(spark, data_dir, [POSTS], post_changes.start_history, post_changes.record_versions)
     return post_changes.history_table(lake).read()
 
 
@@ -154,7 +116,7 @@ def monthly_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_vote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both Silver tables and build Gold from them: vote statistics per post and month of 2023."""
-    return _content(_lake_with_gold(spark, [first_load(spark, data_dir)]).vote_stats)
+    return _content(trial.with_first_load(spark, data_dir).vote_stats)
 
 
 def gold_vote_stats_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,34 +133,30 @@ def posts_with_monthly_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_vote_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after it was derived anew and merged following each later load."""
-    return _content(_lake_with_gold(spark, all_loads(spark, data_dir)).vote_stats)
+    return _content(trial.with_all_loads(spark, data_dir).vote_stats)
 
 
 def gold_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that merging has left in Gold although Silver no longer supports them."""
-    return gold.stale_rows(_lake_with_gold(spark, all_loads(spark, data_dir)))
+    return gold.stale_rows(trial.with_all_loads(spark, data_dir))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold kept exact through the later loads by recomputing only the posts that each one touches."""
-    lake = _lake_with_gold(spark, [first_load(spark, data_dir)])
-    for load in later_loads(spark, data_dir):
-        incremental.apply_load(lake, load)
-    return _content(lake.vote_stats)
+    return _content(trial.with_all_loads(spark, data_dir, incremental.apply_load).vote_stats)
 
 
 def gold_sql_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold by the job and again by one SQL statement, and reconcile the two tables."""
-    lake = _lake_with_gold(spark, [first_load(spark, data_dir)])
+    lake = trial.with_first_load(spark, data_dir)
     gold_copy.create_copy(lake)
     return gold_copy.compare_with_copy(lake)
 
 
 def gold_full_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the January to April tables with ones for all months and every vote year, and return Gold."""
-    load = first_load(spark, data_dir)
-    lake = _lake_with_gold(spark, [load])
-    run.rebuild(lake, load, FULL_YEARS)
+    lake = trial.with_first_load(spark, data_dir)
+    run.rebuild(lake, first_load(spark, data_dir), FULL_YEARS)
     return _content(lake.vote_stats)
 
 

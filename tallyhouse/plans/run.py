@@ -51,9 +51,11 @@ def run_silver(
     should_stop: StopCheck = _never,
 ) -> None:
     """Merge Bronze into both Silver tables. If posts or votes have no files, neither table is written."""
-    for name, rows in stored_load(lake, scope).rows.items():
+    _begin("silver", should_stop)
+    cleaned = silver.clean_load(stored_load(lake, scope, load_no), scope, run_time)
+    for name, draft in silver.draft_merges(lake, cleaned).items():
         _begin(f"silver.{name}", should_stop)
-        silver.merge_load(lake, Load(load_no, {name: rows}), scope, run_time)
+        draft.publish()
 
 
 def run_load(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE, should_stop: StopCheck = _never) -> None:
@@ -80,10 +82,10 @@ def catch_up(
 def rebuild(lake: Lakehouse, load: Load, scope: Scope) -> None:
     """Replace Silver and Gold with what ``load`` alone gives under ``scope``, for instance to widen the months."""
     run_time = datetime.now(timezone.utc)
-    posts = silver.stamped(silver.clean_posts(load.posts, scope), run_time)
-    votes = silver.stamped(silver.clean_votes(load.votes, scope), run_time)
-    contents = [(lake.silver_posts, posts), (lake.silver_votes, votes)]
-    side_by_side(lake.spark, [partial(table.replace, rows, load.number) for table, rows in contents])
+    cleaned = silver.clean_load(load, scope, run_time).rows
+    jobs = [partial(lake.silver_table(name).draft_replacement, rows, load.number) for name, rows in cleaned.items()]
+    for draft in side_by_side(lake.spark, jobs):
+        draft.publish()
     lake.vote_stats.replace(gold.with_lineage(gold.derive(lake, scope), load.number, run_time), load.number)
 
 

@@ -9,7 +9,8 @@ An id's row is chosen in three steps, and their order matters:
 So an id whose 2023 version leaves the months falls back to its 2022 version, but never to an older one of 2023.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -21,10 +22,18 @@ from tallyhouse.functions.times import day_text
 from tallyhouse.functions.votes import or_unknown
 from tallyhouse.operators.sets import union_all
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
-from tallyhouse.session import side_by_side
+from tallyhouse.session import one_ahead, side_by_side
 from tallyhouse.sources.datasets import POSTS, SOURCE_YEAR, VOTES, Dataset
 from tallyhouse.sources.deliveries import Load
+from tallyhouse.storage.changes import Changes, stage
 from tallyhouse.storage.lakehouse import Lakehouse
+from tallyhouse.storage.scratch import temporary_folder
+from tallyhouse.storage.table import Draft
+
+# A load whose Silver rows have been computed and wait in scratch files.
+Staged = Load[Changes]
+
+LOAD_DATE = "load_date"
 
 # The rank of the median bounty is off by at most one in this many.
 MEDIAN_ACCURACY = 10_000
@@ -202,18 +211,45 @@ def clean_post_counters(raw_posts: DataFrame, scope: Scope = DEFAULT_SCOPE) -> D
 
 def stamped(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Add ``load_date``: the time of the run that writes the rows, by default now."""
-    return rows.withColumn("load_date", F.current_timestamp() if run_time is None else F.lit(run_time))
+    return rows.withColumn(LOAD_DATE, F.current_timestamp() if run_time is None else F.lit(run_time))
 
 
-def merge_load(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE, run_time: datetime | None = None) -> None:
-    """Clean each dataset of ``load`` on its own and merge it into its Silver table, which is created if absent.
+def clean_load(load: Load, scope: Scope = DEFAULT_SCOPE, run_time: datetime | None = None) -> Load[DataFrame]:
+    """The stamped Silver rows of each dataset of ``load``."""
+    clean = {POSTS.name: clean_posts, VOTES.name: clean_votes}
+    return Load(load.number, {name: stamped(clean[name](raw, scope), run_time) for name, raw in load.rows.items()})
+
+
+@contextmanager
+def staged_loads(lake: Lakehouse, loads: Iterable[Load], scope: Scope = DEFAULT_SCOPE) -> Iterator[Iterator[Staged]]:
+    """``loads`` cleaned and staged. Cleaning reads no table, so it goes on while the load before is being merged."""
+
+    def stage_load(load: Load) -> Staged:
+        jobs = {
+            name: partial(stage, rows, lake.silver_table(name).layout, folder / f"{name}-{load.number}")
+            for name, rows in clean_load(load, scope).rows.items()
+        }
+        return Load(load.number, dict(zip(jobs, side_by_side(lake.spark, jobs.values()))))
+
+    with temporary_folder(lake.spark) as folder, one_ahead(lake.spark, map(stage_load, loads)) as staged:
+        yield staged
+
+
+def draft_merges(lake: Lakehouse, cleaned: Load[DataFrame] | Staged) -> dict[str, Draft]:
+    """Write the next state of each dataset's Silver table, all at once and without publishing any."""
+    jobs = [partial(lake.silver_table(name).draft_merge, rows, cleaned.number) for name, rows in cleaned.rows.items()]
+    return dict(zip(cleaned.rows, side_by_side(lake.spark, jobs)))
+
+
+def merge_cleaned(lake: Lakehouse, cleaned: Load[DataFrame] | Staged) -> None:
+    """Merge each dataset into its Silver table, which is created if absent. If a write fails, no table changes.
 
     A cleaned row replaces the stored one even if it is older, and a row that cleaning drops deletes nothing.
     """
-    steps = {POSTS.name: (clean_posts, lake.silver_posts), VOTES.name: (clean_votes, lake.silver_votes)}
+    for draft in draft_merges(lake, cleaned).values():
+        draft.publish()
 
-    def merge(dataset: str) -> None:
-        clean, table = steps[dataset]
-        table.merge(stamped(clean(load.rows[dataset], scope), run_time), load.number)
 
-    side_by_side(lake.spark, [partial(merge, dataset) for dataset in load.rows])
+def merge_load(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE, run_time: datetime | None = None) -> None:
+    """Clean ``load`` on its own and merge it into Silver."""
+    merge_cleaned(lake, clean_load(load, scope, run_time))

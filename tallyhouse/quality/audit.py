@@ -1,6 +1,8 @@
 """Accounting for every row on its way from Bronze to Silver, and for every vote on its way to Gold."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.codes import UNKNOWN
@@ -9,7 +11,8 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans import silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
-from tallyhouse.sources.datasets import SOURCE_YEAR, Dataset
+from tallyhouse.sources.datasets import LOAD_NO, SOURCE_YEAR, Dataset
+from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
 from tallyhouse.storage.scratch import materialize_counted
@@ -87,6 +90,31 @@ def month_distribution(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_
     )
 
 
+def merge_preview(loads: Iterable[Load], dataset: Dataset, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Per load of a dataset its ``delivered_rows``, and the Silver rows that merging it would insert and replace.
+
+    The first load counts as 0. Nothing is written, and only the columns up to the version's time are read.
+    """
+    deliveries, survivors = [], []
+    for load in loads:
+        raw, load_no = load.rows[dataset.name], F.lit(load.number or 0).alias(LOAD_NO)
+        cleaned = silver.deduplicate(silver.up_to_column(raw, dataset.time_columns[0]), dataset, scope)
+        deliveries.append(raw.select(load_no, F.lit(1).alias("delivered_rows")))
+        survivors.append(cleaned.select("id", load_no))
+
+    # An id survives at most once per load, so this window is small.
+    is_new = F.col(LOAD_NO) == F.min(LOAD_NO).over(Window.partitionBy("id"))
+    return (
+        union_all([*deliveries, union_all(survivors).select(LOAD_NO, is_new.alias("is_new"))])
+        .groupBy(LOAD_NO)
+        .agg(
+            F.count("delivered_rows").alias("delivered_rows"),
+            F.count_if("is_new").alias("inserted_rows"),
+            F.count_if(~F.col("is_new")).alias("replaced_rows"),
+        )
+    )
+
+
 def vote_coverage(
     raw_posts: DataFrame, silver_posts: DataFrame, silver_votes: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

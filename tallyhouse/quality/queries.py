@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import union_all
-from tallyhouse.plans import silver
+from tallyhouse.plans import silver, trial
 from tallyhouse.plans.current import read_current_posts, read_current_votes
-from tallyhouse.quality import audit, consistency, profile
+from tallyhouse.quality import audit, consistency, invariants, profile
 from tallyhouse.sources.datasets import DATASETS, POSTS, SOURCE_YEAR, VOTES, Dataset
-from tallyhouse.sources.deliveries import read_first_load, read_later_loads, read_posts, read_votes
+from tallyhouse.sources.deliveries import all_loads, read_first_load, read_later_loads, read_posts, read_votes
 from tallyhouse.storage.lakehouse import Lakehouse
 
 
-def _for_both_datasets(
-    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Dataset], DataFrame]
-) -> DataFrame:
-    return union_all(
-        report(read_first_load(spark, data_dir, dataset), dataset).select(F.lit(dataset.name).alias("dataset"), "*")
-        for dataset in DATASETS
-    )
+def _for_both_datasets(report: Callable[[Dataset], DataFrame]) -> DataFrame:
+    return union_all(report(dataset).select(F.lit(dataset.name).alias("dataset"), "*") for dataset in DATASETS)
+
+
+def _for_first_load(spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Dataset], DataFrame]) -> DataFrame:
+    return _for_both_datasets(lambda dataset: report(read_first_load(spark, data_dir, dataset), dataset))
 
 
 def vote_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +34,17 @@ def post_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned posts and votes per source year and creation month, to check the month filter before merging."""
-    return _for_both_datasets(spark, data_dir, audit.month_distribution).orderBy("dataset", SOURCE_YEAR, "month")
+    return _for_first_load(spark, data_dir, audit.month_distribution).orderBy("dataset", SOURCE_YEAR, "month")
+
+
+def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each load delivers, and how many Silver rows it would insert and replace."""
+    return _for_both_datasets(lambda dataset: audit.merge_preview(all_loads(spark, data_dir, [dataset]), dataset))
+
+
+def table_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all loads through Silver and Gold, and count the stored rows that violate each of the tables' rules."""
+    return invariants.check_tables(trial.with_all_loads(spark, data_dir))
 
 
 def gold_vote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +56,12 @@ def gold_vote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and longest value of every raw column, per yearly file."""
-    return _for_both_datasets(spark, data_dir, profile.column_profile)
+    return _for_first_load(spark, data_dir, profile.column_profile)
 
 
 def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post and vote ids delivered with differing contents, flagged where the newest version is ambiguous."""
-    return _for_both_datasets(spark, data_dir, profile.version_conflicts)
+    return _for_first_load(spark, data_dir, profile.version_conflicts)
 
 
 def late_vote_report(spark: SparkSession, data_dir: str) -> DataFrame:

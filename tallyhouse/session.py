@@ -1,12 +1,15 @@
 """The Spark session of the jobs: its settings, and running several jobs in it at once."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -40,12 +43,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that executors do not idle while one of them plans or commits.
 
-    All are awaited before the first failure, if any, is raised.
+    All are awaited before their results are returned or the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]
+
+
+@contextmanager
+def one_ahead(spark: SparkSession, results: Iterator[Result]) -> Iterator[Iterator[Result]]:
+    """The same ``results``, each computed while the one before it is in use. The first is begun right away."""
+    compute_next = inheritable_thread_target(spark)(lambda: next(results, None))
+
+    def hand_over(pending: Future) -> Iterator[Result]:
+        while (result := pending.result()) is not None:
+            pending = pool.submit(compute_next)
+            yield result
+
+    with ThreadPoolExecutor(1) as pool:
+        yield hand_over(pool.submit(compute_next))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,22 @@ from pyspark.sql.types import IntegerType
 from tallyhouse.operators.sets import union_all
 from tallyhouse.sources.datasets import DATASETS, LOAD_NO, POSTS, VOTES, Dataset
 
+Rows = TypeVar("Rows")
+
 
 @dataclass(frozen=True)
-class Load:
-    """The raw rows that arrive together, by dataset name. The first load has no number."""
+class Load(Generic[Rows]):
+    """The rows that arrive together, by dataset name: raw DataFrames unless stated. The first load has no number."""
 
     number: int | None
-    rows: Mapping[str, DataFrame]
+    rows: Mapping[str, Rows]
 
     @property
-    def posts(self) -> DataFrame:
+    def posts(self) -> Rows:
         return self.rows[POSTS.name]
 
     @property
-    def votes(self) -> DataFrame:
+    def votes(self) -> Rows:
         return self.rows[VOTES.name]
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage.files import Location
@@ -43,6 +45,22 @@ def publish_folders(
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {names} FROM {files_table} WHERE {is_current}")
 
 
+def merge_into_catalog(rows: DataFrame, name: str, keys: Sequence[str], table_format: str) -> None:
+    """Create the catalog table ``name`` and its namespace from ``rows``, or merge them into it by ``keys``.
+
+    Merging takes a ``table_format`` with row-level operations, such as iceberg or delta, whose runtime the session
+    must provide. This is the way to hand a table to engines other than Spark.
+    """
+    spark = rows.sparkSession
+    namespace, _, table = name.rpartition(".")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    if not spark.catalog.tableExists(name):
+        rows.writeTo(name).using(table_format).create()
+        return
+    same_key = F.expr(" AND ".join(f"incoming.{key} = {table}.{key}" for key in keys))
+    rows.alias("incoming").mergeInto(name, same_key).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
+
 def _partition_clause(folder: str) -> str:
     values = ", ".join(f"{column} = {sql_string(value)}" for column, value in partition_values(folder).items())
     return f"PARTITION ({values})"

@@ -25,7 +25,7 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     folders = table.write_folders(table.layout.with_partitions(rows).repartitionByRange(task_count, *order))
     if _checksum(table.read_folders(folders, base.schema)) != _checksum(rows):
         raise RuntimeError(f"compaction changed the rows of {table.name}; the table keeps its old files")
-    table.publish(base, base.schema, folders, base.last_loads)
+    table.publish(base.successor(folders, {}))
 
 
 def _checksum(rows: DataFrame) -> Row:

@@ -56,6 +56,12 @@ class Location:
             else:
                 yield name, status.getLen()
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. An existing ``target`` is an error."""
+        file_system, path = self.resolve()
+        if target.exists() or not file_system.rename(path, target.resolve()[1]):
+            raise FileExistsError(target.path)
+
     def read_text(self) -> str:
         file_system, path = self.resolve()
         stream = file_system.open(path)
@@ -66,15 +72,14 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file in one step, by renaming a finished draft. An existing file is an error."""
-        file_system, path = self.resolve()
-        draft = path.suffix(f".{uuid4().hex}.draft")
-        stream = file_system.create(draft)
+        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
+        file_system, path = draft.resolve()
+        stream = file_system.create(path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
 
     def resolve(self):
         """Hadoop's ``FileSystem`` and ``Path`` for this location."""

@@ -1,5 +1,6 @@
 """The layers of one lakehouse and its three main tables."""
 
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.scratch import scratch_location
 from tallyhouse.storage.table import Table
 
+LAYERS = ("bronze", "silver", "gold")
+
 # With densely assigned ids, a block holds a few gigabytes of posts or of votes.
 POST_IDS_PER_BLOCK = 1 << 22
 VOTE_IDS_PER_BLOCK = 1 << 27
@@ -19,7 +22,7 @@ VOTES_LAYOUT = Layout(("id",), VOTE_IDS_PER_BLOCK, month_of="creation_ts")
 
 
 def post_layout(*further_keys: str) -> Layout:
-    """The layout of a table keyed by ``post_id`` and further columns."""
+    """The layout of a table keyed by ``post_id`` and further columns. A post has the same block as in Silver."""
     return Layout(("post_id", *further_keys), POST_IDS_PER_BLOCK)
 
 
@@ -27,15 +30,20 @@ class Lakehouse:
     """The folders ``bronze``, ``silver`` and ``gold`` below ``root``, with ``quarantine`` and ``models`` beside them.
 
     Tables are known to SQL as ``silver.posts`` and so on. A ``namespace_prefix`` keeps several lakehouses apart in
-    one catalog.
+    one catalog. ``layer_paths`` puts single layers elsewhere, for instance each in a bucket of its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, namespace_prefix: str = "", layer_paths: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.root = Location(spark, root).absolute()
-        self.bronze = self.root / "bronze"
-        self.silver = self.root / "silver"
-        self.gold = self.root / "gold"
+        self._layers = {layer: self.root / layer for layer in LAYERS}
+        for layer, path in (layer_paths or {}).items():
+            if layer not in LAYERS:
+                raise ValueError(f"the layers are {', '.join(LAYERS)}, not {layer}")
+            self._layers[layer] = Location(spark, path).absolute()
+        self.bronze, self.silver, self.gold = self._layers.values()
         self.quarantine = self.root / "quarantine"
         self.models = self.root / "models"
         self.stream_progress = self.root / "stream_progress"
@@ -57,20 +65,23 @@ class Lakehouse:
         """The SQL namespace of ``layer``, created if absent."""
         name = f"{self._namespace_prefix}{layer}"
         if layer not in self._ensured_layers:
-            ensure_namespace(name, self.root / layer)
+            ensure_namespace(name, self._layers[layer])
             self._ensured_layers.add(layer)
         return name
 
     def table(self, layer: str, name: str, layout: Layout) -> Table:
-        return Table(f"{self.namespace(layer)}.{name}", self.root / layer / name, layout)
+        return Table(f"{self.namespace(layer)}.{name}", self._layers[layer] / name, layout)
+
+    def silver_table(self, dataset: str) -> Table:
+        return self.table("silver", dataset, {"posts": POSTS_LAYOUT, "votes": VOTES_LAYOUT}[dataset])
 
     @property
     def silver_posts(self) -> Table:
-        return self.table("silver", "posts", POSTS_LAYOUT)
+        return self.silver_table("posts")
 
     @property
     def silver_votes(self) -> Table:
-        return self.table("silver", "votes", VOTES_LAYOUT)
+        return self.silver_table("votes")
 
     @property
     def vote_stats(self) -> Table:

@@ -58,12 +58,11 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Hand ``rows`` to the session ``spark`` through a new scratch folder, which is removed after the block."""
+def temporary_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new scratch folder that is removed after the block."""
     own_folder = scratch_location(spark, "staged")
-    rows.write.parquet(own_folder.path)
     try:
-        yield spark.read.schema(rows.schema).parquet(own_folder.path)
+        yield own_folder
     finally:
         file_system, path = own_folder.resolve()
         file_system.delete(path, True)

@@ -11,7 +11,8 @@ A job that fails before that leaves the table as it was. A table takes one write
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
@@ -20,23 +21,23 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.skew import fits_broadcast
-from tallyhouse.operators.upsert import not_updated, repeats_key, upsert
+from tallyhouse.operators.upsert import DELETED, upsert, without_deleted
 from tallyhouse.storage.catalog import publish_folders
+from tallyhouse.storage.changes import Changes, stage
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.layout import BLOCK, YEAR, Layout, partition_values
 from tallyhouse.storage.outputs import no_rows
-from tallyhouse.storage.scratch import staged
+from tallyhouse.storage.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
 WRITE_ID = "write_id"
-DELETED = "_deleted"
+MAX_WRITES_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state of a table. ``last_loads`` holds the number of the last load merged from each feed."""
+    """One state of a table. ``last_loads`` holds the number of the last load merged from each feed."""
 
     version: int
     schema_json: dict
@@ -54,10 +55,37 @@ class Snapshot:
     def folders_with(self, partition_column: str, values: Collection[int]) -> list[str]:
         return [folder for folder in self.folders if int(partition_values(folder)[partition_column]) in values]
 
+    def blocks_with_writes(self, at_least: int) -> list[int]:
+        """The blocks whose folders stem from so many different writes."""
+        writes = {(values[BLOCK], values[WRITE_ID]) for values in map(partition_values, self.folders)}
+        return [int(block) for block, count in Counter(block for block, _ in writes).items() if count >= at_least]
+
+    def successor(self, folders: Iterable[str], merged_loads: dict[str, int]) -> "Snapshot":
+        return Snapshot(self.version + 1, self.schema_json, sorted(folders), self.last_loads | merged_loads)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """The next state of a table, written but not yet shown to readers. Without a ``snapshot`` nothing changes."""
+
+    table: "Table"
+    snapshot: Snapshot | None = None
+    change_count: int = 0
+
+    def publish(self) -> int:
+        """Show it to readers and return the number of changes applied."""
+        if self.snapshot is not None:
+            self.table.publish(self.snapshot)
+        return self.change_count
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table with one row per key, known to SQL as ``name``. Load numbers count within one ``feed``."""
+    """A stored table with one row per key, known to SQL as ``name``.
+
+    Writes that change part of it take a ``load_no``, counted within one ``feed``. A number that the table already
+    has is skipped, so a repeated or retried load has no effect. Each of them creates the table if it is absent.
+    """
 
     name: str
     location: Location
@@ -96,17 +124,9 @@ class Table:
         folders = snapshot.folders if years is None else snapshot.folders_with(YEAR, years)
         return self.read_folders(folders, snapshot.schema)
 
-    def read_near(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the blocks into which the first key column of ``wanted`` falls."""
-        return self._read_blocks(wanted.agg(F.collect_set(self.layout.block())).first()[0])
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose first key column occurs in ``wanted``. Other blocks are not opened."""
-        key = self.layout.keys[0]
-        blocks, count = wanted.agg(F.collect_set(self.layout.block()), F.count("*")).first()
-        ids = F.broadcast(wanted.select(key)) if fits_broadcast(count) else wanted.select(key)
-        stored = self._read_blocks(blocks)
-        return stored.join(ids, key, "left_semi").select(stored.columns)
+    def read_blocks(self, blocks: Collection[int]) -> DataFrame:
+        snapshot = self.require_snapshot()
+        return self.read_folders(snapshot.folders_with(BLOCK, blocks), snapshot.schema)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         spark = self.location.spark
@@ -114,50 +134,77 @@ class Table:
             return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(*((self.data / folder).path for folder in folders))
 
+    def lookup(self, wanted: Changes) -> DataFrame:
+        """The stored rows that match ``wanted`` in the key columns that it has. Other blocks are not opened."""
+        return self._join_keys(self.read_blocks(wanted.blocks), wanted, "left_semi")
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[Changes]:
+        """Compute ``rows`` once, as changes to this table that can be used for the length of a block."""
+        with temporary_folder(self.location.spark) as folder:
+            yield stage(rows, self.layout, folder)
+
     def replace(self, rows: DataFrame, load_no: int | None = None) -> int:
         """Make ``rows``, which must be unique by key, the whole table, and return their number.
 
         Loads merged before count as not merged.
         """
-        base, written = self.snapshot(), Observation()
-        self._check_columns(base, rows.schema)
-        folders = self.write_folders(self.layout.rebalanced(rows).observe(written, F.count("*").alias("rows")))
-        self.publish(base, rows.schema, folders, _advanced({}, self.feed, load_no))
-        return written.get["rows"]
+        return self.draft_replacement(rows, load_no).publish()
 
-    def append(self, rows: DataFrame, load_no: int) -> None:
-        """Add ``rows`` without reading the stored ones or checking keys. A repeated ``load_no`` is skipped."""
-        base = self.snapshot()
-        if base is None:
-            self.replace(rows, load_no)
-        elif not base.has_load(self.feed, load_no):
-            self._check_columns(base, rows.schema)
-            folders = [*base.folders, *self.write_folders(self.layout.rebalanced(rows))]
-            self.publish(base, base.schema, folders, _advanced(base.last_loads, self.feed, load_no))
+    def draft_replacement(self, rows: DataFrame, load_no: int | None = None) -> Draft:
+        """All the work of ``replace`` but for publishing."""
+        return self._draft_whole(self.snapshot(), rows, load_no)
 
-    def merge(self, changes: DataFrame, load_no: int | None = None, match_on: Sequence[str] | None = None) -> int:
-        """Create the table from ``changes``, or replace the stored rows they match and insert the rest.
+    def merge(self, changes: DataFrame | Changes, load_no: int | None = None) -> int:
+        """Replace the stored rows that ``changes`` match by key, insert the rest, and return the number of changes.
 
-        Rows match by key, or by the leading key columns in ``match_on``, which replaces whole groups of rows. A
-        change whose optional ``_deleted`` column is true only removes its matches. A ``load_no`` that the table
-        already has is skipped, so a repeated or retried load has no effect. Only the blocks that hold a changed
-        key are rewritten. Returns the number of changes applied.
+        A change whose optional ``_deleted`` column is true only removes its match. Only the blocks that hold a
+        changed key are rewritten.
         """
-        base = self.snapshot()
+        return self.draft_merge(changes, load_no).publish()
+
+    def draft_merge(self, changes: DataFrame | Changes, load_no: int | None = None) -> Draft:
+        """All the work of ``merge`` but for publishing, so that several tables can be written at once."""
+        base, is_staged = self.snapshot(), isinstance(changes, Changes)
         if base is None:
-            return self.replace(_without_deleted(changes), load_no)
+            return self._draft_whole(None, without_deleted(changes.rows if is_staged else changes), load_no)
         if base.has_load(self.feed, load_no):
             log.info("%s already holds load %s", self.name, load_no)
-            return 0
+            return Draft(self)
+        if not is_staged:
+            with self.staged(changes) as staged:
+                return self.draft_merge(staged, load_no)
+
+        self._check_columns(base, changes.rows.drop(DELETED))
+        outdated = base.folders_with(BLOCK, changes.blocks)
+        stored = self.read_folders(outdated, base.schema)
+        if changes.are_few:
+            content = self._exchanged(stored, changes, without_deleted(changes.rows))
+        else:
+            content = upsert(*map(self.layout.with_partitions, (stored, changes.rows)), [BLOCK, *self.layout.keys])
+        return Draft(self, self._rewritten(base, outdated, content, load_no), changes.count)
+
+    def replace_matches(self, wanted: Changes, rows: DataFrame, load_no: int | None = None) -> None:
+        """Put ``rows``, all of which must match ``wanted``, in the place of ``lookup(wanted)``."""
+        base = self.snapshot()
+        if base is None:
+            self._draft_whole(None, rows, load_no).publish()
+        elif not base.has_load(self.feed, load_no):
+            self._check_columns(base, rows)
+            outdated = base.folders_with(BLOCK, wanted.blocks)
+            content = self._exchanged(self.read_folders(outdated, base.schema), wanted, rows)
+            self.publish(self._rewritten(base, outdated, content, load_no))
 
-        self._check_columns(base, changes.drop(DELETED).schema)
-        with self._checked(changes) as (changes, blocks, change_count):
-            outdated = base.folders_with(BLOCK, blocks)
-            stored = self.read_folders(outdated, base.schema)
-            written = self.write_folders(self._merged(stored, changes, change_count, match_on or self.layout.keys))
-        folders = [*set(base.folders).difference(outdated), *written]
-        self.publish(base, base.schema, folders, _advanced(base.last_loads, self.feed, load_no))
-        return change_count
+    def append(self, rows: DataFrame, load_no: int) -> None:
+        """Add ``rows`` without checking keys. Only a block that has gathered too many appends is rewritten."""
+        base = self.snapshot()
+        if base is None:
+            self._draft_whole(None, rows, load_no).publish()
+        elif not base.has_load(self.feed, load_no):
+            self._check_columns(base, rows)
+            scattered = base.folders_with(BLOCK, base.blocks_with_writes(MAX_WRITES_PER_BLOCK))
+            content = self.layout.rebalanced(self.read_folders(scattered, base.schema).unionByName(rows))
+            self.publish(self._rewritten(base, scattered, content, load_no))
 
     def write_folders(self, partitioned: DataFrame) -> list[str]:
         """Write rows that already have their partition columns to new folders, which no reader sees yet."""
@@ -167,11 +214,8 @@ class Table:
         ordered.write.partitionBy(*columns).parquet((self.data / target).path)
         return list(self.data.glob("/".join([target, *(f"{column}=*" for column in columns)])))
 
-    def publish(
-        self, base: Snapshot | None, schema: StructType, folders: Sequence[str], last_loads: dict[str, int]
-    ) -> None:
-        """Switch readers to ``folders``. Fails if another writer has published since ``base`` was read."""
-        snapshot = Snapshot(base.version + 1 if base else 1, schema.jsonValue(), sorted(folders), last_loads)
+    def publish(self, snapshot: Snapshot) -> None:
+        """Switch readers to ``snapshot``. Fails if another writer has published its version in the meantime."""
         (self.location / f"snapshots/{snapshot.version:010d}.json").create_text(json.dumps(asdict(snapshot)))
         self.register(snapshot)
         log.info("%s is at version %d", self.name, snapshot.version)
@@ -187,49 +231,40 @@ class Table:
         unused = set(self.data.glob(pattern)).difference(self.require_snapshot().folders)
         return [(self.data / folder).path for folder in sorted(unused)]
 
-    def _read_blocks(self, blocks: Collection[int]) -> DataFrame:
-        snapshot = self.require_snapshot()
-        return self.read_folders(snapshot.folders_with(BLOCK, blocks), snapshot.schema)
+    def _draft_whole(self, base: Snapshot | None, rows: DataFrame, load_no: int | None) -> Draft:
+        self._check_columns(base, rows)
+        written = Observation()
+        folders = self.write_folders(self.layout.rebalanced(rows).observe(written, F.count("*").alias("rows")))
+        version = base.version + 1 if base else 1
+        snapshot = Snapshot(version, rows.schema.jsonValue(), sorted(folders), self._as_merged(load_no))
+        return Draft(self, snapshot, written.get["rows"])
 
-    @contextmanager
-    def _checked(self, changes: DataFrame) -> Iterator[tuple[DataFrame, list[int], int]]:
-        """Compute ``changes`` once, refusing repeated keys. Gives them with the blocks they touch and their number."""
-        observation = Observation()
-        observed = changes.withColumn("_repeat", repeats_key(self.layout.keys)).observe(
-            observation, F.collect_set(self.layout.block()), F.count("*"), F.count_if("_repeat")
-        )
-        with staged(observed.drop("_repeat"), self.location.spark) as computed:
-            blocks, change_count, repeats = observation.get.values()
-            if repeats:
-                raise ValueError(f"cannot merge into {self.name}: keys occur more than once, in {repeats} extra rows")
-            yield computed, blocks, change_count
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, change_count: int, keys: Sequence[str]) -> DataFrame:
-        """The new content of the touched blocks, arranged for ``write_folders``.
+    def _rewritten(self, base: Snapshot, outdated: Sequence[str], content: DataFrame, load_no: int | None) -> Snapshot:
+        folders = [*set(base.folders).difference(outdated), *self.write_folders(content)]
+        return base.successor(folders, self._as_merged(load_no))
+
+    def _exchanged(self, stored: DataFrame, outgoing: Changes, incoming: DataFrame) -> DataFrame:
+        """The ``stored`` rows that ``outgoing`` does not match and the ``incoming`` ones, ready for ``write_folders``.
 
         If the changes are few, the stored rows are copied without a shuffle and the new ones get files of their own,
-        which ``compaction`` later folds in. Otherwise all rows are shuffled once.
+        which ``compaction`` later folds in.
         """
-        layout = self.layout
-        if fits_broadcast(change_count):
-            kept = layout.with_partitions(not_updated(stored, changes, keys))
-            return kept.unionByName(layout.rebalanced(_without_deleted(changes)))
-        if DELETED in changes.columns:
-            stored = stored.withColumn(DELETED, F.lit(False))
-        return _without_deleted(upsert(layout.with_partitions(stored), layout.with_partitions(changes), [BLOCK, *keys]))
-
-    def _check_columns(self, base: Snapshot | None, schema: StructType) -> None:
-        if base is not None and _column_types(schema) != _column_types(base.schema):
-            raise ValueError(f"{self.name} has the columns {base.schema.simpleString()}, not {schema.simpleString()}")
+        kept = self._join_keys(stored, outgoing, "left_anti")
+        if outgoing.are_few:
+            return self.layout.with_partitions(kept).unionByName(self.layout.rebalanced(incoming))
+        return self.layout.rebalanced(kept.unionByName(incoming))
 
+    def _join_keys(self, stored: DataFrame, changes: Changes, how: str) -> DataFrame:
+        first, *further = self.layout.keys
+        keys = [first, *(key for key in further if key in changes.rows.columns)]
+        return stored.join(changes.keys(*keys), keys, how).select(stored.columns)
 
-def _advanced(last_loads: dict[str, int], feed: str, load_no: int | None) -> dict[str, int]:
-    return last_loads if load_no is None else {**last_loads, feed: load_no}
+    def _as_merged(self, load_no: int | None) -> dict[str, int]:
+        return {} if load_no is None else {self.feed: load_no}
 
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _without_deleted(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
+    def _check_columns(self, base: Snapshot | None, rows: DataFrame) -> None:
+        if base is None:
+            return
+        stored, found = {field.name: field.dataType.simpleString() for field in base.schema}, dict(rows.dtypes)
+        if found != stored:
+            raise ValueError(f"{self.name} has the columns {stored}, not {found}")

@@ -11,7 +11,6 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.datasets import VOTES
 from tallyhouse.storage.lakehouse import Lakehouse, post_layout
 from tallyhouse.storage.layout import Layout
-from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.events import vote_events
 from tallyhouse.streaming.runner import job_writer, on_updates
@@ -25,41 +24,53 @@ def count_hourly_votes(lake: Lakehouse, raw_votes: DataFrame) -> DataStreamWrite
     """Keep the number of vote events per clock hour in which they were cast."""
     table = hourly_table(lake)
     counts = vote_events(raw_votes).groupBy(F.window("creation_date", "1 hour")).agg(*count_votes())
-
-    def merge(updates: DataFrame, batch_no: int) -> None:
-        table.merge(updates.select(F.col("window.start").alias("hour_start"), *VOTE_COUNTS), batch_no)
-
-    return on_updates(counts, lake, "hourly_votes", merge)
+    hours = counts.select(F.col("window.start").alias("hour_start"), *VOTE_COUNTS)
+    return on_updates(hours, lake, "hourly_votes", table, table.merge)
 
 
 def trending_table(lake: Lakehouse) -> Table:
     return lake.table("gold", "trending_posts", Layout(("window_start", "place")))
 
 
-def list_trending_posts(lake: Lakehouse, raw_votes: DataFrame, count: int = 5, window_days: int = 7) -> DataStreamWriter:
+def list_trending_posts(
+    lake: Lakehouse, raw_votes: DataFrame, count: int = 5, window_days: int = 7
+) -> DataStreamWriter:
     """Keep the posts with the most up votes in each window of ``window_days`` that starts at a midnight.
 
-    Counts only grow, so a window's new list comes from its old one and the posts that the batch has raised.
+    Sliding windows in the stream's state would hold every count ``window_days`` times. Instead a batch appends its
+    counts per post and day to a table, and sums those of its own posts into windows. Counts only grow, so a window's
+    new list comes from its old one and the posts that the batch has raised.
     """
-    table = trending_table(lake)
-    counts = (
-        vote_events(raw_votes.where(is_up() & is_known("post_id")))
-        .groupBy(F.window("creation_date", f"{window_days} days", "1 day"), "post_id")
-        .agg(F.count("*").alias("upvotes"))
-        .select(F.col("window.start").alias("window_start"), "post_id", "upvotes")
-    )
+    table, daily = trending_table(lake), lake.table("silver", "daily_upvotes", post_layout("day", "batch_no"))
 
     def leaders(rows: DataFrame) -> DataFrame:
         best = top_per_group(rows, ["window_start"], [F.desc("upvotes"), "post_id"], count)
         return best.select("window_start", "place", "post_id", "upvotes")
 
-    def merge(updates: DataFrame, batch_no: int) -> None:
-        with cached(leaders(updates)) as raised:
-            contenders = raised.unionByName(table.lookup(raised)) if table.exists() else raised
-            newest_counts = contenders.groupBy("window_start", "post_id").agg(F.max("upvotes").alias("upvotes"))
-            table.merge(leaders(newest_counts), batch_no)
-
-    return on_updates(counts, lake, "trending_posts", merge)
+    def merge(new_upvotes: DataFrame, batch_no: int) -> None:
+        day, this_batch = F.col("creation_date").cast("date").alias("day"), F.lit(batch_no).alias("batch_no")
+        with daily.staged(new_upvotes.groupBy("post_id", day).agg(this_batch, F.count("*").alias("upvotes"))) as gains:
+            daily.append(gains.rows, batch_no)
+            history = daily.lookup(gains.narrowed_to(gains.rows.select("post_id")))
+            with table.staged(leaders(_raised_windows(history, batch_no, window_days))) as raised:
+                windows = raised.narrowed_to(raised.rows.select("window_start"))
+                contenders = raised.rows.unionByName(table.lookup(windows)) if table.exists() else raised.rows
+                newest_counts = contenders.groupBy("window_start", "post_id").agg(F.max("upvotes").alias("upvotes"))
+                table.replace_matches(windows, leaders(newest_counts), batch_no)
+
+    upvotes = vote_events(raw_votes.where(is_up() & is_known("post_id")))
+    return job_writer(upvotes, lake, "trending_posts").foreachBatch(merge)
+
+
+def _raised_windows(daily_upvotes: DataFrame, batch_no: int, window_days: int) -> DataFrame:
+    """Each post's ``upvotes`` in the windows in which the batch has brought it some."""
+    return (
+        daily_upvotes.withColumn("lag", F.explode(F.lit(list(range(window_days)))))
+        .groupBy(F.date_sub("day", "lag").alias("first_day"), "post_id")
+        .agg(F.sum("upvotes").alias("upvotes"), F.max("batch_no").alias("batch_no"))
+        .where(F.col("batch_no") == batch_no)
+        .select(F.col("first_day").cast("timestamp_ntz").alias("window_start"), "post_id", "upvotes")
+    )
 
 
 def milestone_table(lake: Lakehouse) -> Table:
@@ -76,23 +87,21 @@ def track_milestones(
     """
     table = milestone_table(lake)
     earliest_votes = F.sort_array(F.collect_list(F.struct("creation_date", "id")))
-    marks = [
-        F.struct(F.lit(number).alias("milestone"), F.get("earliest_votes.creation_date", number - 1).alias("reached_at"))
-        for number in milestones
-    ]
+    times = F.col("earliest_votes.creation_date")
+    marks = [F.struct(F.lit(n).alias("milestone"), F.get(times, n - 1).alias("reached_at")) for n in milestones]
     reached = F.filter(F.array(*marks), lambda mark: mark["reached_at"].isNotNull())
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        if table.exists():
-            remembered = table.lookup(batch.select("post_id").distinct()).select("post_id", F.inline("earliest_votes"))
-            batch = batch.unionByName(remembered)
-        votes = batch.groupBy("post_id", "id").agg(F.min("creation_date").alias("creation_date"))
-        kept = top_per_group(votes, ["post_id"], ["creation_date", "id"], max(milestones))
-        posts = kept.groupBy("post_id").agg(earliest_votes.alias("earliest_votes"))
-        table.merge(posts.withColumn("milestones", reached), batch_no)
-
-    upvotes = raw_votes.where(VOTES.is_usable() & is_up() & is_known("post_id")).select("post_id", "id", "creation_date")
-    return job_writer(upvotes, lake, "post_milestones").foreachBatch(merge)
+        with table.staged(batch.select("post_id").distinct()) as voted_on:
+            if table.exists():
+                batch = batch.unionByName(table.lookup(voted_on).select("post_id", F.inline("earliest_votes")))
+            votes = batch.groupBy("post_id", "id").agg(F.min("creation_date").alias("creation_date"))
+            kept = top_per_group(votes, ["post_id"], ["creation_date", "id"], max(milestones))
+            posts = kept.groupBy("post_id").agg(earliest_votes.alias("earliest_votes"))
+            table.replace_matches(voted_on, posts.withColumn("milestones", reached), batch_no)
+
+    upvotes = raw_votes.where(VOTES.is_usable() & is_up() & is_known("post_id"))
+    return job_writer(upvotes.select("post_id", "id", "creation_date"), lake, "post_milestones").foreachBatch(merge)
 
 
 def read_milestones(lake: Lakehouse) -> DataFrame:

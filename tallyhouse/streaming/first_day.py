@@ -17,8 +17,8 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import POSTS, VOTES
+from tallyhouse.storage.changes import Changes
 from tallyhouse.storage.lakehouse import Lakehouse, post_layout
-from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.runner import job_writer
 
@@ -29,7 +29,7 @@ def matches_table(lake: Lakehouse) -> Table:
     return lake.table("gold", "first_day_votes", post_layout("posted_at", *VOTE_COLUMNS))
 
 
-def first_day_pairs(posts: DataFrame, votes: DataFrame) -> DataFrame:
+def first_day_pairs(posts: DataFrame, post_count: int, votes: DataFrame) -> DataFrame:
     """The votes cast within 24 hours from ``posted_at``, with their ``delay_seconds``.
 
     The day is part of the join's key, so a post that came with many dates does not meet all of its votes each time.
@@ -37,7 +37,7 @@ def first_day_pairs(posts: DataFrame, votes: DataFrame) -> DataFrame:
     posted_at, voted_at = F.col("posted_at"), F.col("voted_at")
     first_days = posts.withColumn("day", F.explode(F.array(posted_at.cast("date"), (posted_at + days(1)).cast("date"))))
     return (
-        lookup_join(votes.withColumn("day", voted_at.cast("date")), first_days, 2 * posts.count(), ["post_id", "day"])
+        lookup_join(votes.withColumn("day", voted_at.cast("date")), first_days, 2 * post_count, ["post_id", "day"])
         .where((voted_at >= posted_at) & (voted_at - posted_at < days(1)))
         .select("post_id", "posted_at", *VOTE_COLUMNS, seconds_between(posted_at, voted_at).alias("delay_seconds"))
     )
@@ -49,22 +49,30 @@ def match_first_day_votes(lake: Lakehouse, raw_posts: DataFrame, raw_votes: Data
     seen_posts = lake.table("silver", "first_day_seen_posts", post_layout("posted_at"))
     seen_votes = lake.table("silver", "first_day_seen_votes", post_layout(*VOTE_COLUMNS))
 
-    def append_matches(posts: DataFrame, votes: DataFrame, batch_no: int) -> None:
+    def append_matches(posts: Changes, votes: Changes, batch_no: int) -> None:
         if not matches.exists():
-            matches.append(first_day_pairs(posts, votes), batch_no)
-            return
-        for_new_votes = first_day_pairs(posts.unionByName(seen_posts.read_near(votes)), votes)
-        for_new_posts = first_day_pairs(posts, seen_votes.read_near(posts))
-        with staged(for_new_votes.unionByName(for_new_posts).distinct(), lake.spark) as found:
-            matches.append(found.join(matches.read_near(found), list(matches.layout.keys), "left_anti"), batch_no)
+            matches.append(first_day_pairs(posts.rows, posts.count, votes.rows), batch_no)
+        elif not matches.has_load(batch_no):
+            known_posts = posts.rows.unionByName(seen_posts.read_blocks(votes.blocks))
+            for_new_votes = first_day_pairs(known_posts, known_posts.count(), votes.rows)
+            for_new_posts = first_day_pairs(posts.rows, posts.count, seen_votes.read_blocks(posts.blocks))
+            matched_before = matches.read_blocks({*posts.blocks, *votes.blocks})
+            matches.append(for_new_votes.unionByName(for_new_posts).subtract(matched_before), batch_no)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        with staged(batch.distinct(), lake.spark) as events:
-            posts = events.where(F.isnotnull("posted_at")).select(*seen_posts.layout.keys)
-            votes = events.where(F.isnotnull("voted_at")).select(*seen_votes.layout.keys)
-            if not matches.has_load(batch_no):
-                append_matches(posts, votes, batch_no)
-            jobs = [partial(seen_posts.append, posts, batch_no), partial(seen_votes.append, votes, batch_no)]
+        def events(seen: Table, time: str) -> DataFrame:
+            return batch.where(F.isnotnull(time)).select(*seen.layout.keys).distinct()
+
+        with (
+            seen_posts.staged(events(seen_posts, "posted_at")) as posts,
+            seen_votes.staged(events(seen_votes, "voted_at")) as votes,
+        ):
+            # Finding an event both in the batch and among those seen does no harm, so the three need no order.
+            jobs = [
+                partial(append_matches, posts, votes, batch_no),
+                partial(seen_posts.append, posts.rows, batch_no),
+                partial(seen_votes.append, votes.rows, batch_no),
+            ]
             side_by_side(lake.spark, jobs)
 
     post_events = raw_posts.where(POSTS.is_usable() & F.isnotnull("creation_date")).select(

@@ -1,17 +1,21 @@
 """Keeping the Bronze, Silver and Gold layers current from streams. The order of arrival never changes the result."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.votes import VOTE_COUNTS, sum_vote_counts
+from tallyhouse.operators.upsert import DELETED, without_deleted
 from tallyhouse.operators.versions import latest_version
 from tallyhouse.plans import gold, silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import POSTS, SOURCE_YEAR, VOTES, Dataset
+from tallyhouse.storage.changes import Changes, measure
 from tallyhouse.storage.lakehouse import POSTS_LAYOUT, Lakehouse
-from tallyhouse.storage.scratch import cached
-from tallyhouse.storage.table import DELETED, Table
+from tallyhouse.storage.table import Table
 from tallyhouse.streaming.runner import job_writer, on_updates
 
 SILVER_FEED = "silver_votes_stream"
@@ -27,9 +31,10 @@ def ingest_bronze(lake: Lakehouse, raw: DataFrame, dataset: Dataset) -> DataStre
     return writer.option("path", (lake.bronze / dataset.name).path)
 
 
-def _silver_changes(newest_per_file: DataFrame, scope: Scope) -> DataFrame:
+def _silver_changes(raw_votes: DataFrame, scope: Scope) -> DataFrame:
     """The Silver row of each updated id, or its deletion. A median is not known yet, so bounties are not filled."""
-    survivors = silver.unpack_version(newest_per_file, silver.surviving_version(VOTES, scope))
+    versions = silver.newest_per_file(silver.blank_outside_months(raw_votes, VOTES, scope), VOTES, scope)
+    survivors = silver.unpack_version(versions, silver.surviving_version(VOTES, scope))
     columns = silver.vote_columns(F.col("bounty_amount"))
     return silver.stamped(survivors.select(*columns, F.isnull(SOURCE_YEAR).alias(DELETED)))
 
@@ -41,50 +46,51 @@ def maintain_silver_votes(lake: Lakehouse, raw_votes: DataFrame, scope: Scope =
     withdraw a row or bring back the other year's, and an older version that comes late changes nothing.
     """
     table = lake.silver_votes.fed_by(SILVER_FEED)
-
-    def merge(updates: DataFrame, batch_no: int) -> None:
-        table.merge(_silver_changes(updates, scope), batch_no)
-
-    return on_updates(silver.newest_per_file(raw_votes, VOTES, scope), lake, table.feed, merge)
+    return on_updates(_silver_changes(raw_votes, scope), lake, table.feed, table, table.merge)
 
 
 def maintain_gold(lake: Lakehouse, raw_votes: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataStreamWriter:
     """Do the work of ``maintain_silver_votes``, and keep Gold in step with it for the stored Silver posts.
 
-    A batch adds its votes to the stored counts and takes back the Silver rows they displace. Gold is written first,
-    while those rows can still be read; if the batch is then repeated, Gold recognises its number and skips it.
+    A batch adds its votes to the stored counts and takes back the Silver rows they displace. Gold is published
+    first, while those rows can still be read; if the batch is then repeated, Gold recognises its number and skips it.
     """
     votes, stats = lake.silver_votes.fed_by(GOLD_FEED), lake.vote_stats.fed_by(GOLD_FEED)
 
-    def merge(updates: DataFrame, batch_no: int) -> None:
+    def adjust_gold(changes: Changes, batch_no: int) -> None:
+        if not stats.has_load(batch_no):
+            with stats.staged(_count_changes(changes, votes, scope)) as differences:
+                adjusted = _adjusted_rows(differences, stats, lake.silver_posts)
+                stats.replace_matches(differences, gold.with_lineage(adjusted, batch_no), batch_no)
+
+    def merge(changes: Changes, batch_no: int) -> None:
         if votes.fed_by(SILVER_FEED).has_load(0):
             raise RuntimeError(f"{votes.name} is kept by another stream, so the votes to take back are unknown")
-        changes = _silver_changes(updates, scope)
-        if not stats.has_load(batch_no):
-            with cached(_count_changes(changes, votes, scope)) as differences:
-                stats.merge(_adjusted_rows(differences, stats, lake.silver_posts, batch_no), batch_no)
-        votes.merge(changes, batch_no)
+        jobs = [partial(job, changes, batch_no) for job in (votes.draft_merge, adjust_gold)]
+        draft, _ = side_by_side(lake.spark, jobs)
+        draft.publish()
 
-    return on_updates(silver.newest_per_file(raw_votes, VOTES, scope), lake, stats.feed, merge)
+    return on_updates(_silver_changes(raw_votes, scope), lake, stats.feed, votes, merge)
 
 
-def _count_changes(changes: DataFrame, votes: Table, scope: Scope) -> DataFrame:
+def _count_changes(changes: Changes, votes: Table, scope: Scope) -> DataFrame:
     """By how much merging ``changes`` into ``votes`` moves each post's monthly counts."""
-    added = gold.monthly_votes(changes.where(~F.col(DELETED)), scope.gold_years)
+    added = gold.monthly_votes(without_deleted(changes.rows), scope.gold_years)
     if not votes.exists():
         return added
     displaced = gold.monthly_votes(votes.lookup(changes), scope.gold_years)
-    taken_back = displaced.withColumns({name: -F.col(name) for name in VOTE_COUNTS})
-    return added.unionByName(taken_back).groupBy(gold.KEYS).agg(*sum_vote_counts())
+    return _summed(added, displaced.withColumns({name: -F.col(name) for name in VOTE_COUNTS}))
+
+
+def _adjusted_rows(differences: Changes, stats: Table, posts: Table) -> DataFrame:
+    """The Gold rows with the keys of ``differences`` once these are added, as far as they still have votes."""
+    counts = _summed(differences.rows, stats.lookup(differences)) if stats.exists() else differences.rows
+    post_ids = differences.narrowed_to(differences.rows.select(F.col("post_id").alias("Id")))
+    return gold.describe_months(posts.lookup(post_ids), counts.where(F.col("total_votes") > 0))
 
 
-def _adjusted_rows(differences: DataFrame, stats: Table, posts: Table, batch_no: int) -> DataFrame:
-    counts = differences
-    if stats.exists():
-        stored = stats.lookup(differences).join(differences, gold.KEYS, "left_semi").select(differences.columns)
-        counts = differences.unionByName(stored).groupBy(gold.KEYS).agg(*sum_vote_counts())
-    rows = gold.describe_months(posts.lookup(differences.select(F.col("post_id").alias("Id"))), counts)
-    return gold.with_lineage(rows, batch_no).withColumn(DELETED, F.col("total_votes") == 0)
+def _summed(counts: DataFrame, more: DataFrame) -> DataFrame:
+    return counts.unionByName(more.select(counts.columns)).groupBy(gold.KEYS).agg(*sum_vote_counts())
 
 
 def current_posts_table(lake: Lakehouse) -> Table:
@@ -99,10 +105,11 @@ def maintain_current_posts(lake: Lakehouse, raw_posts: DataFrame) -> DataStreamW
     table = current_posts_table(lake)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        versions = batch.unionByName(_as_delivered(table.lookup(batch))) if table.exists() else batch
+        post_ids = measure(batch.select(F.col("id").alias("Id")), table.layout)
+        versions = batch.unionByName(_as_delivered(table.lookup(post_ids))) if table.exists() else batch
         newest = latest_version(versions, "id", POSTS.version_time(), POSTS.columns[1:])
         typed = newest.select(*silver.post_columns(POSTS.columns), F.col("post_type_id").alias(DELIVERED_TYPE))
-        table.merge(silver.stamped(typed), batch_no)
+        table.replace_matches(post_ids, silver.stamped(typed), batch_no)
 
     usable = raw_posts.where(POSTS.is_usable()).select(POSTS.columns)
     return job_writer(usable, lake, "current_posts").foreachBatch(merge)

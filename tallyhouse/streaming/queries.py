@@ -4,7 +4,7 @@ The stored deliveries are replayed into a scratch lakehouse in several parts, wi
 its saved progress between them.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.plans import silver
 from tallyhouse.plans.gold import LINEAGE_COLUMNS
 from tallyhouse.sources.datasets import POSTS, SOURCE_YEAR, VOTES
-from tallyhouse.sources.deliveries import first_load, read_votes, table_path
+from tallyhouse.sources.deliveries import first_load, table_path
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import read_output
 from tallyhouse.streaming import activity, closing, first_day, layers
@@ -22,9 +22,9 @@ from tallyhouse.streaming.replay import Replay
 VoteJob = Callable[[Lakehouse, DataFrame], DataStreamWriter]
 
 
-def _replay_votes(lake: Lakehouse, data_dir: str, job: VoteJob, deliveries: Iterable[Column] | None = None) -> None:
+def _replay_votes(lake: Lakehouse, data_dir: str, job: VoteJob, part: Column | None = None) -> None:
     replay = Replay(lake)
-    replay.run(job(lake, replay.stream(table_path(data_dir, VOTES.first_load_table), VOTES)), deliveries)
+    replay.run(job(lake, replay.stream(table_path(data_dir, VOTES.first_load_table), VOTES)), part)
 
 
 def stream_bronze_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,5 @@ def stream_close_vote_days(spark: SparkSession, data_dir: str) -> DataFrame:
     Here the order of arrival matters, so the yearly files are replayed in the order in which they were delivered.
     """
     lake = Lakehouse.scratch(spark)
-    years = sorted(read_votes(spark, data_dir).agg(F.collect_set(SOURCE_YEAR)).first()[0])
-    deliveries = [F.col(SOURCE_YEAR) == year for year in years]
-    _replay_votes(lake, data_dir, closing.close_vote_days, deliveries or None)
+    _replay_votes(lake, data_dir, closing.close_vote_days, F.col(SOURCE_YEAR))
     return closing.day_ledger(lake)

@@ -1,23 +1,24 @@
 """Feeding stored deliveries to a streaming job, to backfill its tables or to rehearse it before it goes live."""
 
-from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import Dataset
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import Lakehouse
+from tallyhouse.storage.layout import partition_values
 from tallyhouse.streaming.runner import read_landing, run_available
 
 INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
 
 
-def shuffled_deliveries(count: int = 3) -> list[Column]:
-    """Filters that deal a stored table's rows to ``count`` deliveries regardless of time, id or copies."""
-    delivery = F.pmod(F.xxhash64("_metadata.row_index"), count)
-    return [delivery == number for number in range(count)]
+def shuffled_parts(count: int = 3) -> Column:
+    """Deals a stored table's rows to ``count`` numbered parts regardless of time, id or copies."""
+    return F.pmod(F.xxhash64("_metadata.row_index"), count)
 
 
 class Replay:
@@ -25,22 +26,38 @@ class Replay:
 
     def __init__(self, lake: Lakehouse):
         self._lake = lake
-        self._feeds: list[tuple[DataFrame, Location]] = []
+        self._tables: dict[str, DataFrame] = {}
         self._input_bytes = 0
 
     def stream(self, path: str, dataset: Dataset) -> DataFrame:
         """The stream on which ``run`` will deliver the Parquet table at ``path``."""
-        spark = self._lake.spark
-        landing = self._lake.root / "landing" / f"{dataset.name}-{len(self._feeds)}"
-        self._feeds.append((spark.read.schema(dataset.schema).parquet(path), landing))
+        spark, name = self._lake.spark, f"{dataset.name}-{len(self._tables)}"
+        self._tables[name] = spark.read.schema(dataset.schema).parquet(path)
         self._input_bytes += Location(spark, path).size_in_bytes()
-        return read_landing(landing, dataset)
+        return read_landing(self._landing(name), dataset)
 
-    def run(self, job: DataStreamWriter, deliveries: Iterable[Column] | None = None) -> None:
-        """For each filter of ``deliveries``, land the rows that pass it and let ``job`` catch up."""
+    def run(self, job: DataStreamWriter, part: Column | None = None) -> None:
+        """Land the rows in the order of the integer ``part``, and let ``job`` catch up after each of its values."""
         spark = self._lake.spark
+        part = shuffled_parts() if part is None else part
+        waiting = side_by_side(spark, [partial(self._split, name, part) for name in self._tables])
         partitions = max(spark.sparkContext.defaultParallelism, self._input_bytes // INPUT_BYTES_PER_STATE_PARTITION)
-        for delivery in shuffled_deliveries() if deliveries is None else deliveries:
-            for rows, landing in self._feeds:
-                rows.where(delivery).write.mode("append").parquet(landing.path)
+        for number in sorted(set().union(*waiting)):
+            for name, folders in zip(self._tables, waiting):
+                if number in folders:
+                    folders[number].move_to(self._landing(name) / f"part-{number}")
             run_available(spark, job, partitions)
+
+    def _landing(self, name: str) -> Location:
+        return self._lake.root / "landing" / name
+
+    def _split(self, name: str, part: Column) -> dict[int, Location]:
+        """Copy a table into one folder per part, in a single pass."""
+        rows, waiting = self._tables[name], self._lake.root / "waiting" / name
+        rows.withColumn("part", part).write.partitionBy("part").parquet(waiting.path)
+        folders = {int(partition_values(folder)["part"]): waiting / folder for folder in waiting.glob("part=*")}
+        if not folders:
+            # A job creates its tables in its first batch, so even a table without rows is delivered.
+            folders[0] = waiting / "empty"
+            rows.write.parquet(folders[0].path)
+        return folders

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import session_settings
 from tallyhouse.sources.datasets import Dataset
+from tallyhouse.storage.changes import Changes
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import Lakehouse
-from tallyhouse.storage.scratch import staged
+from tallyhouse.storage.table import Table
 
 MAX_BATCH_BYTES = 64 << 30
 
@@ -21,14 +22,14 @@ STATE_SETTINGS = {
 }
 STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[Changes, int], object]
 
 
 def read_landing(landing: Location, dataset: Dataset, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """The Parquet files that arrive in ``landing`` as a stream with the dataset's declared schema."""
+    """The Parquet files that arrive in ``landing``, at any depth, as a stream with the dataset's declared schema."""
     landing.make_folder()
     reader = landing.spark.readStream.schema(dataset.schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(landing.path)
+    return reader.parquet(landing.path, recursiveFileLookup=True)
 
 
 def job_writer(stream: DataFrame, lake: Lakehouse, job: str) -> DataStreamWriter:
@@ -36,16 +37,16 @@ def job_writer(stream: DataFrame, lake: Lakehouse, job: str) -> DataStreamWriter
     return stream.writeStream.option("checkpointLocation", (lake.stream_progress / job).path)
 
 
-def on_updates(aggregate: DataFrame, lake: Lakehouse, job: str, handle: BatchHandler) -> DataStreamWriter:
-    """Call ``handle`` with the rows of a streaming aggregate that each batch has changed.
+def on_updates(aggregate: DataFrame, lake: Lakehouse, job: str, table: Table, handle: BatchHandler) -> DataStreamWriter:
+    """Call ``handle`` with the rows of a streaming aggregate that each batch has changed, as changes to ``table``.
 
     The rows are staged first. That way the state is advanced exactly once, however often ``handle`` reads them, and
     its queries run with adaptive execution, which a stateful stream's own session turns off.
     """
 
     def stage_and_handle(updates: DataFrame, batch_no: int) -> None:
-        with staged(updates, lake.spark) as rows:
-            handle(rows, batch_no)
+        with table.staged(updates) as changes:
+            handle(changes, batch_no)
 
     return job_writer(aggregate, lake, job).outputMode("update").foreachBatch(stage_and_handle)
 

@@ -29,7 +29,8 @@ def at(time: str | datetime | None) -> datetime | None:
 
 
 def vote(vote_id, post_id=1, kind=2, time="2023-02-01", year=2023, **other) -> dict:
-    return {"id": vote_id, "post_id": post_id, "vote_type_id": kind, "creation_date": at(time), "source_year": year} | other
+    times = {"creation_date": at(time), "source_year": year}
+    return {"id": vote_id, "post_id": post_id, "vote_type_id": kind} | times | other
 
 
 def post(post_id, kind=1, created="2023-01-10", active=None, year=2023, **other) -> dict:

@@ -4,12 +4,12 @@ from tallyhouse.storage.table import Table
 
 
 def fail_merges(monkeypatch, table_suffix: str, times: int) -> None:
-    """Make the next merges into one table fail."""
-    merge, failures = Table.merge, iter(range(times))
+    """Make the next merges into one table fail when they are about to be published."""
+    publish, failures = Table.publish, iter(range(times))
 
-    def flaky_merge(table, *arguments, **options):
+    def flaky_publish(table, snapshot):
         if table.name.endswith(table_suffix) and next(failures, None) is not None:
             raise OSError("the store is unreachable")
-        return merge(table, *arguments, **options)
+        publish(table, snapshot)
 
-    monkeypatch.setattr(Table, "merge", flaky_merge)
+    monkeypatch.setattr(Table, "publish", flaky_publish)

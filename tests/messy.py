@@ -68,7 +68,9 @@ def _post(random: Random) -> dict:
     row = {
         "id": post_id,
         "post_type_id": random.choice([1 if is_question else 2] * 25 + [1, 2, 5, 11, 16, 17, 2**33, 2**34, None]),
-        "accepted_answer_id": random.choice([post_id + 20] * 3 + [post_id + 40, 1, 33, 99, None]) if is_question else None,
+        "accepted_answer_id": (
+            random.choice([post_id + 20] * 3 + [post_id + 40, 1, 33, 99, None]) if is_question else None
+        ),
         "parent_id": random.choice([(post_id or 0) % 20] * 6 + [1, 1, 30, 99, None]),
         "tags": random.choice(TAGS),
         "source_year": random.choice(YEARS),

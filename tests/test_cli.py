@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.cli import main
+from tallyhouse.cli import EXIT_VIOLATIONS, main
 from tallyhouse.sources.datasets import POSTS, VOTES
 from tests.builders import arrow_table, post, vote, write_deliveries, write_file
 from tests.comparison import rows_of
@@ -29,6 +29,38 @@ def test_a_whole_run_reports_its_tables(spark, tmp_path, capsys):
     assert "|bronze.votes|2|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_files_in_a_bronze_folder_of_its_own_are_cleaned_where_they_lie(spark, tmp_path):
+    write_file(tmp_path / "raw" / "posts" / "2023" / "2023.parquet", arrow_table(POSTS, [post(1)]))
+    write_file(tmp_path / "raw" / "votes" / "_2023" / "a.parquet", arrow_table(VOTES, [vote(7)]))
+    lake = ["--lake", str(tmp_path / "lake"), "--bronze-path", str(tmp_path / "raw"), "--namespace-prefix", "apart_"]
+    assert main(["silver", *lake, "--source-years", "2023"]) == 0
+    assert main(["export", "shared_", "--format", "parquet", *lake]) == 0
+    assert rows_of(spark.table("shared_silver.votes"), "id") == [(7,)]
+
+
+@pytest.mark.parametrize(("command", "status"), [(["increment"], 0), (["run", "--all-loads"], EXIT_VIOLATIONS)])
+def test_the_check_fails_only_if_a_later_load_leaves_a_stale_gold_row(spark, tmp_path, command, status):
+    moved = vote(1, post_id=2, load_no=1)
+    deliveries = write_deliveries(tmp_path, raw_posts=[post(1), post(2)], raw_votes=[vote(1)], vote_reloads=[moved])
+    lake = ["--lake", str(tmp_path / "lake"), "--namespace-prefix", f"checked_{command[0]}_"]
+    assert main(["run", deliveries, *lake]) == 0
+    assert main([*command, deliveries, *lake]) == 0
+    assert main(["check", *lake]) == status
+
+
+def test_an_audit_prints_why_rows_are_set_aside(spark, tmp_path, capsys):
+    deliveries = write_deliveries(tmp_path, raw_posts=[post(1000000001)], raw_votes=[vote(None)])
+    assert main(["audit", deliveries, "--lake", str(tmp_path / "lake")]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|2023|artificial|1|" in printed and "|2023|null_id|1|" in printed
+
+
+def test_a_stream_takes_up_the_files_that_have_landed(spark, tmp_path):
+    write_file(tmp_path / "landing" / "votes" / "monday" / "a.parquet", arrow_table(VOTES, [vote(7)]))
+    assert main(["stream", "bronze-votes", str(tmp_path / "landing"), "--lake", str(tmp_path / "lake")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "lake" / "bronze" / "votes")), "id", "source_year") == [(7, 2023)]
+
+
 def test_a_query_can_be_written_to_parquet(spark, empty_dir, tmp_path):
     assert main(["query", "bounty_median", empty_dir, "--output", str(tmp_path / "result")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(2022, 0, 0.0), (2023, 0, 0.0)]

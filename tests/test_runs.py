@@ -7,12 +7,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import bronze, gold, gold_copy, incremental, post_changes, queries, reports, run, silver
-from tallyhouse.quality import audit
+from tallyhouse.quality import audit, invariants
 from tallyhouse.scope import FULL_YEARS
 from tallyhouse.sources.datasets import POSTS, VOTES
 from tallyhouse.sources.deliveries import read_votes
 from tallyhouse.storage.lakehouse import Lakehouse
-from tests.builders import load, post, posts, vote, write_deliveries
+from tests.builders import load, post, vote, write_deliveries
 from tests.comparison import assert_matches_definition, rows_of
 from tests.faults import fail_merges
 
@@ -88,17 +88,36 @@ def test_load_date_is_renewed_on_merged_rows_only(lake, first, second):
 def test_an_incremental_refresh_that_fails_before_gold_still_removes_the_row_a_vote_left(built, second, monkeypatch):
     fail_merges(monkeypatch, "vote_stats_per_post", times=1)
     with pytest.raises(OSError):
-        incremental.apply_load(built, second)
+        incremental.catch_up(built, [second])
     for _ in range(2):
-        incremental.apply_load(built, second)
+        incremental.catch_up(built, [second])
         assert gold_totals(built) == [(2, 1), (3, 1)]
 
 
 def test_an_incremental_refresh_leaves_other_posts_alone(spark, built):
-    incremental.apply_load(built, load(spark, 1, [], [vote(9, post_id=2)]))
+    incremental.catch_up(built, [load(spark, 1, [], [vote(9, post_id=2)])])
     assert rows_of(built.vote_stats.read(), "post_id", "load_no") == [(1, 0), (2, 1)]
 
 
+def test_applying_a_staged_load_twice_changes_nothing_more(built, second):
+    with silver.staged_loads(built, [second]) as (staged,):
+        for _ in range(2):
+            incremental.apply_load(built, staged)
+            assert [table.snapshot().version for table in built.stored_tables()] == [2, 2, 2]
+
+
+def test_the_rule_check_finds_rows_that_were_tampered_with(built):
+    second_vote = built.silver_votes.read().where("id = 2")
+    built.silver_votes.append(second_vote.withColumn("bounty_amount_clean", F.lit(5.0)), load_no=1)
+    built.vote_stats.merge(built.vote_stats.read().withColumn("downvotes", F.col("downvotes") + 1))
+    assert rows_of(invariants.check_tables(built).where("violations > 0")) == [
+        ("gold.vote_stats_per_post", "counts_add_up", 1, 1),
+        ("gold.vote_stats_per_post", "follows_from_silver", 1, 1),
+        ("silver.votes", "bounty_fits_type", 3, 1),
+        ("silver.votes", "unique_key", 3, 1),
+    ]
+
+
 def test_a_rebuild_leaves_nothing_of_the_old_tables(built, first, second):
     silver.merge_load(built, second)
     gold.refresh(built, load_no=second.number)
@@ -111,7 +130,7 @@ def test_the_sql_copy_is_made_only_once_and_shows_later_differences(built, secon
     gold_copy.create_copy(built)
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         gold_copy.create_copy(built)
-    incremental.apply_load(built, second)
+    incremental.catch_up(built, [second])
     expected = [("vote_stats_per_post", 2, 2), ("vote_stats_per_post_sql", 1, 1)]
     assert rows_of(gold_copy.compare_with_copy(built)) == expected
 
@@ -119,18 +138,19 @@ def test_the_sql_copy_is_made_only_once_and_shows_later_differences(built, secon
 def test_stale_posts_are_set_aside_with_their_load(spark, lake):
     silver.merge_load(lake, load(spark, None, [post(n, active="2023-03-01") for n in (1, 2, 3)], []))
     incoming = [post(1, active="2023-02-01", score=5), post(2, score=5), post(3, active="2023-03-01", score=5)]
-    post_changes.merge_if_newer(lake, silver.clean_posts(posts(spark, *incoming)), load_no=4)
+    with silver.staged_loads(lake, [load(spark, 4, incoming, [])]) as (staged,):
+        post_changes.merge_if_newer(lake, staged)
     assert rows_of(lake.silver_posts.read(), "Id", "Score") == [(1, 0), (2, 0), (3, 5)]
     assert rows_of(spark.read.parquet((lake.quarantine / "stale_posts").path), "Id", "load_no") == [(1, 4), (2, 4)]
 
 
 def test_the_change_feed_holds_each_new_row_once_even_if_its_merge_is_repeated(spark, built, monkeypatch):
-    cleaned = silver.clean_posts(posts(spark, post(1, title=b"new"), post(2)))
     fail_merges(monkeypatch, "silver.posts", times=1)
-    with pytest.raises(OSError):
-        post_changes.merge_with_change_feed(built, cleaned, 1)
-    for _ in range(2):
-        post_changes.merge_with_change_feed(built, cleaned, 1)
+    with silver.staged_loads(built, [load(spark, 1, [post(1, title=b"new"), post(2)], [])]) as (staged,):
+        with pytest.raises(OSError):
+            post_changes.merge_with_change_feed(built, staged)
+        for _ in range(2):
+            post_changes.merge_with_change_feed(built, staged)
     feed = spark.read.parquet((built.silver / "post_changes").path)
     assert rows_of(feed, "post_id", "changed_columns", "new_row.Title") == [(1, "Title", "new")]
 

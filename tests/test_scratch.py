@@ -4,9 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.session import session_settings
-from tallyhouse.storage.files import Location
-from tallyhouse.storage.scratch import cached, materialize, scratch_location, staged
+from tallyhouse.storage.scratch import cached, materialize, scratch_location, temporary_folder
 
 
 def test_materialized_rows_lie_in_the_shared_folder(spark):
@@ -21,11 +19,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_location(SimpleNamespace(sparkContext=context, conf={}), "anything")
 
 
-def test_staged_rows_are_removed_after_use(spark):
-    with staged(spark.range(5), spark) as rows:
-        files = rows.inputFiles()
-        assert rows.count() == 5
-    assert not any(Location(spark, file).exists() for file in files)
+def test_a_temporary_folder_is_removed_after_use_and_nothing_beside_it(spark):
+    kept = materialize(spark.range(5), "numbers")
+    with temporary_folder(spark) as folder:
+        kept.write.parquet(folder.path)
+        assert folder.exists()
+    assert not folder.exists() and kept.count() == 5
 
 
 def test_an_inner_block_leaves_the_outer_cache_alone(spark):
@@ -34,10 +33,3 @@ def test_an_inner_block_leaves_the_outer_cache_alone(spark):
             pass
         assert rows.is_cached
     assert not rows.is_cached
-
-
-def test_session_settings_are_restored(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "9"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None

@@ -32,7 +32,8 @@ def test_ties_go_to_the_greatest_row_within_a_file_and_to_the_later_file_across_
 def test_users_and_bounties_are_kept_only_for_the_types_that_carry_them(spark):
     kinds = [2, 5, 8, 9, None]
     raw = votes(spark, *(vote(n, None, kind, user_id=7, bounty_amount=50) for n, kind in enumerate(kinds)))
-    cleaned = rows_of(silver.clean_votes(raw), "vote_type_id_clean", "post_id_clean", "user_id_clean", "bounty_amount_clean")
+    columns = ("vote_type_id_clean", "post_id_clean", "user_id_clean", "bounty_amount_clean")
+    cleaned = rows_of(silver.clean_votes(raw), *columns)
     assert cleaned == [(-1, -1, -1, None), (2, -1, -1, None), (5, -1, 7, None), (8, -1, 7, 50.0), (9, -1, -1, 50.0)]
 
 

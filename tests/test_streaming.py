@@ -94,6 +94,18 @@ def test_a_vote_that_comes_before_its_post_is_matched_once(spark, lake, landing,
     assert rows_of(first_day.matches_table(lake).read(), "vote_id", "delay_seconds") == [(1, 86_399)]
 
 
+def test_a_trending_batch_that_fails_before_its_list_is_counted_once(lake, landing, deliver, monkeypatch):
+    job = activity.list_trending_posts(lake, landing.stream, count=1, window_days=2)
+    deliver(job, vote(1, post_id=1), vote(2, post_id=2))
+
+    fail_merges(monkeypatch, "trending_posts", times=1)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, vote(1, post_id=1), vote(3, post_id=2, time="2023-02-02"))
+    deliver(job)
+    expected = [(at("2023-01-31"), 1, 1, 1), (at("2023-02-01"), 1, 2, 2), (at("2023-02-02"), 1, 2, 1)]
+    assert rows_of(activity.trending_table(lake).read()) == expected
+
+
 def test_a_late_vote_moves_a_milestone_earlier(lake, landing, deliver):
     job = activity.track_milestones(lake, landing.stream, milestones=(2, 3))
     deliver(job, *(vote(day, time=f"2023-02-{day}") for day in (11, 12, 13, 14)))

@@ -4,9 +4,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.storage import compaction
+from tallyhouse.storage.catalog import merge_into_catalog
+from tallyhouse.storage.changes import measure
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.table import Table
@@ -24,7 +28,14 @@ def things(spark):
     return lambda *rows: frame(spark, "id bigint, value string", rows)
 
 
-def test_merge_creates_the_table_then_updates_and_inserts(table, things):
+@pytest.fixture(params=["few", "many"])
+def any_size(request, monkeypatch):
+    """Runs a test with the plan for changes that can be broadcast, and again with that for larger ones."""
+    if request.param == "many":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+
+
+def test_merge_creates_the_table_then_updates_and_inserts(table, things, any_size):
     assert not table.exists()
     assert table.merge(things((1, "a"), (2, "b"))) == 2
     assert table.merge(things((2, None), (-30, "c"))) == 2
@@ -54,12 +65,12 @@ def test_only_the_blocks_with_changed_keys_are_rewritten(table, things):
 
 def test_lookup_opens_only_the_blocks_of_the_wanted_keys(table, things):
     table.merge(things((1, "a"), (2, "b"), (21, "c")))
-    found = table.lookup(things((2, "x"), (2, "y"), (3, "z")))
+    found = table.lookup(measure(things((2, "x"), (2, "y"), (3, "z")), table.layout))
     assert rows_of(found) == [(2, "b")]
     assert len(found.inputFiles()) == 1
 
 
-def test_null_keys_match_nothing(table, things):
+def test_null_keys_match_nothing(table, things, any_size):
     table.merge(things((None, "a")))
     table.merge(things((None, "b"), (None, "c")))
     assert rows_of(table.read()) == [(None, "a"), (None, "b"), (None, "c")]
@@ -92,14 +103,28 @@ def test_each_feed_numbers_its_own_loads(table, things):
     assert table.has_load(5) and not table.fed_by("stream").has_load(1)
 
 
-def test_whole_groups_can_be_replaced_or_deleted(spark, lake):
+def test_a_change_can_delete_its_row(table, things, any_size):
+    table.merge(things((1, "a"), (2, "b"), (11, "c")))
+    table.merge(things((1, None), (2, "d"), (3, None), (11, None)).withColumn("_deleted", F.isnull("value")))
+    assert rows_of(table.read()) == [(2, "d")]
+
+
+def test_whole_groups_can_be_replaced_or_deleted(spark, lake, any_size):
     table = lake.table("gold", "months", Layout(("id", "month"), ids_per_block=10))
     table.merge(frame(spark, "id bigint, month int", [(1, 1), (1, 2), (2, 1), (3, 1)]))
-    changes = frame(spark, "id bigint, month int, _deleted boolean", [(1, 3, False), (2, None, True)])
-    table.merge(changes, match_on=["id"])
+    table.replace_matches(measure(spark.range(1, 3), table.layout), frame(spark, "id bigint, month int", [(1, 3)]))
     assert rows_of(table.read()) == [(1, 3), (3, 1)]
 
 
+def test_appends_count_once_and_do_not_pile_up_folders(table, things, monkeypatch):
+    monkeypatch.setattr("tallyhouse.storage.table.MAX_WRITES_PER_BLOCK", 2)
+    table.append(things((0, "a"), (10, "a")), 0)
+    for number in (1, 1, 2):
+        table.append(things((number, "a")), number)
+    assert rows_of(table.read(), "id") == [(0,), (1,), (2,), (10,)]
+    assert len(table.snapshot().folders) == 2
+
+
 def test_a_merge_that_fails_after_writing_leaves_the_table_as_it_was(spark, table, things, monkeypatch):
     table.merge(things((1, "a")))
 
@@ -123,13 +148,28 @@ def test_a_reader_keeps_the_state_it_started_with(spark, table, things):
 
 def test_the_slower_of_two_writers_fails(table, things):
     table.merge(things((1, "a")))
-    base = table.snapshot()
+    slower = table.draft_replacement(things())
     table.merge(things((2, "b")))
     with pytest.raises(FileExistsError):
-        table.publish(base, base.schema, [], {})
+        slower.publish()
     assert table.read().count() == 2
 
 
+def test_a_draft_is_not_seen_before_it_is_published(spark, table, things):
+    table.merge(things((1, "a")))
+    draft = table.draft_merge(things((1, "b")))
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1, "a")]
+    assert draft.publish() == 1
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1, "b")]
+
+
+def test_a_catalog_table_is_created_but_plain_parquet_refuses_to_be_merged_into(spark, things):
+    merge_into_catalog(things((1, "a")), "exported.things", ["id"], "parquet")
+    with pytest.raises(UnsupportedOperationException, match="MERGE"):
+        merge_into_catalog(things((1, "b")), "exported.things", ["id"], "parquet")
+    assert rows_of(spark.table("exported.things")) == [(1, "a")]
+
+
 def test_a_lakehouse_may_lie_in_a_folder_with_spaces_and_quotes(spark, things, tmp_path):
     lake = Lakehouse(spark, str(tmp_path / "the team's lake"), "quoted_")
     table = lake.table("silver", "things", Layout(("id",), ids_per_block=10))
