@@ -63,19 +63,16 @@ def daily_trend(votes: DataFrame) -> DataFrame:
     )
 
 
-def votes_per_post_and_day(votes: DataFrame) -> DataFrame:
-    """Vote counts per ``post_id`` and ``vote_day``. The calendar bounds a post's rows, however many votes it has."""
-    return votes.groupBy("post_id", F.col("creation_date").cast("date").alias("vote_day")).agg(*count_votes())
-
-
 def age_profile(posts: DataFrame, votes: DataFrame) -> DataFrame:
     """Votes on questions and answers by the post's age in days; all votes dated before their post count as -1."""
     dated = posts.where((is_question() | is_answer()) & F.isnotnull("creation_date")).withColumnRenamed("id", "post_id")
     age = F.greatest(F.datediff("vote_day", F.col("creation_date").cast("date")), F.lit(-1))
     post_type = Window.partitionBy("post_type_id")
     share = F.sum("total_votes").over(post_type.orderBy("age_days")) / F.sum("total_votes").over(post_type)
+    # The calendar bounds both a post's rows in the join, however many votes it has, and the rows of a window.
     return (
-        votes_per_post_and_day(votes)
+        votes.groupBy("post_id", F.col("creation_date").cast("date").alias("vote_day"))
+        .agg(*count_votes())
         .join(dated, "post_id")
         .groupBy("post_type_id", age.alias("age_days"))
         .agg(*sum_vote_counts())

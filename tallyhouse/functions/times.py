@@ -7,8 +7,11 @@ the times that fall in a daylight-saving gap. Subtracting two zoneless times doe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+_FIRST_SLOT_START = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def days(count: int) -> Column:
     """An interval of ``count`` times 24 hours."""
@@ -22,10 +25,15 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(time: Column, seconds: int) -> Column:
     """The number of the fixed-length slot that holds ``time``; later slots have greater numbers."""
-    elapsed = (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("long")
+    elapsed = (time - F.expr(_FIRST_SLOT_START)).cast("long")
     return F.floor(elapsed / seconds)
 
 
+def slot_start(slot: Column, seconds: int) -> Column:
+    """The time at which a ``time_slot`` begins."""
+    return F.expr(_FIRST_SLOT_START) + F.expr(f"INTERVAL '{seconds:d}' SECOND") * slot
+
+
 def day_text(time: Column) -> Column:
     """The calendar day as ``yyyy-MM-dd``."""
     return time.cast("date").cast("string")

@@ -8,13 +8,13 @@ votes sets its level, so popularity alone is never suspicious.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.votes import votes_per_post_and_day
 from tallyhouse.functions.posts import is_answer, is_question
-from tallyhouse.functions.votes import VOTE_COUNTS
+from tallyhouse.functions.times import SECONDS_PER_HOUR, slot_start, time_slot
+from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, sum_vote_counts
 from tallyhouse.models.evaluation import report_quality
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize_with
 
 # A day is also compared with the post's votes within this many days around it.
 NEIGHBOURHOOD_DAYS = 14
@@ -24,26 +24,39 @@ ONE_SIDED_SHARE = 0.8
 
 
 def _age_band(age: Column) -> Column:
-    """Ages in days are grouped in bands that double in width: 0, 1 to 2, 3 to 6, and so on."""
-    return F.length(F.bin(age + 1)) - 1
+    """Ages in days are grouped in bands that double in width: 0, 1, 2 to 3, 4 to 7, and so on."""
+    return F.when(age > 0, F.length(F.bin(age))).otherwise(0)
+
+
+def _first_age(band: Column) -> Column:
+    return F.floor(F.pow(F.lit(2), band - 1))
 
 
 def _days_in_band(band: Column, last_age: Column) -> Column:
     """How many days of ``band`` a post has lived through at ``last_age``."""
-    width = F.pow(F.lit(2), band)
-    return F.least(width, last_age + 2 - width)
+    return F.least(_first_age(band + 1), last_age + 1) - _first_age(band)
+
+
+def _age_days(hour: Column) -> Column:
+    """The age of a post in a numbered clock ``hour``. Votes dated before their post count to its first day."""
+    return F.greatest(F.floor((hour - F.col("posted_hour")) / 24), F.lit(0)).cast("int")
 
 
 def post_days(posts: DataFrame, votes: DataFrame) -> DataFrame:
-    """Vote counts per dated post and day, with the post's ``kind``, its ``age_days`` then, and its ``post_votes``."""
+    """Vote counts per dated post and ``age_days``, with the post's ``kind`` and all its ``post_votes``.
+
+    A post's days run from the clock hour in which it was written. By calendar days, one written late in the evening
+    would seem to get the votes of its first day on its second.
+    """
+    hour = time_slot(F.col("creation_date"), SECONDS_PER_HOUR)
     kind = F.when(is_question(), "question").when(is_answer(), "answer").otherwise("other")
-    dated = posts.where(F.isnotnull("creation_date")).select(
-        F.col("id").alias("post_id"), kind.alias("kind"), F.col("creation_date").cast("date").alias("posted_on")
-    )
+    dated = posts.where(F.isnotnull("creation_date")).select("id", kind, hour).toDF("post_id", "kind", "posted_hour")
     return (
-        votes_per_post_and_day(votes)
+        votes.groupBy("post_id", hour.alias("hour"))
+        .agg(*count_votes())
         .join(dated, "post_id")
-        .withColumn("age_days", F.greatest(F.datediff("vote_day", "posted_on"), F.lit(0)))
+        .groupBy(*dated.columns, _age_days(F.col("hour")).alias("age_days"))
+        .agg(*sum_vote_counts(), F.max("hour").alias("last_hour"))
         .withColumn("post_votes", F.sum("total_votes").over(Window.partitionBy("post_id")))
     )
 
@@ -64,7 +77,8 @@ def learn_age_curves(observed: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("posts") * _days_in_band(F.col("band"), F.col("last_age"))).alias("days"))
     )
     younger = Window.partitionBy("kind").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    share_before = F.zeroifnull(F.sum(F.col("daily_share") * F.pow(F.lit(2), "band")).over(younger))
+    width = _first_age(F.col("band") + 1) - _first_age(F.col("band"))
+    share_before = F.zeroifnull(F.sum(F.col("daily_share") * width).over(younger))
     return (
         exposure.join(shares, ["kind", "band"], "left")
         .select("kind", "band", (F.zeroifnull("share") / F.col("days")).alias("daily_share"))
@@ -81,7 +95,7 @@ def score_days(observed: DataFrame, curves: DataFrame) -> DataFrame:
     for_its_age = F.col("post_votes") * F.col("daily_share") / share_lived
 
     # A post that stays busy for weeks has been discovered, not manipulated.
-    nearby = Window.partitionBy("post_id").orderBy(F.unix_date("vote_day"))
+    nearby = Window.partitionBy("post_id").orderBy("age_days")
     nearby_votes = F.sum("total_votes").over(nearby.rangeBetween(-NEIGHBOURHOOD_DAYS, NEIGHBOURHOOD_DAYS))
     at_its_pace = nearby_votes / (2 * NEIGHBOURHOOD_DAYS + 1)
 
@@ -103,9 +117,9 @@ def detect_anomalies(
 
     ``pattern`` tells a ``boost`` of up votes from a ``pile_on`` of down votes and from a mixed ``surge``.
     """
-    counts = materialize(post_days(posts, votes), "post-days")
-    last_day = F.lit(counts.agg(F.max("vote_day")).first()[0]).cast("date")
-    observed = counts.withColumn("last_age", F.greatest(F.datediff(last_day, "posted_on"), F.lit(0)))
+    counts, last_hour = materialize_with(post_days(posts, votes), "post-days", F.zeroifnull(F.max("last_hour")))
+    day_start = slot_start(F.col("posted_hour") + F.col("age_days") * 24, SECONDS_PER_HOUR)
+    observed = counts.withColumns({"day_start": day_start, "last_age": _age_days(F.lit(last_hour))})
 
     home = lake.models / "vote_anomalies"
     curves = write_output(learn_age_curves(observed), home / "age_curves")
@@ -114,7 +128,7 @@ def detect_anomalies(
     flagged = write_output(
         score_days(observed, curves)
         .where((F.col("surprise") >= min_surprise) & (F.col("total_votes") >= F.col("expected_votes") * min_ratio))
-        .select("post_id", "vote_day", "kind", "age_days", *VOTE_COUNTS, "expected_votes", "surprise")
+        .select("post_id", "day_start", "kind", "age_days", *VOTE_COUNTS, "expected_votes", "surprise")
         .withColumn("pattern", pattern.otherwise("surge")),
         home / "scores",
     )

@@ -9,6 +9,7 @@ BLOCK = "key_block"
 YEAR = "part_year"
 MONTH = "part_month"
 BLOCK_COUNT = 1_024
+STRIPES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,7 @@ class Layout:
     month_of: str | None = None
 
     def block(self) -> Column:
-        if self.ids_per_block is None:
-            return F.lit(0)
-        run = F.call_function("div", F.coalesce(self.keys[0], F.lit(0)), F.lit(self.ids_per_block))
-        return F.pmod(run, BLOCK_COUNT).cast("int")
+        return F.pmod(self._run_of_ids(1), BLOCK_COUNT).cast("int")
 
     @property
     def partition_columns(self) -> list[str]:
@@ -41,8 +39,17 @@ class Layout:
         return rows.withColumns({**calendar, BLOCK: self.block()})
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """``with_partitions``, each folder's rows gathered for few files. One too large for a task is still split."""
-        return self.with_partitions(rows).hint("rebalance", *self.partition_columns)
+        """``with_partitions``, gathered by stripes of neighbouring ids, so that a folder gets a few files only.
+
+        Small stripes share a task, and one that is too large for a task is still split.
+        """
+        striped = self.with_partitions(rows).withColumn("_stripe", self._run_of_ids(STRIPES_PER_BLOCK))
+        return striped.hint("rebalance", *self.partition_columns, "_stripe").drop("_stripe")
+
+    def _run_of_ids(self, runs_per_block: int) -> Column:
+        if self.ids_per_block is None:
+            return F.lit(0)
+        return F.expr(f"coalesce(`{self.keys[0]}`, 0) div {max(1, self.ids_per_block // runs_per_block)}")
 
 
 def partition_values(folder: str) -> dict[str, str]:

@@ -148,6 +148,23 @@ def test_planted_manipulation_is_flagged_and_mere_popularity_is_not(spark, tmp_p
     assert rows_of(flagged, "post_id", "age_days", "pattern") == [(1, 90, "boost"), (2, 45, "pile_on")]
 
 
+def test_a_popular_post_written_just_before_midnight_is_not_flagged(spark, tmp_path):
+    random = Random(5)
+    created = {post_id: at("2023-01-01") + timedelta(hours=post_id % 12) for post_id in range(200)}
+    created[7] = at("2023-01-01 23:55")
+    voted_on = [post_id for post_id in created for _ in range(500 if post_id == 7 else 10)]
+    data_dir = write_deliveries(
+        tmp_path,
+        raw_posts=[post(post_id, created=time) for post_id, time in created.items()],
+        raw_votes=[
+            *(vote(n, key, time=created[key] + timedelta(random.expovariate(4))) for n, key in enumerate(voted_on)),
+            *(vote(-n, 3, time="2023-01-31 01:00") for n in range(1, 20)),
+        ],
+    )
+    flagged = queries.detect_vote_anomalies(spark, data_dir)
+    assert rows_of(flagged, "post_id", "day_start", "age_days") == [(3, at("2023-01-30 03:00"), 29)]
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_a_model_copes_with_no_rows_and_with_messy_ones(spark, empty_dir, messy_dir, model):
     nothing, messy = model(spark, empty_dir), model(spark, messy_dir)
