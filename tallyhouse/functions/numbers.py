@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def share_in_thousandths(part: Column, whole: Column) -> Column:
+def share_in_thousandths(part: str, whole: str) -> Column:
     """``part / whole`` rounded half up to three decimals, or 0 if ``whole`` is 0.
 
     The rounding is done on integers, so a tie such as 1/16 never depends on its binary representation.
     """
-    return F.when(whole > 0, F.call_function("div", part * 2000 + whole, whole * 2) / 1000.0).otherwise(0.0)
+    return F.expr(f"if({whole} > 0, ({part} * 2000 + {whole}) div ({whole} * 2), 0) / 1000")
 
 
 def wilson_lower_bound(successes: Column, failures: Column, z: float = 1.96) -> Column:

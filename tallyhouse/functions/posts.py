@@ -13,11 +13,11 @@ TAG = "[^<>| ](?:[^<>|]*[^<>| ])?"
 
 
 def is_question() -> Column:
-    return F.col("post_type_id") == QUESTION
+    return F.expr(f"post_type_id = {QUESTION}")
 
 
 def is_answer() -> Column:
-    return F.col("post_type_id") == ANSWER
+    return F.expr(f"post_type_id = {ANSWER}")
 
 
 def post_type_name_sql(code_column: str) -> str:

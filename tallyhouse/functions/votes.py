@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.codes import DOWN_VOTE_TYPES, UNKNOWN, UP_VOTE_TYPES
+from tallyhouse.functions.sql_text import sql_in
 
 VOTE_COUNTS = ("upvotes", "downvotes", "total_votes")
 
 
 def is_known(id_column: str) -> Column:
     """A filter that passes ids that are neither null nor the code for unknown."""
-    return F.col(id_column) != UNKNOWN
+    return F.expr(f"{id_column} != {UNKNOWN}")
 
 
 def or_unknown(id_column: str) -> Column:
@@ -19,11 +20,11 @@ def or_unknown(id_column: str) -> Column:
 
 
 def is_up(vote_type: str = "vote_type_id") -> Column:
-    return F.col(vote_type).isin(*UP_VOTE_TYPES)
+    return F.expr(sql_in(vote_type, UP_VOTE_TYPES))
 
 
 def is_down(vote_type: str = "vote_type_id") -> Column:
-    return F.col(vote_type).isin(*DOWN_VOTE_TYPES)
+    return F.expr(sql_in(vote_type, DOWN_VOTE_TYPES))
 
 
 def count_votes(vote_type: str = "vote_type_id") -> list[Column]:
@@ -42,4 +43,4 @@ def sum_vote_counts() -> list[Column]:
 
 def net_votes() -> Column:
     """Up votes minus down votes of a row that holds both counts."""
-    return F.col("upvotes") - F.col("downvotes")
+    return F.expr("upvotes - downvotes")

@@ -62,8 +62,8 @@ def describe_months(silver_posts: DataFrame, monthly: DataFrame) -> DataFrame:
         *POST_COUNTERS,
         *VOTE_COUNTS,
         _score(),
-        share_in_thousandths(F.col("upvotes"), F.col("total_votes")).alias("upvote_pct"),
-        share_in_thousandths(F.col("downvotes"), F.col("total_votes")).alias("downvote_pct"),
+        share_in_thousandths("upvotes", "total_votes").alias("upvote_pct"),
+        share_in_thousandths("downvotes", "total_votes").alias("downvote_pct"),
     )
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.codes import DOWN_VOTE_TYPES, UNKNOWN, UP_VOTE_TYPES
 from tallyhouse.functions.posts import post_type_name_sql
+from tallyhouse.functions.sql_text import sql_in, sql_string
 from tallyhouse.operators.sets import reconcile
 from tallyhouse.plans.gold import LINEAGE_COLUMNS
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
-from tallyhouse.storage.catalog import sql_string
 from tallyhouse.storage.lakehouse import Lakehouse
 
 COPY_NAME = "vote_stats_per_post_sql"
@@ -48,7 +48,7 @@ def create_copy(lake: Lakehouse, scope: Scope = DEFAULT_SCOPE) -> None:
             up_types=UP_VOTE_TYPES,
             down_types=DOWN_VOTE_TYPES,
             unknown=UNKNOWN,
-            in_years="true" if years is None else f"creation_year IN ({', '.join(map(str, years))})",
+            in_years="true" if years is None else sql_in("creation_year", years),
         )
     )
 

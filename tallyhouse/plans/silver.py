@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.codes import TYPES_WITH_BOUNTY, TYPES_WITH_USER, UNKNOWN
+from tallyhouse.functions.sql_text import sql_in
 from tallyhouse.functions.times import day_text
 from tallyhouse.functions.votes import or_unknown
 from tallyhouse.operators.sets import union_all
@@ -73,24 +74,29 @@ def up_to_column(raw: DataFrame, last: str) -> DataFrame:
     return raw.select(*raw.columns[: raw.columns.index(last) + 1], SOURCE_YEAR)
 
 
-def in_months(creation_date: Column, scope: Scope) -> Column:
-    return F.month(creation_date).isin(*scope.months)
+def in_months(creation_date: str, scope: Scope) -> str:
+    """SQL for the test of step 2 on the named column."""
+    return sql_in(f"month({creation_date})", scope.months)
 
 
 def newest_per_file(raw: DataFrame, dataset: Dataset, scope: Scope, *further_aggregates: Column) -> DataFrame:
-    """Step 1, as one row per ``id`` with each file's newest version, which ``file_versions`` selects.
+    """Step 1, as one row per ``id`` with each file's newest version in the columns ``file_versions``.
 
     Holding the years side by side lets all three steps share a single shuffle. Also works on a stream.
     """
-    version = F.struct(dataset.version_time().alias("_time"), *(name for name in raw.columns if name != "id"))
-    newest = [F.max(F.when(F.col(SOURCE_YEAR) == year, version)).alias(f"_in_{year}") for year in scope.source_years]
-    versions = raw.where(dataset.is_usable() & F.col(SOURCE_YEAR).isin(*scope.source_years))
+    content = ", ".join(name for name in raw.columns if name != "id")
+    version = f"struct(coalesce({', '.join(dataset.time_columns)}) AS _time, {content})"
+    newest = [
+        F.expr(f"max(if({SOURCE_YEAR} = {year}, {version}, NULL)) AS {name}")
+        for year, name in zip(scope.source_years, file_versions(scope))
+    ]
+    versions = raw.where(dataset.is_usable()).where(sql_in(SOURCE_YEAR, scope.source_years))
     return versions.groupBy("id").agg(*newest, *further_aggregates)
 
 
-def file_versions(scope: Scope) -> list[Column]:
-    """The version structs of a ``newest_per_file`` row; null for a file that lacks the id."""
-    return [F.col(f"_in_{year}") for year in scope.source_years]
+def file_versions(scope: Scope) -> list[str]:
+    """The names of the version structs of a ``newest_per_file`` row. That of a file that lacks the id is null."""
+    return [f"_in_{year}" for year in scope.source_years]
 
 
 def surviving_version(dataset: Dataset, scope: Scope) -> Column:
@@ -98,18 +104,12 @@ def surviving_version(dataset: Dataset, scope: Scope) -> Column:
 
     Across files only the first time column counts, so a post without activity date loses to any that has one.
     """
-    ranked = [
-        F.when(
-            in_months(version["creation_date"], scope),
-            F.struct(
-                version[dataset.time_columns[0]].alias("time"),
-                version[SOURCE_YEAR].alias("file"),
-                version.alias("version"),
-            ),
-        )
-        for version in file_versions(scope)
-    ]
-    return (F.greatest(*ranked) if len(ranked) > 1 else ranked[0])["version"]
+
+    def contender(version: str) -> str:
+        ranked = f"struct({version}.{dataset.time_columns[0]}, {version}.{SOURCE_YEAR}, {version} AS version)"
+        return f"if({in_months(f'{version}.creation_date', scope)}, {ranked}, NULL)"
+
+    return F.expr(f"greatest({', '.join(map(contender, file_versions(scope)))}, NULL).version")
 
 
 def unpack_version(versions: DataFrame, version: Column) -> DataFrame:
@@ -128,8 +128,8 @@ def blank_outside_months(raw: DataFrame, dataset: Dataset, scope: Scope) -> Data
 
     Such a version still displaces older ones, but its creation date alone tells it from every version that is kept.
     """
-    is_wanted = in_months(F.col("creation_date"), scope)
-    return raw.withColumns({name: F.when(is_wanted, F.col(name)) for name in dataset.payload if name in raw.columns})
+    payload = [name for name in dataset.payload if name in raw.columns]
+    return raw.withColumns({name: F.expr(f"if({in_months('creation_date', scope)}, {name}, NULL)") for name in payload})
 
 
 def deduplicate(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -140,8 +140,8 @@ def deduplicate(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE)
 
 def bounty_medians(raw_votes: DataFrame, years: Sequence[int]) -> DataFrame:
     """Per source year the number of bounty ``amounts`` as delivered, and their approximate median (0 if none)."""
-    amounts = raw_votes.where(F.col(SOURCE_YEAR).isin(*years) & F.col("vote_type_id").isin(*TYPES_WITH_BOUNTY))
-    every_year = raw_votes.sparkSession.range(1).select(F.explode(F.lit(list(years))).alias(SOURCE_YEAR))
+    amounts = raw_votes.where(sql_in(SOURCE_YEAR, years)).where(sql_in("vote_type_id", TYPES_WITH_BOUNTY))
+    every_year = raw_votes.sparkSession.tvf.explode(F.lit(list(years))).toDF(SOURCE_YEAR)
     median = F.zeroifnull(F.percentile_approx("bounty_amount", 0.5, MEDIAN_ACCURACY)).cast("double")
     return (
         union_all([amounts.select(SOURCE_YEAR, "bounty_amount"), every_year])
@@ -162,13 +162,13 @@ def vote_fact_columns() -> list[Column]:
     ]
 
 
-def vote_columns(bounty: Column) -> list[Column]:
+def vote_columns(bounty: str = "bounty_amount") -> list[Column]:
     """All Silver columns of a raw vote. User and bounty are kept only for the vote types that carry them."""
-    vote_type = F.col("vote_type_id")
+    has_user, has_bounty = sql_in("vote_type_id", TYPES_WITH_USER), sql_in("vote_type_id", TYPES_WITH_BOUNTY)
     return [
         *vote_fact_columns(),
-        F.when(vote_type.isin(*TYPES_WITH_USER), or_unknown("user_id")).otherwise(UNKNOWN).alias("user_id_clean"),
-        F.when(vote_type.isin(*TYPES_WITH_BOUNTY), bounty.cast("double")).alias("bounty_amount_clean"),
+        F.expr(f"if({has_user} AND user_id IS NOT NULL, user_id, {UNKNOWN}) AS user_id_clean"),
+        F.expr(f"if({has_bounty}, double({bounty}), NULL) AS bounty_amount_clean"),
     ]
 
 
@@ -185,7 +185,7 @@ def post_columns(raw_columns: Sequence[str]) -> list[Column]:
 def type_votes(votes: DataFrame, medians: DataFrame) -> DataFrame:
     """Give raw votes their Silver columns, filling missing bounties from the rows of ``bounty_medians``."""
     filled = votes.join(F.broadcast(medians), SOURCE_YEAR, "left")
-    return filled.select(*vote_columns(F.coalesce("bounty_amount", "median_bounty")), SOURCE_YEAR)
+    return filled.select(*vote_columns("coalesce(bounty_amount, median_bounty)"), SOURCE_YEAR)
 
 
 def clean_votes(raw_votes: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

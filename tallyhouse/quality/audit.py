@@ -32,7 +32,7 @@ def _fate_on_arrival(dataset: Dataset, scope: Scope) -> Column:
 
 def _contests(rows: DataFrame, dataset: Dataset, scope: Scope) -> DataFrame:
     """For each id with several rows: the ``_place`` of each file's winner, and the file whose winner survives."""
-    winners = F.array_compact(F.array(*(version["_place"] for version in silver.file_versions(scope))))
+    winners = F.array_compact(F.array(*(f"{version}._place" for version in silver.file_versions(scope))))
     surviving_year = silver.surviving_version(dataset, scope)[SOURCE_YEAR]
     return (
         silver.newest_per_file(rows, dataset, scope, F.count("*").alias("row_count"))
@@ -57,7 +57,7 @@ def row_fates(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE) ->
         _fate_on_arrival(dataset, scope)
         .when(~F.array_contains("_winners", F.col("_place")), "superseded_in_year")
         .when(F.isnull("creation_date"), "null_date")
-        .when(~silver.in_months(F.col("creation_date"), scope), "outside_months")
+        .when(~F.expr(silver.in_months("creation_date", scope)), "outside_months")
         .when(F.col(SOURCE_YEAR) != F.col("_surviving_year"), "superseded_across_years")
         .otherwise(KEPT)
     )
@@ -84,7 +84,7 @@ def month_distribution(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_
     """The rows per source year and creation month that pass the month filter, before the years are combined."""
     return (
         silver.deduplicate_files(silver.up_to_column(raw, dataset.time_columns[0]), dataset, scope)
-        .where(silver.in_months(F.col("creation_date"), scope))
+        .where(silver.in_months("creation_date", scope))
         .groupBy(SOURCE_YEAR, F.month("creation_date").alias("month"))
         .agg(F.count("*").alias("row_count"))
     )

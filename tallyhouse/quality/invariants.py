@@ -2,22 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.codes import ARTIFICIAL_POST_IDS, TYPES_WITH_BOUNTY, TYPES_WITH_USER, UNKNOWN
+from tallyhouse.functions.sql_text import sql_in
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans import gold, silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.storage.lakehouse import Lakehouse
 
 
-def count_violations(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
+def count_violations(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
     """For the rule ``unique_key`` and each of ``rules``: the ``row_count`` and the ``violations``, in a single pass.
 
-    A row violates a rule unless the rule is true for it. Of the rows that share a key, all but one are violations.
+    A rule is a SQL condition that must be true for every row. Of the rows that share a key, all but one are violations.
     """
-    broken = [F.count_if(~holds.eqNullSafe(True)).alias(name) for name, holds in rules.items()]
+    broken = [F.expr(f"count_if(({rule}) IS NOT TRUE) AS {name}") for name, rule in rules.items()]
     per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), (F.count("*") - 1).alias("unique_key"), *broken)
     names = ["unique_key", *rules]
     totals = per_key.agg(F.sum("_rows").alias("row_count"), *(F.sum(name).alias(name) for name in names)).fillna(0)
@@ -26,30 +27,28 @@ def count_violations(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, C
 
 def check_posts(silver_posts: DataFrame, scope: Scope) -> DataFrame:
     rules = {
-        "real_id": ~F.col("Id").isin(*ARTIFICIAL_POST_IDS),
-        "within_months": silver.in_months(F.col("CreationDate"), scope),
+        "real_id": f"NOT {sql_in('Id', ARTIFICIAL_POST_IDS)}",
+        "within_months": silver.in_months("CreationDate", scope),
     }
     return count_violations(silver_posts, ["Id"], rules)
 
 
 def check_votes(silver_votes: DataFrame, scope: Scope) -> DataFrame:
-    vote_type = F.col("vote_type_id_clean")
     rules = {
-        "within_months": silver.in_months(F.col("creation_ts"), scope),
-        "user_fits_type": vote_type.isin(*TYPES_WITH_USER) | (F.col("user_id_clean") == UNKNOWN),
-        "bounty_fits_type": vote_type.isin(*TYPES_WITH_BOUNTY) == F.isnotnull("bounty_amount_clean"),
+        "within_months": silver.in_months("creation_ts", scope),
+        "user_fits_type": f"{sql_in('vote_type_id_clean', TYPES_WITH_USER)} OR user_id_clean = {UNKNOWN}",
+        "bounty_fits_type": f"({sql_in('vote_type_id_clean', TYPES_WITH_BOUNTY)}) = isnotnull(bounty_amount_clean)",
     }
     return count_violations(silver_votes, ["id"], rules)
 
 
 def check_vote_stats(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """``follows_from_silver`` is violated by the stored Gold rows that have no equal among the ``fresh`` ones."""
-    row = F.struct(*fresh.columns)
-    compared = stored.join(fresh.select(*gold.KEYS, row.alias("fresh")), gold.KEYS, "left")
+    compared = stored.join(fresh.select(*gold.KEYS, F.struct("*").alias("fresh")), gold.KEYS, "left")
     rules = {
-        "counts_add_up": F.expr("total_votes >= greatest(1, upvotes + downvotes)"),
-        "shares_within_bounds": F.col("upvote_pct").between(0, 1) & F.col("downvote_pct").between(0, 1),
-        "follows_from_silver": row == F.col("fresh"),
+        "counts_add_up": "total_votes >= greatest(1, upvotes + downvotes)",
+        "shares_within_bounds": "upvote_pct BETWEEN 0 AND 1 AND downvote_pct BETWEEN 0 AND 1",
+        "follows_from_silver": f"struct({', '.join(fresh.columns)}) = fresh",
     }
     return count_violations(compared, gold.KEYS, rules)
 

@@ -16,6 +16,8 @@ class Scope:
             raise ValueError(f"source years must be distinct and at least one, not {self.source_years}")
         if not self.months or not all(1 <= month <= 12 for month in self.months):
             raise ValueError(f"months must be some of 1 to 12, not {self.months}")
+        if self.gold_years is not None and not self.gold_years:
+            raise ValueError("Gold years must be at least one, or None for all")
 
 
 DEFAULT_SCOPE = Scope()

@@ -52,10 +52,9 @@ class Dataset:
         return F.coalesce(*self.time_columns)
 
     def is_usable(self) -> Column:
-        usable = ~F.col("id").isin(*self.excluded_ids) if self.excluded_ids else F.lit(True)
-        for name in self.required:
-            usable &= F.isnotnull(name)
-        return usable
+        conditions = [f"{name} IS NOT NULL" for name in self.required]
+        conditions += [f"id != {excluded}" for excluded in self.excluded_ids]
+        return F.expr(" AND ".join(conditions))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the dataset's columns from a file that may spell them ``PostTypeId`` and use other widths."""

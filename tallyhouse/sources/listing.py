@@ -56,7 +56,7 @@ def files_by_year(listing: DataFrame, years: Sequence[int]) -> DataFrame:
 
 def dataset_report(listing: DataFrame) -> DataFrame:
     """Per dataset folder its Parquet files and bytes, and a status: missing, empty, no_parquet or ok."""
-    expected = listing.sparkSession.range(1).select(F.explode(F.lit(list(EXPECTED_DATASETS))).alias("dataset"))
+    expected = listing.sparkSession.tvf.explode(F.lit(list(EXPECTED_DATASETS))).toDF("dataset")
     is_content = F.col("object_path") != F.concat(F.lit("bronze/"), "dataset", F.lit("/"))
     status = (
         F.when(F.count_if(_is_parquet()) > 0, "ok")

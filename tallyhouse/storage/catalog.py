@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql_text import sql_string
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.layout import partition_values
 
 
-def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def ensure_namespace(name: str, location: Location) -> None:
     location.make_folder()
     location.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_string(location.path)}")

@@ -1,6 +1,7 @@
 """Rewriting a table that many merges have scattered over folders into few files of even size."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ DEFAULT_FILE_BYTES = 256 << 20
 def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     """Rewrite ``table`` into one folder per partition, with files of about the target size that are sorted by key.
 
-    Readers are switched to the new files only after their row count and checksum have matched the old ones.
+    Readers are switched to the new files only after their row count and checksum have matched the old ones. This is
+    also how a table is brought into a changed layout.
     """
     base = table.require_snapshot()
     rows = table.read_folders(base.folders, base.schema)
@@ -25,7 +27,7 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     folders = table.write_folders(table.layout.with_partitions(rows).repartitionByRange(task_count, *order))
     if _checksum(table.read_folders(folders, base.schema)) != _checksum(rows):
         raise RuntimeError(f"compaction changed the rows of {table.name}; the table keeps its old files")
-    table.publish(base.successor(folders, {}))
+    table.publish(replace(base.successor(folders, {}), blocking=table.layout.blocking))
 
 
 def _checksum(rows: DataFrame) -> Row:

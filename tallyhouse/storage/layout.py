@@ -26,8 +26,13 @@ class Layout:
     ids_per_block: int | None = None
     month_of: str | None = None
 
+    @property
+    def blocking(self) -> str:
+        """SQL for the number of a row's block."""
+        return f"int(pmod({self._run_of_ids(1)}, {BLOCK_COUNT}))"
+
     def block(self) -> Column:
-        return F.pmod(self._run_of_ids(1), BLOCK_COUNT).cast("int")
+        return F.expr(self.blocking)
 
     @property
     def partition_columns(self) -> list[str]:
@@ -43,13 +48,13 @@ class Layout:
 
         Small stripes share a task, and one that is too large for a task is still split.
         """
-        striped = self.with_partitions(rows).withColumn("_stripe", self._run_of_ids(STRIPES_PER_BLOCK))
+        striped = self.with_partitions(rows).withColumn("_stripe", F.expr(self._run_of_ids(STRIPES_PER_BLOCK)))
         return striped.hint("rebalance", *self.partition_columns, "_stripe").drop("_stripe")
 
-    def _run_of_ids(self, runs_per_block: int) -> Column:
+    def _run_of_ids(self, runs_per_block: int) -> str:
         if self.ids_per_block is None:
-            return F.lit(0)
-        return F.expr(f"coalesce(`{self.keys[0]}`, 0) div {max(1, self.ids_per_block // runs_per_block)}")
+            return "0"
+        return f"coalesce({self.keys[0]}, 0) div {max(1, self.ids_per_block // runs_per_block)}"
 
 
 def partition_values(folder: str) -> dict[str, str]:

@@ -37,10 +37,11 @@ MAX_WRITES_PER_BLOCK = 32
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table. ``last_loads`` holds the number of the last load merged from each feed."""
+    """One state of a table, with the ``blocking`` of its layout and the ``last_loads`` merged from each feed."""
 
     version: int
     schema_json: dict
+    blocking: str
     folders: list[str]
     last_loads: dict[str, int]
 
@@ -61,7 +62,8 @@ class Snapshot:
         return [int(block) for block, count in Counter(block for block, _ in writes).items() if count >= at_least]
 
     def successor(self, folders: Iterable[str], merged_loads: dict[str, int]) -> "Snapshot":
-        return Snapshot(self.version + 1, self.schema_json, sorted(folders), self.last_loads | merged_loads)
+        last_loads = self.last_loads | merged_loads
+        return Snapshot(self.version + 1, self.schema_json, self.blocking, sorted(folders), last_loads)
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ class Table:
 
     def read_blocks(self, blocks: Collection[int]) -> DataFrame:
         snapshot = self.require_snapshot()
-        return self.read_folders(snapshot.folders_with(BLOCK, blocks), snapshot.schema)
+        return self.read_folders(self._folders_of(snapshot, blocks), snapshot.schema)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         spark = self.location.spark
@@ -176,7 +178,7 @@ class Table:
                 return self.draft_merge(staged, load_no)
 
         self._check_columns(base, changes.rows.drop(DELETED))
-        outdated = base.folders_with(BLOCK, changes.blocks)
+        outdated = self._folders_of(base, changes.blocks)
         stored = self.read_folders(outdated, base.schema)
         if changes.are_few:
             content = self._exchanged(stored, changes, without_deleted(changes.rows))
@@ -191,7 +193,7 @@ class Table:
             self._draft_whole(None, rows, load_no).publish()
         elif not base.has_load(self.feed, load_no):
             self._check_columns(base, rows)
-            outdated = base.folders_with(BLOCK, wanted.blocks)
+            outdated = self._folders_of(base, wanted.blocks)
             content = self._exchanged(self.read_folders(outdated, base.schema), wanted, rows)
             self.publish(self._rewritten(base, outdated, content, load_no))
 
@@ -202,7 +204,7 @@ class Table:
             self._draft_whole(None, rows, load_no).publish()
         elif not base.has_load(self.feed, load_no):
             self._check_columns(base, rows)
-            scattered = base.folders_with(BLOCK, base.blocks_with_writes(MAX_WRITES_PER_BLOCK))
+            scattered = self._folders_of(base, base.blocks_with_writes(MAX_WRITES_PER_BLOCK))
             content = self.layout.rebalanced(self.read_folders(scattered, base.schema).unionByName(rows))
             self.publish(self._rewritten(base, scattered, content, load_no))
 
@@ -235,10 +237,15 @@ class Table:
         self._check_columns(base, rows)
         written = Observation()
         folders = self.write_folders(self.layout.rebalanced(rows).observe(written, F.count("*").alias("rows")))
-        version = base.version + 1 if base else 1
-        snapshot = Snapshot(version, rows.schema.jsonValue(), sorted(folders), self._as_merged(load_no))
+        version, schema_json = base.version + 1 if base else 1, rows.schema.jsonValue()
+        snapshot = Snapshot(version, schema_json, self.layout.blocking, sorted(folders), self._as_merged(load_no))
         return Draft(self, snapshot, written.get["rows"])
 
+    def _folders_of(self, snapshot: Snapshot, blocks: Collection[int]) -> list[str]:
+        if snapshot.blocking != self.layout.blocking:
+            raise ValueError(f"{self.name} was written with other blocks, so keys would be missed; compact it first")
+        return snapshot.folders_with(BLOCK, blocks)
+
     def _rewritten(self, base: Snapshot, outdated: Sequence[str], content: DataFrame, load_no: int | None) -> Snapshot:
         folders = [*set(base.folders).difference(outdated), *self.write_folders(content)]
         return base.successor(folders, self._as_merged(load_no))

@@ -35,8 +35,7 @@ def _silver_changes(raw_votes: DataFrame, scope: Scope) -> DataFrame:
     """The Silver row of each updated id, or its deletion. A median is not known yet, so bounties are not filled."""
     versions = silver.newest_per_file(silver.blank_outside_months(raw_votes, VOTES, scope), VOTES, scope)
     survivors = silver.unpack_version(versions, silver.surviving_version(VOTES, scope))
-    columns = silver.vote_columns(F.col("bounty_amount"))
-    return silver.stamped(survivors.select(*columns, F.isnull(SOURCE_YEAR).alias(DELETED)))
+    return silver.stamped(survivors.select(*silver.vote_columns(), F.isnull(SOURCE_YEAR).alias(DELETED)))
 
 
 def maintain_silver_votes(lake: Lakehouse, raw_votes: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataStreamWriter:

@@ -69,7 +69,9 @@ def test_any_years_and_months_can_be_chosen(spark):
     assert rows_of(silver.clean_votes(raw, Scope((2020,), (7,))), "creation_ts") == [(at("2020-07-01"),)]
 
 
-@pytest.mark.parametrize("arguments", [{"source_years": ()}, {"source_years": (2022, 2022)}, {"months": (0, 1)}])
+@pytest.mark.parametrize(
+    "arguments", [{"source_years": ()}, {"source_years": (2022, 2022)}, {"months": (0, 1)}, {"gold_years": ()}]
+)
 def test_a_scope_that_makes_no_sense_is_refused(arguments):
     with pytest.raises(ValueError):
         Scope(**arguments)

@@ -192,6 +192,16 @@ def test_compaction_keeps_the_rows_and_follows_the_target_size(spark, lake):
     assert rows_of(table.read()) == before and table.has_load(3)
 
 
+def test_a_changed_layout_is_refused_until_the_table_is_compacted(lake, table, things):
+    table.merge(things((1, "a"), (25, "b")))
+    wider = lake.table("silver", "things", Layout(("id",), ids_per_block=100))
+    with pytest.raises(ValueError, match="compact it first"):
+        wider.merge(things((25, "c")))
+    compaction.compact(wider)
+    wider.merge(things((25, "c")))
+    assert rows_of(wider.read()) == [(1, "a"), (25, "c")]
+
+
 def test_compaction_that_changes_a_row_is_not_published(table, things, monkeypatch):
     table.merge(things((1, "a"), (2, "b")))
     write_folders = Table.write_folders
