@@ -4,7 +4,7 @@ import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import union_all
@@ -12,7 +12,7 @@ from tallyhouse.sources.datasets import SOURCE_YEAR, Dataset
 from tallyhouse.sources.listing import year_pattern
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import Lakehouse
-from tallyhouse.storage.outputs import write_output, write_partitions
+from tallyhouse.storage.outputs import no_rows, write_output, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -37,19 +37,21 @@ def _ingest_years(lake: Lakehouse, dataset: Dataset, years: Sequence[int], sourc
         raise ValueError(f"{folder.path} is written by a stream; its years cannot be replaced")
     for year in years:
         try:
-            _replace_year(folder, dataset.conform(source(year)), year)
+            row_count = _replace_year(folder, dataset.conform(source(year)), year)
         except Exception:
             log.error("bronze %s: year %d failed", dataset.name, year)
             raise
-        log.info("bronze %s: year %d replaced", dataset.name, year)
+        log.info("bronze %s: year %d replaced with %d rows", dataset.name, year, row_count)
 
 
-def _replace_year(folder: Location, rows: DataFrame, year: int) -> None:
-    if rows.isEmpty():
-        # A partition overwrite replaces only the partitions it has rows for, and would leave the old year in place.
-        write_output(rows, _year_folder(folder, year))
-    else:
-        write_partitions(rows.withColumn(SOURCE_YEAR, F.lit(year)), folder, SOURCE_YEAR)
+def _replace_year(folder: Location, rows: DataFrame, year: int) -> int:
+    written = Observation()
+    counted = rows.withColumn(SOURCE_YEAR, F.lit(year)).observe(written, F.count("*").alias("rows"))
+    write_partitions(counted, folder, SOURCE_YEAR)
+    if written.get["rows"] == 0:
+        # A partition overwrite replaces only the partitions it has rows for, and has left the old year in place.
+        write_output(no_rows(folder.spark, rows.schema), _year_folder(folder, year))
+    return written.get["rows"]
 
 
 def read(lake: Lakehouse, dataset: Dataset, years: Sequence[int]) -> DataFrame:

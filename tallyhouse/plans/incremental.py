@@ -15,7 +15,7 @@ from tallyhouse.sources.datasets import LOAD_NO
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.changes import measure
 from tallyhouse.storage.lakehouse import Lakehouse
-from tallyhouse.storage.outputs import write_output
+from tallyhouse.storage.outputs import read_output, write_output
 
 
 def catch_up(lake: Lakehouse, loads: Iterable[Load], scope: Scope = DEFAULT_SCOPE) -> None:
@@ -43,7 +43,9 @@ def apply_load(lake: Lakehouse, load: silver.Staged, scope: Scope = DEFAULT_SCOP
     drafts, _ = side_by_side(lake.spark, [lambda: silver.draft_merges(lake, load), note_touched_posts])
     for draft in drafts.values():
         draft.publish()
-    refresh_posts(lake, lake.spark.read.schema("post_id bigint").parquet(touched.path), scope, load.number)
+    # If a full run has brought the load into Silver and then stopped, any post may have been touched.
+    post_ids = read_output(touched, "post_id bigint") if touched.exists() else lake.silver_posts.read().select("Id")
+    refresh_posts(lake, post_ids.toDF("post_id"), scope, load.number)
 
 
 def touched_posts(new_posts: DataFrame, new_votes: DataFrame, replaced_votes: DataFrame) -> DataFrame:

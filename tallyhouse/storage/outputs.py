@@ -9,15 +9,16 @@ from tallyhouse.storage.files import Location
 
 def write_output(rows: DataFrame, location: Location, *partition_columns: str) -> DataFrame:
     """Replace the output at ``location`` with ``rows`` and return them as stored."""
-    return _overwrite(rows, location, partition_columns, "static")
+    _overwrite(rows, location, partition_columns, "static")
+    return read_output(location, rows.schema)
 
 
-def write_partitions(rows: DataFrame, location: Location, *partition_columns: str) -> DataFrame:
-    """Replace only the partitions that ``rows`` fall into and return the whole output as stored.
+def write_partitions(rows: DataFrame, location: Location, *partition_columns: str) -> None:
+    """Replace only the partitions that ``rows`` fall into.
 
     With the load number as partition this is an append that can safely be repeated.
     """
-    return _overwrite(rows, location, partition_columns, "dynamic")
+    _overwrite(rows, location, partition_columns, "dynamic")
 
 
 def read_output(location: Location, schema: StructType | str) -> DataFrame:
@@ -34,7 +35,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def _overwrite(rows: DataFrame, location: Location, partition_columns: tuple[str, ...], mode: str) -> DataFrame:
+def _overwrite(rows: DataFrame, location: Location, partition_columns: tuple[str, ...], mode: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_columns).parquet(location.path)
-    return read_output(location, rows.schema)

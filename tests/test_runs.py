@@ -94,6 +94,13 @@ def test_an_incremental_refresh_that_fails_before_gold_still_removes_the_row_a_v
         assert gold_totals(built) == [(2, 1), (3, 1)]
 
 
+def test_an_incremental_refresh_can_finish_a_full_run_that_stopped_before_gold(built, second):
+    with pytest.raises(run.RunStopped):
+        run.run_load(built, second, should_stop=lambda step: step == "gold")
+    incremental.catch_up(built, [second])
+    assert gold_totals(built) == [(2, 1), (3, 1)]
+
+
 def test_an_incremental_refresh_leaves_other_posts_alone(spark, built):
     incremental.catch_up(built, [load(spark, 1, [], [vote(9, post_id=2)])])
     assert rows_of(built.vote_stats.read(), "post_id", "load_no") == [(1, 0), (2, 1)]

@@ -94,6 +94,18 @@ def test_a_vote_that_comes_before_its_post_is_matched_once(spark, lake, landing,
     assert rows_of(first_day.matches_table(lake).read(), "vote_id", "delay_seconds") == [(1, 86_399)]
 
 
+def test_a_job_that_kept_running_can_be_resumed_as_a_single_catch_up(spark, lake, landing, deliver):
+    job = activity.count_hourly_votes(lake, landing.stream)
+    landing.land(vote(1), vote(1))
+    query = runner.keep_running(spark, job, "100 milliseconds", state_partitions=2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    deliver(job, vote(1), vote(2, kind=3, time="2023-02-01 00:59:59"))
+    assert rows_of(activity.hourly_table(lake).read()) == [(at("2023-02-01"), 1, 1, 2)]
+
+
 def test_a_trending_batch_that_fails_before_its_list_is_counted_once(lake, landing, deliver, monkeypatch):
     job = activity.list_trending_posts(lake, landing.stream, count=1, window_days=2)
     deliver(job, vote(1, post_id=1), vote(2, post_id=2))
