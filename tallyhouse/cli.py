@@ -77,6 +77,11 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     run.run_silver(_lake(spark, args), _scope(args))
 
 
+def _text_votes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Type votes that came as text, quarantine the text of unreadable ones, and merge them into Silver."""
+    run.run_text_votes(_lake(spark, args), spark.read.parquet(args.path), _scope(args))
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive the vote statistics from Silver and merge them into Gold."""
     print(f"{gold.refresh(_lake(spark, args), _scope(args))} rows processed")
@@ -184,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, text = command.__name__.lstrip("_"), command.__doc__
+        name, text = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, parents=parents, help=text, description=text)
         subparser.set_defaults(command=command)
         return subparser
@@ -195,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("dataset", choices=[dataset.name for dataset in DATASETS])
     command.add_argument("files", nargs="+", type=_year_and_path, metavar="YEAR=PATH")
     add(_silver, lake, scope)
+    add(_text_votes, lake, scope).add_argument("path", help="Parquet file or folder with the text columns")
     add(_gold, lake, scope)
     command = add(_increment, lake, scope)
     command.add_argument("deliveries", help="folder with post_reloads.parquet and vote_reloads.parquet")

@@ -1,5 +1,6 @@
 """How many more votes a post will get, forecast from its first week."""
 
+import math
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,6 +19,9 @@ from tallyhouse.storage.scratch import materialize, materialize_counted
 EARLY_DAYS = 7
 HORIZON_DAYS = 60
 
+# There cannot be more votes than 64-bit ids. This keeps the forecast finite even if very few posts were learned from.
+MAX_LOG_VOTES = math.log(2**64)
+
 
 def vote_phases(posts: DataFrame, votes: DataFrame) -> DataFrame:
     """Each dated post with its votes of the first day, of the first week, and from then until the horizon."""
@@ -66,7 +70,7 @@ def forecast_votes(
     else:
         LinearRegression(solver="normal", regParam=1e-4).fit(training).write().overwrite().save((home / "model").path)
         predicted = LinearRegressionModel.load((home / "model").path).transform(unseen)
-    forecast = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("forecast")
+    forecast = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_VOTES))).alias("forecast")
     scores = write_output(predicted.select("post_id", "early_votes", "later_votes", forecast), home / "scores")
 
     error = F.log1p("forecast") - F.log1p("later_votes")

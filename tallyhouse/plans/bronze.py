@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import union_all
 from tallyhouse.sources.datasets import SOURCE_YEAR, Dataset
-from tallyhouse.sources.listing import year_pattern
+from tallyhouse.sources.listing import is_year_folder, year_pattern
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import no_rows, write_output, write_partitions
@@ -91,5 +91,5 @@ def _uploaded_files(folder: Location) -> list[str]:
     """The Parquet files outside the year folders. Spark's own listing would skip a folder named like ``_2022``."""
     if not folder.exists():
         return []
-    entries = folder.walk(enter=lambda name: not name.startswith((f"{SOURCE_YEAR}=", *UNCOMMITTED_PREFIXES)))
+    entries = folder.walk(enter=lambda name: not (is_year_folder(name) or name.startswith(UNCOMMITTED_PREFIXES)))
     return [path for path, _ in entries if path.endswith(".parquet")]

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tallyhouse.plans import bronze, gold, gold_copy, incremental, post_changes, reports, run, silver, trial
 from tallyhouse.scope import DEFAULT_SCOPE, FULL_YEARS
 from tallyhouse.sources.datasets import LOAD_NO, POSTS, SOURCE_YEAR, VOTES
-from tallyhouse.sources.deliveries import Load, all_loads, first_load, read_later_loads, read_posts, read_votes
+from tallyhouse.sources.deliveries import (
+    Load,
+    all_loads,
+    first_load,
+    read_later_loads,
+    read_posts,
+    read_text_votes,
+    read_votes,
+)
 from tallyhouse.storage.compaction import compact
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.table import Table
@@ -80,6 +88,14 @@ def silver_votes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _content(trial.after_jobs(spark, data_dir, [VOTES]).silver_votes)
 
 
+def silver_votes_with_text_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver votes after the delivery that came as text was typed and merged in."""
+    lake = Lakehouse.scratch(spark)
+    silver.merge_load(lake, first_load(spark, data_dir, [VOTES]))
+    run.run_text_votes(lake, read_text_votes(spark, data_dir))
+    return _content(lake.silver_votes)
+
+
 def silver_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver posts after every later load was merged in."""
     return _content(trial.after_jobs(spark, data_dir, [POSTS]).silver_posts)

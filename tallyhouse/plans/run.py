@@ -5,11 +5,14 @@ from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.plans import bronze, gold, silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.datasets import DATASETS
+from tallyhouse.sources.datasets import DATASETS, VOTES
 from tallyhouse.sources.deliveries import Load
+from tallyhouse.sources.text_votes import load_text_votes
 from tallyhouse.storage.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -58,6 +61,12 @@ def run_silver(
         draft.publish()
 
 
+def run_text_votes(lake: Lakehouse, delivery: DataFrame, scope: Scope = DEFAULT_SCOPE) -> None:
+    """Type a vote delivery that came as text, store it beside the other Bronze datasets, and merge it into Silver."""
+    typed = load_text_votes(lake, delivery).select(VOTES.schema.names)
+    silver.merge_load(lake, Load(None, {VOTES.name: typed}), scope)
+
+
 def run_load(lake: Lakehouse, load: Load, scope: Scope = DEFAULT_SCOPE, should_stop: StopCheck = _never) -> None:
     """Take one load through all three layers. A layer that fails twice fails the run, and no later one starts."""
     run_time = datetime.now(timezone.utc)

@@ -52,6 +52,11 @@ def read_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_first_load(spark, data_dir, VOTES)
 
 
+def read_text_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untyped vote delivery with the columns that it really has, so that missing ones can be noticed."""
+    return spark.read.parquet(table_path(data_dir, "text_votes"))
+
+
 def first_load(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS) -> Load:
     return Load(None, {dataset.name: read_first_load(spark, data_dir, dataset) for dataset in datasets})
 

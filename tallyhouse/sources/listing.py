@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import union_all
-from tallyhouse.sources.datasets import DATASETS
+from tallyhouse.sources.datasets import DATASETS, SOURCE_YEAR
 from tallyhouse.storage.files import Location
 
 EXPECTED_DATASETS = tuple(dataset.name for dataset in DATASETS)
@@ -23,10 +23,25 @@ def year_pattern(year: int) -> str:
     return f"{YEAR_SEPARATORS}{year:d}{YEAR_SEPARATORS}"
 
 
+def is_year_folder(name: str) -> bool:
+    """Whether a folder is one of those that loading Bronze writes."""
+    return name.startswith(f"{SOURCE_YEAR}=")
+
+
 def list_objects(bronze: Location) -> DataFrame:
-    """List a Bronze folder directly, for a store that publishes no inventory."""
-    objects = [(f"bronze/{path}", size) for path, size in bronze.walk()] if bronze.exists() else []
-    return bronze.spark.createDataFrame(objects, "object_path string, size_bytes bigint")
+    """List a Bronze folder directly, for a store that publishes no inventory.
+
+    Spark lists the year folders, which hold nearly all files. What lies around them is walked, because Spark would
+    skip empty folders and those whose name starts with an underscore.
+    """
+    bronze = bronze.absolute()
+    around = list(bronze.walk(enter=lambda name: not is_year_folder(name))) if bronze.exists() else []
+    objects = bronze.spark.createDataFrame(around, "path string, size_bytes bigint")
+    folders = [(bronze / path).path for path, _ in around if path.endswith("/") and is_year_folder(path.split("/")[-2])]
+    if folders:
+        files = bronze.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        objects = objects.union(files.select(F.substr("path", F.lit(len((bronze / "").path) + 1)), "length"))
+    return objects.select(F.concat(F.lit("bronze/"), "path").alias("object_path"), "size_bytes")
 
 
 def _dataset_objects(listing: DataFrame) -> DataFrame:

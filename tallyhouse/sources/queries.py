@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.scope import DEFAULT_SCOPE
 from tallyhouse.sources import listing
-from tallyhouse.sources.deliveries import table_path
+from tallyhouse.sources.deliveries import read_text_votes, table_path
 from tallyhouse.sources.text_votes import load_text_votes
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
@@ -33,4 +33,4 @@ def source_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_text_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text delivery of votes in the raw vote schema, with the names of the values that were unreadable."""
-    return load_text_votes(Lakehouse.scratch(spark), spark.read.parquet(table_path(data_dir, "text_votes")))
+    return load_text_votes(Lakehouse.scratch(spark), read_text_votes(spark, data_dir))

@@ -102,6 +102,16 @@ def test_a_real_folder_can_be_reported_on(spark, tmp_path):
     assert rows_of(report, "dataset", "status", "parquet_files") == expected
 
 
+def test_loaded_and_uploaded_files_are_listed_with_their_sizes(spark, tmp_path):
+    root = tmp_path / "the lake"
+    lake = Lakehouse(spark, str(root))
+    bronze.ingest(lake, VOTES, votes(spark, vote(1, year=2022), vote(2)), YEARS)
+    vote_file(root / "bronze" / "votes" / "_2022" / "a.parquet", 3)
+    expected = sorted((file.relative_to(root).as_posix(), file.stat().st_size) for file in root.rglob("*.parquet"))
+    assert len(expected) == 3
+    assert rows_of(listing.parquet_files(listing.list_objects(lake.bronze)), "object_path", "size_bytes") == expected
+
+
 def text_votes(spark, *rows):
     return frame(spark, ", ".join(f"{name} string" for name in VOTES.columns) + ", source_year int", rows)
 

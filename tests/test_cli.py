@@ -48,6 +48,15 @@ def test_the_check_fails_only_if_a_later_load_leaves_a_stale_gold_row(spark, tmp
     assert main(["check", *lake]) == status
 
 
+def test_votes_that_came_as_text_replace_the_stored_ones(spark, tmp_path):
+    as_text = {"id": "1.0", "post_id": " 2", "vote_type_id": "3", "creation_date": "2023-01-05", "source_year": 2023}
+    deliveries = write_deliveries(tmp_path, raw_posts=[post(1)], raw_votes=[vote(1), vote(2)], text_votes=[as_text])
+    lake = ["--lake", str(tmp_path / "lake"), "--namespace-prefix", "typed_"]
+    assert main(["run", deliveries, *lake]) == 0
+    assert main(["text-votes", f"{deliveries}/text_votes.parquet", *lake]) == 0
+    assert rows_of(spark.table("typed_silver.votes"), "id", "post_id_clean") == [(1, 2), (2, 1)]
+
+
 def test_an_audit_prints_why_rows_are_set_aside(spark, tmp_path, capsys):
     deliveries = write_deliveries(tmp_path, raw_posts=[post(1000000001)], raw_votes=[vote(None)])
     assert main(["audit", deliveries, "--lake", str(tmp_path / "lake")]) == 0

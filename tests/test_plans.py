@@ -10,6 +10,7 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans import gold, queries, silver
 from tallyhouse.session import session_settings
 from tallyhouse.sources.deliveries import read_posts
+from tallyhouse.storage.lakehouse import post_layout
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.table import Table
 from tests.builders import load, post, vote
@@ -63,6 +64,13 @@ def test_a_lookup_is_broadcast_only_up_to_the_bound(spark, plan_of, count, is_sh
     assert ("SortMergeJoin" in plan) == is_shuffled
 
 
+def test_the_rows_of_one_busy_post_are_written_by_several_tasks(spark, lake):
+    table = lake.table("gold", "busy", post_layout("id"))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
+        table.replace(spark.range(80_000, numPartitions=8).withColumn("post_id", F.col("id") % 1))
+    assert len(table.read().inputFiles()) >= 4
+
+
 @pytest.mark.parametrize(("broadcast_bound", "stored_rows_are_shuffled"), [(10, False), (1, True)])
 def test_a_merge_shuffles_once(spark, lake, plan_of, monkeypatch, broadcast_bound, stored_rows_are_shuffled):
     table, plans = lake.table("silver", "numbers", Layout(("id",), ids_per_block=10)), []
