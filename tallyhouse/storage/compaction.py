@@ -1,7 +1,6 @@
 """Rewriting a table that many merges have scattered over folders into few files of even size."""
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     folders = table.write_folders(table.layout.with_partitions(rows).repartitionByRange(task_count, *order))
     if _checksum(table.read_folders(folders, base.schema)) != _checksum(rows):
         raise RuntimeError(f"compaction changed the rows of {table.name}; the table keeps its old files")
-    table.publish(replace(base.successor(folders, {}), blocking=table.layout.blocking))
+    table.publish(base.successor(folders, blocking=table.layout.blocking))
 
 
 def _checksum(rows: DataFrame) -> Row:

@@ -9,12 +9,11 @@ goes to new folders and is published by adding one small snapshot file that list
 A job that fails before that leaves the table as it was. A table takes one writer at a time.
 """
 
-import json
 import logging
-from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
@@ -25,45 +24,18 @@ from tallyhouse.operators.upsert import DELETED, upsert, without_deleted
 from tallyhouse.storage.catalog import publish_folders
 from tallyhouse.storage.changes import Changes, stage
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.layout import BLOCK, YEAR, Layout, partition_values
+from tallyhouse.storage.layout import BLOCK, YEAR, Layout
 from tallyhouse.storage.outputs import no_rows
 from tallyhouse.storage.scratch import temporary_folder
+from tallyhouse.storage.snapshot import WRITE_ID, Snapshot
 
 log = logging.getLogger(__name__)
 
-WRITE_ID = "write_id"
+# A block whose folders stem from this many writes is rewritten whole by the next one.
 MAX_WRITES_PER_BLOCK = 32
 
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One state of a table, with the ``blocking`` of its layout and the ``last_loads`` merged from each feed."""
-
-    version: int
-    schema_json: dict
-    blocking: str
-    folders: list[str]
-    last_loads: dict[str, int]
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.schema_json)
-
-    def has_load(self, feed: str, load_no: int | None) -> bool:
-        """Whether the numbered load, or a later one, is already merged. Loads without a number never are."""
-        return load_no is not None and feed in self.last_loads and self.last_loads[feed] >= load_no
-
-    def folders_with(self, partition_column: str, values: Collection[int]) -> list[str]:
-        return [folder for folder in self.folders if int(partition_values(folder)[partition_column]) in values]
-
-    def blocks_with_writes(self, at_least: int) -> list[int]:
-        """The blocks whose folders stem from so many different writes."""
-        writes = {(values[BLOCK], values[WRITE_ID]) for values in map(partition_values, self.folders)}
-        return [int(block) for block, count in Counter(block for block, _ in writes).items() if count >= at_least]
-
-    def successor(self, folders: Iterable[str], merged_loads: dict[str, int]) -> "Snapshot":
-        last_loads = self.last_loads | merged_loads
-        return Snapshot(self.version + 1, self.schema_json, self.blocking, sorted(folders), last_loads)
+# Rewriting up to this much takes less time than finding out which of it holds a changed key.
+SMALL_REWRITE_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -104,8 +76,7 @@ class Table:
 
     def snapshot(self) -> Snapshot | None:
         """The current state, or None if the table was never written."""
-        newest = next(self.location.glob("snapshots/*.json"), None)
-        return Snapshot(**json.loads((self.location / newest).read_text())) if newest else None
+        return Snapshot.newest_in(self.location / "snapshots")
 
     def require_snapshot(self) -> Snapshot:
         snapshot = self.snapshot()
@@ -160,8 +131,8 @@ class Table:
     def merge(self, changes: DataFrame | Changes, load_no: int | None = None) -> int:
         """Replace the stored rows that ``changes`` match by key, insert the rest, and return the number of changes.
 
-        A change whose optional ``_deleted`` column is true only removes its match. Only the blocks that hold a
-        changed key are rewritten.
+        A change whose optional ``_deleted`` column is true only removes its match. At most the blocks into which
+        the changes fall are rewritten.
         """
         return self.draft_merge(changes, load_no).publish()
 
@@ -178,7 +149,7 @@ class Table:
                 return self.draft_merge(staged, load_no)
 
         self._check_columns(base, changes.rows.drop(DELETED))
-        outdated = self._folders_of(base, changes.blocks)
+        outdated = self._outdated_by(base, changes)
         stored = self.read_folders(outdated, base.schema)
         if changes.are_few:
             content = self._exchanged(stored, changes, without_deleted(changes.rows))
@@ -193,7 +164,7 @@ class Table:
             self._draft_whole(None, rows, load_no).publish()
         elif not base.has_load(self.feed, load_no):
             self._check_columns(base, rows)
-            outdated = self._folders_of(base, wanted.blocks)
+            outdated = self._outdated_by(base, wanted)
             content = self._exchanged(self.read_folders(outdated, base.schema), wanted, rows)
             self.publish(self._rewritten(base, outdated, content, load_no))
 
@@ -204,7 +175,7 @@ class Table:
             self._draft_whole(None, rows, load_no).publish()
         elif not base.has_load(self.feed, load_no):
             self._check_columns(base, rows)
-            scattered = self._folders_of(base, base.blocks_with_writes(MAX_WRITES_PER_BLOCK))
+            scattered = self._scattered(base)
             content = self.layout.rebalanced(self.read_folders(scattered, base.schema).unionByName(rows))
             self.publish(self._rewritten(base, scattered, content, load_no))
 
@@ -218,7 +189,7 @@ class Table:
 
     def publish(self, snapshot: Snapshot) -> None:
         """Switch readers to ``snapshot``. Fails if another writer has published its version in the meantime."""
-        (self.location / f"snapshots/{snapshot.version:010d}.json").create_text(json.dumps(asdict(snapshot)))
+        snapshot.save_in(self.location / "snapshots")
         self.register(snapshot)
         log.info("%s is at version %d", self.name, snapshot.version)
 
@@ -246,9 +217,22 @@ class Table:
             raise ValueError(f"{self.name} was written with other blocks, so keys would be missed; compact it first")
         return snapshot.folders_with(BLOCK, blocks)
 
+    def _scattered(self, base: Snapshot) -> list[str]:
+        return self._folders_of(base, base.blocks_with_writes(MAX_WRITES_PER_BLOCK))
+
+    def _outdated_by(self, base: Snapshot, changes: Changes) -> list[str]:
+        """The folders to rewrite. For few changes to large blocks, a scan of the keys spares those without a match."""
+        folders = self._folders_of(base, changes.blocks)
+        sizes = accumulate((self.data / folder).size_in_bytes() for folder in folders)
+        if not changes.are_few or all(size <= SMALL_REWRITE_BYTES for size in sizes):
+            return folders
+        stored = self.read_folders(folders, base.schema).select(*self.layout.keys, "_metadata.file_path")
+        holders = F.collect_set(F.regexp_extract("file_path", f".*/({WRITE_ID}=.*)/", 1))
+        return sorted({*self._join_keys(stored, changes, "left_semi").agg(holders).first()[0], *self._scattered(base)})
+
     def _rewritten(self, base: Snapshot, outdated: Sequence[str], content: DataFrame, load_no: int | None) -> Snapshot:
         folders = [*set(base.folders).difference(outdated), *self.write_folders(content)]
-        return base.successor(folders, self._as_merged(load_no))
+        return base.successor(folders, last_loads=base.last_loads | self._as_merged(load_no))
 
     def _exchanged(self, stored: DataFrame, outgoing: Changes, incoming: DataFrame) -> DataFrame:
         """The ``stored`` rows that ``outgoing`` does not match and the ``incoming`` ones, ready for ``write_folders``.

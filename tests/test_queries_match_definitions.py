@@ -5,15 +5,22 @@ Small Spark jobs spend most of their time waiting to be scheduled, so the querie
 
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
 from tallyhouse.definitions import defined_names
 from tallyhouse.operators import overlap, skew
 from tallyhouse.registry import all_queries
+from tallyhouse.storage import lakehouse, table
 from tests.comparison import assert_matches_definition
 
 NAMES = [name for name in all_queries() if name in defined_names()]
+MERGING = [
+    *("silver_votes_upsert", "silver_posts_newest_wins", "silver_posts_change_feed", "post_version_history"),
+    *("gold_vote_stats_upsert", "gold_incremental_refresh", "stream_gold_vote_stats", "stream_current_posts"),
+    *("stream_trending_posts", "stream_first_day_votes", "stream_post_milestones"),
+]
 
 # What the planner is left with when nothing is small: shuffled joins, and groups cut across partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,6 +52,17 @@ def messy_outcomes(request, spark, messy_dir):
         return _compare_selected(request, spark, messy_dir, AS_IF_LARGE)
 
 
+@pytest.fixture(scope="module")
+def small_change_outcomes(request, spark, messy_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table, "SMALL_REWRITE_BYTES", 0)
+        patch.setattr(table, "MAX_WRITES_PER_BLOCK", 3)
+        patch.setattr(lakehouse, "POST_IDS_PER_BLOCK", 32)
+        patch.setattr(lakehouse, "POSTS_LAYOUT", replace(lakehouse.POSTS_LAYOUT, ids_per_block=32))
+        patch.setattr(lakehouse, "VOTES_LAYOUT", replace(lakehouse.VOTES_LAYOUT, ids_per_block=2**29))
+        return _compare_selected(request, spark, messy_dir, {})
+
+
 @pytest.fixture(scope="module")
 def empty_outcomes(request, spark, empty_dir):
     return _compare_selected(request, spark, empty_dir, {})
@@ -60,6 +78,11 @@ def test_on_a_messy_delivery_with_the_plans_for_large_data(messy_outcomes, name)
     messy_outcomes[name].result()
 
 
+@pytest.mark.parametrize("name", MERGING)
+def test_with_the_plans_for_small_changes_to_large_tables(small_change_outcomes, name):
+    small_change_outcomes[name].result()
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_on_an_empty_delivery(empty_outcomes, name):
     empty_outcomes[name].result()

@@ -63,6 +63,18 @@ def test_only_the_blocks_with_changed_keys_are_rewritten(table, things):
     assert len(table.unused_folders()) == 1
 
 
+def test_in_large_blocks_only_the_folders_that_hold_a_changed_key_are_rewritten(table, things, monkeypatch):
+    monkeypatch.setattr("tallyhouse.storage.table.SMALL_REWRITE_BYTES", 0)
+    table.merge(things((1, "a"), (2, "b")))
+    first_files = set(table.read().inputFiles())
+    table.merge(things((3, "c"), (4, "d")))
+    assert table.unused_folders() == []
+
+    table.merge(things((3, "e"), (5, "f")))
+    assert first_files < set(table.read().inputFiles()) and len(table.unused_folders()) == 1
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "e"), (4, "d"), (5, "f")]
+
+
 def test_lookup_opens_only_the_blocks_of_the_wanted_keys(table, things):
     table.merge(things((1, "a"), (2, "b"), (21, "c")))
     found = table.lookup(measure(things((2, "x"), (2, "y"), (3, "z")), table.layout))
