@@ -1,7 +1,8 @@
 """Closing the books on each day: its vote counts are published once and never corrected.
 
 A watermark would do the closing, but it discards late rows without a trace. Here they go to a side table. The only
-state is the votes of the days still open, so it is bounded by the lateness allowance.
+state is the votes of the days still open, so it is bounded by the lateness allowance. For the same reason, a vote that
+was counted and is delivered again after its day has closed goes to the side table too.
 """
 
 from datetime import date

@@ -1,9 +1,13 @@
 """The command line."""
 
+import signal
+
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.cli import EXIT_VIOLATIONS, main
+from tallyhouse.cli import EXIT_STOPPED, EXIT_VIOLATIONS, main
 from tallyhouse.sources.datasets import POSTS, VOTES
+from tallyhouse.storage.table import Table
 from tests.builders import arrow_table, post, vote, write_deliveries, write_file
 from tests.comparison import rows_of
 
@@ -29,6 +33,43 @@ def test_a_whole_run_reports_its_tables(spark, tmp_path, capsys):
     assert "|bronze.votes|2|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_terminated_run_stops_between_two_steps_and_the_same_command_finishes_it(spark, tmp_path, monkeypatch):
+    deliveries = write_deliveries(tmp_path, raw_posts=[post(1)], raw_votes=[vote(1)])
+    command = ["run", deliveries, "--lake", str(tmp_path / "lake"), "--namespace-prefix", "stopped_"]
+    publish = Table.publish
+
+    def publish_and_terminate(table, snapshot):
+        publish(table, snapshot)
+        signal.raise_signal(signal.SIGTERM)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "publish", publish_and_terminate)
+        assert main(command) == EXIT_STOPPED
+    assert spark.catalog.tableExists("stopped_silver.posts") and not spark.catalog.tableExists("stopped_silver.votes")
+    assert main(command) == 0
+    assert rows_of(spark.table("stopped_gold.vote_stats_per_post"), "post_id", "total_votes") == [(1, 1)]
+
+
+def test_tables_can_be_rebuilt_for_other_months_and_compacted(spark, tmp_path, capsys):
+    deliveries = write_deliveries(tmp_path, raw_posts=[post(1)], raw_votes=[vote(1), vote(2, time="2022-08-01")])
+    lake = ["--lake", str(tmp_path / "lake"), "--namespace-prefix", "rebuilt_"]
+    assert main(["rebuild", deliveries, "--months", "1", "8", "--gold-years", *lake]) == 0
+    assert main(["compact", *lake]) == 0
+    unused = capsys.readouterr().out.split()
+
+    stats = spark.table("rebuilt_gold.vote_stats_per_post")
+    assert rows_of(stats, "year", "month") == [(2022, 8)]
+    in_use = stats.select(F.input_file_name()).first()[0]
+    assert len(unused) == 3 and not any(folder.split("/data/")[1] in in_use for folder in unused)
+
+
+def test_the_file_report_names_the_datasets_that_bronze_lacks(spark, tmp_path, capsys):
+    write_file(tmp_path / "bronze" / "votes" / "2023" / "a.parquet", arrow_table(VOTES, [vote(1)]))
+    assert main(["files", "--lake", str(tmp_path)]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|posts|missing|0|" in printed and "|votes|ok|1|" in printed
+
+
 def test_files_in_a_bronze_folder_of_its_own_are_cleaned_where_they_lie(spark, tmp_path):
     write_file(tmp_path / "raw" / "posts" / "2023" / "2023.parquet", arrow_table(POSTS, [post(1)]))
     write_file(tmp_path / "raw" / "votes" / "_2023" / "a.parquet", arrow_table(VOTES, [vote(7)]))
