@@ -21,9 +21,9 @@ POSTS_LAYOUT = Layout(("Id",), POST_IDS_PER_BLOCK)
 VOTES_LAYOUT = Layout(("id",), VOTE_IDS_PER_BLOCK, month_of="creation_ts")
 
 
-def post_layout(*further_keys: str) -> Layout:
+def post_layout(*further_keys: str, salted: bool = False) -> Layout:
     """The layout of a table keyed by ``post_id`` and further columns. A post has the same block as in Silver."""
-    return Layout(("post_id", *further_keys), POST_IDS_PER_BLOCK)
+    return Layout(("post_id", *further_keys), POST_IDS_PER_BLOCK, salted=salted)
 
 
 class Lakehouse:

@@ -19,12 +19,14 @@ class Layout:
     Consecutive runs of ``ids_per_block`` values of the first key column share a block, and the block numbers wrap
     around at ``BLOCK_COUNT``. Ids grow with time, so a load of recent rows touches few blocks, and which ones
     follows from the load alone. Without ``ids_per_block`` the table is one block. ``month_of`` names a time column
-    by whose year and month the table is partitioned as well.
+    by whose year and month the table is partitioned as well. ``salted`` is for a table in which one value of the
+    first key column may have any number of rows.
     """
 
     keys: tuple[str, ...]
     ids_per_block: int | None = None
     month_of: str | None = None
+    salted: bool = False
 
     @property
     def blocking(self) -> str:
@@ -44,11 +46,16 @@ class Layout:
         return rows.withColumns({**calendar, BLOCK: self.block()})
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """``with_partitions``, gathered by stripes of neighbouring ids, so that a folder gets a few files only.
+        """``with_partitions``, gathered into a few stripes per folder, so that it gets few files.
 
+        A stripe holds neighbouring ids or, where those could be lopsided, rows chosen by a hash of the whole key.
         Small stripes share a task, and one that is too large for a task is still split.
         """
-        striped = self.with_partitions(rows).withColumn("_stripe", F.expr(self._run_of_ids(STRIPES_PER_BLOCK)))
+        if self.salted or self.ids_per_block is None:
+            stripe = F.pmod(F.xxhash64(*self.keys), STRIPES_PER_BLOCK)
+        else:
+            stripe = F.expr(self._run_of_ids(STRIPES_PER_BLOCK))
+        striped = self.with_partitions(rows).withColumn("_stripe", stripe)
         return striped.hint("rebalance", *self.partition_columns, "_stripe").drop("_stripe")
 
     def _run_of_ids(self, runs_per_block: int) -> str:

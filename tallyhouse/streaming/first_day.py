@@ -26,7 +26,7 @@ VOTE_COLUMNS = ("vote_id", "vote_type_id", "voted_at")
 
 
 def matches_table(lake: Lakehouse) -> Table:
-    return lake.table("gold", "first_day_votes", post_layout("posted_at", *VOTE_COLUMNS))
+    return lake.table("gold", "first_day_votes", post_layout("posted_at", *VOTE_COLUMNS, salted=True))
 
 
 def first_day_pairs(posts: DataFrame, post_count: int, votes: DataFrame) -> DataFrame:
@@ -46,8 +46,8 @@ def first_day_pairs(posts: DataFrame, post_count: int, votes: DataFrame) -> Data
 def match_first_day_votes(lake: Lakehouse, raw_posts: DataFrame, raw_votes: DataFrame) -> DataStreamWriter:
     """Append each vote cast within 24 hours of its post's creation once, whichever of the two arrives first."""
     matches = matches_table(lake)
-    seen_posts = lake.table("silver", "first_day_seen_posts", post_layout("posted_at"))
-    seen_votes = lake.table("silver", "first_day_seen_votes", post_layout(*VOTE_COLUMNS))
+    seen_posts = lake.table("silver", "first_day_seen_posts", post_layout("posted_at", salted=True))
+    seen_votes = lake.table("silver", "first_day_seen_votes", post_layout(*VOTE_COLUMNS, salted=True))
 
     def append_matches(posts: Changes, votes: Changes, batch_no: int) -> None:
         if not matches.exists():

@@ -1,6 +1,7 @@
 """The shapes of the plans on which the jobs' cost at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,14 @@ def test_the_rows_of_one_busy_post_are_written_by_several_tasks(spark, lake):
     assert len(table.read().inputFiles()) >= 4
 
 
+@pytest.mark.parametrize("layout", [post_layout("id", salted=True), Layout(("post_id", "id"))])
+def test_salted_stripes_spread_a_busy_post_even_if_it_comes_from_one_task(spark, layout):
+    rows = spark.range(8_000, numPartitions=1).withColumn("post_id", F.lit(7))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = Counter(row[0] for row in layout.rebalanced(rows).select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) < 3_000
+
+
 @pytest.mark.parametrize(("broadcast_bound", "stored_rows_are_shuffled"), [(10, False), (1, True)])
 def test_a_merge_shuffles_once(spark, lake, plan_of, monkeypatch, broadcast_bound, stored_rows_are_shuffled):
     table, plans = lake.table("silver", "numbers", Layout(("id",), ids_per_block=10)), []
