@@ -1,11 +1,17 @@
 """The Spark session of the jobs: its settings, and running several jobs in it at once."""
 
+import atexit
+import shutil
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
+from pathlib import Path
 from typing import TypeVar
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -27,6 +33,20 @@ def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@lru_cache(maxsize=1)
+def ship_package(context: SparkContext) -> None:
+    """Let the Python workers import this package, unless it came as an archive and so was shipped already."""
+    package = Path(__file__).parent
+    if not package.is_dir():
+        return
+    own_folder = Path(tempfile.mkdtemp(prefix="tallyhouse-code-")).resolve()
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    with ZipFile(own_folder / "tallyhouse-code.zip", "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    context.addPyFile(archive.filename)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and restore the earlier ones afterwards."""

@@ -6,6 +6,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,13 @@ from tallyhouse.storage.files import Location
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder() -> str:
+    own_folder = tempfile.mkdtemp(prefix="tallyhouse-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return f"file:{own_folder}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
@@ -24,10 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_location(spark: SparkSession, label: str) -> Location:
