@@ -92,4 +92,7 @@ def sum_over_partitions(rows: DataFrame, measure: Callable[[Batches], np.ndarray
 
     schema = "start long, values binary"
     blocks = map_batches(rows, in_blocks, schema).repartition("start")
-    return np.frombuffer(b"".join(values for _, values in sorted(map_batches(blocks, add_up, schema).collect())))
+    total = np.zeros(size)
+    for start, values in map_batches(blocks, add_up, schema).collect():
+        total[start : start + VECTOR_BLOCK] = np.frombuffer(values)
+    return total

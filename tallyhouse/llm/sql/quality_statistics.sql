@@ -1,7 +1,8 @@
+-- The counts behind the base quality rules, for documents with distinct ids.
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
-    FROM documents
+    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 ), starts AS (
     SELECT doc_id, words, unnest(range(1, len(words) - 6)) AS start FROM texts
 ), repeated AS (
