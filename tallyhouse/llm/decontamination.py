@@ -17,8 +17,8 @@ from tallyhouse.llm.execution import Batches, lean_scratch, map_batches, text_sl
 from tallyhouse.llm.hashing import PrefixHashes, top_bits
 from tallyhouse.llm.tiling import Tile, greedy_tiles
 from tallyhouse.llm.words import Words
-from tallyhouse.operators.skew import lookup_join, prefilter, salted_join
-from tallyhouse.storage.scratch import materialize_counted
+from tallyhouse.operators.skew import fits_broadcast, lookup_join, prefilter, salted_join
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
 # The filter that keeps unknown seeds out of the join has this many bits for each known one, and 32 MB at most.
 FILTER_BITS_PER_SEED = 2_048
@@ -127,6 +127,9 @@ def _candidate_pairs(texts: DataFrame, items: DataFrame, rule: LeakRule) -> Data
             yield pa.record_batch({**{name: batch[name].take(rows) for name in KEY}, "seed": found})
 
     found = map_batches(texts, probable_seeds, "key_id long, key_hash long, seed long")
+    if not fits_broadcast(known_count):
+        # A salted join reads this side twice.
+        found = materialize(found, "document-seeds")
     reach = F.expr(f"(sum(places) * {rule.min_tile} + max(unjoined_words)) / max(n_words)")
     shared = lookup_join(found, known, known_count, "seed").groupBy(*KEY, "item").agg(reach.alias("reach"))
     return shared.where(F.col("reach") >= rule.min_coverage).drop("reach")

@@ -2,16 +2,23 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing
+from functools import lru_cache
+from io import BytesIO
 from itertools import pairwise
+from pathlib import Path
+from uuid import uuid4
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import session_settings, ship_package
+from tallyhouse.session import session_settings
+from tallyhouse.storage.scratch import scratch_location
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -29,8 +36,24 @@ def lean_scratch(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, settings)
 
 
+@lru_cache(maxsize=1)
+def _ship_package(context: SparkContext) -> None:
+    """Let the Python workers import this package, unless it came as an archive and so was shipped already."""
+    package, content = Path(__file__).parents[1], BytesIO()
+    if not package.is_dir():
+        return
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    target = (scratch_location(SparkSession.active(), "code") / f"tallyhouse-{uuid4().hex}.zip").absolute()
+    file_system, path = target.resolve()
+    with closing(file_system.create(path)) as stream:
+        stream.write(content.getvalue())
+    context.addPyFile(target.path)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    ship_package(rows.sparkSession.sparkContext)
+    _ship_package(rows.sparkSession.sparkContext)
     return rows.mapInArrow(function, schema)
 
 
@@ -52,7 +75,7 @@ def apply_to_texts(function: Callable[[pa.Array], pa.Array], returns: str, text:
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in _row_ranges(texts, SLICE_BYTES)])
 
-    ship_package(SparkSession.active().sparkContext)
+    _ship_package(SparkSession.active().sparkContext)
     return F.arrow_udf(in_slices, returns)(F.coalesce(text, F.lit("")))
 
 

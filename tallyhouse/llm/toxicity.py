@@ -52,8 +52,14 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([rows, rows[np.concatenate(longer)]]), terms
 
 
+def _counted(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text and term in ascending order, and how often each occurs."""
+    cells, counts = np.unique(rows << TERM_BITS | terms, return_counts=True)
+    return cells >> TERM_BITS, cells & (1 << TERM_BITS) - 1, counts
+
+
 class TermSet:
-    """Some terms, numbered in ascending order."""
+    """Some terms as a bitmap, in which a member's number is the count of the bits set before its own."""
 
     def __init__(self, terms: np.ndarray):
         self.terms = np.sort(terms)
@@ -71,8 +77,7 @@ class TermSet:
         up_to_term = self._bits[terms >> 6] << (~terms & 63).view(np.uint64)
         found = np.flatnonzero(up_to_term.view(np.int64) < 0)
         numbers = self._members_before[terms[found] >> 6] + np.bitwise_count(up_to_term[found]) - 1
-        cells, counts = np.unique(rows[found] << TERM_BITS | numbers, return_counts=True)
-        return cells >> TERM_BITS, cells & (1 << TERM_BITS) - 1, counts
+        return _counted(rows[found], numbers)
 
     def densities(self, texts: pa.Array) -> pa.Array:
         """A list of ``cue`` and ``density`` for each text: the root of the occurrences in ``DENSITY_WORDS`` words."""
@@ -159,9 +164,9 @@ def _find_cues(
     """The cues and the number of ``texts``, from how many of them have each term that two positives share."""
 
     def count_positives(batches: Batches) -> Batches:
-        all_terms, counts = TermSet(np.arange(1 << TERM_BITS)), np.zeros(1 << TERM_BITS, np.int64)
+        counts = np.zeros(1 << TERM_BITS, np.int64)
         for batch in text_slices(batches):
-            np.add.at(counts, all_terms.counts(Words(batch["text"]))[1], 1)
+            np.add.at(counts, _counted(*_terms(Words(batch["text"])))[1], 1)
         yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     totals = map_batches(positives, count_positives, "term long, count long").groupBy("term").sum("count")
