@@ -10,8 +10,7 @@ from tallyhouse.plans.current import current_votes_of_types, read_current_posts,
 from tallyhouse.plans.queries import gold_vote_stats_all_years
 from tallyhouse.scope import DEFAULT_SCOPE
 from tallyhouse.sources.deliveries import read_votes
-from tallyhouse.storage.lakehouse import POST_IDS_PER_BLOCK, Lakehouse
-from tallyhouse.storage.layout import Layout
+from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
 
 THREAD_COLUMNS = ("post_type_id", "accepted_answer_id", "creation_date", "parent_id")
@@ -107,8 +106,8 @@ def author_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a table of question and tag that analysts can join on, and return it."""
-    layout = Layout(("question_id", "tag"), POST_IDS_PER_BLOCK)
-    table = Lakehouse.scratch(spark).table("silver", "question_tags", layout)
+    lake = Lakehouse.scratch(spark)
+    table = lake.table("silver", "question_tags", lake.by_post("question_id", "tag"))
     table.replace(tags.question_tag_rows(read_current_posts(spark, data_dir, "post_type_id", "tags")))
     return table.read()
 

@@ -28,13 +28,13 @@ def without_deleted(updates: DataFrame) -> DataFrame:
     return updates.where(~F.col(DELETED)).drop(DELETED) if DELETED in updates.columns else updates
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``target`` after all ``updates``, however many, partitioned into ranges of ``keys``.
+def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """``target`` after all ``updates``, however many, partitioned by the ``spread_by`` columns that follow from a key.
 
     One shuffle both matches the rows and arranges them for writing, where a join would need a second one.
     """
     old = target.withColumn(DELETED, F.lit(False)) if DELETED in updates.columns else target
     both = old.withColumn("_update", F.lit(False)).unionByName(updates.withColumn("_update", F.lit(True)))
-    is_updated = F.max("_update").over(Window.partitionBy(*keys)) & ~_has_null(keys)
-    marked = both.repartitionByRange(*keys).withColumn("_stays", F.col("_update") | ~is_updated)
+    is_updated = F.max("_update").over(Window.partitionBy(*spread_by, *keys)) & ~_has_null(keys)
+    marked = both.repartition(*spread_by).withColumn("_stays", F.col("_update") | ~is_updated)
     return without_deleted(marked.where("_stays")).select(target.columns)

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import share_in_thousandths
 from tallyhouse.functions.posts import post_type_name
 from tallyhouse.functions.times import year_and_month
-from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_known, net_votes
+from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_known, net_votes, sum_vote_counts
+from tallyhouse.operators.upsert import without_deleted
 from tallyhouse.plans.silver import LOAD_DATE, stamped
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.sources.datasets import LOAD_NO
+from tallyhouse.storage.changes import Changes
 from tallyhouse.storage.lakehouse import Lakehouse
+from tallyhouse.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +41,25 @@ def monthly_votes(silver_votes: DataFrame, years: Collection[int] | None = None)
     )
 
 
+def count_differences(changes: Changes, votes: Table, years: Collection[int] | None = None) -> DataFrame:
+    """By how much merging ``changes`` into the Silver ``votes`` moves their ``monthly_votes``."""
+    added = monthly_votes(without_deleted(changes.rows), years)
+    if not votes.exists():
+        return added
+    displaced = monthly_votes(votes.lookup(changes), years)
+    return _summed(added, displaced.withColumns({name: -F.col(name) for name in VOTE_COUNTS}))
+
+
+def adjusted_counts(differences: Changes, counts: Table) -> DataFrame:
+    """The stored ``counts`` with the keys of ``differences`` once these are added, as far as they still have votes."""
+    sums = _summed(differences.rows, counts.lookup(differences)) if counts.exists() else differences.rows
+    return sums.where(F.col("total_votes") > 0)
+
+
+def _summed(counts: DataFrame, more: DataFrame) -> DataFrame:
+    return counts.unionByName(more.select(counts.columns)).groupBy(KEYS).agg(*sum_vote_counts())
+
+
 def _post_facts(silver_posts: DataFrame) -> DataFrame:
     return silver_posts.select(
         F.col("Id").alias("post_id"),

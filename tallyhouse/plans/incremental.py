@@ -1,21 +1,40 @@
-"""Keeping Gold exact by recomputing only the posts that a load touches."""
+"""Keeping Gold exact by recomputing only the posts that a load touches.
+
+Silver votes are laid out by vote id, so finding one post's votes would take a scan of all. Their monthly counts are
+therefore kept by post, also for posts that have not arrived yet. A load adds its votes to the counts and takes back
+those that it replaces. No other vote is counted again, however large the load is.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.votes import is_known
-from tallyhouse.operators.sets import union_all
-from tallyhouse.operators.skew import prefilter
 from tallyhouse.plans import gold, silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import LOAD_NO
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.changes import measure
+from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import read_output, write_output
+from tallyhouse.storage.table import Table
+
+COUNTS_SCHEMA = "post_id bigint, year int, month int, upvotes bigint, downvotes bigint, total_votes bigint"
+
+
+def counts_table(lake: Lakehouse) -> Table:
+    """The ``gold.monthly_votes`` of Silver. Its loads are numbered by the version of Silver votes that they follow."""
+    table = lake.table("gold", "monthly_vote_counts", lake.vote_stats.layout)
+    return table.fed_by("silver_votes_version")
+
+
+def start(lake: Lakehouse, first_load: Load, scope: Scope = DEFAULT_SCOPE) -> None:
+    """Create Silver, the counts and Gold from the first load."""
+    silver.merge_load(lake, first_load, scope)
+    _recount(lake)
+    _refresh_all_posts(lake, scope, first_load.number)
 
 
 def catch_up(lake: Lakehouse, loads: Iterable[Load], scope: Scope = DEFAULT_SCOPE) -> None:
@@ -29,34 +48,54 @@ def catch_up(lake: Lakehouse, loads: Iterable[Load], scope: Scope = DEFAULT_SCOP
 def apply_load(lake: Lakehouse, load: silver.Staged, scope: Scope = DEFAULT_SCOPE) -> None:
     """Merge a numbered load into the existing Silver tables, then update, insert and delete the Gold rows it affects.
 
-    The touched posts are stored before Silver changes, because afterwards nothing tells which posts the votes moved
-    away from. A run that stops at any point can therefore simply be repeated.
+    The differences in the counts are stored before Silver changes, because afterwards nothing tells which posts the
+    votes moved away from. A run that stops at any point can therefore simply be repeated. Only if another job has
+    written Silver votes in between are all of them counted, once.
     """
     if load.number is None:
         raise ValueError("an incremental refresh needs a numbered load")
-    touched = lake.gold / "touched_posts" / f"{LOAD_NO}={load.number}"
+    if lake.vote_stats.has_load(load.number):
+        return
+    votes, counts = lake.silver_votes, counts_table(lake)
 
-    def note_touched_posts() -> None:
-        if not lake.silver_votes.has_load(load.number):
-            write_output(touched_posts(load.posts.rows, load.votes.rows, lake.silver_votes.lookup(load.votes)), touched)
+    def differences_to(version: int) -> Location:
+        return lake.gold / "vote_count_differences" / f"{LOAD_NO}={load.number}" / f"version={version}"
 
-    drafts, _ = side_by_side(lake.spark, [lambda: silver.draft_merges(lake, load), note_touched_posts])
+    def note_differences() -> None:
+        if not votes.has_load(load.number):
+            write_output(gold.count_differences(load.votes, votes), differences_to(_recount(lake) + 1))
+
+    drafts, _ = side_by_side(lake.spark, [lambda: silver.draft_merges(lake, load), note_differences])
     for draft in drafts.values():
         draft.publish()
-    # If a full run has brought the load into Silver and then stopped, any post may have been touched.
-    post_ids = read_output(touched, "post_id bigint") if touched.exists() else lake.silver_posts.read().select("Id")
-    refresh_posts(lake, post_ids.toDF("post_id"), scope, load.number)
-
 
-def touched_posts(new_posts: DataFrame, new_votes: DataFrame, replaced_votes: DataFrame) -> DataFrame:
-    """The distinct ``post_id`` of the posts that arrive, gain a vote or lose one."""
-    voted_on = union_all(votes.select(F.col("post_id_clean").alias("post_id")) for votes in (new_votes, replaced_votes))
-    return voted_on.union(new_posts.select("Id")).where(is_known("post_id")).distinct()
+    version = votes.require_snapshot().version
+    if not differences_to(version).exists():
+        # A full run has brought the load into Silver and then stopped, so any post may have been touched.
+        _recount(lake)
+        _refresh_all_posts(lake, scope, load.number)
+        return
+    differences = measure(read_output(differences_to(version), COUNTS_SCHEMA), counts.layout)
+    counts.replace_matches(differences, gold.adjusted_counts(differences, counts), version)
+    refresh_posts(lake, differences.rows.select("post_id").union(load.posts.rows.select("Id")), scope, load.number)
 
 
 def refresh_posts(lake: Lakehouse, post_ids: DataFrame, scope: Scope, load_no: int | None = None) -> None:
-    """Replace all Gold rows of the posts in ``post_ids`` with those that Silver gives now, which may be none."""
+    """Replace all Gold rows of the posts in ``post_ids`` with those that their counts give, which may be none."""
     touched = measure(post_ids, lake.vote_stats.layout)
     posts = lake.silver_posts.lookup(touched.narrowed_to(post_ids.toDF("Id")))
-    votes = prefilter(lake.silver_votes.read(scope.gold_years), post_ids.toDF("post_id_clean"), touched.count)
-    lake.vote_stats.replace_matches(touched, gold.with_lineage(gold.vote_stats(posts, votes), load_no), load_no)
+    counts = counts_table(lake).lookup(touched)
+    in_scope = counts if scope.gold_years is None else counts.where(F.col("year").isin(*scope.gold_years))
+    lake.vote_stats.replace_matches(touched, gold.with_lineage(gold.describe_months(posts, in_scope), load_no), load_no)
+
+
+def _refresh_all_posts(lake: Lakehouse, scope: Scope, load_no: int | None) -> None:
+    refresh_posts(lake, lake.silver_posts.read().select(F.col("Id").alias("post_id")), scope, load_no)
+
+
+def _recount(lake: Lakehouse) -> int:
+    """Count all Silver votes, unless the counts already follow their current version. Returns that version."""
+    counts, version = counts_table(lake), lake.silver_votes.require_snapshot().version
+    if not counts.has_load(version):
+        counts.replace(gold.monthly_votes(lake.silver_votes.read()), version)
+    return version

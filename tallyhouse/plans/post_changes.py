@@ -17,7 +17,7 @@ from tallyhouse.sources.datasets import LOAD_NO
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.changes import Changes
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.lakehouse import Lakehouse, post_layout
+from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import read_output, write_partitions
 from tallyhouse.storage.table import Table
 
@@ -80,7 +80,7 @@ def read_change_feed(lake: Lakehouse) -> DataFrame:
 
 
 def history_table(lake: Lakehouse) -> Table:
-    return lake.table("silver", "post_history", post_layout("version_no"))
+    return lake.table("silver", "post_history", lake.by_post("post_id", "version_no"))
 
 
 def _first_versions(posts: DataFrame, load_no: int) -> DataFrame:

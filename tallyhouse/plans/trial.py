@@ -38,9 +38,9 @@ def with_first_load(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
-def with_all_loads(spark: SparkSession, data_dir: str, later: LaterJob = _merge_silver_and_gold) -> Lakehouse:
-    """Silver and Gold of the first load, into which the job ``later`` has brought each later one."""
-    return after_jobs(spark, data_dir, DATASETS, _create_silver_and_gold, later)
+def with_all_loads(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """Silver and Gold after every load was merged in."""
+    return after_jobs(spark, data_dir, DATASETS, _create_silver_and_gold, _merge_silver_and_gold)
 
 
 def after_jobs(

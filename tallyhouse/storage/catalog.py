@@ -2,59 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
 from tallyhouse.functions.sql_text import sql_string
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.layout import partition_values
+from tallyhouse.storage.snapshot import Snapshot
+
+FILES_SUFFIX = "_files"
 
 
 def ensure_namespace(name: str, location: Location) -> None:
     location.make_folder()
-    location.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_string(location.path)}")
+    for namespace in (name, name + FILES_SUFFIX):
+        location.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {sql_string(location.path)}")
 
 
-def publish_folders(
-    name: str, data: Location, schema: StructType, partition_columns: Sequence[str], folders: Sequence[str]
-) -> None:
-    """Make ``name`` show exactly these partition folders of ``data``.
+def publish_folders(name: str, data: Location, partition_columns: Sequence[str], snapshot: Snapshot) -> None:
+    """Make ``name`` show exactly the folders of ``snapshot``.
 
-    The folders become partitions of an external table, and ``name`` is a view that selects them. Replacing the view
-    switches all partitions at once.
+    It is a view of one of two external tables in a namespace of their own, which take turns. The idle one gains and
+    loses the partitions that have changed, and replacing the view then switches them all at once.
     """
-    spark, files_table = data.spark, f"{name}_files"
+    spark, (namespace, _, table) = data.spark, name.rpartition(".")
+    files_table = f"{namespace}{FILES_SUFFIX}.{table}_{snapshot.version % 2}"
     partitioning = ", ".join(f"{column} STRING" for column in partition_columns)
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in snapshot.schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {files_table} ({columns}) USING parquet "
         f"PARTITIONED BY ({partitioning}) LOCATION {sql_string(data.path)}"
     )
-
-    is_current = "false"
-    if folders:
-        spark.sql(f"ALTER TABLE {files_table} ADD IF NOT EXISTS {' '.join(map(_partition_clause, folders))}")
-        labels = ", ".join(sql_string("/".join(partition_values(folder).values())) for folder in folders)
-        is_current = f"concat_ws('/', {', '.join(partition_columns)}) IN ({labels})"
-    names = ", ".join(f"`{field.name}`" for field in schema)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {names} FROM {files_table} WHERE {is_current}")
-
-
-def merge_into_catalog(rows: DataFrame, name: str, keys: Sequence[str], table_format: str) -> None:
-    """Create the catalog table ``name`` and its namespace from ``rows``, or merge them into it by ``keys``.
-
-    Merging takes a ``table_format`` with row-level operations, such as iceberg or delta, whose runtime the session
-    must provide. This is the way to hand a table to engines other than Spark.
-    """
-    spark = rows.sparkSession
-    namespace, _, table = name.rpartition(".")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    if not spark.catalog.tableExists(name):
-        rows.writeTo(name).using(table_format).create()
-        return
-    same_key = F.expr(" AND ".join(f"incoming.{key} = {table}.{key}" for key in keys))
-    rows.alias("incoming").mergeInto(name, same_key).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+    known, live = {row[0] for row in spark.sql(f"SHOW PARTITIONS {files_table}").collect()}, set(snapshot.folders)
+    if known - live:
+        spark.sql(f"ALTER TABLE {files_table} DROP {', '.join(map(_partition_clause, known - live))}")
+    if live - known:
+        spark.sql(f"ALTER TABLE {files_table} ADD {' '.join(map(_partition_clause, live - known))}")
+    names = ", ".join(f"`{column}`" for column in snapshot.schema.names)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {names} FROM {files_table}")
 
 
 def _partition_clause(folder: str) -> str:

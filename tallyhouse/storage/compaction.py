@@ -19,7 +19,8 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     """
     base = table.require_snapshot()
     rows = table.read_folders(base.folders, base.schema)
-    stored_bytes = sum((table.data / folder).size_in_bytes() for folder in base.folders)
+    files = rows.sparkSession.read.load([(table.data / folder).path for folder in base.folders], "binaryFile")
+    stored_bytes = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
     task_count = max(1, math.ceil(stored_bytes / target_file_bytes))
 
     order = [*table.layout.partition_columns, *table.layout.keys]

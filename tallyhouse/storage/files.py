@@ -1,6 +1,6 @@
 """Folder listings and small metadata files on any file system that Spark can reach."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -41,20 +41,13 @@ class Location:
         for status in reversed(file_system.globStatus(path) or []):
             yield "/".join(status.getPath().toString().split("/")[-depth:])
 
-    def walk(self, enter: Callable[[str], bool] = lambda name: True) -> Iterator[tuple[str, int]]:
-        """The relative path and size of everything below this folder, looking into the folders that ``enter`` allows.
+    def entry_count(self) -> int:
+        file_system, path = self.resolve()
+        return len(file_system.listStatus(path))
 
-        Folders end with a slash and have size 0.
-        """
+    def modified_millis(self) -> int:
         file_system, path = self.resolve()
-        for status in file_system.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory():
-                yield f"{name}/", 0
-                if enter(name):
-                    yield from ((f"{name}/{child}", size) for child, size in (self / name).walk(enter))
-            else:
-                yield name, status.getLen()
+        return file_system.getFileStatus(path).getModificationTime()
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. An existing ``target`` is an error."""

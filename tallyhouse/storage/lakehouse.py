@@ -17,26 +17,25 @@ LAYERS = ("bronze", "silver", "gold")
 POST_IDS_PER_BLOCK = 1 << 22
 VOTE_IDS_PER_BLOCK = 1 << 27
 
-POSTS_LAYOUT = Layout(("Id",), POST_IDS_PER_BLOCK)
-VOTES_LAYOUT = Layout(("id",), VOTE_IDS_PER_BLOCK, month_of="creation_ts")
-
-
-def post_layout(*further_keys: str, salted: bool = False) -> Layout:
-    """The layout of a table keyed by ``post_id`` and further columns. A post has the same block as in Silver."""
-    return Layout(("post_id", *further_keys), POST_IDS_PER_BLOCK, salted=salted)
-
 
 class Lakehouse:
     """The folders ``bronze``, ``silver`` and ``gold`` below ``root``, with ``quarantine`` and ``models`` beside them.
 
     Tables are known to SQL as ``silver.posts`` and so on. A ``namespace_prefix`` keeps several lakehouses apart in
-    one catalog. ``layer_paths`` puts single layers elsewhere, for instance each in a bucket of its own.
+    one catalog. ``layer_paths`` puts single layers elsewhere, for instance each in a bucket of its own. Narrower
+    blocks of ``ids_per_block``, by "posts" or "votes", make merges cheaper and folders more numerous.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, namespace_prefix: str = "", layer_paths: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace_prefix: str = "",
+        layer_paths: Mapping[str, str] | None = None,
+        ids_per_block: Mapping[str, int] | None = None,
     ):
         self.spark = spark
+        self.ids_per_block = {"posts": POST_IDS_PER_BLOCK, "votes": VOTE_IDS_PER_BLOCK, **(ids_per_block or {})}
         self.root = Location(spark, root).absolute()
         self._layers = {layer: self.root / layer for layer in LAYERS}
         for layer, path in (layer_paths or {}).items():
@@ -72,8 +71,13 @@ class Lakehouse:
     def table(self, layer: str, name: str, layout: Layout) -> Table:
         return Table(f"{self.namespace(layer)}.{name}", self._layers[layer] / name, layout)
 
+    def by_post(self, *keys: str, salted: bool = False) -> Layout:
+        """The layout of a table whose first key is a post's id. A post has the same block in all of them."""
+        return Layout(keys, self.ids_per_block["posts"], salted=salted)
+
     def silver_table(self, dataset: str) -> Table:
-        return self.table("silver", dataset, {"posts": POSTS_LAYOUT, "votes": VOTES_LAYOUT}[dataset])
+        by_vote = Layout(("id",), self.ids_per_block["votes"], month_of="creation_ts")
+        return self.table("silver", dataset, {"posts": self.by_post("Id"), "votes": by_vote}[dataset])
 
     @property
     def silver_posts(self) -> Table:
@@ -85,7 +89,7 @@ class Lakehouse:
 
     @property
     def vote_stats(self) -> Table:
-        return self.table("gold", "vote_stats_per_post", post_layout("year", "month"))
+        return self.table("gold", "vote_stats_per_post", self.by_post("post_id", "year", "month"))
 
     def stored_tables(self) -> list[Table]:
         """Those of the three main tables that have been written."""

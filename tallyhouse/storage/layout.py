@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 BLOCK = "key_block"
 YEAR = "part_year"
 MONTH = "part_month"
+STRIPE = "_stripe"
 BLOCK_COUNT = 1_024
 STRIPES_PER_BLOCK = 16
 
@@ -45,18 +46,15 @@ class Layout:
         calendar = {YEAR: F.year(self.month_of), MONTH: F.month(self.month_of)} if self.month_of else {}
         return rows.withColumns({**calendar, BLOCK: self.block()})
 
-    def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """``with_partitions``, gathered into a few stripes per folder, so that it gets few files.
-
-        A stripe holds neighbouring ids or, where those could be lopsided, rows chosen by a hash of the whole key.
-        Small stripes share a task, and one that is too large for a task is still split.
-        """
+    def striped(self, rows: DataFrame) -> DataFrame:
+        """``with_partitions`` and a ``STRIPE``: of neighbouring ids or, where those could be lopsided, by a hash."""
         if self.salted or self.ids_per_block is None:
-            stripe = F.pmod(F.xxhash64(*self.keys), STRIPES_PER_BLOCK)
-        else:
-            stripe = F.expr(self._run_of_ids(STRIPES_PER_BLOCK))
-        striped = self.with_partitions(rows).withColumn("_stripe", stripe)
-        return striped.hint("rebalance", *self.partition_columns, "_stripe").drop("_stripe")
+            return self.with_partitions(rows).withColumn(STRIPE, F.pmod(F.xxhash64(*self.keys), STRIPES_PER_BLOCK))
+        return self.with_partitions(rows).withColumn(STRIPE, F.expr(self._run_of_ids(STRIPES_PER_BLOCK)))
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """``with_partitions``, gathered so that a folder gets few files. A stripe too large for a task is split."""
+        return self.striped(rows).hint("rebalance", *self.partition_columns, STRIPE).drop(STRIPE)
 
     def _run_of_ids(self, runs_per_block: int) -> str:
         if self.ids_per_block is None:

@@ -64,13 +64,11 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[Location]:
-    """A new scratch folder that is removed after the block."""
+    """A new scratch folder that is removed after the block. After a failure it stays, for recovery."""
     own_folder = scratch_location(spark, "staged")
-    try:
-        yield own_folder
-    finally:
-        file_system, path = own_folder.resolve()
-        file_system.delete(path, True)
+    yield own_folder
+    file_system, path = own_folder.resolve()
+    file_system.delete(path, True)
 
 
 @contextmanager

@@ -15,13 +15,13 @@ WRITE_ID = "write_id"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table, with the ``blocking`` of its layout and the ``last_loads`` merged from each feed."""
+    """One state of a table, with the ``blocking`` of its layout and each feed's runs of consecutive ``loads``."""
 
     version: int
     schema_json: dict
     blocking: str
     folders: list[str]
-    last_loads: dict[str, int]
+    loads: dict[str, list[list[int]]]
 
     @classmethod
     def newest_in(cls, location: Location) -> "Snapshot | None":
@@ -37,8 +37,18 @@ class Snapshot:
         return StructType.fromJson(self.schema_json)
 
     def has_load(self, feed: str, load_no: int | None) -> bool:
-        """Whether the numbered load, or a later one, is already merged. Loads without a number never are."""
-        return load_no is not None and feed in self.last_loads and self.last_loads[feed] >= load_no
+        """Whether the numbered load is merged. One that a later load has overtaken cannot be, which is an error."""
+        runs = [] if load_no is None else [run for run in self.loads.get(feed, []) if run[1] >= load_no]
+        if runs and runs[0][0] > load_no:
+            raise ValueError(f"load {load_no} of {feed} comes after load {runs[-1][1]}, whose rows it would overwrite")
+        return bool(runs)
+
+    def with_load(self, feed: str, load_no: int | None) -> "Snapshot":
+        if load_no is None:
+            return self
+        *runs, (first, last) = self.loads.get(feed, [[load_no, load_no - 1]])
+        runs += [[first, load_no]] if load_no == last + 1 else [[first, last], [load_no, load_no]]
+        return replace(self, loads=self.loads | {feed: runs})
 
     def folders_with(self, partition_column: str, values: Collection[int]) -> list[str]:
         wanted = set(values)

@@ -24,7 +24,7 @@ from tallyhouse.operators.upsert import DELETED, upsert, without_deleted
 from tallyhouse.storage.catalog import publish_folders
 from tallyhouse.storage.changes import Changes, stage
 from tallyhouse.storage.files import Location
-from tallyhouse.storage.layout import BLOCK, YEAR, Layout
+from tallyhouse.storage.layout import BLOCK, STRIPE, YEAR, Layout
 from tallyhouse.storage.outputs import no_rows
 from tallyhouse.storage.scratch import temporary_folder
 from tallyhouse.storage.snapshot import WRITE_ID, Snapshot
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 # A block whose folders stem from this many writes is rewritten whole by the next one.
 MAX_WRITES_PER_BLOCK = 32
 
-# Rewriting up to this much takes less time than finding out which of it holds a changed key.
+# For few changes, rewriting up to this much takes less time than finding out which of it holds a changed key.
 SMALL_REWRITE_BYTES = 256 << 20
 
 
@@ -131,8 +131,8 @@ class Table:
     def merge(self, changes: DataFrame | Changes, load_no: int | None = None) -> int:
         """Replace the stored rows that ``changes`` match by key, insert the rest, and return the number of changes.
 
-        A change whose optional ``_deleted`` column is true only removes its match. At most the blocks into which
-        the changes fall are rewritten.
+        A change whose optional ``_deleted`` column is true only removes its match. Inserts go to new folders, and
+        only folders that hold a changed key are rewritten.
         """
         return self.draft_merge(changes, load_no).publish()
 
@@ -151,10 +151,11 @@ class Table:
         self._check_columns(base, changes.rows.drop(DELETED))
         outdated = self._outdated_by(base, changes)
         stored = self.read_folders(outdated, base.schema)
-        if changes.are_few:
+        if changes.are_few or not outdated:
             content = self._exchanged(stored, changes, without_deleted(changes.rows))
         else:
-            content = upsert(*map(self.layout.with_partitions, (stored, changes.rows)), [BLOCK, *self.layout.keys])
+            striped = map(self.layout.striped, (stored, changes.rows))
+            content = upsert(*striped, self.layout.keys, spread_by=[BLOCK, STRIPE]).drop(STRIPE)
         return Draft(self, self._rewritten(base, outdated, content, load_no), changes.count)
 
     def replace_matches(self, wanted: Changes, rows: DataFrame, load_no: int | None = None) -> None:
@@ -195,8 +196,7 @@ class Table:
 
     def register(self, snapshot: Snapshot) -> None:
         """Point the table's SQL name to ``snapshot``."""
-        partition_columns = [WRITE_ID, *self.layout.partition_columns]
-        publish_folders(self.name, self.data, snapshot.schema, partition_columns, snapshot.folders)
+        publish_folders(self.name, self.data, [WRITE_ID, *self.layout.partition_columns], snapshot)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier states and failed writes, which can be expired once no job uses them."""
@@ -209,8 +209,8 @@ class Table:
         written = Observation()
         folders = self.write_folders(self.layout.rebalanced(rows).observe(written, F.count("*").alias("rows")))
         version, schema_json = base.version + 1 if base else 1, rows.schema.jsonValue()
-        snapshot = Snapshot(version, schema_json, self.layout.blocking, sorted(folders), self._as_merged(load_no))
-        return Draft(self, snapshot, written.get["rows"])
+        snapshot = Snapshot(version, schema_json, self.layout.blocking, sorted(folders), {})
+        return Draft(self, snapshot.with_load(self.feed, load_no), written.get["rows"])
 
     def _folders_of(self, snapshot: Snapshot, blocks: Collection[int]) -> list[str]:
         if snapshot.blocking != self.layout.blocking:
@@ -221,18 +221,19 @@ class Table:
         return self._folders_of(base, base.blocks_with_writes(MAX_WRITES_PER_BLOCK))
 
     def _outdated_by(self, base: Snapshot, changes: Changes) -> list[str]:
-        """The folders to rewrite. For few changes to large blocks, a scan of the keys spares those without a match."""
+        """The folders to rewrite. A join on the keys alone spares those without a match."""
         folders = self._folders_of(base, changes.blocks)
         sizes = accumulate((self.data / folder).size_in_bytes() for folder in folders)
-        if not changes.are_few or all(size <= SMALL_REWRITE_BYTES for size in sizes):
+        if not folders or (changes.are_few and all(size <= SMALL_REWRITE_BYTES for size in sizes)):
             return folders
+        folder = F.regexp_extract("file_path", f".*/({WRITE_ID}=.*)/", 1)
         stored = self.read_folders(folders, base.schema).select(*self.layout.keys, "_metadata.file_path")
-        holders = F.collect_set(F.regexp_extract("file_path", f".*/({WRITE_ID}=.*)/", 1))
-        return sorted({*self._join_keys(stored, changes, "left_semi").agg(holders).first()[0], *self._scattered(base)})
+        holders = self._join_keys(stored, changes, "left_semi").agg(F.collect_set(folder)).first()[0]
+        return sorted({*holders, *self._scattered(base)})
 
     def _rewritten(self, base: Snapshot, outdated: Sequence[str], content: DataFrame, load_no: int | None) -> Snapshot:
         folders = [*set(base.folders).difference(outdated), *self.write_folders(content)]
-        return base.successor(folders, last_loads=base.last_loads | self._as_merged(load_no))
+        return base.successor(folders).with_load(self.feed, load_no)
 
     def _exchanged(self, stored: DataFrame, outgoing: Changes, incoming: DataFrame) -> DataFrame:
         """The ``stored`` rows that ``outgoing`` does not match and the ``incoming`` ones, ready for ``write_folders``.
@@ -250,9 +251,6 @@ class Table:
         keys = [first, *(key for key in further if key in changes.rows.columns)]
         return stored.join(changes.keys(*keys), keys, how).select(stored.columns)
 
-    def _as_merged(self, load_no: int | None) -> dict[str, int]:
-        return {} if load_no is None else {self.feed: load_no}
-
     def _check_columns(self, base: Snapshot | None, rows: DataFrame) -> None:
         if base is None:
             return

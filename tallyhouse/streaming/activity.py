@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_known, is_up
+from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_known, is_up, sum_vote_counts
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.datasets import VOTES
-from tallyhouse.storage.lakehouse import Lakehouse, post_layout
+from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.events import vote_events
-from tallyhouse.streaming.runner import job_writer, on_updates
+from tallyhouse.streaming.runner import on_batches
 
 
 def hourly_table(lake: Lakehouse) -> Table:
@@ -23,9 +23,14 @@ def hourly_table(lake: Lakehouse) -> Table:
 def count_hourly_votes(lake: Lakehouse, raw_votes: DataFrame) -> DataStreamWriter:
     """Keep the number of vote events per clock hour in which they were cast."""
     table = hourly_table(lake)
-    counts = vote_events(raw_votes).groupBy(F.window("creation_date", "1 hour")).agg(*count_votes())
-    hours = counts.select(F.col("window.start").alias("hour_start"), *VOTE_COUNTS)
-    return on_updates(hours, lake, "hourly_votes", table, table.merge)
+
+    def add(new_events: DataFrame, batch_no: int) -> None:
+        counts = new_events.groupBy(F.window("creation_date", "1 hour")).agg(*count_votes())
+        with table.staged(counts.select(F.col("window.start").alias("hour_start"), *VOTE_COUNTS)) as gains:
+            both = gains.rows.unionByName(table.lookup(gains)) if table.exists() else gains.rows
+            table.replace_matches(gains, both.groupBy("hour_start").agg(*sum_vote_counts()), batch_no)
+
+    return on_batches(vote_events(raw_votes), lake, "hourly_votes", [table], add)
 
 
 def trending_table(lake: Lakehouse) -> Table:
@@ -41,7 +46,8 @@ def list_trending_posts(
     counts per post and day to a table, and sums those of its own posts into windows. Counts only grow, so a window's
     new list comes from its old one and the posts that the batch has raised.
     """
-    table, daily = trending_table(lake), lake.table("silver", "daily_upvotes", post_layout("day", "batch_no"))
+    table = trending_table(lake)
+    daily = lake.table("silver", "daily_upvotes", lake.by_post("post_id", "day", "batch_no"))
 
     def leaders(rows: DataFrame) -> DataFrame:
         best = top_per_group(rows, ["window_start"], [F.desc("upvotes"), "post_id"], count)
@@ -59,7 +65,7 @@ def list_trending_posts(
                 table.replace_matches(windows, leaders(newest_counts), batch_no)
 
     upvotes = vote_events(raw_votes.where(is_up() & is_known("post_id")))
-    return job_writer(upvotes, lake, "trending_posts").foreachBatch(merge)
+    return on_batches(upvotes, lake, "trending_posts", [table, daily], merge)
 
 
 def _raised_windows(daily_upvotes: DataFrame, batch_no: int, window_days: int) -> DataFrame:
@@ -74,7 +80,7 @@ def _raised_windows(daily_upvotes: DataFrame, batch_no: int, window_days: int) -
 
 
 def milestone_table(lake: Lakehouse) -> Table:
-    return lake.table("gold", "post_milestones", post_layout())
+    return lake.table("gold", "post_milestones", lake.by_post("post_id"))
 
 
 def track_milestones(
@@ -101,7 +107,7 @@ def track_milestones(
             table.replace_matches(voted_on, posts.withColumn("milestones", reached), batch_no)
 
     upvotes = raw_votes.where(VOTES.is_usable() & is_up() & is_known("post_id"))
-    return job_writer(upvotes.select("post_id", "id", "creation_date"), lake, "post_milestones").foreachBatch(merge)
+    return on_batches(upvotes.select("post_id", "id", "creation_date"), lake, "post_milestones", [table], merge)
 
 
 def read_milestones(lake: Lakehouse) -> DataFrame:

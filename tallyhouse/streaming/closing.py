@@ -1,12 +1,10 @@
 """Closing the books on each day: its vote counts are published once and never corrected.
 
-A watermark would do the closing, but it discards late rows without a trace. Here they go to a side table. The only
-state is the votes of the days still open, so it is bounded by the lateness allowance. For the same reason, a vote that
-was counted and is delivered again after its day has closed goes to the side table too.
+A watermark would do the closing, but it discards late rows without a trace, and one misdated vote can move it. Here
+the clock is the day of delivery, which no vote's own date affects, and late votes go to a side table. Whether a vote
+is late thus follows from its own row, however deliveries are cut into batches.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,68 +12,96 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.votes import count_votes, sum_vote_counts
 from tallyhouse.operators.sets import union_all
 from tallyhouse.sources.datasets import SOURCE_YEAR, VOTES
+from tallyhouse.storage.changes import measure
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.outputs import read_output, write_partitions
-from tallyhouse.storage.scratch import cached
 from tallyhouse.storage.table import Table
-from tallyhouse.streaming.events import EVENT_COLUMNS
-from tallyhouse.streaming.runner import job_writer
+from tallyhouse.streaming.events import EVENT_COLUMNS, by_day, day_number
+from tallyhouse.streaming.runner import on_batches
 
 FINAL_DAYS = "final_vote_days"
 LATE_VOTES = "late_votes"
 
+_NO_DAY_CLOSED = -(2**31)
+
+
+def start_of_file_year() -> Column:
+    """The day of delivery of a yearly file's rows. Their days then stay open until a later year's file begins."""
+    return F.make_date(SOURCE_YEAR, F.lit(1), F.lit(1))
+
 
-def _open_votes(lake: Lakehouse) -> Table:
-    return lake.table("silver", "open_day_votes", Layout(tuple(EVENT_COLUMNS)))
+def _seen_votes(lake: Lakehouse) -> Table:
+    return lake.table("silver", "day_votes", by_day("id", "vote_type_id", "creation_date"))
 
 
-def _first_open_day(events: DataFrame, allowance_days: int) -> date | None:
-    """The allowance counts back from the newest vote. One dated after its file's year is not trusted with that."""
-    credible = events.where(F.year("vote_day") <= F.col(SOURCE_YEAR))
-    return credible.agg(F.date_sub(F.max("vote_day"), allowance_days)).first()[0]
+def _frontier(lake: Lakehouse) -> Table:
+    return lake.table("silver", "first_open_day", Layout(("day_no",)))
 
 
-def _is_closed(first_open_day: date | None) -> Column:
-    return F.lit(False) if first_open_day is None else F.col("vote_day") < first_open_day
+def _first_open_day(lake: Lakehouse) -> int:
+    return _frontier(lake).read().first().day_no if _frontier(lake).exists() else _NO_DAY_CLOSED
 
 
-def _distinct_events(votes: DataFrame) -> DataFrame:
-    return votes.groupBy(*EVENT_COLUMNS, "vote_day").agg(F.max(SOURCE_YEAR).alias(SOURCE_YEAR))
+def _day_counts(votes: DataFrame) -> DataFrame:
+    return votes.where("NOT is_late").groupBy(F.date_from_unix_date("day_no").alias("vote_day")).agg(*count_votes())
 
 
-def close_vote_days(lake: Lakehouse, raw_votes: DataFrame, allowance_days: int = 7) -> DataStreamWriter:
-    """Publish a day's counts once a vote more than ``allowance_days`` newer has arrived, and divert its later votes."""
-    open_votes = _open_votes(lake)
+def _new_votes(batch: DataFrame, batch_no: int, seen: Table, first_open_day: int) -> DataFrame:
+    """The events that no earlier batch had, each marked by whether its first copy ``is_late``."""
+    is_late = F.col("day_no") < F.greatest(F.min("first_open_day"), F.lit(first_open_day))
+    events = batch.groupBy("day_no", *EVENT_COLUMNS).agg(is_late.alias("is_late"), F.lit(batch_no).alias("batch_no"))
+    if not seen.exists():
+        return events
+    earlier = seen.read_blocks(measure(batch, seen.layout).blocks).where(F.col("batch_no") < batch_no)
+    return events.join(earlier, [events[name].eqNullSafe(earlier[name]) for name in EVENT_COLUMNS], "left_anti")
+
+
+def close_vote_days(
+    lake: Lakehouse, raw_votes: DataFrame, allowance_days: int = 7, delivered_at: Column | None = None
+) -> DataStreamWriter:
+    """Publish a day's counts once a delivery comes more than ``allowance_days`` after it, and divert its later votes.
+
+    ``delivered_at`` gives a row's time of delivery, by default ``start_of_file_year``. A repeat of a vote that was
+    counted or diverted before is ignored.
+    """
+    seen, frontier = _seen_votes(lake), _frontier(lake)
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        if open_votes.has_load(batch_no):
+        if frontier.has_load(batch_no):
             return
-        this_batch = F.lit(batch_no).alias("batch_no")
-        if open_votes.exists():
-            is_late = _is_closed(_first_open_day(open_votes.read(), allowance_days))
-            late = _distinct_events(batch.where(is_late))
-            write_partitions(late.select("*", this_batch), lake.quarantine / LATE_VOTES, "batch_no")
-            batch = batch.where(~is_late).unionByName(open_votes.read())
-        with cached(_distinct_events(batch)) as events:
-            is_due = _is_closed(_first_open_day(events, allowance_days))
-            final = events.where(is_due).groupBy("vote_day").agg(*count_votes())
-            write_partitions(final.select("*", this_batch), lake.gold / FINAL_DAYS, "batch_no")
-            open_votes.replace(events.where(~is_due), batch_no)
-
-    vote_day = F.col("creation_date").cast("date").alias("vote_day")
-    votes = raw_votes.where(VOTES.is_usable()).select(*EVENT_COLUMNS, vote_day, SOURCE_YEAR)
-    return job_writer(votes, lake, "close_vote_days").foreachBatch(process)
+        was_open = _first_open_day(lake)
+        with seen.staged(_new_votes(batch, batch_no, seen, was_open)) as new:
+            late = new.rows.where("is_late").select(*EVENT_COLUMNS, "batch_no")
+            write_partitions(late, lake.quarantine / LATE_VOTES, "batch_no")
+            seen.append(new.rows, batch_no)
+
+        stays_open = batch.agg(F.greatest(F.max("first_open_day"), F.lit(was_open))).first()[0]
+        if stays_open > was_open:
+            due = lake.spark.range(was_open, stays_open).toDF("day_no")
+            votes = seen.read() if was_open == _NO_DAY_CLOSED else seen.lookup(measure(due, seen.layout))
+            final = _day_counts(votes.where(F.col("day_no") < stays_open))
+            write_partitions(final.withColumn("batch_no", F.lit(batch_no)), lake.gold / FINAL_DAYS, "batch_no")
+        frontier.replace(lake.spark.range(1).select(F.lit(stays_open).alias("day_no")), batch_no)
+
+    delivery_day = day_number(start_of_file_year() if delivered_at is None else delivered_at)
+    votes = raw_votes.where(VOTES.is_usable()).select(
+        day_number(F.col("creation_date")).alias("day_no"),
+        *EVENT_COLUMNS,
+        (delivery_day - allowance_days).alias("first_open_day"),
+    )
+    return on_batches(votes, lake, "close_vote_days", [seen, frontier], process)
 
 
 def day_ledger(lake: Lakehouse) -> DataFrame:
     """Every day with votes: its ``status`` (final or open), its counts, and the ``late_votes`` diverted from it."""
+    is_open = F.unix_date("vote_day") >= _first_open_day(lake)
     final = read_output(lake.gold / FINAL_DAYS, "vote_day date, upvotes bigint, downvotes bigint, total_votes bigint")
-    late = read_output(lake.quarantine / LATE_VOTES, "vote_day date").withColumn(LATE_VOTES, F.lit(1))
-    still_open = _open_votes(lake).read().groupBy("vote_day").agg(*count_votes(), F.lit(True).alias("is_open"))
-    status = F.when(F.bool_or("is_open"), "open").otherwise("final")
+    late = read_output(lake.quarantine / LATE_VOTES, "creation_date timestamp_ntz")
+    diverted = late.select(F.col("creation_date").cast("date").alias("vote_day"), F.lit(1).alias(LATE_VOTES))
+    status = F.when(is_open, "open").otherwise("final")
     return (
-        union_all([final, still_open, late])
+        union_all([final, _day_counts(_seen_votes(lake).read()).where(is_open), diverted])
         .groupBy("vote_day")
         .agg(status.alias("status"), *sum_vote_counts(), F.sum(LATE_VOTES).alias(LATE_VOTES))
         .fillna(0)

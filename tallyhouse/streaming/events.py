@@ -1,29 +1,50 @@
-"""Turning streams of deliveries, which repeat rows, into streams of distinct events."""
+"""Turning streams of deliveries, which repeat rows, into distinct events."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.datasets import VOTES
+from tallyhouse.storage.changes import measure
+from tallyhouse.storage.layout import Layout
+from tallyhouse.storage.outputs import no_rows
+from tallyhouse.storage.table import Table
 
 EVENT_COLUMNS = ["id", "post_id", "vote_type_id", "creation_date"]
+DAYS_PER_BLOCK = 32
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each row of a stream once, the first time it arrives.
+    """Each row of a stream once, in the batch in which it first arrives. For a writer in update mode.
 
-    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Copies are therefore thinned out
-    where they are read, so that a flood of them does not all end up there.
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. An aggregate reduces the copies where
+    they are read, and knows a new row by having seen it at one batch's time only.
     """
-
-    def drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates()
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return timed.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
 
 
 def vote_events(raw_votes: DataFrame) -> DataFrame:
     """The distinct vote events of a stream. Differing versions of one id are separate events."""
     return distinct_rows(raw_votes.where(VOTES.is_usable()).select(EVENT_COLUMNS))
+
+
+def day_number(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
+
+
+def by_day(*further_keys: str) -> Layout:
+    """The layout of a table of the events seen so far, each with its ``day_no`` and the ``batch_no`` it came in."""
+    return Layout(("day_no", "post_id", *further_keys), DAYS_PER_BLOCK, salted=True)
+
+
+def seen_before(seen: Table, batch: DataFrame, batch_no: int) -> DataFrame:
+    """The events of earlier batches on the days and posts that ``batch`` names, with its columns.
+
+    Only the blocks of those days are read, so a batch does not pay for the stream's history.
+    """
+    if not seen.exists():
+        return no_rows(batch.sparkSession, batch.schema)
+    named = batch.select("day_no", "post_id")
+    earlier = seen.lookup(measure(named, seen.layout).narrowed_to(named.distinct()))
+    return earlier.where(F.col("batch_no") < batch_no).select(batch.columns)

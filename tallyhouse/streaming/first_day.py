@@ -1,8 +1,8 @@
 """The votes that each post gets in its first 24 hours, matched from the streams of posts and of votes.
 
 Either side may arrive any time after the other, so neither can ever be forgotten. A stream-to-stream join would
-keep every vote in its state store for good. Here both sides wait in Parquet tables, laid out by post, and a batch
-reads only the blocks of the posts that it names.
+keep every vote in its state store for good. Here both sides wait in a Parquet table, laid out by day, and a batch
+reads only the days that it names.
 """
 
 from functools import partial
@@ -17,71 +17,63 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import lookup_join
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import POSTS, VOTES
-from tallyhouse.storage.changes import Changes
-from tallyhouse.storage.lakehouse import Lakehouse, post_layout
+from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.table import Table
-from tallyhouse.streaming.runner import job_writer
+from tallyhouse.streaming.events import by_day, day_number, seen_before
+from tallyhouse.streaming.runner import on_batches
 
 VOTE_COLUMNS = ("vote_id", "vote_type_id", "voted_at")
 
 
 def matches_table(lake: Lakehouse) -> Table:
-    return lake.table("gold", "first_day_votes", post_layout("posted_at", *VOTE_COLUMNS, salted=True))
+    return lake.table("gold", "first_day_votes", lake.by_post("post_id", "posted_at", *VOTE_COLUMNS, salted=True))
 
 
-def first_day_pairs(posts: DataFrame, post_count: int, votes: DataFrame) -> DataFrame:
-    """The votes cast within 24 hours from ``posted_at``, with their ``delay_seconds``.
+def first_day_pairs(post_events: DataFrame, vote_events: DataFrame, post_count: int) -> DataFrame:
+    """The votes cast within 24 hours from ``posted_at``, with their ``delay_seconds``. Other events are ignored.
 
     The day is part of the join's key, so a post that came with many dates does not meet all of its votes each time.
     """
-    posted_at, voted_at = F.col("posted_at"), F.col("voted_at")
-    first_days = posts.withColumn("day", F.explode(F.array(posted_at.cast("date"), (posted_at + days(1)).cast("date"))))
+    posted_at, voted_at, keys = F.col("posted_at"), F.col("voted_at"), ["day_no", "post_id"]
+    posts = post_events.where(posted_at.isNotNull()).select(*keys, posted_at)
+    votes = vote_events.where(voted_at.isNotNull()).select(*keys, *VOTE_COLUMNS)
     return (
-        lookup_join(votes.withColumn("day", voted_at.cast("date")), first_days, 2 * post_count, ["post_id", "day"])
+        lookup_join(votes, posts, post_count, keys)
         .where((voted_at >= posted_at) & (voted_at - posted_at < days(1)))
         .select("post_id", "posted_at", *VOTE_COLUMNS, seconds_between(posted_at, voted_at).alias("delay_seconds"))
     )
 
 
 def match_first_day_votes(lake: Lakehouse, raw_posts: DataFrame, raw_votes: DataFrame) -> DataStreamWriter:
-    """Append each vote cast within 24 hours of its post's creation once, whichever of the two arrives first."""
-    matches = matches_table(lake)
-    seen_posts = lake.table("silver", "first_day_seen_posts", post_layout("posted_at", salted=True))
-    seen_votes = lake.table("silver", "first_day_seen_votes", post_layout(*VOTE_COLUMNS, salted=True))
+    """Append each vote cast within 24 hours of its post's creation once, whichever of the two arrives first.
 
-    def append_matches(posts: Changes, votes: Changes, batch_no: int) -> None:
-        if not matches.exists():
-            matches.append(first_day_pairs(posts.rows, posts.count, votes.rows), batch_no)
-        elif not matches.has_load(batch_no):
-            known_posts = posts.rows.unionByName(seen_posts.read_blocks(votes.blocks))
-            for_new_votes = first_day_pairs(known_posts, known_posts.count(), votes.rows)
-            for_new_posts = first_day_pairs(posts.rows, posts.count, seen_votes.read_blocks(posts.blocks))
-            matched_before = matches.read_blocks({*posts.blocks, *votes.blocks})
-            matches.append(for_new_votes.unionByName(for_new_posts).subtract(matched_before), batch_no)
+    A match is new just if one of its two events is, so earlier matches are never read.
+    """
+    matches, seen = matches_table(lake), lake.table("silver", "first_day_events", by_day("posted_at", *VOTE_COLUMNS))
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        def events(seen: Table, time: str) -> DataFrame:
-            return batch.where(F.isnotnull(time)).select(*seen.layout.keys).distinct()
-
-        with (
-            seen_posts.staged(events(seen_posts, "posted_at")) as posts,
-            seen_votes.staged(events(seen_votes, "voted_at")) as votes,
-        ):
-            # Finding an event both in the batch and among those seen does no harm, so the three need no order.
+        earlier = seen_before(seen, batch, batch_no)
+        with seen.staged(batch.distinct().subtract(earlier)) as new:
+            known_posts = new.count + earlier.where(F.isnotnull("posted_at")).count()
+            for_new_votes = first_day_pairs(new.rows.unionByName(earlier), new.rows, known_posts)
+            for_new_posts = first_day_pairs(new.rows, earlier, new.count)
             jobs = [
-                partial(append_matches, posts, votes, batch_no),
-                partial(seen_posts.append, posts.rows, batch_no),
-                partial(seen_votes.append, votes.rows, batch_no),
+                partial(matches.append, for_new_votes.unionByName(for_new_posts), batch_no),
+                partial(seen.append, new.rows.withColumn("batch_no", F.lit(batch_no)), batch_no),
             ]
             side_by_side(lake.spark, jobs)
 
+    day_no = day_number(F.col("creation_date"))
     post_events = raw_posts.where(POSTS.is_usable() & F.isnotnull("creation_date")).select(
-        F.col("id").alias("post_id"), F.col("creation_date").alias("posted_at")
+        F.explode(F.array(day_no, day_no + 1)).alias("day_no"),
+        F.col("id").alias("post_id"),
+        F.col("creation_date").alias("posted_at"),
     )
     vote_events = raw_votes.where(VOTES.is_usable() & F.isnotnull("post_id")).select(
+        day_no.alias("day_no"),
         "post_id",
         F.col("id").alias("vote_id"),
         or_unknown("vote_type_id").alias("vote_type_id"),
         F.col("creation_date").alias("voted_at"),
     )
-    return job_writer(union_all([post_events, vote_events]), lake, "first_day_votes").foreachBatch(process)
+    return on_batches(union_all([post_events, vote_events]), lake, "first_day_votes", [matches, seen], process)

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.votes import VOTE_COUNTS, sum_vote_counts
-from tallyhouse.operators.upsert import DELETED, without_deleted
+from tallyhouse.operators.upsert import DELETED
 from tallyhouse.operators.versions import latest_version
 from tallyhouse.plans import gold, silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import POSTS, SOURCE_YEAR, VOTES, Dataset
 from tallyhouse.storage.changes import Changes, measure
-from tallyhouse.storage.lakehouse import POSTS_LAYOUT, Lakehouse
+from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.table import Table
-from tallyhouse.streaming.runner import job_writer, on_updates
+from tallyhouse.streaming.runner import job_writer, lost_progress, on_batches, on_updates
 
 SILVER_FEED = "silver_votes_stream"
 GOLD_FEED = "gold_stream"
@@ -27,8 +26,10 @@ DELIVERED_TYPE = "delivered_post_type_id"
 
 def ingest_bronze(lake: Lakehouse, raw: DataFrame, dataset: Dataset) -> DataStreamWriter:
     """Append each delivered row exactly once to its source year's Bronze folder."""
-    writer = job_writer(raw, lake, f"bronze_{dataset.name}").format("parquet").partitionBy(SOURCE_YEAR)
-    return writer.option("path", (lake.bronze / dataset.name).path)
+    job, folder = f"bronze_{dataset.name}", lake.bronze / dataset.name
+    if (folder / "_spark_metadata").exists() and not (lake.stream_progress / job).exists():
+        raise RuntimeError(lost_progress(lake, job, folder.path))
+    return job_writer(raw, lake, job).format("parquet").partitionBy(SOURCE_YEAR).option("path", folder.path)
 
 
 def _silver_changes(raw_votes: DataFrame, scope: Scope) -> DataFrame:
@@ -58,8 +59,9 @@ def maintain_gold(lake: Lakehouse, raw_votes: DataFrame, scope: Scope = DEFAULT_
 
     def adjust_gold(changes: Changes, batch_no: int) -> None:
         if not stats.has_load(batch_no):
-            with stats.staged(_count_changes(changes, votes, scope)) as differences:
-                adjusted = _adjusted_rows(differences, stats, lake.silver_posts)
+            with stats.staged(gold.count_differences(changes, votes, scope.gold_years)) as differences:
+                posts = lake.silver_posts.lookup(differences.narrowed_to(differences.rows.selectExpr("post_id AS Id")))
+                adjusted = gold.describe_months(posts, gold.adjusted_counts(differences, stats))
                 stats.replace_matches(differences, gold.with_lineage(adjusted, batch_no), batch_no)
 
     def merge(changes: Changes, batch_no: int) -> None:
@@ -72,28 +74,8 @@ def maintain_gold(lake: Lakehouse, raw_votes: DataFrame, scope: Scope = DEFAULT_
     return on_updates(_silver_changes(raw_votes, scope), lake, stats.feed, votes, merge)
 
 
-def _count_changes(changes: Changes, votes: Table, scope: Scope) -> DataFrame:
-    """By how much merging ``changes`` into ``votes`` moves each post's monthly counts."""
-    added = gold.monthly_votes(without_deleted(changes.rows), scope.gold_years)
-    if not votes.exists():
-        return added
-    displaced = gold.monthly_votes(votes.lookup(changes), scope.gold_years)
-    return _summed(added, displaced.withColumns({name: -F.col(name) for name in VOTE_COUNTS}))
-
-
-def _adjusted_rows(differences: Changes, stats: Table, posts: Table) -> DataFrame:
-    """The Gold rows with the keys of ``differences`` once these are added, as far as they still have votes."""
-    counts = _summed(differences.rows, stats.lookup(differences)) if stats.exists() else differences.rows
-    post_ids = differences.narrowed_to(differences.rows.select(F.col("post_id").alias("Id")))
-    return gold.describe_months(posts.lookup(post_ids), counts.where(F.col("total_votes") > 0))
-
-
-def _summed(counts: DataFrame, more: DataFrame) -> DataFrame:
-    return counts.unionByName(more.select(counts.columns)).groupBy(gold.KEYS).agg(*sum_vote_counts())
-
-
 def current_posts_table(lake: Lakehouse) -> Table:
-    return lake.table("silver", "current_posts", POSTS_LAYOUT)
+    return lake.table("silver", "current_posts", lake.by_post("Id"))
 
 
 def maintain_current_posts(lake: Lakehouse, raw_posts: DataFrame) -> DataStreamWriter:
@@ -104,14 +86,14 @@ def maintain_current_posts(lake: Lakehouse, raw_posts: DataFrame) -> DataStreamW
     table = current_posts_table(lake)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        post_ids = measure(batch.select(F.col("id").alias("Id")), table.layout)
+        post_ids = measure(batch.select(F.col("id").alias("Id")).distinct(), table.layout)
         versions = batch.unionByName(_as_delivered(table.lookup(post_ids))) if table.exists() else batch
         newest = latest_version(versions, "id", POSTS.version_time(), POSTS.columns[1:])
         typed = newest.select(*silver.post_columns(POSTS.columns), F.col("post_type_id").alias(DELIVERED_TYPE))
         table.replace_matches(post_ids, silver.stamped(typed), batch_no)
 
     usable = raw_posts.where(POSTS.is_usable()).select(POSTS.columns)
-    return job_writer(usable, lake, "current_posts").foreachBatch(merge)
+    return on_batches(usable, lake, "current_posts", [table], merge)
 
 
 def _as_delivered(stored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and running jobs over them."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,6 +38,33 @@ def job_writer(stream: DataFrame, lake: Lakehouse, job: str) -> DataStreamWriter
     return stream.writeStream.option("checkpointLocation", (lake.stream_progress / job).path)
 
 
+def on_batches(
+    stream: DataFrame, lake: Lakehouse, job: str, tables: Sequence[Table], handle: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """Call ``handle`` with the new or changed rows of each batch and its number.
+
+    The ``tables`` that it writes recognise a repeated batch by that number. They are therefore tied to the stream's
+    saved progress, and a stream that has started counting anew fails instead of having its batches skipped.
+    """
+
+    def claim_and_handle(batch: DataFrame, batch_no: int) -> None:
+        stream_id = json.loads((lake.stream_progress / job / "metadata").read_text())["id"]
+        for table in tables:
+            claim = table.location / "streams" / job
+            if not claim.exists():
+                claim.create_text(stream_id)
+            elif claim.read_text() != stream_id:
+                raise RuntimeError(lost_progress(lake, job, table.name))
+        handle(batch, batch_no)
+
+    return job_writer(stream, lake, job).outputMode("update").foreachBatch(claim_and_handle)
+
+
+def lost_progress(lake: Lakehouse, job: str, output: str) -> str:
+    progress = (lake.stream_progress / job).path
+    return f"{output} was written under an earlier progress folder; restore {progress} or start with new tables"
+
+
 def on_updates(aggregate: DataFrame, lake: Lakehouse, job: str, table: Table, handle: BatchHandler) -> DataStreamWriter:
     """Call ``handle`` with the rows of a streaming aggregate that each batch has changed, as changes to ``table``.
 
@@ -48,7 +76,7 @@ def on_updates(aggregate: DataFrame, lake: Lakehouse, job: str, table: Table, ha
         with table.staged(updates) as changes:
             handle(changes, batch_no)
 
-    return job_writer(aggregate, lake, job).outputMode("update").foreachBatch(stage_and_handle)
+    return on_batches(aggregate, lake, job, [table], stage_and_handle)
 
 
 def _start(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None, changelog: bool) -> StreamingQuery:

@@ -11,7 +11,6 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans import gold, queries, silver
 from tallyhouse.session import session_settings
 from tallyhouse.sources.deliveries import read_posts
-from tallyhouse.storage.lakehouse import post_layout
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.table import Table
 from tests.builders import load, post, vote
@@ -66,13 +65,13 @@ def test_a_lookup_is_broadcast_only_up_to_the_bound(spark, plan_of, count, is_sh
 
 
 def test_the_rows_of_one_busy_post_are_written_by_several_tasks(spark, lake):
-    table = lake.table("gold", "busy", post_layout("id"))
+    table = lake.table("gold", "busy", lake.by_post("post_id", "id"))
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
         table.replace(spark.range(80_000, numPartitions=8).withColumn("post_id", F.col("id") % 1))
     assert len(table.read().inputFiles()) >= 4
 
 
-@pytest.mark.parametrize("layout", [post_layout("id", salted=True), Layout(("post_id", "id"))])
+@pytest.mark.parametrize("layout", [Layout(("post_id", "id"), 1_000, salted=True), Layout(("post_id", "id"))])
 def test_salted_stripes_spread_a_busy_post_even_if_it_comes_from_one_task(spark, layout):
     rows = spark.range(8_000, numPartitions=1).withColumn("post_id", F.lit(7))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

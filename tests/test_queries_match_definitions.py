@@ -5,7 +5,6 @@ Small Spark jobs spend most of their time waiting to be scheduled, so the querie
 
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import replace
 
 import pytest
 
@@ -58,8 +57,7 @@ def small_change_outcomes(request, spark, messy_dir):
         patch.setattr(table, "SMALL_REWRITE_BYTES", 0)
         patch.setattr(table, "MAX_WRITES_PER_BLOCK", 3)
         patch.setattr(lakehouse, "POST_IDS_PER_BLOCK", 32)
-        patch.setattr(lakehouse, "POSTS_LAYOUT", replace(lakehouse.POSTS_LAYOUT, ids_per_block=32))
-        patch.setattr(lakehouse, "VOTES_LAYOUT", replace(lakehouse.VOTES_LAYOUT, ids_per_block=2**29))
+        patch.setattr(lakehouse, "VOTE_IDS_PER_BLOCK", 2**29)
         return _compare_selected(request, spark, messy_dir, {})
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.plans import bronze, gold, gold_copy, incremental, post_changes, queries, reports, run, silver
 from tallyhouse.quality import audit, invariants
 from tallyhouse.scope import FULL_YEARS
@@ -106,6 +107,29 @@ def test_an_incremental_refresh_leaves_other_posts_alone(spark, built):
     assert rows_of(built.vote_stats.read(), "post_id", "load_no") == [(1, 0), (2, 1)]
 
 
+def test_even_a_large_incremental_refresh_counts_only_the_votes_that_change(spark, lake, monkeypatch):
+    incremental.start(lake, load(spark, None, map(post, range(1, 6)), [vote(n, n % 5 + 1) for n in range(50)]))
+    monthly_votes, counted = gold.monthly_votes, []
+
+    def count_and_note(votes, years=None):
+        counted.extend(rows_of(votes, "id"))
+        return monthly_votes(votes, years)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(gold, "monthly_votes", count_and_note)
+    incremental.catch_up(lake, [load(spark, 1, [post(3, score=7)], [vote(0, post_id=2), vote(99, post_id=2)])])
+    assert sorted(counted) == [(0,), (0,), (99,)]
+    expected = [(1, 9, 1), (2, 12, 1), (3, 17, 1), (4, 10, 0), (5, 10, 0)]
+    assert rows_of(lake.vote_stats.read(), "post_id", "score", "load_no") == expected
+
+
+def test_an_incremental_refresh_recounts_after_another_job_changed_silver(spark, lake, first):
+    incremental.start(lake, first)
+    silver.merge_load(lake, load(spark, None, [], [vote(8, post_id=2)]))
+    incremental.catch_up(lake, [load(spark, 1, [], [vote(9, post_id=2)])])
+    assert gold_totals(lake) == [(1, 1), (2, 2)]
+
+
 def test_applying_a_staged_load_twice_changes_nothing_more(built, second):
     with silver.staged_loads(built, [second]) as (staged,):
         for _ in range(2):

@@ -9,7 +9,8 @@ from tallyhouse.plans import bronze, silver
 from tallyhouse.sources.datasets import POSTS, VOTES
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.files import Location
-from tallyhouse.streaming import activity, closing, first_day, layers, runner
+from tallyhouse.storage.table import Table
+from tallyhouse.streaming import activity, closing, events, first_day, layers, runner
 from tests.builders import arrow_table, at, post, posts, vote, votes, write_file
 from tests.comparison import rows_of
 from tests.faults import fail_merges
@@ -18,8 +19,8 @@ from tests.faults import fail_merges
 class Landing:
     """A landing folder and the stream that reads it."""
 
-    def __init__(self, spark, folder, dataset):
-        self.stream = runner.read_landing(Location(spark, str(folder)), dataset)
+    def __init__(self, spark, folder, dataset, **options):
+        self.stream = runner.read_landing(Location(spark, str(folder)), dataset, **options)
         self._files = (folder / f"{number}.parquet" for number in count())
         self._dataset = dataset
 
@@ -126,19 +127,79 @@ def test_a_late_vote_moves_a_milestone_earlier(lake, landing, deliver):
     assert rows_of(activity.read_milestones(lake)) == [(1, 2, at("2023-02-02")), (1, 3, at("2023-02-12"))]
 
 
-def test_a_closed_day_is_never_corrected(spark, lake, landing, deliver):
-    def ledger():
-        rows = rows_of(closing.day_ledger(lake), "vote_day", "status", "total_votes", "late_votes")
-        return {str(day): tuple(values) for day, *values in rows}
+def ledger(lake):
+    rows = rows_of(closing.day_ledger(lake), "vote_day", "status", "total_votes", "late_votes")
+    return {str(day): tuple(values) for day, *values in rows}
 
-    job = closing.close_vote_days(lake, landing.stream, allowance_days=2)
-    deliver(job, vote(1, time="2023-02-01"), vote(2, time="2023-02-03"), vote(9, time="2099-01-01"))
-    assert ledger()["2023-02-01"] == ("open", 1, 0)
-
-    deliver(job, vote(1, time="2023-02-01"), vote(3, time="2023-02-01"), vote(4, time="2023-02-04"))
-    assert ledger()["2023-02-01"] == ("final", 2, 0)
 
-    deliver(job, vote(5, time="2023-02-01"), vote(6, time="2023-02-03"))
-    assert ledger()["2023-02-01"] == ("final", 2, 1) and ledger()["2023-02-03"] == ("open", 2, 0)
+def test_a_closed_day_is_never_corrected_and_a_repeat_is_not_late(spark, lake, landing, deliver):
+    job = closing.close_vote_days(lake, landing.stream, allowance_days=2)
+    deliver(job, vote(1, time="2023-02-01"), vote(2, time="2023-12-30"), vote(9, time="2099-01-01"))
+    deliver(job, vote(1, time="2023-02-01"), vote(3, post_id=None, time="2023-02-01"))
+    assert ledger(lake)["2023-02-01"] == ("open", 2, 0)
+
+    deliver(job, vote(4, time="2024-01-01", year=2024))
+    repeat = vote(3, post_id=None, time="2023-02-01", year=2024)
+    deliver(job, repeat, vote(5, time="2023-02-01", year=2024), vote(6, time="2023-12-30", year=2024))
+    assert (ledger(lake)["2023-02-01"], ledger(lake)["2023-12-30"]) == (("final", 2, 1), ("open", 2, 0))
     assert spark.read.parquet((lake.gold / closing.FINAL_DAYS).path).count() == 1
     assert rows_of(spark.read.parquet((lake.quarantine / closing.LATE_VOTES).path), "id") == [(5,)]
+
+
+@pytest.mark.parametrize("max_batch_bytes", [1, 1 << 30])
+def test_the_ledger_does_not_depend_on_the_size_of_batches(spark, lake, tmp_path, max_batch_bytes):
+    files = Landing(spark, tmp_path, VOTES, max_batch_bytes=max_batch_bytes)
+    job = closing.close_vote_days(lake, files.stream)
+    for year, days in ((2022, ("2022-12-31", "2022-03-01")), (2023, ("2022-03-01", "2022-12-31"))):
+        for day in days:
+            files.land(vote(year, time=day, year=year))
+        runner.run_available(spark, job)
+    assert ledger(lake) == {"2022-03-01": ("final", 1, 1), "2022-12-31": ("open", 2, 0)}
+
+
+def test_a_closing_batch_that_fails_at_its_end_publishes_its_days_once(lake, landing, deliver, monkeypatch):
+    job = closing.close_vote_days(lake, landing.stream)
+    deliver(job, vote(1))
+    fail_merges(monkeypatch, "first_open_day", times=1)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, vote(2, year=2024))
+    deliver(job)
+    assert ledger(lake) == {"2023-02-01": ("final", 1, 1)}
+
+
+def test_a_stream_that_lost_its_progress_refuses_its_old_tables(lake, landing, deliver):
+    deliver(layers.maintain_silver_votes(lake, landing.stream), vote(1))
+    deliver(layers.ingest_bronze(lake, landing.stream, VOTES))
+    lake.stream_progress = lake.root / "new_progress"
+    with pytest.raises(StreamingQueryException, match="earlier progress folder"):
+        deliver(layers.maintain_silver_votes(lake, landing.stream), vote(2))
+    with pytest.raises(RuntimeError, match="earlier progress folder"):
+        layers.ingest_bronze(lake, landing.stream, VOTES)
+
+
+def test_a_first_day_batch_reads_no_matches_and_no_other_months(spark, lake, landing, deliver, tmp_path, monkeypatch):
+    post_landing = Landing(spark, tmp_path / "posts", POSTS)
+    job = first_day.match_first_day_votes(lake, post_landing.stream, landing.stream)
+    post_landing.land(post(1, created="2023-01-10"), post(2, created="2023-08-10"))
+    deliver(job, vote(1, 1, time="2023-01-10"), vote(2, 2, time="2023-08-10"))
+
+    read_folders, opened = Table.read_folders, set()
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read_folders", lambda *given: opened.update(given[1]) or read_folders(*given))
+        deliver(job, vote(2, 2, time="2023-08-10"), vote(3, 2, time="2023-08-10"))
+    assert rows_of(first_day.matches_table(lake).read(), "vote_id") == [(1,), (2,), (3,)]
+    assert len(opened) == 1 and opened.isdisjoint(first_day.matches_table(lake).snapshot().folders)
+
+
+def test_the_copies_of_a_post_are_one_key_in_the_merge(spark, lake, tmp_path, monkeypatch):
+    post_landing, key_counts = Landing(spark, tmp_path, POSTS), []
+    post_landing.land(*(post(1, score=score) for score in range(50)))
+    monkeypatch.setattr(Table, "replace_matches", lambda table, wanted, *others: key_counts.append(wanted.rows.count()))
+    runner.run_available(spark, layers.maintain_current_posts(lake, post_landing.stream))
+    assert key_counts == [1]
+
+
+def test_copies_of_an_event_are_reduced_in_the_jvm_before_the_shuffle(landing, capsys):
+    events.vote_events(landing.stream).explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan.split("Exchange ")[1] and "Arrow" not in plan

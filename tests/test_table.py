@@ -4,17 +4,15 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
 from tallyhouse.storage import compaction
-from tallyhouse.storage.catalog import merge_into_catalog
 from tallyhouse.storage.changes import measure
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.table import Table
-from tests.builders import frame
+from tests.builders import at, frame
 from tests.comparison import rows_of
 
 
@@ -75,6 +73,22 @@ def test_in_large_blocks_only_the_folders_that_hold_a_changed_key_are_rewritten(
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "e"), (4, "d"), (5, "f")]
 
 
+def test_a_large_merge_appends_inserts_and_rewrites_only_the_month_that_it_corrects(spark, lake, monkeypatch):
+    def dated(*rows):
+        return frame(spark, "id bigint, time timestamp_ntz", [(key, at(time)) for key, time in rows])
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    table = lake.table("silver", "dated", Layout(("id",), ids_per_block=10, month_of="time"))
+    table.merge(dated((1, "2023-01-05"), (2, "2023-02-05")))
+    table.merge(dated((3, "2023-01-06"), (4, "2023-02-06")))
+    assert table.unused_folders() == []
+
+    table.merge(dated((2, "2023-02-07")))
+    (rewritten,) = table.unused_folders()
+    assert "part_month=2" in rewritten
+    assert rows_of(table.read().select("id", F.day("time"))) == [(1, 5), (2, 7), (3, 6), (4, 6)]
+
+
 def test_lookup_opens_only_the_blocks_of_the_wanted_keys(table, things):
     table.merge(things((1, "a"), (2, "b"), (21, "c")))
     found = table.lookup(measure(things((2, "x"), (2, "y"), (3, "z")), table.layout))
@@ -108,6 +122,14 @@ def test_a_load_that_is_already_merged_is_skipped(table, things):
     assert rows_of(table.read()) == [(1, "second")]
 
 
+def test_a_load_that_a_later_one_has_overtaken_is_refused(table, things):
+    for number in (1, 3, 4):
+        table.merge(things((number, "a")), load_no=number)
+    with pytest.raises(ValueError, match="load 2 of deliveries comes after load 4"):
+        table.merge(things((2, "a")), load_no=2)
+    assert [table.has_load(number) for number in (1, 3, 4, 5)] == [True, True, True, False]
+
+
 def test_each_feed_numbers_its_own_loads(table, things):
     table.merge(things((1, "delivered")), load_no=5)
     table.fed_by("stream").merge(things((1, "streamed")), load_no=0)
@@ -175,11 +197,12 @@ def test_a_draft_is_not_seen_before_it_is_published(spark, table, things):
     assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1, "b")]
 
 
-def test_a_catalog_table_is_created_but_plain_parquet_refuses_to_be_merged_into(spark, things):
-    merge_into_catalog(things((1, "a")), "exported.things", ["id"], "parquet")
-    with pytest.raises(UnsupportedOperationException, match="MERGE"):
-        merge_into_catalog(things((1, "b")), "exported.things", ["id"], "parquet")
-    assert rows_of(spark.table("exported.things")) == [(1, "a")]
+def test_dead_partitions_leave_the_catalog(spark, lake, table, things):
+    for value in "abcde":
+        table.merge(things((1, value), (11, value)))
+    files = [rows_of(spark.table(f"{lake.namespace('silver')}_files.things_{turn}"), "value") for turn in (0, 1)]
+    assert files == [[("d",), ("d",)], [("e",), ("e",)]]
+    assert [entry.name for entry in spark.catalog.listTables(lake.namespace("silver"))] == ["things"]
 
 
 def test_a_lakehouse_may_lie_in_a_folder_with_spaces_and_quotes(spark, things, tmp_path):
