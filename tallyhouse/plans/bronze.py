@@ -4,20 +4,21 @@ import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import union_all
 from tallyhouse.sources.datasets import SOURCE_YEAR, Dataset
-from tallyhouse.sources.listing import is_year_folder, year_pattern
+from tallyhouse.sources.listing import as_glob, list_files, underscored_entries, year_pattern
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import no_rows, write_output, write_partitions
 
 log = logging.getLogger(__name__)
 
-# Folders in which Spark keeps the files of writes that have not finished.
-UNCOMMITTED_PREFIXES = ("_temporary", ".")
+# A hidden file in a year's folder that dates its last load and tells how many entries that left there.
+LOAD_MARKER = ".loaded"
 
 
 def ingest(lake: Lakehouse, dataset: Dataset, raw: DataFrame, years: Sequence[int]) -> None:
@@ -51,28 +52,30 @@ def _replace_year(folder: Location, rows: DataFrame, year: int) -> int:
     if written.get["rows"] == 0:
         # A partition overwrite replaces only the partitions it has rows for, and has left the old year in place.
         write_output(no_rows(folder.spark, rows.schema), _year_folder(folder, year))
+    (_year_folder(folder, year) / LOAD_MARKER).create_text(str(_year_folder(folder, year).entry_count() + 1))
     return written.get["rows"]
 
 
 def read(lake: Lakehouse, dataset: Dataset, years: Sequence[int]) -> DataFrame:
     """The Bronze rows of ``years``. A year without any file is an error.
 
-    Besides the folders that ``ingest`` writes, this finds Parquet files that were put into the dataset's folder by
-    hand or by other tools, at any depth, by the year in their path.
+    Besides the files that ``ingest`` writes, this finds Parquet files that were put into the dataset's folder by
+    hand or by other tools, at any depth, by the year in their path. They may differ in spelling and types. Loading a
+    year supersedes its older uploads, which stay where they are but are no longer read.
     """
     folder = lake.bronze / dataset.name
     if _is_fed_by_stream(folder):
         return lake.spark.read.schema(dataset.schema).parquet(folder.path).where(F.col(SOURCE_YEAR).isin(*years))
 
-    uploads = _uploaded_files(folder)
+    markers = {year: _year_folder(folder, year) / LOAD_MARKER for year in years}
+    loaded_at = {year: marker.modified_millis() for year, marker in markers.items() if marker.exists()}
     parts = []
-    for year in years:
-        found = []
-        if _year_folder(folder, year).exists():
+    for year, uploads in _uploads(folder, years, loaded_at).items():
+        found = _conformed(folder, uploads, dataset) if uploads else []
+        if year in loaded_at:
             reader = lake.spark.read.schema(dataset.schema).option("recursiveFileLookup", True)
-            found.append(reader.parquet(_year_folder(folder, year).path, pathGlobFilter="*.parquet"))
-        if files := [(folder / file).path for file in uploads if re.search(year_pattern(year), f"/{file}")]:
-            found.append(dataset.conform(lake.spark.read.parquet(*files)))
+            in_folder = reader.parquet(_year_folder(folder, year).path, pathGlobFilter="*.parquet")
+            found.append(in_folder.where(F.unix_millis("_metadata.file_modification_time") <= loaded_at[year]))
         if not found:
             raise FileNotFoundError(f"{folder.path} holds no Parquet files for {year}")
         parts.append(union_all(found).withColumn(SOURCE_YEAR, F.lit(year)))
@@ -87,9 +90,48 @@ def _is_fed_by_stream(folder: Location) -> bool:
     return (folder / "_spark_metadata").exists()
 
 
-def _uploaded_files(folder: Location) -> list[str]:
-    """The Parquet files outside the year folders. Spark's own listing would skip a folder named like ``_2022``."""
-    if not folder.exists():
-        return []
-    entries = folder.walk(enter=lambda name: not (is_year_folder(name) or name.startswith(UNCOMMITTED_PREFIXES)))
-    return [path for path, _ in entries if path.endswith(".parquet")]
+def _paths_of(year: int) -> str:
+    """A regular expression for the paths in the year's own folder, and for those outside any such that name it."""
+    return f"^/{SOURCE_YEAR}={year}/|^(?!/{SOURCE_YEAR}=).*{year_pattern(year)}"
+
+
+def _is_as_loaded(folder: Location, years: Sequence[int]) -> bool:
+    """Whether nothing was put beside the year folders or into those of ``years``, which saves listing all files."""
+    loaded = [_year_folder(folder, year) for year in years]
+    has_only_years = all(name.startswith((f"{SOURCE_YEAR}=", "_SUCCESS", ".")) for name in folder.glob("*"))
+    return has_only_years and all(year.entry_count() == int((year / LOAD_MARKER).read_text()) for year in loaded)
+
+
+def _uploads(folder: Location, years: Sequence[int], loaded_at: Mapping[int, int]) -> dict[int, list[str]]:
+    """Patterns for each year's uploads that no load has superseded. A folder that holds only those takes one."""
+    if all(year in loaded_at for year in years) and _is_as_loaded(folder, years):
+        return dict.fromkeys(years, [])
+    for path in underscored_entries(folder):
+        if path.endswith(".parquet") and any(re.search(_paths_of(year), f"/{path}") for year in years):
+            raise ValueError(f"Spark cannot read {(folder / path).path}, because its name starts with an underscore")
+
+    def patterns(year: int) -> Column:
+        is_of_year = F.concat(F.lit("/"), "path").rlike(_paths_of(year))
+        is_wanted = is_of_year & (F.col("modified_millis") > loaded_at.get(year, -1))
+        return F.when(F.every(is_wanted), F.array("parent")).otherwise(F.collect_list(F.when(is_wanted, F.col("path"))))
+
+    files = list_files(folder).where(F.col("path").endswith(".parquet"))
+    by_folder = files.withColumn("parent", F.regexp_replace("path", "[^/]+$", "")).groupBy("parent")
+    chosen = by_folder.agg(*map(patterns, years)).drop("parent").collect()
+    return {
+        year: sorted(re.sub("(^|/)$", r"\1*.parquet", as_glob(path), count=1) for row in chosen for path in row[number])
+        for number, year in enumerate(years)
+    }
+
+
+def _conformed(folder: Location, patterns: Sequence[str], dataset: Dataset) -> list[DataFrame]:
+    """The rows of the matching files. They are read together, or in halves while their types conflict."""
+    try:
+        rows = folder.spark.read.parquet(*((folder / pattern).path for pattern in patterns), mergeSchema=True)
+    except Py4JJavaError as error:
+        parts = patterns if len(patterns) > 1 else list(map(as_glob, folder.glob(patterns[0])))
+        if len(parts) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+        halves = parts[: len(parts) // 2], parts[len(parts) // 2 :]
+        return [rows for half in halves for rows in _conformed(folder, half, dataset)]
+    return [dataset.conform(rows)]

@@ -57,26 +57,29 @@ class Dataset:
         return F.expr(" AND ".join(conditions))
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Select the dataset's columns from a file that may spell them ``PostTypeId`` and use other widths."""
-        found = {_bare(field.name): field for field in rows.schema}
-        missing = [name for name in self.columns if _bare(name) not in found]
-        if missing:
+        """Select the dataset's columns from files that may spell them ``PostTypeId`` and use other widths.
+
+        Where the files disagree in a spelling, each row takes the one that it has.
+        """
+        found = {name: [field for field in rows.schema if _bare(field.name) == _bare(name)] for name in self.columns}
+        if missing := [name for name, spellings in found.items() if not spellings]:
             raise ValueError(f"the {self.name} delivery lacks the columns {', '.join(missing)}")
-        return rows.select(*(_convert(found[_bare(name)], name, data_type) for name, data_type in self.fields))
+        values = {name: [_convert(field, data_type) for field in found[name]] for name, data_type in self.fields}
+        return rows.select(*(F.coalesce(*spellings).alias(name) for name, spellings in values.items()))
 
 
 def _bare(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def _convert(found: StructField, name: str, data_type: DataType) -> Column | str:
-    if (found.name, found.dataType) == (name, data_type):
-        return name
+def _convert(found: StructField, data_type: DataType) -> Column | str:
+    if found.dataType == data_type:
+        return found.name
     value = F.col(found.name)
     if found.dataType == TimestampType():
         # An instant becomes its UTC wall-clock time, whatever the session's zone is.
         value = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(value)
-    return value.try_cast(data_type).alias(name)
+    return value.try_cast(data_type)
 
 
 VOTES = Dataset(

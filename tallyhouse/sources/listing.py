@@ -3,13 +3,14 @@
 An object store's inventory is such a listing. Paths start with ``bronze/``, and folders end with a slash.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sets import union_all
-from tallyhouse.sources.datasets import DATASETS, SOURCE_YEAR
+from tallyhouse.sources.datasets import DATASETS
 from tallyhouse.storage.files import Location
 
 EXPECTED_DATASETS = tuple(dataset.name for dataset in DATASETS)
@@ -23,24 +24,43 @@ def year_pattern(year: int) -> str:
     return f"{YEAR_SEPARATORS}{year:d}{YEAR_SEPARATORS}"
 
 
-def is_year_folder(name: str) -> bool:
-    """Whether a folder is one of those that loading Bronze writes."""
-    return name.startswith(f"{SOURCE_YEAR}=")
+def as_glob(path: str) -> str:
+    """A pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def list_objects(bronze: Location) -> DataFrame:
-    """List a Bronze folder directly, for a store that publishes no inventory.
+def underscored_entries(folder: Location) -> Iterator[str]:
+    """What lies below ``folder`` under a name like ``_2022``, which Spark's listing skips.
+
+    Spark's own markers and logs, the folders of unfinished writes and everything hidden by a dot are left out.
+    """
+    above = ""
+    while next(folder.glob(f"{above}*"), None):
+        entries = folder.glob(f"{above}_*")
+        yield from (path for path in entries if not re.search(r"(^|/)(\.|_temporary|_spark_metadata|_SUCCESS$)", path))
+        above += "*/"
+
+
+def list_files(folder: Location) -> DataFrame:
+    """The relative ``path``, ``size_bytes`` and ``modified_millis`` of the non-empty files below ``folder``.
 
-    Spark lists the year folders, which hold nearly all files. What lies around them is walked, because Spark would
-    skip empty folders and those whose name starts with an underscore.
+    Spark lists them, and only has to be pointed to the folders that it would skip.
     """
-    bronze = bronze.absolute()
-    around = list(bronze.walk(enter=lambda name: not is_year_folder(name))) if bronze.exists() else []
-    objects = bronze.spark.createDataFrame(around, "path string, size_bytes bigint")
-    folders = [(bronze / path).path for path, _ in around if path.endswith("/") and is_year_folder(path.split("/")[-2])]
-    if folders:
-        files = bronze.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-        objects = objects.union(files.select(F.substr("path", F.lit(len((bronze / "").path) + 1)), "length"))
+    folder = folder.absolute()
+    roots = [(folder / as_glob(path)).path for path in ("", *underscored_entries(folder))] if folder.exists() else []
+    return folder.spark.read.load(roots, "binaryFile", recursiveFileLookup=True).select(
+        F.substr("path", F.lit(len((folder / "").path) + 1)).alias("path"),
+        F.col("length").alias("size_bytes"),
+        F.unix_millis("modificationTime").alias("modified_millis"),
+    )
+
+
+def list_objects(bronze: Location) -> DataFrame:
+    """List a Bronze folder directly, for a store that publishes no inventory: its files and its dataset folders."""
+    names = bronze.spark.tvf.explode(F.lit(list(bronze.glob("*"))).cast("array<string>")).toDF("path")
+    files = list_files(bronze)
+    folders = names.subtract(files.select("path")).select(F.concat("path", F.lit("/")), F.lit(0))
+    objects = files.select("path", "size_bytes").union(folders)
     return objects.select(F.concat(F.lit("bronze/"), "path").alias("object_path"), "size_bytes")
 
 

@@ -1,5 +1,7 @@
 """Loading Bronze and finding its files."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -70,6 +72,46 @@ def test_uploaded_files_are_found_at_any_depth_by_the_year_in_their_path(spark,
     assert stored(Lakehouse(spark, str(tmp_path / "lake_2022_"))) == [(1, 2022), (2, 2023), (3, 2023)]
 
 
+def test_loading_a_year_supersedes_its_earlier_uploads_but_not_later_ones(spark, tmp_path):
+    lake, folder = Lakehouse(spark, str(tmp_path)), tmp_path / "bronze" / "votes"
+    vote_file(folder / "2022" / "a.parquet", 1)
+    upload = vote_file(folder / "2023" / "a.parquet", 2, 3)
+    bronze.ingest(lake, VOTES, votes(spark, vote(9)), [2023])
+    assert stored(lake) == [(1, 2022), (9, 2023)]
+
+    vote_file(folder / "2023" / "b [1].parquet", 4)
+    assert stored(lake) == [(1, 2022), (4, 2023), (9, 2023)] and Path(upload).exists()
+
+
+def test_underscore_folders_inside_a_year_are_read(spark, tmp_path):
+    lake, folder = Lakehouse(spark, str(tmp_path)), tmp_path / "bronze" / "votes"
+    bronze.ingest(lake, VOTES, votes(spark, vote(1)), [2023])
+    vote_file(folder / "source_year=2022" / "_by_hand" / "_2023" / "a.parquet", 2)
+    assert stored(lake) == [(1, 2023), (2, 2022)]
+
+    vote_file(folder / "source_year=2023" / "_late" / "b.parquet", 3)
+    vote_file(folder / "source_year=2023" / "c.parquet", 4)
+    assert stored(lake) == [(1, 2023), (2, 2022), (3, 2023), (4, 2023)]
+
+
+def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):
+    vote_file(tmp_path / "bronze" / "votes" / "_2022.parquet", 1)
+    with pytest.raises(ValueError, match="underscore"):
+        stored(Lakehouse(spark, str(tmp_path)))
+
+
+def test_uploads_may_differ_in_their_spellings_and_types(spark, tmp_path):
+    folder = tmp_path / "bronze" / "votes" / "2023"
+    plain, renamed, narrow = (arrow_table(VOTES, [vote(number, post_id=10 * number)]) for number in (1, 2, 3))
+    write_file(folder / "a.parquet", plain)
+    write_file(folder / "b.parquet", renamed.rename_columns({"id": "Id", "post_id": "PostId"}))
+    lake = Lakehouse(spark, str(tmp_path))
+    assert rows_of(bronze.read(lake, VOTES, [2023]), "id", "post_id") == [(1, 10), (2, 20)]
+
+    write_file(folder / "c.parquet", narrow.set_column(1, "post_id", narrow["post_id"].cast(pa.float64())))
+    assert rows_of(bronze.read(lake, VOTES, [2023]), "id", "post_id") == [(1, 10), (2, 20), (3, 30)]
+
+
 def test_other_spellings_and_types_are_conformed(lake, tmp_path):
     export = {
         "Id": pa.array([7], pa.uint64()),
