@@ -5,18 +5,19 @@ import logging
 import signal
 import threading
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.plans import bronze, gold, incremental, reports, run
-from tallyhouse.quality import audit, invariants
+from tallyhouse.plans import bronze, gold, gold_copy, incremental, reports, run
+from tallyhouse.plans.catalog_tables import CatalogTables, merge_into_catalog
+from tallyhouse.quality import audit, invariants, schemas
 from tallyhouse.registry import all_queries
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.session import build_session
 from tallyhouse.sources import listing
 from tallyhouse.sources.datasets import DATASETS, POSTS, VOTES
 from tallyhouse.sources.deliveries import all_loads, first_load, later_loads
-from tallyhouse.storage.catalog import merge_into_catalog
 from tallyhouse.storage.compaction import DEFAULT_FILE_BYTES, compact
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import LAYERS, Lakehouse
@@ -45,7 +46,8 @@ STREAMS = {
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
     elsewhere = {layer: path for layer in LAYERS if (path := getattr(args, f"{layer}_path"))}
-    return Lakehouse(spark, args.lake, args.namespace_prefix, elsewhere)
+    widths = {dataset.name: width for dataset in DATASETS if (width := getattr(args, f"{dataset.name}_per_block"))}
+    return Lakehouse(spark, args.lake, args.namespace_prefix, elsewhere, widths)
 
 
 def _scope(args: argparse.Namespace) -> Scope:
@@ -112,6 +114,40 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_VIOLATIONS if any(line.violations for line in report) else 0
 
 
+def _sql_copy(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build a second Gold table by one SQL statement, unless it exists, and fail if it differs from the job's."""
+    lake = _lake(spark, args)
+    if not gold_copy.has_copy(lake):
+        gold_copy.create_copy(lake, _scope(args))
+    report = gold_copy.compare_with_copy(lake).collect()
+    for line in report:
+        print(f"{line.table_name}: {line.row_count} rows, of which the other table lacks {line.unmatched_rows}")
+    return EXIT_VIOLATIONS if any(line.unmatched_rows for line in report) else 0
+
+
+def _schemas(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the schemas of Bronze's posts and votes before and after cleaning, and how many rows fill each column."""
+    lake, scope = _lake(spark, args), _scope(args)
+    for dataset in DATASETS:
+        stages = schemas.stages_of(bronze.read(lake, dataset, scope.source_years), dataset, scope)
+        schemas.print_schemas(stages, dataset, scope)
+        for line in sorted(schemas.filled_columns(stages, scope).collect()):
+            print(f"{line.source_year} {line.stage} {line.column_name}: {line.filled_rows} rows")
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one load into Silver and Gold tables that you name in your own catalog. They are created if absent."""
+    tables, run_time = CatalogTables(spark, args.posts, args.votes, args.gold, args.format), datetime.now(timezone.utc)
+    if args.deliveries:
+        loads = [first_load(spark, args.deliveries)] if args.load is None else later_loads(spark, args.deliveries)
+        load = next((load for load in loads if load.number == args.load), None)
+        if load is None:
+            raise FileNotFoundError(f"{args.deliveries} holds no load {args.load}")
+        tables.run_silver(load, _scope(args), run_time)
+    tables.run_gold(_scope(args), run_time)
+    tables.report(run_time).show()
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Quarantine the rows of the first load that Silver does not keep, and count them by reason."""
     lake, load = _lake(spark, args), first_load(spark, args.deliveries)
@@ -133,10 +169,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the Silver and Gold tables in another catalog, or merge them into it, for other engines to read."""
+    """Create the Silver and Gold tables in another catalog, or bring them up to date there, for other engines."""
     for table in _lake(spark, args).stored_tables():
         name = args.target + table.name.removeprefix(args.namespace_prefix)
-        merge_into_catalog(table.read(), name, table.layout.keys, args.format)
+        merge_into_catalog(table.read(), name, table.layout.keys, args.format, delete_others=True)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -172,6 +208,8 @@ def build_parser() -> argparse.ArgumentParser:
     lake.add_argument("--namespace-prefix", default="", help="put before the SQL namespaces silver and gold")
     for layer in LAYERS:
         lake.add_argument(f"--{layer}-path", metavar="PATH", help=f"where {layer} lies, if not below the root")
+    for dataset in DATASETS:
+        lake.add_argument(f"--{dataset.name}-per-block", type=int, metavar="IDS", help="after a change, run compact")
     scope = argparse.ArgumentParser(add_help=False)
     scope.add_argument("--source-years", type=int, nargs="+", default=DEFAULT_SCOPE.source_years, metavar="YEAR")
     scope.add_argument(
@@ -207,12 +245,20 @@ def build_parser() -> argparse.ArgumentParser:
     add(_rebuild, lake, scope, delivered)
     add(_compact, lake).add_argument("--file-megabytes", type=int, default=DEFAULT_FILE_BYTES >> 20)
     add(_check, lake, scope)
+    add(_sql_copy, lake, scope)
+    add(_schemas, lake, scope)
+    command = add(_catalog, scope)
+    for table in ("posts", "votes", "gold"):
+        command.add_argument(f"--{table}", required=True, metavar="TABLE")
+    command.add_argument("--deliveries", help="folder with the loads; without it only Gold is derived")
+    command.add_argument("--load", type=int, help="the number of a later load; by default the first load")
+    command.add_argument("--format", default="parquet", help="of new tables")
     add(_audit, lake, scope, shown, delivered)
     add(_files, lake)
     add(_sql, lake, shown).add_argument("statement")
     command = add(_export, lake)
     command.add_argument("target", help="put before silver.posts and the other names, such as 'warehouse.'")
-    command.add_argument("--format", required=True, help="of new tables; merging needs one like iceberg or delta")
+    command.add_argument("--format", required=True, help="of new tables, such as parquet, iceberg or delta")
     command = add(_stream, lake, scope)
     command.add_argument("job", choices=STREAMS)
     command.add_argument("landing", help="folder in whose subfolders posts and votes the files arrive")

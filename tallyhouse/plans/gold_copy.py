@@ -53,10 +53,14 @@ def create_copy(lake: Lakehouse, scope: Scope = DEFAULT_SCOPE) -> None:
     )
 
 
+def has_copy(lake: Lakehouse) -> bool:
+    return (lake.gold / COPY_NAME).exists()
+
+
 def compare_with_copy(lake: Lakehouse) -> DataFrame:
     """For the job's table and for the copy, its rows and how many of them the other one lacks."""
     tables = {
         "vote_stats_per_post": lake.vote_stats.read(),
-        COPY_NAME: lake.spark.table(f"{lake.namespace('gold')}.{COPY_NAME}"),
+        COPY_NAME: lake.spark.read.parquet((lake.gold / COPY_NAME).path),
     }
     return reconcile({name: rows.drop(*LINEAGE_COLUMNS) for name, rows in tables.items()})

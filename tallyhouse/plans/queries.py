@@ -5,13 +5,16 @@ production one.
 """
 
 from contextlib import suppress
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sets import union_all
 from tallyhouse.plans import bronze, gold, gold_copy, incremental, post_changes, reports, run, silver, trial
+from tallyhouse.plans.catalog_tables import CatalogTables
 from tallyhouse.scope import DEFAULT_SCOPE, FULL_YEARS
-from tallyhouse.sources.datasets import LOAD_NO, POSTS, SOURCE_YEAR, VOTES
+from tallyhouse.sources.datasets import DATASETS, LOAD_NO, POSTS, SOURCE_YEAR, VOTES
 from tallyhouse.sources.deliveries import (
     Load,
     all_loads,
@@ -23,6 +26,7 @@ from tallyhouse.sources.deliveries import (
 )
 from tallyhouse.storage.compaction import compact
 from tallyhouse.storage.lakehouse import Lakehouse
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
 
 YEARS = DEFAULT_SCOPE.source_years
@@ -59,14 +63,12 @@ def bounty_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_vote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yearly vote file deduplicated and typed on its own, with all months, before the years are combined."""
-    raw = read_votes(spark, data_dir)
-    return silver.type_votes(silver.deduplicate_files(raw, VOTES), silver.bounty_medians(raw, YEARS))
+    return silver.clean_files(read_votes(spark, data_dir), VOTES)
 
 
 def cleaned_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yearly post file deduplicated and typed on its own, with all months, before the years are combined."""
-    posts = silver.deduplicate_files(read_posts(spark, data_dir), POSTS)
-    return posts.select(*silver.post_columns(posts.columns), SOURCE_YEAR)
+    return silver.clean_files(read_posts(spark, data_dir), POSTS)
 
 
 def silver_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +161,7 @@ def gold_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold kept exact through the later loads by recomputing only the posts that each one touches."""
-    return _content(trial.with_all_loads(spark, data_dir, incremental.apply_load).vote_stats)
+    return _content(trial.after_jobs(spark, data_dir, DATASETS, incremental.start, incremental.apply_load).vote_stats)
 
 
 def gold_sql_copy_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,3 +193,18 @@ def lakehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         run.catch_up(lake, loads, should_stop=lambda step: step == "silver.votes")
     run.catch_up(lake, loads)
     return _content(lake.vote_stats)
+
+
+def catalog_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run Silver and Gold load after load on ordinary catalog tables, and describe the tables after each run."""
+    lake = Lakehouse.scratch(spark)
+    cleaned, derived = lake.namespace("silver"), lake.namespace("gold")
+    tables = CatalogTables(spark, f"{cleaned}.posts", f"{cleaned}.votes", f"{derived}.vote_stats_per_post")
+    after_each = []
+    for load in all_loads(spark, data_dir):
+        run_time = datetime.now(timezone.utc)
+        tables.run_silver(load, run_time=run_time)
+        tables.run_gold(run_time=run_time)
+        report = tables.report(run_time).select(F.lit(load.number or 0).alias(LOAD_NO), "*")
+        after_each.append(materialize(report, "run-report"))
+    return union_all(after_each)

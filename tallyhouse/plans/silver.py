@@ -188,6 +188,14 @@ def type_votes(votes: DataFrame, medians: DataFrame) -> DataFrame:
     return filled.select(*vote_columns("coalesce(bounty_amount, median_bounty)"), SOURCE_YEAR)
 
 
+def clean_files(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The Silver columns and the ``source_year`` of what is left after step 1."""
+    rows = deduplicate_files(raw, dataset, scope)
+    if dataset == VOTES:
+        return type_votes(rows, bounty_medians(raw, scope.source_years))
+    return rows.select(*post_columns(raw.columns), SOURCE_YEAR)
+
+
 def clean_votes(raw_votes: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The Silver rows of a load of raw votes."""
     medians = bounty_medians(raw_votes, scope.source_years)

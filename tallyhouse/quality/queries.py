@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.sets import union_all
 from tallyhouse.plans import silver, trial
 from tallyhouse.plans.current import read_current_posts, read_current_votes
-from tallyhouse.quality import audit, consistency, invariants, profile
+from tallyhouse.quality import audit, consistency, invariants, profile, schemas
 from tallyhouse.sources.datasets import DATASETS, POSTS, SOURCE_YEAR, VOTES, Dataset
-from tallyhouse.sources.deliveries import all_loads, read_first_load, read_later_loads, read_posts, read_votes
+from tallyhouse.sources.deliveries import (
+    all_loads,
+    read_first_load,
+    read_later_loads,
+    read_posts,
+    read_votes,
+    table_path,
+)
 from tallyhouse.storage.lakehouse import Lakehouse
 
 
@@ -59,6 +66,17 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_first_load(spark, data_dir, profile.column_profile)
 
 
+def layer_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the schemas of posts and votes before and after cleaning, and count the rows that fill each column."""
+
+    def report(dataset: Dataset) -> DataFrame:
+        stages = schemas.stages_of(spark.read.parquet(table_path(data_dir, dataset.first_load_table)), dataset)
+        schemas.print_schemas(stages, dataset)
+        return schemas.filled_columns(stages)
+
+    return _for_both_datasets(report)
+
+
 def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post and vote ids delivered with differing contents, flagged where the newest version is ambiguous."""
     return _for_first_load(spark, data_dir, profile.version_conflicts)

@@ -89,6 +89,25 @@ def test_the_check_fails_only_if_a_later_load_leaves_a_stale_gold_row(spark, tmp
     assert main(["check", *lake]) == status
 
 
+def test_an_export_passes_on_deletions_and_the_sql_copy_notices_them(spark, tmp_path, capsys):
+    moved = vote(1, post_id=2, load_no=1)
+    deliveries = write_deliveries(tmp_path, raw_posts=[post(1), post(2)], raw_votes=[vote(1)], vote_reloads=[moved])
+    lake = ["--lake", str(tmp_path / "lake"), "--namespace-prefix", "mirrored_", "--posts-per-block", "2"]
+    export = ["export", "mirror_", "--format", "parquet"]
+    for command in (["run", deliveries], ["schemas"], ["sql-copy"], export, ["increment", deliveries], export):
+        assert main([*command, *lake]) == 0
+    assert "2023 cleaned post_id_clean: 1 rows" in capsys.readouterr().out
+    assert rows_of(spark.table("mirror_gold.vote_stats_per_post"), "post_id") == [(2,)]
+    assert main(["sql-copy", *lake]) == EXIT_VIOLATIONS
+
+
+def test_loads_can_be_merged_into_named_catalog_tables(spark, tmp_path):
+    deliveries = write_deliveries(tmp_path, raw_posts=[post(1)], raw_votes=[vote(1)], vote_reloads=[vote(2, load_no=4)])
+    command = ["catalog", "--posts", "mine.p", "--votes", "mine.v", "--gold", "ours.g", "--deliveries", deliveries]
+    assert [main([*command, *load]) for load in ([], ["--load", "4"], ["--load", "5"])] == [0, 0, 1]
+    assert rows_of(spark.table("ours.g"), "post_id", "total_votes") == [(1, 2)]
+
+
 def test_votes_that_came_as_text_replace_the_stored_ones(spark, tmp_path):
     as_text = {"id": "1.0", "post_id": " 2", "vote_type_id": "3", "creation_date": "2023-01-05", "source_year": 2023}
     deliveries = write_deliveries(tmp_path, raw_posts=[post(1)], raw_votes=[vote(1), vote(2)], text_votes=[as_text])
