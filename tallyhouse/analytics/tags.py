@@ -11,6 +11,7 @@ from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.skew import salted_join, salted_lookups
 from tallyhouse.plans.current import with_vote_totals
+from tallyhouse.storage.scratch import materialize_counted
 
 
 def tagged_questions(posts: DataFrame, *further_columns: Column | str) -> DataFrame:
@@ -90,8 +91,9 @@ def cooccurrence(posts: DataFrame) -> DataFrame:
     uses = questions.select(F.explode("tags").alias("tag")).groupBy("tag").count()
     tagged = questions.select(F.count_if(F.size("tags") > 0)).scalar()
     together, a, b = (F.col(name).cast("double") for name in ("together", "uses_a", "uses_b"))
+    pairs, pair_count = materialize_counted(tag_pairs(posts), "tag-pairs")
     both_tags = {"tag_a": uses.toDF("tag_a", "uses_a"), "tag_b": uses.toDF("tag_b", "uses_b")}
-    return salted_lookups(tag_pairs(posts), both_tags).select(
+    return salted_lookups(pairs, both_tags, pair_count).select(
         "tag_a",
         "tag_b",
         "together",

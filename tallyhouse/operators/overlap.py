@@ -8,19 +8,25 @@ item has members. The members that two items share are then of two kinds:
 * Those that dominate both. They are counted by intersecting the items' lists of dominating members, and such a
   list is never longer than the square root of the number of memberships.
 
-Items that share only dominating members are not met by any walk. ``_unwalked_candidates`` finds all that matter.
+Items that share only dominating members are not met by any walk. A few samples under each such member give every
+item a bar, the count that its last place reaches so far, and prefix filtering (Bayardo, Ma and Srikant, 2007) then
+looks only for partners that can clear it. If many busy members overlap at random, that search is still quadratic in
+their items, as any exact one is, but it compares fewer pairs than a self-join and keeps none but the best.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import digest
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import salted_join, salted_lookups
-from tallyhouse.storage.scratch import materialize, materialize_counted
+from tallyhouse.storage.scratch import materialize, materialize_counted, materialize_with
 
 BUSY_MEMBER_ITEMS = 16
 
+_BLOCK = ["first", "second"]
+
 
 def top_overlaps(memberships: DataFrame, count: int) -> DataFrame:
     """For rows of ``item`` and ``member``: each item's ``count`` best ``other`` items by ``shared`` members.
@@ -39,21 +45,37 @@ def top_overlaps(memberships: DataFrame, count: int) -> DataFrame:
 
     least_busy_first = F.sort_array(F.collect_list(F.when(F.col("dominates"), F.struct("reach", "member"))))
     items = links.groupBy("item", "size").agg(least_busy_first["member"].alias("dominators"))
+    items, most_dominators = materialize_with(items, "items", F.zeroifnull(F.max(F.size("dominators"))))
     pairs = materialize(
         _walks(links, membership_count)
         .withColumn("walks", F.lit(1))
-        .unionByName(_unwalked_candidates(items, count, membership_count).withColumn("walks", F.lit(0)))
+        .unionByName(_sampled_pairs(items, count, membership_count).withColumn("walks", F.lit(0)))
         .groupBy("item", "other")
         .agg(F.sum("walks").alias("walks")),
         "pairs",
     )
 
-    both_items = {"item": items, "other": items.toDF("other", "other_size", "other_dominators")}
-    shared = F.col("walks") + F.size(F.array_intersect("dominators", "other_dominators"))
-    scored = salted_lookups(pairs, both_items, membership_count).select(
-        "item", "other", shared.alias("shared"), "size", "other_size"
-    )
-    return top_per_group(scored, ["item"], [F.desc("shared"), "other"], count)
+    def best_of(scored: DataFrame) -> DataFrame:
+        narrow = scored.select("item", "other", "shared", "size", "other_size")
+        return top_per_group(narrow, ["item"], [F.desc("shared"), "other"], count)
+
+    with_items = salted_lookups(pairs, {"item": items, "other": _as_others(items)}, membership_count)
+    common = F.array_intersect("dominators", "other_dominators")
+    best = best_of(with_items.withColumn("shared", F.col("walks") + F.size(common)))
+    if most_dominators < 2:
+        return best
+
+    best = materialize(best, "best-pairs")
+    bars = best.where(F.col("place") == count).select("item", "shared")
+    seekers = items.join(bars, "item", "left").withColumn("bar", F.greatest("shared", F.lit(2))).drop("shared")
+    met = _candidates(seekers, items, count, membership_count).withColumn("common", common)
+    in_first_block = met.where("size(common) >= bar AND common[0] = first AND second IN (first, get(common, 1))")
+    both = best.unionByName(best_of(in_first_block.withColumn("shared", F.size("common"))))
+    return best_of(both.groupBy("item", "other", "size", "other_size").agg(F.max("shared").alias("shared")))
+
+
+def _as_others(items: DataFrame) -> DataFrame:
+    return items.toDF("other", "other_size", "other_dominators")
 
 
 def _walks(links: DataFrame, membership_count: int) -> DataFrame:
@@ -68,23 +90,50 @@ def _walks(links: DataFrame, membership_count: int) -> DataFrame:
     return walks.where("item != other").select(F.inline(directions))
 
 
-def _unwalked_candidates(items: DataFrame, count: int, membership_count: int) -> DataFrame:
-    """Pairs of ``item`` and ``other`` that include every top pair which shares only dominating members.
+def _sampled_pairs(items: DataFrame, count: int, membership_count: int) -> DataFrame:
+    """Each item with a few others under each of its dominators.
 
-    Such a pair meets in the block of its two least busy shared members, or of its only one. Items of a block that
-    also agree in all busier dominators are equally good partners there, and ties go to the smaller item. So just
-    the ``count`` + 1 smallest of each kind are paired; one of them may be the item itself.
+    The smallest ones include every top partner that shares nothing else, because ties go to the smaller item. Those
+    with the most dominators are likely good partners, and so raise the bar.
     """
-    position, second = F.col("position"), F.col("second")
-    busier = F.slice("dominators", position + 2, F.size("dominators"))
-    entries = (
-        items.select("item", "dominators", F.posexplode("dominators").alias("position", "second"))
-        .withColumn("kind", digest(F.to_json(busier).cast("binary")))
-        .select("item", "second", "kind", F.explode(F.slice("dominators", 1, position + 1)).alias("first"))
-        .withColumn("kind", F.when(F.col("first") != second, F.col("kind")))
-    )
-    block = ["first", "second"]
-    smallest = top_per_group(entries, [*block, "kind"], ["item"], count + 1)
-    partners = smallest.select(*block, F.col("item").alias("other"))
-    pairs = salted_join(entries.drop("kind"), partners, block, row_count=membership_count)
+    entries = items.select("item", F.size("dominators").alias("length"), F.explode("dominators").alias("member"))
+    orders = [["item"], [F.desc("length"), "item"]]
+    samples = union_all(top_per_group(entries, ["member"], order, count + 1) for order in orders)
+    pairs = salted_join(entries, samples.selectExpr("member", "item AS other"), "member", row_count=membership_count)
     return pairs.where("item != other").select("item", "other")
+
+
+def _in_blocks(items: DataFrame) -> DataFrame:
+    """Each item once for every ``second`` dominator and ``first`` one that is the same or less busy.
+
+    ``room`` is how many dominators it can share with a partner with which these are the first in common.
+    """
+    return (
+        items.select("*", F.posexplode("dominators").alias("position", "second"))
+        .withColumn("first", F.explode(F.slice("dominators", 1, F.col("position") + 1)))
+        .withColumn("room", F.expr("size(dominators) - position + int(first != second)"))
+    )
+
+
+def _candidates(seekers: DataFrame, items: DataFrame, count: int, membership_count: int) -> DataFrame:
+    """Rows of ``seekers`` beside others, including every top partner that shares at least ``bar`` dominators.
+
+    Such a pair meets in the block of its least busy shared member, and in that of its two least busy ones. An item
+    searches whichever kind of blocks is smaller for it. Items of a block that agree in all busier dominators are
+    equally good partners there, so just the ``count`` + 1 smallest of them are offered; one may be the item itself.
+    """
+    busier = F.slice("dominators", F.col("position") + 2, F.size("dominators"))
+    kind = digest(F.to_json(busier).cast("binary")).alias("kind")
+    entries = _in_blocks(items).where("room > 1").select(*_BLOCK, kind, F.col("item").alias("other"), "room")
+    offers = top_per_group(entries, [*_BLOCK, "kind"], ["other"], count + 1)
+    offers = materialize(offers.selectExpr(*_BLOCK, "other", "room AS other_room"), "offers")
+
+    wanted = _in_blocks(seekers).where("room >= bar").select("item", *_BLOCK)
+    sized = salted_join(wanted, offers.groupBy(*_BLOCK).count(), _BLOCK, row_count=membership_count)
+    saved_by_pairs = F.sum(F.expr("if(first = second, count, -count)")).over(Window.partitionBy("item"))
+    searches = sized.withColumn("by_pairs", saved_by_pairs > 0).where("by_pairs = (first != second)")
+    searches = materialize(searches.select("item", *_BLOCK).join(seekers, "item"), "searches")
+
+    searched = salted_join(offers, searches.select(*_BLOCK).distinct(), _BLOCK, "left_semi", membership_count)
+    met = salted_join(searches, searched.join(_as_others(items), "other"), _BLOCK, row_count=membership_count)
+    return met.where("item != other AND other_room >= bar")

@@ -43,7 +43,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def salt(salts: str, *row_columns: str) -> Column:
+def salt(salts: str, *row_columns: Column | str) -> Column:
     """One of ``salts`` values, by a hash of the row, so that a retried task assigns the same one."""
     return F.when(F.col(salts) > 1, F.pmod(F.xxhash64(*row_columns), salts)).otherwise(0)
 
@@ -55,7 +55,9 @@ def every_salt(salts: str) -> Column:
 
 def _join_spread(skewed: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     matches_nothing = reduce(or_, (F.isnull(key) for key in keys))
-    row_salt = F.when(matches_nothing, F.xxhash64(*skewed.columns)).otherwise(salt("_salts", *skewed.columns))
+    # Identical copies of a row are told apart by the partition that they come from.
+    row = [*skewed.columns, F.spark_partition_id()]
+    row_salt = F.when(matches_nothing, F.xxhash64(*row)).otherwise(salt("_salts", *row))
     spread = skewed.join(F.broadcast(hot), keys, "left").withColumn("_salt", row_salt)
     replicated = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_salt("_salts"))
     return spread.drop("_salts").join(replicated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -49,6 +49,13 @@ def test_a_salted_join_spreads_a_hot_key(spark, shuffled, monkeypatch, hot_key):
     assert max(sizes.values()) < 2_000
 
 
+def test_a_salted_join_spreads_identical_copies(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
+    copies = spark.range(8_000, numPartitions=16).select((F.col("id") % 1).alias("key"))
+    joined = skew.salted_join(copies, spark.range(5).toDF("key"), "key")
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 4_000
+
+
 def test_a_salted_join_refuses_to_keep_the_replicated_side(lopsided):
     with pytest.raises(ValueError):
         skew.salted_join(lopsided, lopsided, "key", "full")
@@ -83,6 +90,14 @@ def test_the_bulky_column_decides_only_the_ties_that_need_it(spark):
     assert rows_of(latest_version_without(rows, "id", F.col("time"), ["tail"], bulky="bulk")) == expected
 
 
+def best_overlaps(members, places):
+    best = []
+    for item in members:
+        shared = sorted((-len(members[item] & members[other]), other) for other in members if other != item)
+        best += [(item, place, other, -count) for place, (count, other) in enumerate(shared[:places], 1) if count]
+    return best
+
+
 @pytest.mark.parametrize(("seed", "busy"), [(1, 1), (2, 4), (3, 16)])
 def test_top_overlaps_equal_those_of_all_pairs(spark, monkeypatch, seed, busy):
     monkeypatch.setattr(overlap, "BUSY_MEMBER_ITEMS", busy)
@@ -91,12 +106,8 @@ def test_top_overlaps_equal_those_of_all_pairs(spark, monkeypatch, seed, busy):
     members[77] = set(range(60))
     rows = [(item, member) for item in members for member in members[item]]
 
-    expected = []
-    for item in members:
-        shared = sorted((-len(members[item] & members[other]), other) for other in members if other != item)
-        expected += [(item, place, other, -count) for place, (count, other) in enumerate(shared[:3], 1) if count]
     found = overlap.top_overlaps(frame(spark, "item bigint, member bigint", rows + rows[:20]), 3)
-    assert rows_of(found, "item", "place", "other", "shared") == expected
+    assert rows_of(found, "item", "place", "other", "shared") == best_overlaps(members, 3)
 
 
 def test_top_overlaps_do_not_pair_all_items_of_busy_members(spark):
@@ -106,6 +117,24 @@ def test_top_overlaps_do_not_pair_all_items_of_busy_members(spark):
     assert rows_of(found.groupBy("other", "shared").count()) == [(0, 3, 29_999), (1, 3, 29_999), (2, 3, 2)]
 
 
+def test_partly_overlapping_busy_members_take_far_fewer_comparisons_than_a_self_join(spark, monkeypatch):
+    random = Random(8)
+    members = {item: {member for member in range(30) if random.random() < 0.5} for item in range(500)}
+    rows = [(item, member) for item in members for member in members[item]]
+    compared = []
+
+    def noted(step):
+        return lambda *given: compared.append(step(*given)) or compared[-1]
+
+    for name in ("_sampled_pairs", "_candidates"):
+        monkeypatch.setattr(overlap, name, noted(getattr(overlap, name)))
+
+    found = overlap.top_overlaps(frame(spark, "item bigint, member bigint", rows), 5)
+    assert rows_of(found, "item", "place", "other", "shared") == best_overlaps(members, 5)
+    self_join = sum(reach * (reach - 1) for reach in Counter(member for _, member in rows).values())
+    assert sum(pairs.count() for pairs in compared) < self_join / 3
+
+
 def edges_of(spark, pairs):
     return frame(spark, "src bigint, dst bigint, weight bigint", [(*pair, 1)[:3] for pair in pairs])
 
