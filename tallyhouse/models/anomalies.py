@@ -1,8 +1,8 @@
 """Days on which a post got far more votes than posts of its kind and age normally do.
 
 The model is an age curve per kind of post: which share of a post's votes normally falls on one day of each age.
-Every post weighs the same in it, so neither a viral nor a manipulated post can bend it. A post's own number of
-votes sets its level, so popularity alone is never suspicious.
+Every post weighs the same in it, so neither a viral nor a manipulated post can bend it. A post's votes on its
+other days set its level, so popularity alone is never suspicious, and a day cannot vouch for itself.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,9 @@ from tallyhouse.storage.scratch import materialize_with
 # A day is also compared with the post's votes within this many days around it.
 NEIGHBOURHOOD_DAYS = 14
 
+# A post that is still in its first day has no level yet. It is compared with this quantile of all first days.
+BUSY_DAY_QUANTILE = 0.95
+
 # With at least this share of down votes a flagged day is a pile-on, and with this share of up votes a boost.
 ONE_SIDED_SHARE = 0.8
 
@@ -62,12 +65,15 @@ def post_days(posts: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def learn_age_curves(observed: DataFrame) -> DataFrame:
-    """Per ``kind`` and age ``band``: the ``daily_share`` of a post's votes, and the ``share_before`` the band.
+    """Per ``kind`` and age ``band``: the ``daily_share`` of a post's votes, the ``share_before`` the band, and the
+    votes of a ``busy_day``.
 
     There are three kinds and at most 32 bands. A post counts only for the days up to its ``last_age``.
     """
     share = F.col("total_votes") / F.col("post_votes")
-    shares = observed.groupBy("kind", _age_band(F.col("age_days")).alias("band")).agg(F.sum(share).alias("share"))
+    shares = observed.groupBy("kind", _age_band(F.col("age_days")).alias("band")).agg(
+        F.sum(share).alias("share"), F.percentile_approx("total_votes", BUSY_DAY_QUANTILE).alias("busy_day")
+    )
     # A post's shares add up to 1, so summing them counts posts.
     exposure = (
         observed.groupBy("kind", "last_age")
@@ -81,25 +87,27 @@ def learn_age_curves(observed: DataFrame) -> DataFrame:
     share_before = F.zeroifnull(F.sum(F.col("daily_share") * width).over(younger))
     return (
         exposure.join(shares, ["kind", "band"], "left")
-        .select("kind", "band", (F.zeroifnull("share") / F.col("days")).alias("daily_share"))
+        .select("kind", "band", (F.zeroifnull("share") / F.col("days")).alias("daily_share"), "busy_day")
         .withColumn("share_before", share_before)
     )
 
 
 def score_days(observed: DataFrame, curves: DataFrame) -> DataFrame:
     """Add each day's ``expected_votes`` and its ``surprise``, roughly the standard deviations by which it has more."""
-    at_last_age = curves.toDF("kind", "last_band", "last_daily_share", "last_share_before")
+    at_last_age = curves.drop("busy_day").toDF("kind", "last_band", "last_daily_share", "last_share_before")
     share_lived = F.col("last_share_before") + F.col("last_daily_share") * _days_in_band(
         F.col("last_band"), F.col("last_age")
     )
-    for_its_age = F.col("post_votes") * F.col("daily_share") / share_lived
+    # The other days' votes are few as a rule, so the level takes the upper end of what chance allows for them.
+    seen, expected = F.col("total_votes"), F.col("expected_votes")
+    level = F.try_divide((F.sqrt(F.col("post_votes") - seen) + 1) ** 2, share_lived - F.col("daily_share"))
+    for_its_age = F.coalesce(F.when(F.col("last_age") > 0, level * F.col("daily_share")), "busy_day")
 
     # A post that stays busy for weeks has been discovered, not manipulated.
     nearby = Window.partitionBy("post_id").orderBy("age_days")
     nearby_votes = F.sum("total_votes").over(nearby.rangeBetween(-NEIGHBOURHOOD_DAYS, NEIGHBOURHOOD_DAYS))
-    at_its_pace = nearby_votes / (2 * NEIGHBOURHOOD_DAYS + 1)
+    at_its_pace = (nearby_votes - seen) / (2 * NEIGHBOURHOOD_DAYS)
 
-    seen, expected = F.col("total_votes"), F.col("expected_votes")
     poisson_deviance = 2 * (seen * F.log(seen / expected) - (seen - expected))
     return (
         observed.withColumns({"band": _age_band(F.col("age_days")), "last_band": _age_band(F.col("last_age"))})

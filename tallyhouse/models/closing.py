@@ -1,32 +1,21 @@
 """Which new questions are likely to be closed, to order a moderation queue."""
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.posts import has_code, is_question, tag_list, word_set
 from tallyhouse.models.classifier import classify
 from tallyhouse.storage.lakehouse import Lakehouse
-from tallyhouse.storage.outputs import write_output
-from tallyhouse.storage.scratch import materialize_with
 
-MODEL_TERMS = 500
 
+def predict_closing(
+    lake: Lakehouse, posts: DataFrame, first_scored_year: int, term_buckets: int = 1 << 17
+) -> DataFrame:
+    """The ``close_risk`` of each question from ``first_scored_year`` on, judged by its title, body and tags alone.
 
-def telling_terms(training: DataFrame, closed_share: float) -> DataFrame:
-    """The ``MODEL_TERMS`` terms whose questions are closed most unlike ``closed_share``, for their number.
-
-    One aggregation screens the whole vocabulary (Fan and Lv, 2008). That keeps the regression's coefficients, which
-    travel to every task and back in each iteration, few.
+    Every word and tag is hashed to one of ``term_buckets`` features, so no vocabulary is gathered or cut.
     """
-    deviation = F.abs(F.count_if("label") - F.count("*") * closed_share) / F.sqrt(F.count("*"))
-    uses = training.select(F.explode("terms").alias("term"), "label")
-    deviations = uses.groupBy("term").agg(deviation.alias("deviation"))
-    return deviations.orderBy(F.desc("deviation"), "term").limit(MODEL_TERMS)
-
-
-def predict_closing(lake: Lakehouse, posts: DataFrame, first_scored_year: int) -> DataFrame:
-    """The ``close_risk`` of each question from ``first_scored_year`` on, judged by its title, body and tags alone."""
     words = F.array_union(word_set(F.col("title")), word_set(F.col("body")))
     tags = F.transform(tag_list(F.col("tags")), lambda tag: F.concat(F.lit("tag:"), tag))
     measures = {
@@ -41,14 +30,6 @@ def predict_closing(lake: Lakehouse, posts: DataFrame, first_scored_year: int) -
         F.concat(words, tags).alias("terms"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    training_label = F.when(F.col("is_training"), F.col("label").cast("int"))
-    questions, closed_share = materialize_with(questions, "questions", F.zeroifnull(F.avg(training_label)))
-
-    home = lake.models / "question_closing"
-    terms = write_output(telling_terms(questions.where("is_training"), closed_share), home / "terms")
-    # A vocabulary must not be empty, and no question has the empty term.
-    vocabulary = sorted(row["term"] for row in terms.collect()) or [""]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "term_counts")
-    assembler = VectorAssembler(inputCols=[*measures, "term_counts"], outputCol="features")
-    scores = classify(assembler.transform(counter.transform(questions)), home, ["id"])
-    return scores.toDF("question_id", "closed", "close_risk")
+    hashed = HashingTF(numFeatures=term_buckets, binary=True, inputCol="terms", outputCol="hashed").transform(questions)
+    examples = VectorAssembler(inputCols=[*measures, "hashed"], outputCol="features").transform(hashed)
+    return classify(examples, lake.models / "question_closing", ["id"]).toDF("question_id", "closed", "close_risk")

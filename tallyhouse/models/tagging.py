@@ -15,33 +15,38 @@ from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import salted_join, salted_lookups
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
-# Imagined further questions with the word, which keep a rare word from looking decisive.
-SMOOTHING = 10
 
-# A word counts as evidence for a tag if it raises the tag's probability by at least this much.
-MIN_EVIDENCE = 0.05
-
-
-def learn_evidence(training: DataFrame) -> DataFrame:
+def learn_evidence(training: DataFrame, min_together: int, min_evidence: float, smoothing: int) -> DataFrame:
     """From questions with arrays of ``words`` and ``tags``: the ``evidence`` that a ``word`` gives for a ``tag``."""
     uses = training.select("tags", F.explode("words").alias("word"))
-    together = uses.select("word", F.explode("tags").alias("tag")).groupBy("word", "tag").count().where("count > 1")
+    together = uses.select("word", F.explode("tags").alias("tag")).groupBy("word", "tag").count()
+    together, pair_count = materialize_counted(together.where(F.col("count") >= min_together), "word-tags")
     totals = {"word": uses.groupBy("word").agg(F.count("*").alias("word_uses")), "tag": _tag_uses(training)}
     by_chance = F.col("word_uses") * (F.col("tag_uses") / training.select(F.count("*")).scalar())
-    evidence = (F.col("count") - by_chance) / (F.col("word_uses") + SMOOTHING)
-    weighed = salted_lookups(together, totals).select("word", "tag", evidence.cast("decimal(8,6)").alias("evidence"))
-    return weighed.where(F.col("evidence") >= MIN_EVIDENCE)
+    evidence = (F.col("count") - by_chance) / (F.col("word_uses") + smoothing)
+    weighed = salted_lookups(together, totals, pair_count).withColumn("evidence", evidence.cast("decimal(8,6)"))
+    return weighed.where(F.col("evidence") >= min_evidence).select("word", "tag", "evidence")
 
 
 def _tag_uses(questions: DataFrame) -> DataFrame:
     return questions.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("tag_uses"))
 
 
-def suggest_tags(lake: Lakehouse, posts: DataFrame, first_scored_year: int, count: int = 3) -> DataFrame:
+def suggest_tags(
+    lake: Lakehouse,
+    posts: DataFrame,
+    first_scored_year: int,
+    count: int = 3,
+    min_together: int = 2,
+    min_evidence: float = 0.05,
+    smoothing: int = 10,
+) -> DataFrame:
     """The ``count`` tags with the most evidence for each question from ``first_scored_year`` on.
 
+    A word is evidence for a tag if they met in ``min_together`` questions and it raises the tag's probability by
+    ``min_evidence``. ``smoothing`` imagined further questions with the word keep a rare one from looking decisive.
     Where a question's words point to fewer tags, the commonest training tags fill its list.
     """
     words = F.array_union(word_set(F.col("title")), word_set(F.col("body"))).alias("words")
@@ -50,7 +55,7 @@ def suggest_tags(lake: Lakehouse, posts: DataFrame, first_scored_year: int, coun
     training, unseen = questions.where("is_training"), questions.where("NOT is_training")
 
     home = lake.models / "question_tags"
-    evidence = write_output(learn_evidence(training), home / "evidence")
+    evidence = write_output(learn_evidence(training, min_together, min_evidence, smoothing), home / "evidence")
     commonest = write_output(_tag_uses(training).orderBy(F.desc("tag_uses"), "tag").limit(count), home / "commonest")
 
     from_words = salted_join(unseen.select("question_id", F.explode("words").alias("word")), evidence, "word")

@@ -165,6 +165,31 @@ def test_a_popular_post_written_just_before_midnight_is_not_flagged(spark, tmp_p
     assert rows_of(flagged, "post_id", "day_start", "age_days") == [(3, at("2023-01-30 03:00"), 29)]
 
 
+def test_manipulation_on_a_first_day_is_flagged_even_while_that_day_lasts(spark, tmp_path):
+    random, start = Random(4), at("2023-01-01")
+    ordinary = [(post_id, random.expovariate(0.7)) for post_id in range(300) for _ in range(random.randrange(25))]
+    planted = [(300, 0.5)] * 80 + [(300, 3)] + [(301, 60.2)] * 120
+    data_dir = write_deliveries(
+        tmp_path,
+        raw_posts=[*(post(post_id, created=start) for post_id in range(301)), post(301, created=start + timedelta(60))],
+        raw_votes=[vote(n, key, time=start + timedelta(age)) for n, (key, age) in enumerate(ordinary + planted)],
+    )
+    assert rows_of(queries.detect_vote_anomalies(spark, data_dir), "post_id", "age_days") == [(300, 0), (301, 0)]
+
+
+def test_any_of_many_words_can_raise_the_closing_risk(spark, tmp_path):
+    def question(number, year, word):
+        closed_date = at("2023-05-01") if word % 10 == 0 else None
+        return post(number, created=f"{year}-03-01", title=f"word{word}".encode(), closed_date=closed_date)
+
+    older = [question(number, 2022, number % 6_000) for number in range(36_000)]
+    newer = [question(-1 - word, 2023, word) for word in range(6_000)]
+    scores = queries.predict_question_closing(spark, write_deliveries(tmp_path, raw_posts=older + newer))
+    risky_words = {-1 - question_id for (question_id,) in rows_of(scores.where("close_risk > 0.2"), "question_id")}
+    # About 25 harmless words share their hash bucket with one of the 600 risky ones.
+    assert risky_words >= set(range(0, 6_000, 10)) and len(risky_words) < 650
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_a_model_copes_with_no_rows_and_with_messy_ones(spark, empty_dir, messy_dir, model):
     nothing, messy = model(spark, empty_dir), model(spark, messy_dir)
