@@ -5,16 +5,20 @@ and ``benchmark``. All but the last return rows of ``documents``. What a stage d
 is stated by the operator that it calls.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_leaks
 from tallyhouse.llm.execution import lean_scratch
-from tallyhouse.llm.packing import pack
+from tallyhouse.llm.packing import assemble_sequences, pack
 from tallyhouse.llm.quality import fit_quality_rules
-from tallyhouse.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
+from tallyhouse.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, read_table, training_pieces
 from tallyhouse.llm.repeats import without_repeats
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.session import build_session
 from tallyhouse.storage.scratch import materialize
 
 
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(arguments)
+    pieces = run(SparkSession.getActiveSession() or build_session("corpus-pipeline"), args.corpus)
+    assemble_sequences(pieces, SEQUENCE_TOKENS, pad_id=SEQUENCE_END_ID).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
