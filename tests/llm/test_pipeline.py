@@ -62,6 +62,7 @@ def test_a_filtering_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_pat
     assert all(n_chars == (None if text is None else len(text)) for text, n_chars in rows)
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
-    assert packed.collect() == [] and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
+@pytest.mark.parametrize(("rows", "sequences"), [([], []), ([(1, prose(1, 40)), (2, prose(2, 60))], [([2, 1],)])])
+def test_the_command_writes_sequences_even_for_an_empty_corpus(spark, tmp_path, rows, sequences):
+    corpus_pipeline.main([write_corpus(spark, tmp_path, rows), str(tmp_path / "sequences")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "sequences")), "doc_ids") == sequences
