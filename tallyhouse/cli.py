@@ -16,7 +16,7 @@ from tallyhouse.registry import all_queries
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.session import build_session
 from tallyhouse.sources import listing
-from tallyhouse.sources.datasets import DATASETS, POSTS, VOTES
+from tallyhouse.sources.datasets import ARRIVED_AT, DATASETS, FEED, POSTS, VOTES
 from tallyhouse.sources.deliveries import all_loads, first_load, later_loads
 from tallyhouse.storage.compaction import DEFAULT_FILE_BYTES, compact
 from tallyhouse.storage.files import Location
@@ -40,6 +40,7 @@ STREAMS = {
     "trending": ([VOTES], lambda lake, scope, votes: activity.list_trending_posts(lake, votes)),
     "milestones": ([VOTES], lambda lake, scope, votes: activity.track_milestones(lake, votes)),
     "close-days": ([VOTES], lambda lake, scope, votes: closing.close_vote_days(lake, votes)),
+    "close-feed-days": ([FEED], lambda lake, scope, feed: closing.close_vote_days(lake, feed, delivered_at=ARRIVED_AT)),
     "first-day": (DATASETS, lambda lake, scope, posts, votes: first_day.match_first_day_votes(lake, posts, votes)),
 }
 

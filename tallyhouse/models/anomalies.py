@@ -143,3 +143,13 @@ def detect_anomalies(
     scored = counts.select(F.count("*")).scalar()
     report_quality(home, flagged.agg(F.count("*").alias("flagged")).withColumn("scored", scored))
     return flagged
+
+
+def with_reversals(flagged: DataFrame, posts: DataFrame, votes: DataFrame, reversals: DataFrame) -> DataFrame:
+    """Add to each ``flagged`` day its ``reversed_votes``, those that were later undone or struck out.
+
+    Many confirm the flag. A day with few is either honest attention or manipulation that nobody has dealt with yet.
+    """
+    taken_back = votes.join(reversals.select(F.col("vote_id").alias("id")).distinct(), "id")
+    counts = post_days(posts, taken_back).select("post_id", "age_days", F.col("total_votes").alias("reversed_votes"))
+    return flagged.join(counts, ["post_id", "age_days"], "left").fillna(0, "reversed_votes")

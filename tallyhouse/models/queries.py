@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import authors
 from tallyhouse.models import acceptance, anomalies, closing, forecast, routing, segments, tagging
-from tallyhouse.plans.current import read_current_posts, read_current_votes
+from tallyhouse.plans.current import current_votes, read_current_posts, read_current_votes
+from tallyhouse.sources.datasets import FEED
+from tallyhouse.sources.deliveries import read_first_load, read_reversals
 from tallyhouse.storage.lakehouse import Lakehouse
+from tallyhouse.storage.scratch import materialize
 
 FIRST_SCORED_YEAR = 2023
 TEXT_COLUMNS = ("body", "title", "tags")
@@ -60,3 +63,11 @@ def detect_vote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a post's votes look like manipulation, given its kind, age and popularity."""
     posts = read_current_posts(spark, data_dir, "post_type_id", "creation_date")
     return anomalies.detect_anomalies(Lakehouse.scratch(spark), posts, read_current_votes(spark, data_dir))
+
+
+def detect_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suspicious days in the live feed, each with how many of its votes were later taken back."""
+    posts = materialize(read_current_posts(spark, data_dir, "post_type_id", "creation_date"), "posts")
+    votes = materialize(current_votes(read_first_load(spark, data_dir, FEED)), "feed-votes")
+    flagged = anomalies.detect_anomalies(Lakehouse.scratch(spark), posts, votes)
+    return anomalies.with_reversals(flagged, posts, votes, read_reversals(spark, data_dir))

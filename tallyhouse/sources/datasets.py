@@ -1,6 +1,6 @@
 """The two raw datasets: their columns, and what makes one delivered row a newer version of another."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tallyhouse.codes import ARTIFICIAL_POST_IDS
 
 SOURCE_YEAR = "source_year"
 LOAD_NO = "load_no"
+ARRIVED_AT = "arrived_at"
 
 
 @dataclass(frozen=True)
@@ -135,3 +136,8 @@ POSTS = Dataset(
 )
 
 DATASETS = (POSTS, VOTES)
+
+# The live delivery of votes. Its rows have a time of arrival instead of a source year.
+FEED = replace(
+    VOTES, name="feed", fields=(*VOTES.fields, (ARRIVED_AT, TimestampNTZType())), first_load_table="vote_feed"
+)

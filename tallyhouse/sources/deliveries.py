@@ -57,6 +57,11 @@ def read_text_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "text_votes"))
 
 
+def read_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``vote_id`` of each entry in the log of feed votes that were taken back."""
+    return spark.read.schema("vote_id bigint").parquet(table_path(data_dir, "vote_reversals"))
+
+
 def first_load(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS) -> Load:
     return Load(None, {dataset.name: read_first_load(spark, data_dir, dataset) for dataset in datasets})
 

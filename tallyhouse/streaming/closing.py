@@ -58,12 +58,12 @@ def _new_votes(batch: DataFrame, batch_no: int, seen: Table, first_open_day: int
 
 
 def close_vote_days(
-    lake: Lakehouse, raw_votes: DataFrame, allowance_days: int = 7, delivered_at: Column | None = None
+    lake: Lakehouse, raw_votes: DataFrame, allowance_days: int = 7, delivered_at: str | None = None
 ) -> DataStreamWriter:
     """Publish a day's counts once a delivery comes more than ``allowance_days`` after it, and divert its later votes.
 
-    ``delivered_at`` gives a row's time of delivery, by default ``start_of_file_year``. A repeat of a vote that was
-    counted or diverted before is ignored.
+    ``delivered_at`` names the column with a row's time of delivery; without one it is ``start_of_file_year``. A repeat
+    of a vote that was counted or diverted before is ignored.
     """
     seen, frontier = _seen_votes(lake), _frontier(lake)
 
@@ -84,7 +84,7 @@ def close_vote_days(
             write_partitions(final.withColumn("batch_no", F.lit(batch_no)), lake.gold / FINAL_DAYS, "batch_no")
         frontier.replace(lake.spark.range(1).select(F.lit(stays_open).alias("day_no")), batch_no)
 
-    delivery_day = day_number(start_of_file_year() if delivered_at is None else delivered_at)
+    delivery_day = day_number(start_of_file_year() if delivered_at is None else F.col(delivered_at))
     votes = raw_votes.where(VOTES.is_usable()).select(
         day_number(F.col("creation_date")).alias("day_no"),
         *EVENT_COLUMNS,

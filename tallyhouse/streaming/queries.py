@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.plans import silver
 from tallyhouse.plans.gold import LINEAGE_COLUMNS
-from tallyhouse.sources.datasets import POSTS, SOURCE_YEAR, VOTES
+from tallyhouse.sources.datasets import ARRIVED_AT, FEED, POSTS, SOURCE_YEAR, VOTES
 from tallyhouse.sources.deliveries import first_load, table_path
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import read_output
@@ -98,3 +98,13 @@ def stream_close_vote_days(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     _replay_votes(lake, data_dir, closing.close_vote_days, F.col(SOURCE_YEAR))
     return closing.day_ledger(lake)
+
+
+def stream_close_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ledger for the live feed, in which a vote is late if it arrives more than a week after its day."""
+    lake = Lakehouse.scratch(spark)
+    replay = Replay(lake)
+    feed = replay.stream(table_path(data_dir, FEED.first_load_table), FEED, whole_parts=True)
+    half_year = F.expr(f"year({ARRIVED_AT}) * 2 + int(month({ARRIVED_AT}) > 6)")
+    replay.run(closing.close_vote_days(lake, feed, delivered_at=ARRIVED_AT), half_year)
+    return closing.day_ledger(lake)

@@ -1,5 +1,6 @@
 """Feeding stored deliveries to a streaming job, to backfill its tables or to rehearse it before it goes live."""
 
+import sys
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from tallyhouse.sources.datasets import Dataset
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.layout import partition_values
-from tallyhouse.streaming.runner import read_landing, run_available
+from tallyhouse.streaming.runner import MAX_BATCH_BYTES, read_landing, run_available
 
 INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
 
@@ -29,12 +30,15 @@ class Replay:
         self._tables: dict[str, DataFrame] = {}
         self._input_bytes = 0
 
-    def stream(self, path: str, dataset: Dataset) -> DataFrame:
-        """The stream on which ``run`` will deliver the Parquet table at ``path``."""
+    def stream(self, path: str, dataset: Dataset, whole_parts: bool = False) -> DataFrame:
+        """The stream on which ``run`` will deliver the Parquet table at ``path``.
+
+        The files of a part are in no order. A job that minds the order takes ``whole_parts``, one in each batch.
+        """
         spark, name = self._lake.spark, f"{dataset.name}-{len(self._tables)}"
         self._tables[name] = spark.read.schema(dataset.schema).parquet(path)
         self._input_bytes += Location(spark, path).size_in_bytes()
-        return read_landing(self._landing(name), dataset)
+        return read_landing(self._landing(name), dataset, sys.maxsize if whole_parts else MAX_BATCH_BYTES)
 
     def run(self, job: DataStreamWriter, part: Column | None = None) -> None:
         """Land the rows in the order of the integer ``part``, and let ``job`` catch up after each of its values."""

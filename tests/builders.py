@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.datasets import POSTS, VOTES, Dataset
+from tallyhouse.sources.datasets import FEED, POSTS, VOTES, Dataset
 from tallyhouse.sources.deliveries import Load
 
 LOAD_NO = pa.field("load_no", pa.int32())
@@ -20,6 +20,8 @@ SCHEMAS = {
     "vote_reloads": to_arrow_schema(VOTES.schema).append(LOAD_NO),
     "post_reloads": to_arrow_schema(POSTS.schema).append(LOAD_NO),
     "text_votes": pa.schema([*((name, pa.string()) for name in VOTES.columns), ("source_year", pa.int32())]),
+    "vote_feed": to_arrow_schema(FEED.schema[:-1]),
+    "vote_reversals": pa.schema([("vote_id", pa.int64())]),
     "bronze_objects": pa.schema([("object_path", pa.string()), ("size_bytes", pa.int64())]),
 }
 

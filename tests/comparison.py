@@ -8,13 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import definition
-
-TABLES = ("raw_votes", "raw_posts", "vote_reloads", "post_reloads", "text_votes", "bronze_objects")
+from tests.builders import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return pa.table(connection.sql(sql))
 

@@ -117,9 +117,15 @@ def write_messy_deliveries(folder: Path, seed: int) -> str:
         | {"source_year": random.choice(YEARS)}
         for _ in range(300)
     ]
+    raw_votes = _with_near_copies(random, _vote, 1200, vote_ties)
+    delays = [timedelta(days) for days in (-40, 0, 0, 7, 8, 200)]
+    cast_at = [row["creation_date"] or datetime(2023, 1, 1) for row in raw_votes]
+    feed = [row | {"arrived_at": time + random.choice(delays)} for row, time in zip(raw_votes, cast_at)]
     return write_deliveries(
         folder,
-        raw_votes=_with_near_copies(random, _vote, 1200, vote_ties),
+        raw_votes=raw_votes,
+        vote_feed=feed,
+        vote_reversals=[{"vote_id": row["id"]} for row in random.choices(feed, k=200)],
         raw_posts=raw_posts,
         vote_reloads=vote_reloads,
         post_reloads=post_reloads,

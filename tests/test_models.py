@@ -23,6 +23,7 @@ MODELS = [
     queries.segment_authors,
     queries.recommend_answerer_tags,
     queries.detect_vote_anomalies,
+    queries.detect_feed_anomalies,
 ]
 
 
@@ -177,6 +178,13 @@ def test_manipulation_on_a_first_day_is_flagged_even_while_that_day_lasts(spark,
     assert rows_of(queries.detect_vote_anomalies(spark, data_dir), "post_id", "age_days") == [(300, 0), (301, 0)]
 
 
+def test_the_votes_of_flagged_days_are_taken_back_far_more_often_than_others(spark, large_sample_dir):
+    flagged = queries.detect_feed_anomalies(spark, large_sample_dir).toPandas()
+    feed, reversals = (pq.read_metadata(f"{large_sample_dir}/vote_{name}.parquet") for name in ("feed", "reversals"))
+    assert (flagged.reversed_votes <= flagged.total_votes).all()
+    assert flagged.reversed_votes.sum() / flagged.total_votes.sum() > 5 * reversals.num_rows / feed.num_rows
+
+
 def test_any_of_many_words_can_raise_the_closing_risk(spark, tmp_path):
     def question(number, year, word):
         closed_date = at("2023-05-01") if word % 10 == 0 else None
