@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
 Each word is masked in turn and predicted from both sides, and the log-probabilities are summed. The network is
-trained on the corpus itself: in each round every partition trains a copy on its own documents, and Spark averages
+trained on the corpus itself: in each pass every partition trains a copy on its own documents, and Spark averages
 the copies.
 """
 
@@ -38,11 +38,11 @@ MIN_WORD_SHARE = 1e-6
 
 @dataclass(frozen=True)
 class Training:
-    """Each of the ``rounds`` reads all documents and masks a new ``mask_share`` of their words. In a small corpus the
+    """Each of the ``passes`` reads all documents and masks a new ``mask_share`` of their words. In a small corpus the
     share is raised to reach ``min_masked`` words.
     """
 
-    rounds: int = 3
+    passes: int = 3
     mask_share: float = 0.05
     min_masked: int = 100_000
     batch_size: int = 2_048
@@ -107,7 +107,7 @@ def train_masked_model(
 
     weights = network.initial_weights(vocabulary.token_counts, training.seed)
     mask_share = max(training.mask_share, training.min_masked / max(vocabulary.token_counts.sum(), 1))
-    for number in range(training.rounds if vocabulary.token_counts.any() else 0):
+    for number in range(training.passes if vocabulary.token_counts.any() else 0):
         train_copy = partial(_train_copy, network, weights, training, mask_share, number)
         sums = sum_over_partitions(encoded, train_copy, len(weights) + 1)
         weights = weights + (sums[:-1] / max(sums[-1], 1)).astype(weights.dtype)

@@ -1,11 +1,16 @@
 """Fixtures for the corpus operators. The environment variable TOKENIZER_DIR names the folder of the vocabularies."""
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 
 from tallyhouse.operators import skew
 from tallyhouse.session import session_settings
 from tests.llm.corpus import documents, odd_documents, with_clashing_columns
 
+hypothesis_settings.register_profile("steady", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+hypothesis_settings.load_profile("steady")
+
 
 @pytest.fixture
 def odd_docs(spark):

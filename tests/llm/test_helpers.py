@@ -34,7 +34,7 @@ def assert_encodes_like(encoder, library, texts):
     assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == expected
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(TRICKY_TEXT, min_size=1, max_size=4))
 def test_ids_by_word_equal_those_of_the_whole_text(encoder_and_library, texts):
     assert_encodes_like(*encoder_and_library, texts)

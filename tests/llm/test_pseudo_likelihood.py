@@ -56,7 +56,7 @@ def test_held_out_sentences_score_far_better_than_their_shuffled_words(spark):
 
 
 def test_odd_documents_get_a_score_from_all_their_words(odd_docs):
-    model = train_masked_model(odd_docs, WindowNetwork(side=8), Training(rounds=1, min_masked=1_000))
+    model = train_masked_model(odd_docs, WindowNetwork(side=8), Training(passes=1, min_masked=1_000))
     scores = rows_of(model.score(odd_docs))
     assert len(scores) == len(odd_documents())
     assert [row[1:] for row in scores if row[0] in (2, 3, 4)] == [(0, 0.0, None)] * 3
