@@ -4,6 +4,9 @@ A fingerprint is embedded as the vector of those counts. A differing bit moves o
 distance of two vectors is a lower bound of the bit distance. The vectors are range-joined on grids: with the
 coordinates dealt into blocks, two vectors within distance ``d`` agree in all but ``d`` blocks, and so share a cell of
 the grid over the other blocks. Cell mates within the Manhattan distance are then verified on the bits themselves.
+
+A large group of near copies crowds some cells. Those are first joined within random parts, which connects most of
+the group. Only the fingerprints that are still outside a cell's largest group then have to meet its other parts.
 """
 
 from collections.abc import Iterator
@@ -17,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.execution import Batches, map_batches, whole_groups
+from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.skew import lookup_join
-from tallyhouse.storage.scratch import materialize_counted
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
 MAX_CELL_SIZE = 1_024
 # Shuffling one more copy of a fingerprint costs about as much as comparing it with this many cell mates.
@@ -65,15 +69,59 @@ class Grids:
         return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def spanning_links(fingerprints: DataFrame, grids: Grids) -> DataFrame:
-    """Pairs ``src``, ``dst`` that connect exactly the values of ``fingerprint`` that chains of links connect.
-
-    A task emits one pair for each fingerprint at most, however densely its cells are linked.
-    """
+def linked_groups(fingerprints: DataFrame, grids: Grids) -> DataFrame:
+    """Each distinct ``fingerprint`` that has a link, with the least one that a chain of links reaches as ``group``."""
     points = fingerprints.select("fingerprint").distinct().withColumn("counts", grids.embed("fingerprint"))
     points, point_count = materialize_counted(points, "points")
     in_grids = points.select("*", F.explode(F.lit(grids.masks(point_count)).cast("array<long>")).alias("mask"))
     cells = in_grids.selectExpr("xxhash64(mask, counts & mask) AS cell", "counts", "fingerprint")
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / MAX_CELL_SIZE).alias("parts"))
+    crowded, crowded_count = materialize_counted(sizes.where("parts > 1"), "crowded-cells")
+    if crowded_count == 0:
+        return _groups(_spanning_links(cells, grids))
+
+    dealt = lookup_join(cells, crowded, crowded_count, "cell", "left").withColumn("part", _one_of("parts"))
+    within_parts = _spanning_links(dealt.withColumn("cell", F.xxhash64("cell", "part")), grids)
+    groups = materialize(_groups(within_parts), "groups")
+    members = dealt.where("parts > 1").join(groups, "fingerprint", "left")
+    members = materialize(members.withColumn("group", F.coalesce("group", "fingerprint")), "crowded-points")
+    unsettled, unsettled_count = materialize_counted(_cells_with_strays(members), "unsettled-cells")
+    if unsettled_count == 0:
+        return groups
+    tiles = _strays_with_each_part(lookup_join(members, unsettled, unsettled_count, "cell"))
+    return _groups(_spanning_links(tiles, grids).union(groups))
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_components(links.withColumn("weight", F.lit(1))).selectExpr("node AS fingerprint", "group")
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("cell", "fingerprint"), count)
+
+
+def _cells_with_strays(members: DataFrame) -> DataFrame:
+    """The cells with several groups: the ``largest`` one, and into how many ``stray_parts`` the rest is dealt."""
+    strays = F.sum("count") - F.max("count")
+    return (
+        members.groupBy("cell", "group")
+        .count()
+        .groupBy("cell")
+        .agg(F.max_by("group", "count").alias("largest"), F.ceil(strays / MAX_CELL_SIZE).alias("stray_parts"))
+        .where("stray_parts > 0")
+    )
+
+
+def _strays_with_each_part(members: DataFrame) -> DataFrame:
+    """Smaller cells in which each part of a cell's strays meets each part of all its members."""
+    hosts = members.withColumn("stray_part", F.expr("explode(sequence(0, stray_parts - 1))"))
+    strays = members.where("group != largest").withColumn("stray_part", _one_of("stray_parts"))
+    guests = strays.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    return hosts.unionByName(guests).withColumn("cell", F.xxhash64("cell", "part", "stray_part"))
+
+
+def _spanning_links(cells: DataFrame, grids: Grids) -> DataFrame:
+    """Pairs ``src``, ``dst`` that connect what the links within cells connect, one for each row at most."""
 
     def join_cells(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "cell"):
@@ -85,23 +133,10 @@ def spanning_links(fingerprints: DataFrame, grids: Grids) -> DataFrame:
             linked = roots != np.arange(len(values))
             yield pa.record_batch({"src": values[linked], "dst": values[roots[linked]]})
 
-    ordered = _in_tiles(cells).repartition("cell").sortWithinPartitions("cell")
+    ordered = cells.select("cell", "counts", "fingerprint").repartition("cell").sortWithinPartitions("cell")
     return map_batches(ordered, join_cells, "src long, dst long")
 
 
-def _in_tiles(cells: DataFrame) -> DataFrame:
-    """Deal a crowded cell into parts, and let every two parts meet in a smaller cell of their own."""
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / MAX_CELL_SIZE).alias("parts"))
-    crowded, crowded_count = materialize_counted(sizes.where("parts > 1"), "crowded-cells")
-    if crowded_count == 0:
-        return cells
-    dealt = lookup_join(cells, crowded, crowded_count, "cell", "left").selectExpr(
-        "*", "pmod(xxhash64(fingerprint), parts) AS part", "explode_outer(sequence(0, parts - 1)) AS other"
-    )
-    tile = "xxhash64(cell, least(part, other), greatest(part, other)) AS cell"
-    return dealt.where("parts IS NULL OR part != other").selectExpr(tile, "counts", "fingerprint")
-
-
 def _links(
     cell: np.ndarray, counts: np.ndarray, bits: np.ndarray, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -10,8 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.documents import KEY, doc_id, keyed_rows, row_key
 from tallyhouse.llm.execution import apply_to_texts, lean_scratch
-from tallyhouse.llm.popcount_join import Grids, spanning_links
-from tallyhouse.operators.graph import connected_components
+from tallyhouse.llm.popcount_join import Grids, linked_groups
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.storage.scratch import materialize, materialize_counted
 
@@ -68,8 +67,7 @@ def _fingerprint_classes(docs: DataFrame, shingle_words: int, max_distance: int)
     with lean_scratch(docs.sparkSession):
         members = docs.select(doc_id(), *row_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
         members, member_count = materialize_counted(members, "fingerprints")
-        links = spanning_links(members, Grids(max_distance)).withColumn("weight", F.lit(1))
-        groups = connected_components(links).select(F.col("node").alias("fingerprint"), "group")
+        groups = linked_groups(members, Grids(max_distance))
         classes = members.groupBy("fingerprint").agg(
             F.min("doc_id").alias("doc_id"), F.min(F.struct(F.isnull("doc_id").alias("no_id"), *KEY)).alias("first_row")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import popcount_join, simhash
-from tallyhouse.llm.popcount_join import Grids, spanning_links
+from tallyhouse.llm.popcount_join import Grids, linked_groups
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, in_order, odd_documents, prose, with_clashing_columns
@@ -79,8 +79,14 @@ def test_links_connect_what_all_pairs_connect_even_in_crowded_cells(spark, as_if
         flipped = random.sample(range(64) if random.random() < 0.5 else range(14), random.randrange(7))
         values.append(random.choice([values[0], random.choice(values)]) ^ sum(1 << bit for bit in flipped))
     values = list(map(signed, values))
-    links = rows_of(spanning_links(frame(spark, "fingerprint long", zip(values)), grids))
-    assert groups_of(values, links) == near_groups(values, grids.max_distance)
+    expected = {value: min(group) for value, group in near_groups(values, grids.max_distance).items() if len(group) > 1}
+    assert dict(rows_of(linked_groups(frame(spark, "fingerprint long", zip(values)), grids))) == expected
+
+
+def test_a_dense_group_is_connected_without_pairing_its_parts(spark, monkeypatch):
+    monkeypatch.setattr(popcount_join, "_strays_with_each_part", None)
+    groups = linked_groups(spark.range(2**14).toDF("fingerprint"), Grids(4))
+    assert rows_of(groups.groupBy("group").count()) == [(0, 2**14)]
 
 
 @pytest.mark.parametrize("bits", [2, 4, 8, 16])
