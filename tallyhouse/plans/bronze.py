@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
@@ -17,10 +18,38 @@ from tallyhouse.storage.outputs import no_rows, write_output, write_partitions
 
 log = logging.getLogger(__name__)
 
-# A hidden file in a year's folder that dates its last load and tells how many entries that left there.
 LOAD_MARKER = ".loaded"
 
 
+@dataclass(frozen=True)
+class _LastLoad:
+    """What a hidden file in a year's ``folder`` records: the id in the names of the files that the load wrote, how many
+    entries it left in the folder, and when.
+    """
+
+    folder: Location
+    write_id: str
+    entry_count: int
+    millis: int
+
+    @staticmethod
+    def record(folder: Location) -> None:
+        write_id = re.match(r"part-\d+-([0-9a-f-]{36})", next(folder.glob("part-*")))[1]
+        (folder / LOAD_MARKER).create_text(f"{write_id} {folder.entry_count() + 1}")
+
+    @classmethod
+    def of(cls, folder: Location) -> "_LastLoad | None":
+        marker = folder / LOAD_MARKER
+        if not marker.exists():
+            return None
+        write_id, entry_count = marker.read_text().split()
+        return cls(folder, write_id, int(entry_count), marker.modified_millis())
+
+    def rows(self, dataset: Dataset) -> DataFrame:
+        reader = self.folder.spark.read.schema(dataset.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.folder.path, pathGlobFilter=f"*{self.write_id}*.parquet")
+
+
 def ingest(lake: Lakehouse, dataset: Dataset, raw: DataFrame, years: Sequence[int]) -> None:
     """Replace each of ``years`` with the rows of ``raw`` that have this ``source_year``."""
     _ingest_years(lake, dataset, years, lambda year: raw.where(F.col(SOURCE_YEAR) == year))
@@ -52,7 +81,7 @@ def _replace_year(folder: Location, rows: DataFrame, year: int) -> int:
     if written.get["rows"] == 0:
         # A partition overwrite replaces only the partitions it has rows for, and has left the old year in place.
         write_output(no_rows(folder.spark, rows.schema), _year_folder(folder, year))
-    (_year_folder(folder, year) / LOAD_MARKER).create_text(str(_year_folder(folder, year).entry_count() + 1))
+    _LastLoad.record(_year_folder(folder, year))
     return written.get["rows"]
 
 
@@ -67,15 +96,13 @@ def read(lake: Lakehouse, dataset: Dataset, years: Sequence[int]) -> DataFrame:
     if _is_fed_by_stream(folder):
         return lake.spark.read.schema(dataset.schema).parquet(folder.path).where(F.col(SOURCE_YEAR).isin(*years))
 
-    markers = {year: _year_folder(folder, year) / LOAD_MARKER for year in years}
-    loaded_at = {year: marker.modified_millis() for year, marker in markers.items() if marker.exists()}
+    loads = {year: _LastLoad.of(_year_folder(folder, year)) for year in years}
+    uploads = {} if _is_as_loaded(folder, loads) else _uploads(folder, loads)
     parts = []
-    for year, uploads in _uploads(folder, years, loaded_at).items():
-        found = _conformed(folder, uploads, dataset) if uploads else []
-        if year in loaded_at:
-            reader = lake.spark.read.schema(dataset.schema).option("recursiveFileLookup", True)
-            in_folder = reader.parquet(_year_folder(folder, year).path, pathGlobFilter="*.parquet")
-            found.append(in_folder.where(F.unix_millis("_metadata.file_modification_time") <= loaded_at[year]))
+    for year, load in loads.items():
+        found = [load.rows(dataset)] if load else []
+        if uploads.get(year):
+            found += _conformed(folder, uploads[year], dataset)
         if not found:
             raise FileNotFoundError(f"{folder.path} holds no Parquet files for {year}")
         parts.append(union_all(found).withColumn(SOURCE_YEAR, F.lit(year)))
@@ -95,24 +122,24 @@ def _paths_of(year: int) -> str:
     return f"^/{SOURCE_YEAR}={year}/|^(?!/{SOURCE_YEAR}=).*{year_pattern(year)}"
 
 
-def _is_as_loaded(folder: Location, years: Sequence[int]) -> bool:
-    """Whether nothing was put beside the year folders or into those of ``years``, which saves listing all files."""
-    loaded = [_year_folder(folder, year) for year in years]
+def _is_as_loaded(folder: Location, loads: Mapping[int, _LastLoad | None]) -> bool:
+    """Whether nothing was put beside the year folders or into the loaded ones, which saves listing all files."""
     has_only_years = all(name.startswith((f"{SOURCE_YEAR}=", "_SUCCESS", ".")) for name in folder.glob("*"))
-    return has_only_years and all(year.entry_count() == int((year / LOAD_MARKER).read_text()) for year in loaded)
+    return has_only_years and all(load and load.folder.entry_count() == load.entry_count for load in loads.values())
 
 
-def _uploads(folder: Location, years: Sequence[int], loaded_at: Mapping[int, int]) -> dict[int, list[str]]:
+def _uploads(folder: Location, loads: Mapping[int, _LastLoad | None]) -> dict[int, list[str]]:
     """Patterns for each year's uploads that no load has superseded. A folder that holds only those takes one."""
-    if all(year in loaded_at for year in years) and _is_as_loaded(folder, years):
-        return dict.fromkeys(years, [])
+    years = list(loads)
     for path in underscored_entries(folder):
         if path.endswith(".parquet") and any(re.search(_paths_of(year), f"/{path}") for year in years):
             raise ValueError(f"Spark cannot read {(folder / path).path}, because its name starts with an underscore")
 
     def patterns(year: int) -> Column:
-        is_of_year = F.concat(F.lit("/"), "path").rlike(_paths_of(year))
-        is_wanted = is_of_year & (F.col("modified_millis") > loaded_at.get(year, -1))
+        is_wanted = F.concat(F.lit("/"), "path").rlike(_paths_of(year))
+        if load := loads[year]:
+            is_later = (F.col("modified_millis") > load.millis) | F.col("path").startswith(f"{SOURCE_YEAR}=")
+            is_wanted &= is_later & ~F.col("path").contains(load.write_id)
         return F.when(F.every(is_wanted), F.array("parent")).otherwise(F.collect_list(F.when(is_wanted, F.col("path"))))
 
     files = list_files(folder).where(F.col("path").endswith(".parquet"))

@@ -1,5 +1,6 @@
 """Loading Bronze and finding its files."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -94,6 +95,13 @@ def test_underscore_folders_inside_a_year_are_read(spark, tmp_path):
     assert stored(lake) == [(1, 2023), (2, 2022), (3, 2023), (4, 2023)]
 
 
+def test_a_copied_lakehouse_reads_the_same_although_its_files_are_newer(spark, tmp_path):
+    bronze.ingest(Lakehouse(spark, str(tmp_path / "old")), VOTES, votes(spark, vote(1, year=2022), vote(2)), YEARS)
+    for file in shutil.copytree(tmp_path / "old", tmp_path / "new").rglob("*.parquet"):
+        file.touch()
+    assert stored(Lakehouse(spark, str(tmp_path / "new"))) == [(1, 2022), (2, 2023)]
+
+
 def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):
     vote_file(tmp_path / "bronze" / "votes" / "_2022.parquet", 1)
     with pytest.raises(ValueError, match="underscore"):
