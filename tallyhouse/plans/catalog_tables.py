@@ -25,6 +25,8 @@ from tallyhouse.storage.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 def merge_into_catalog(
     rows: DataFrame, name: str, keys: Sequence[str], table_format: str = "parquet", delete_others: bool = False
@@ -66,14 +68,22 @@ def _types(rows: DataFrame) -> dict[str, str]:
 def _merge_by_rewriting(changes: Changes, name: str, keys: Sequence[str], delete_others: bool, spare: Location) -> None:
     stored, changed_keys = spare.spark.table(name), changes.keys(*keys)
     if delete_others:
-        changes.rows.write.insertInto(name, overwrite=True)
+        _overwrite(changes.rows, name)
     elif stored.join(changed_keys, list(keys), "left_semi").isEmpty():
         changes.rows.write.insertInto(name)
     else:
         kept = stored.join(changed_keys, list(keys), "left_anti").select(stored.columns)
         merged = write_output(kept.union(changes.rows), spare)
         log.info("overwriting %s; should that fail, its rows remain in %s", name, spare.path)
-        merged.write.insertInto(name, overwrite=True)
+        _overwrite(merged, name)
+
+
+def _overwrite(rows: DataFrame, name: str) -> None:
+    spark = rows.sparkSession
+    is_dynamic = spark.conf.get(OVERWRITE_MODE).lower() == "dynamic"
+    if is_dynamic and any(column.isPartition for column in spark.catalog.listColumns(name)):
+        raise ValueError(f"set {OVERWRITE_MODE} to static, or partitions of {name} that lose all rows would keep them")
+    rows.write.insertInto(name, overwrite=True)
 
 
 @dataclass(frozen=True)

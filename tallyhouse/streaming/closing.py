@@ -17,7 +17,7 @@ from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.outputs import read_output, write_partitions
 from tallyhouse.storage.table import Table
-from tallyhouse.streaming.events import EVENT_COLUMNS, by_day, day_number
+from tallyhouse.streaming.events import EVENT_COLUMNS, by_day, day_number, seen_before
 from tallyhouse.streaming.runner import on_batches
 
 FINAL_DAYS = "final_vote_days"
@@ -51,9 +51,7 @@ def _new_votes(batch: DataFrame, batch_no: int, seen: Table, first_open_day: int
     """The events that no earlier batch had, each marked by whether its first copy ``is_late``."""
     is_late = F.col("day_no") < F.greatest(F.min("first_open_day"), F.lit(first_open_day))
     events = batch.groupBy("day_no", *EVENT_COLUMNS).agg(is_late.alias("is_late"), F.lit(batch_no).alias("batch_no"))
-    if not seen.exists():
-        return events
-    earlier = seen.read_blocks(measure(batch, seen.layout).blocks).where(F.col("batch_no") < batch_no)
+    earlier = seen_before(seen, batch.select("day_no", *EVENT_COLUMNS), batch_no, by="id")
     return events.join(earlier, [events[name].eqNullSafe(earlier[name]) for name in EVENT_COLUMNS], "left_anti")
 
 

@@ -38,13 +38,13 @@ def by_day(*further_keys: str) -> Layout:
     return Layout(("day_no", "post_id", *further_keys), DAYS_PER_BLOCK, salted=True)
 
 
-def seen_before(seen: Table, batch: DataFrame, batch_no: int) -> DataFrame:
-    """The events of earlier batches on the days and posts that ``batch`` names, with its columns.
+def seen_before(seen: Table, batch: DataFrame, batch_no: int, by: str) -> DataFrame:
+    """The events of earlier batches that share their day and their key ``by`` with one of ``batch``, with its columns.
 
     Only the blocks of those days are read, so a batch does not pay for the stream's history.
     """
     if not seen.exists():
         return no_rows(batch.sparkSession, batch.schema)
-    named = batch.select("day_no", "post_id")
+    named = batch.select("day_no", by)
     earlier = seen.lookup(measure(named, seen.layout).narrowed_to(named.distinct()))
     return earlier.where(F.col("batch_no") < batch_no).select(batch.columns)

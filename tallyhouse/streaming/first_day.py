@@ -52,7 +52,7 @@ def match_first_day_votes(lake: Lakehouse, raw_posts: DataFrame, raw_votes: Data
     matches, seen = matches_table(lake), lake.table("silver", "first_day_events", by_day("posted_at", *VOTE_COLUMNS))
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        earlier = seen_before(seen, batch, batch_no)
+        earlier = seen_before(seen, batch, batch_no, by="post_id")
         with seen.staged(batch.distinct().subtract(earlier)) as new:
             known_posts = new.count + earlier.where(F.isnotnull("posted_at")).count()
             for_new_votes = first_day_pairs(new.rows.unionByName(earlier), new.rows, known_posts)
