@@ -40,15 +40,18 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """The shortest rules that hold for ``examples`` with ``tokens`` and the boolean label ``blocked``.
 
     A rule has its sorted ``pattern`` of tokens, the rarest of them as ``token``, the number of blocked examples that
-    ``support`` it, and its ``confidence``. Examples with a null label are ignored; without blocked ones there is no
-    rule.
+    ``support`` it, and its ``confidence``. Of tokens that only ever occur together, the first stands for all. Examples
+    with a null label are ignored; without blocked ones there is no rule.
     """
     baskets = examples.groupBy("tokens").agg(F.count_if("blocked").alias("hits"), F.count("blocked").alias("seen"))
+    baskets = baskets.withColumn("basket", F.xxhash64("tokens"))
     baskets, blocked_count = materialize_with(baskets, "url-baskets", F.zeroifnull(F.sum("hits")))
     min_hits = max(mining.min_count, ceil(mining.min_support * blocked_count), 1)
     tallies = [F.sum("hits").alias("hits"), F.sum("seen").alias("seen")]
-    tokens = baskets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*tallies)
-    frequent, frequent_count = materialize_counted(tokens.where(F.col("hits") >= min_hits), "url-tokens")
+    uses = baskets.withColumn("token", F.explode("tokens"))
+    tokens = uses.groupBy("token").agg(*tallies, F.bit_xor("basket").alias("company")).where(F.col("hits") >= min_hits)
+    frequent = tokens.groupBy("company", "hits", "seen").agg(F.min("token").alias("token")).drop("company")
+    frequent, frequent_count = materialize_counted(frequent, "url-tokens")
 
     itemsets = _frequent_itemsets(_transactions(baskets, frequent, frequent_count, mining), min_hits)
     patterns = itemsets.where(F.size("items") <= mining.max_tokens).select(F.sort_array("items").alias("pattern"))
@@ -80,7 +83,7 @@ def _transactions(baskets: DataFrame, frequent: DataFrame, frequent_count: int,
     ``max_tokens`` makes a transaction. That can only raise a count, and the counts are taken anew afterwards.
     """
     kinds = frequent.select("token", (F.col("hits") / F.col("seen") >= mining.min_confidence).alias("is_rule"))
-    blocked = baskets.where("hits > 0").selectExpr("xxhash64(tokens) AS basket", "hits", "explode(tokens) AS token")
+    blocked = baskets.where("hits > 0").selectExpr("basket", "hits", "explode(tokens) AS token")
     known = lookup_join(blocked, kinds, frequent_count, "token")
     rest = known.where("NOT is_rule").groupBy("basket", "hits").agg(F.sort_array(F.collect_list("token")).alias("rest"))
     choices = rest.selectExpr(

@@ -84,6 +84,6 @@ def test_mined_rules_equal_those_of_counting_all_combinations(spark, as_if_large
 
 
 def test_a_long_url_that_is_often_repeated_does_not_flood_the_miner(spark):
-    url = "http://a.org/" + "/".join(f"step{number}" for number in range(30))
-    examples = [(url, False)] * 20 + [(f"{url}?spam", True)] * 20
+    url = "http://a.org/" + "/".join(f"step{number}" for number in range(2_000))
+    examples = [(f"{url}?{number}{'=spam' * (number % 2)}", number % 2 == 1) for number in range(40)]
     assert rows_of(learn_url_rules(labelled(spark, examples)), "pattern") == [(["query:spam"],)]
