@@ -12,6 +12,12 @@ from tallyhouse.storage.layout import BLOCK, partition_values
 
 WRITE_ID = "write_id"
 
+_last_seen: dict[str, int] = {}
+
+
+def _file_of(location: Location, version: int) -> Location:
+    return location / f"{version:010d}.json"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -25,12 +31,18 @@ class Snapshot:
 
     @classmethod
     def newest_in(cls, location: Location) -> "Snapshot | None":
-        newest = next(location.glob("*.json"), None)
-        return cls(**json.loads((location / newest).read_text())) if newest else None
+        """Only the first look at a table lists its snapshots. Later ones go on from the version seen last."""
+        version = _last_seen.get(location.path)
+        if not (version and _file_of(location, version).exists()):
+            version = int(next(location.glob("*.json"), "0").removesuffix(".json"))
+        while version and _file_of(location, version + 1).exists():
+            version += 1
+        _last_seen[location.path] = version
+        return cls(**json.loads(_file_of(location, version).read_text())) if version else None
 
     def save_in(self, location: Location) -> None:
         """Fails if this version has been saved before."""
-        (location / f"{self.version:010d}.json").create_text(json.dumps(asdict(self)))
+        _file_of(location, self.version).create_text(json.dumps(asdict(self)))
 
     @property
     def schema(self) -> StructType:
