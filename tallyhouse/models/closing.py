@@ -1,21 +1,35 @@
-"""Which new questions are likely to be closed, to order a moderation queue."""
+"""Which new questions are likely to be closed, to order a moderation queue.
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.sql import DataFrame
+Every word and tag gives evidence by how often its training questions were closed. These counts are a table that is
+joined, so no vocabulary is gathered or cut. A regression then weighs the summed evidence against a few measures.
+"""
+
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.posts import has_code, is_question, tag_list, word_set
 from tallyhouse.models.classifier import classify
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.storage.lakehouse import Lakehouse
+from tallyhouse.storage.outputs import write_output
+from tallyhouse.storage.scratch import materialize
+
+
+def _evidence(uses: Column, closings: Column, closed_share: float, telling_share: float) -> Column:
+    """A term's expected effect on the log-odds of closing, if only ``telling_share`` of all terms have any."""
+    excess = closings - uses * closed_share
+    precision = uses * closed_share * (1 - closed_share) + 1
+    log_odds_of_telling = excess**2 / precision / 2 - F.log(precision) / 2 - math.log(1 / telling_share - 1)
+    return excess / precision / (1 + F.exp(-log_odds_of_telling))
 
 
 def predict_closing(
-    lake: Lakehouse, posts: DataFrame, first_scored_year: int, term_buckets: int = 1 << 17
+    lake: Lakehouse, posts: DataFrame, first_scored_year: int, telling_share: float = 0.01
 ) -> DataFrame:
-    """The ``close_risk`` of each question from ``first_scored_year`` on, judged by its title, body and tags alone.
-
-    Every word and tag is hashed to one of ``term_buckets`` features, so no vocabulary is gathered or cut.
-    """
+    """The ``close_risk`` of each question from ``first_scored_year`` on, judged by its title, body and tags alone."""
     words = F.array_union(word_set(F.col("title")), word_set(F.col("body")))
     tags = F.transform(tag_list(F.col("tags")), lambda tag: F.concat(F.lit("tag:"), tag))
     measures = {
@@ -30,6 +44,19 @@ def predict_closing(
         F.concat(words, tags).alias("terms"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    hashed = HashingTF(numFeatures=term_buckets, binary=True, inputCol="terms", outputCol="hashed").transform(questions)
-    examples = VectorAssembler(inputCols=[*measures, "hashed"], outputCol="features").transform(hashed)
-    return classify(examples, lake.models / "question_closing", ["id"]).toDF("question_id", "closed", "close_risk")
+    questions = materialize(questions, "questions")
+    count, closed_share = questions.selectExpr("count(*)", "zeroifnull(avg(if(is_training, int(label), NULL)))").first()
+
+    home = lake.models / "question_closing"
+    uses = questions.selectExpr(
+        "id", "explode(terms) AS term", "int(is_training) AS use", "int(is_training AND label) AS closing"
+    )
+    terms = uses.where("use = 1").groupBy("term").agg(F.sum("use").alias("uses"), F.sum("closing").alias("closings"))
+    known = salted_join(uses, write_output(terms, home / "terms"), "term", row_count=count)
+    # A training question is judged by the others alone, or the regression would trust the evidence too much.
+    evidence = _evidence(F.expr("uses - use"), F.expr("closings - closing"), closed_share, telling_share)
+    summed = known.groupBy("id").agg(F.sum(evidence).alias("evidence"))
+
+    assembler = VectorAssembler(inputCols=[*measures, "evidence"], outputCol="features")
+    examples = assembler.transform(questions.join(summed, "id", "left").fillna(0, "evidence"))
+    return classify(examples, home, ["id"]).toDF("question_id", "closed", "close_risk")

@@ -194,8 +194,7 @@ def test_any_of_many_words_can_raise_the_closing_risk(spark, tmp_path):
     newer = [question(-1 - word, 2023, word) for word in range(6_000)]
     scores = queries.predict_question_closing(spark, write_deliveries(tmp_path, raw_posts=older + newer))
     risky_words = {-1 - question_id for (question_id,) in rows_of(scores.where("close_risk > 0.2"), "question_id")}
-    # About 25 harmless words share their hash bucket with one of the 600 risky ones.
-    assert risky_words >= set(range(0, 6_000, 10)) and len(risky_words) < 650
+    assert risky_words == set(range(0, 6_000, 10))
 
 
 @pytest.mark.parametrize("model", MODELS)
