@@ -71,7 +71,7 @@ def maintain_gold(lake: Lakehouse, raw_votes: DataFrame, scope: Scope = DEFAULT_
         draft, _ = side_by_side(lake.spark, jobs)
         draft.publish()
 
-    return on_updates(_silver_changes(raw_votes, scope), lake, stats.feed, votes, merge)
+    return on_updates(_silver_changes(raw_votes, scope), lake, stats.feed, votes, merge, stats)
 
 
 def current_posts_table(lake: Lakehouse) -> Table:

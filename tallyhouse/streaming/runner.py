@@ -65,7 +65,9 @@ def lost_progress(lake: Lakehouse, job: str, output: str) -> str:
     return f"{output} was written under an earlier progress folder; restore {progress} or start with new tables"
 
 
-def on_updates(aggregate: DataFrame, lake: Lakehouse, job: str, table: Table, handle: BatchHandler) -> DataStreamWriter:
+def on_updates(
+    aggregate: DataFrame, lake: Lakehouse, job: str, table: Table, handle: BatchHandler, *also_written: Table
+) -> DataStreamWriter:
     """Call ``handle`` with the rows of a streaming aggregate that each batch has changed, as changes to ``table``.
 
     The rows are staged first. That way the state is advanced exactly once, however often ``handle`` reads them, and
@@ -76,7 +78,7 @@ def on_updates(aggregate: DataFrame, lake: Lakehouse, job: str, table: Table, ha
         with table.staged(updates) as changes:
             handle(changes, batch_no)
 
-    return on_batches(aggregate, lake, job, [table], stage_and_handle)
+    return on_batches(aggregate, lake, job, [table, *also_written], stage_and_handle)
 
 
 def _start(spark: SparkSession, job: DataStreamWriter, state_partitions: int | None, changelog: bool) -> StreamingQuery:
