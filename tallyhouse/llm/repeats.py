@@ -26,7 +26,8 @@ from tallyhouse.llm.execution import Batches, lean_scratch, map_batches, text_sl
 from tallyhouse.llm.suffix_sort import sort_suffixes
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.storage.scratch import materialize, materialize_with
+from tallyhouse.storage.outputs import write_output
+from tallyhouse.storage.scratch import materialize, materialize_with, temporary_folder
 
 MAX_GROUP_PIECES = 2_048
 # The pieces of a larger group are split into shorter ones with longer anchors, of at most this many windows in turn.
@@ -69,8 +70,9 @@ def _with_spans(docs: DataFrame, window_size: int) -> DataFrame:
     """
     if window_size < 1:
         raise ValueError("a window has at least one byte")
-    with lean_scratch(docs.sparkSession):
+    with lean_scratch(docs.sparkSession), temporary_folder(docs.sparkSession) as folder:
         pieces, any_crowded = _candidate_pieces(docs.select(*row_key(), whole_text()), window_size)
+        pieces = write_output(pieces, folder)
         groups = _in_small_groups(pieces, window_size) if any_crowded else pieces
         candidates = pieces.selectExpr(*KEY, "first", "first + windows * copies AS end", "1 AS sign")
         runs = union_all([candidates, _unique_windows(groups, window_size).withColumn("sign", F.lit(-1))])
@@ -80,7 +82,7 @@ def _with_spans(docs: DataFrame, window_size: int) -> DataFrame:
 
 
 def _candidate_pieces(texts: DataFrame, window_size: int) -> tuple[DataFrame, bool]:
-    """The stored pieces whose anchor occurs again, with their ``bytes``, and whether any anchor is ``crowded``."""
+    """The pieces whose anchor occurs again, with their ``bytes``, and whether any anchor is ``crowded``."""
 
     def locate(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -100,11 +102,14 @@ def _candidate_pieces(texts: DataFrame, window_size: int) -> tuple[DataFrame, bo
             keys = {name: batch[name].take(row) for name in KEY}
             yield pa.record_batch({**keys, **place, "bytes": pa.array(list(pieces), pa.binary())})
 
-    places = materialize(map_batches(texts, locate, f"{_PLACE_SCHEMA}, anchor long"), "anchors")
-    repeated, any_crowded = _with_crowding(places, "inner")
-    by_text = repeated.groupBy(*KEY).agg(F.collect_set(F.struct(*_PLACE, "crowded")).alias("places"))
+    # Most anchors occur once, so their files and shuffles are freed before the texts are shuffled.
+    with temporary_folder(texts.sparkSession) as folder:
+        places = write_output(map_batches(texts, locate, f"{_PLACE_SCHEMA}, anchor long"), folder)
+        repeated, any_crowded = _with_crowding(places, "inner")
+        by_text = repeated.groupBy(*KEY).agg(F.collect_set(F.struct(*_PLACE, "crowded")).alias("places"))
+        by_text = materialize(by_text, "repeated-places")
     pieces = map_batches(texts.join(by_text, KEY), cut_out, f"{_PLACE_SCHEMA}, crowded boolean, bytes binary")
-    return materialize(_with_anchor(pieces, anchor_size(window_size)), "pieces"), any_crowded
+    return _with_anchor(pieces, anchor_size(window_size)), any_crowded
 
 
 def _with_crowding(pieces: DataFrame, how: str) -> tuple[DataFrame, bool]:
