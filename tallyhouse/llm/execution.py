@@ -22,6 +22,8 @@ from tallyhouse.storage.scratch import scratch_location
 
 Batches = Iterable[pa.RecordBatch]
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 3 << 20
 SLICE_BYTES = 1 << 18
 ROW_OVERHEAD_BYTES = 64
 VECTOR_BLOCK = 1_024
@@ -52,8 +54,19 @@ def _ship_package(context: SparkContext) -> None:
     context.addPyFile(target.path)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and keep the batches that go to Python small unless the session has chosen their size.
+
+    A batch is held several times outside the heap, and by default one of texts has tens of megabytes. The setting
+    stays on the session, because Spark reads it only when the caller runs the returned plan.
+    """
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, str(TRANSFER_BYTES))
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -75,7 +88,7 @@ def apply_to_texts(function: Callable[[pa.Array], pa.Array], returns: str, text:
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in _row_ranges(texts, SLICE_BYTES)])
 
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(in_slices, returns)(F.coalesce(text, F.lit("")))
 
 

@@ -11,10 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm import tokens
+from tallyhouse.llm import execution, tokens
 from tallyhouse.llm.execution import sum_over_partitions, text_slices, whole_groups
 from tallyhouse.llm.hashing import HashIndex, PrefixHashes
 from tallyhouse.llm.words import Words
+from tallyhouse.session import session_settings
 from tests.llm.corpus import odd_documents
 
 TRICKY_TEXT = st.text("aS'stl1 \n\t\r.,<|\x1c\x85\xa0\u2003éİΣ×ß\u0301漢🙂", max_size=30) | st.text(max_size=30)
@@ -90,6 +91,18 @@ def test_slices_keep_all_rows_and_bound_their_bytes():
     assert sum(slices, []) == texts and all(len("".join(rows[1:])) <= 1_000 for rows in slices)
 
 
+def test_long_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    def batch_sizes():
+        texts = spark.range(100, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+        sizes = execution.map_batches(texts, lambda rows: (pa.record_batch({"n": [len(b)]}) for b in rows), "n long")
+        return [size for (size,) in sizes.collect()]
+
+    sizes = batch_sizes()
+    assert sum(sizes) == 100 and (max(sizes) - 1) * 100_000 <= execution.TRANSFER_BYTES
+    with session_settings(spark, {execution.TRANSFER_SETTING: "32m"}):
+        assert batch_sizes() == [100]
+
+
 def test_no_group_is_split_between_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2, 2], [], [2, 3], [4])]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1], [2, 2, 2, 2], [3], [4]]
