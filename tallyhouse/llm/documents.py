@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["key_id", "key_hash"]
+# The bitmap of ``split_by_keys`` is broadcast as at most this many rows of two longs.
+BITMAP_WORDS = 1 << 20
 
 
 def doc_id() -> Column:
@@ -24,6 +26,20 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*row_key(), F.struct("*").alias("row"))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``KEY`` may be among the ``key_count`` rows of ``keys``, and those whose key surely is not.
+
+    Only the former need be shuffled for a join. They are told apart by a bitmap of fixed size, which lets more rows
+    through as it fills. Where the keys would fill it, it is not built and all rows are of the first kind.
+    """
+    if key_count > 64 * BITMAP_WORDS:
+        return rows, rows.limit(0)
+    word, bit = F.pmod(F.shiftright("key_hash", 6), BITMAP_WORDS), F.expr("shiftleft(1L, int(key_hash & 63))")
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def bounded_sample(rows: DataFrame, row_count: int, size: int, seed: int) -> DataFrame:
     """At most ``size`` of ``row_count`` rows, picked by a hash so that every run picks the same."""
     draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(max(row_count, 1)))

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import anchor_size, find_pieces
 from tallyhouse.llm.arrays import text_bytes
-from tallyhouse.llm.documents import KEY, keyed_rows, row_key, whole_text
+from tallyhouse.llm.documents import KEY, keyed_rows, row_key, split_by_keys, whole_text
 from tallyhouse.llm.execution import Batches, lean_scratch, map_batches, text_slices, whole_groups
 from tallyhouse.llm.suffix_sort import sort_suffixes
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.storage.outputs import write_output
-from tallyhouse.storage.scratch import materialize, materialize_with, temporary_folder
+from tallyhouse.storage.scratch import materialize, materialize_counted, materialize_with, temporary_folder
 
 MAX_GROUP_PIECES = 2_048
 # The pieces of a larger group are split into shorter ones with longer anchors, of at most this many windows in turn.
@@ -43,11 +43,11 @@ def remove_repeats(docs: DataFrame, window_size: int = 200) -> DataFrame:
     Every occurrence of a repeat goes, so repeated rows remove each other. Texts shorter than a window, null and empty
     ones included, stay whole.
     """
-    return _with_spans(docs, window_size).select(
+    return _cut(docs, window_size, whole_characters=False).select(
         F.col("row.doc_id").cast("long").alias("doc_id"),
         F.zeroifnull(F.octet_length("row.text")).cast("long").alias("n_bytes"),
         "spans",
-        _kept(whole_characters=False).alias("kept"),
+        "kept",
     )
 
 
@@ -56,14 +56,23 @@ def without_repeats(docs: DataFrame, window_size: int = 200) -> DataFrame:
 
     A character that loses some of its bytes goes entirely. Rows without repeats are unchanged, null texts too.
     """
-    text = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(_kept(whole_characters=True).cast("string"))
+    text = F.when(F.size("spans") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
     is_all_repeated = F.exists("spans", lambda span: span.end - span.start == F.octet_length("row.text"))
-    remaining = _with_spans(docs, window_size).where(~is_all_repeated)
+    remaining = _cut(docs, window_size, whole_characters=True).where(~is_all_repeated)
     return remaining.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, window_size: int) -> DataFrame:
-    """Each ``row`` with its ``spans``.
+def _cut(docs: DataFrame, window_size: int, whole_characters: bool) -> DataFrame:
+    """Each ``row`` with its ``spans`` and the bytes ``kept``. Rows known to have no span bypass shuffle and Python."""
+    spans, marked_count = _repeated_spans(docs, window_size)
+    suspects, clean = split_by_keys(keyed_rows(docs), spans, marked_count)
+    marked = suspects.join(spans, KEY, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+    whole = clean.select("row", F.array(), F.coalesce("row.text", F.lit("")).cast("binary"))
+    return marked.withColumn("kept", _kept(whole_characters)).union(whole)
+
+
+def _repeated_spans(docs: DataFrame, window_size: int) -> tuple[DataFrame, int]:
+    """The stored ``KEY`` and ``spans`` of the documents that hold a repeat, and their number.
 
     The sort reports which windows are unique rather than which are repeated. Equal pieces can thus be merged on the
     way, and nothing has to be told back to their many occurrences.
@@ -77,8 +86,10 @@ def _with_spans(docs: DataFrame, window_size: int) -> DataFrame:
         candidates = pieces.selectExpr(*KEY, "first", "first + windows * copies AS end", "1 AS sign")
         runs = union_all([candidates, _unique_windows(groups, window_size).withColumn("sign", F.lit(-1))])
         marks = runs.groupBy(*KEY).agg(F.collect_set(F.struct("first", "end", "sign")).alias("runs"))
-        spans = materialize(marks.select(*KEY, _covered_bytes(window_size).alias("spans")), "spans")
-    return keyed_rows(docs).join(spans, KEY, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+        spans = marks.select(*KEY, _covered_bytes(window_size).alias("spans"))
+        has_repeat = F.size("spans") > 0
+        spans, count = materialize_with(spans, "spans", F.count_if(has_repeat))
+    return spans.where(has_repeat), count
 
 
 def _candidate_pieces(texts: DataFrame, window_size: int) -> tuple[DataFrame, bool]:
@@ -107,8 +118,9 @@ def _candidate_pieces(texts: DataFrame, window_size: int) -> tuple[DataFrame, bo
         places = write_output(map_batches(texts, locate, f"{_PLACE_SCHEMA}, anchor long"), folder)
         repeated, any_crowded = _with_crowding(places, "inner")
         by_text = repeated.groupBy(*KEY).agg(F.collect_set(F.struct(*_PLACE, "crowded")).alias("places"))
-        by_text = materialize(by_text, "repeated-places")
-    pieces = map_batches(texts.join(by_text, KEY), cut_out, f"{_PLACE_SCHEMA}, crowded boolean, bytes binary")
+        by_text, text_count = materialize_counted(by_text, "repeated-places")
+    suspects, _ = split_by_keys(texts, by_text, text_count)
+    pieces = map_batches(suspects.join(by_text, KEY), cut_out, f"{_PLACE_SCHEMA}, crowded boolean, bytes binary")
     return _with_anchor(pieces, anchor_size(window_size)), any_crowded
 
 

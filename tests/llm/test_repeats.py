@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import repeats
 from tallyhouse.llm.anchors import find_pieces
 from tallyhouse.llm.arrays import bounds_of
+from tallyhouse.llm.documents import split_by_keys
 from tallyhouse.llm.hashing import DEFAULT_BASE
 from tallyhouse.llm.suffix_sort import sort_suffixes
 from tests.comparison import rows_of
@@ -96,6 +97,22 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, as_if_larg
     assert rows_of(repeats.remove_repeats(documents(spark, rows), size)) == brute_force(rows, size)
 
 
+@pytest.mark.parametrize(("words", "least", "most"), [(1 << 20, 100, 101), (4, 200, 600), (1, 1_000, 1_000)])
+def test_a_fuller_bitmap_spares_fewer_rows_the_join_and_loses_none(spark, monkeypatch, words, least, most):
+    monkeypatch.setattr("tallyhouse.llm.documents.BITMAP_WORDS", words)
+    rows = spark.range(1_000).selectExpr("id AS key_id", "xxhash64(id) AS key_hash")
+    suspects, clean = (rows_of(part, "key_id") for part in split_by_keys(rows, rows.where("key_id < 100"), 100))
+    assert suspects[:100] == list(zip(range(100))) and least <= len(suspects) <= most
+    assert sorted(suspects + clean) == list(zip(range(1_000)))
+
+
+def test_clean_documents_that_the_bitmap_lets_through_stay_whole(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.documents.BITMAP_WORDS", 1)
+    rows = [(number, prose(number % 25, 50)) for number in range(50)]
+    rows += [(number, (prose(number, 50), "", None)[number % 3]) for number in range(50, 110)]
+    assert rows_of(repeats.remove_repeats(documents(spark, rows))) == brute_force(rows, 200)
+
+
 def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     # "é" and "è" share their first byte, which therefore belongs to the repeat.
     shared = prose(1, 40)
