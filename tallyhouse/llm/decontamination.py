@@ -1,7 +1,8 @@
 """Finding the documents that leak test items of a benchmark, even reordered or with other case and punctuation.
 
 Documents and items are joined on seeds, runs of as many words as the shortest tile. A pair whose seeds could cover
-enough of the item is tiled (see ``tiling``), and it is a leak if the tiles do.
+enough of the item is tiled (see ``tiling``), and it is a leak if the tiles do. A document meets its items in bundles,
+so a page that holds a whole benchmark is neither read once for each item nor left to one task.
 """
 
 from dataclasses import dataclass
@@ -11,18 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import row_numbers
-from tallyhouse.llm.documents import KEY, doc_id, keyed_rows, row_key, whole_text
+from tallyhouse.llm.arrays import bounds_of, row_numbers
+from tallyhouse.llm.documents import KEY, doc_id, keyed_rows, row_key, split_by_keys, whole_text
 from tallyhouse.llm.execution import Batches, lean_scratch, map_batches, text_slices
 from tallyhouse.llm.hashing import PrefixHashes, top_bits
-from tallyhouse.llm.tiling import Tile, greedy_tiles
+from tallyhouse.llm.tiling import SeededDocument, Tile
 from tallyhouse.llm.words import Words
-from tallyhouse.operators.skew import fits_broadcast, lookup_join, prefilter, salted_join
+from tallyhouse.operators.skew import every_salt, fits_broadcast, lookup_join, salt, salted_join
 from tallyhouse.storage.scratch import materialize, materialize_counted
 
 # The filter that keeps unknown seeds out of the join has this many bits for each known one, and 32 MB at most.
 FILTER_BITS_PER_SEED = 2_048
 MAX_FILTER_BITS = 1 << 28
+# The items that are tiled against one copy of a document have about this many words together.
+BUNDLE_WORDS = 100_000
 
 _TILES_TYPE = pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int32())))
 
@@ -80,18 +83,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataF
 
     def tile(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            of_items, of_docs = (_word_rows(batch[name]) for name in ("item_text", "text"))
-            tiles = [greedy_tiles(item, doc, rule.min_tile) for item, doc in zip(of_items, of_docs)]
+            item_ids, item_texts = batch["items"].flatten().flatten()
+            rows = row_numbers(bounds_of(batch["items"].value_lengths().to_numpy()))
+            seeded = [SeededDocument(words, rule.min_tile) for words in _word_rows(batch["text"])]
+            of_items = _word_rows(item_texts)
+            tiles = [seeded[row].tiles(item) for row, item in zip(rows, of_items)]
             coverage = [sum(tile.length for tile in found) / len(item) for found, item in zip(tiles, of_items)]
-            pair = {name: batch[name] for name in (*KEY, "item_id")}
+            pair = {name: batch[name].take(rows) for name in KEY} | {"item_id": item_ids}
             yield pa.record_batch({**pair, "coverage": coverage, "tiles": pa.array(tiles, _TILES_TYPE)})
 
     with lean_scratch(docs.sparkSession):
         pairs, pair_count = materialize_counted(_candidate_pairs(texts, items, rule), "leak-candidates")
-        suspects = prefilter(texts, pairs.select(*KEY), pair_count).dropDuplicates(KEY)
-        with_items = salted_join(pairs, items.withColumnRenamed("text", "item_text"), "item", row_count=pair_count)
         tiled = map_batches(
-            suspects.join(with_items, KEY),
+            _bundles(texts, items, pairs, pair_count),
             tile,
             "key_id long, key_hash long, item_id long, coverage double,"
             " tiles array<struct<item_start: int, doc_start: int, length: int>>",
@@ -99,6 +103,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataF
         return materialize_counted(tiled.where(F.col("coverage") >= rule.min_coverage), "leaks")
 
 
+def _bundles(texts: DataFrame, items: DataFrame, pairs: DataFrame, pair_count: int) -> DataFrame:
+    """The stored ``pairs`` as rows of a document's ``KEY`` and ``text`` with some of its ``items``."""
+    sizes = pairs.groupBy(*KEY).agg(F.ceil(F.sum("n_words") / BUNDLE_WORDS).alias("bundles"))
+    dealt = salted_join(pairs, sizes, KEY, row_count=pair_count).withColumn("bundle", salt("bundles", "item"))
+    bundles = salted_join(dealt, items, "item", row_count=pair_count).groupBy(*KEY, "bundle").agg(
+        F.collect_list(F.struct("item_id", "text")).alias("items")
+    )
+    suspects, _ = split_by_keys(texts, pairs, pair_count)
+    copies = suspects.dropDuplicates(KEY).join(sizes, KEY).select(*KEY, "text", every_salt("bundles").alias("bundle"))
+    return copies.join(bundles, [*KEY, "bundle"])
+
+
 def _word_rows(texts: pa.Array) -> list[np.ndarray]:
     words = Words(texts)
     return np.split(words.hashes(), words.bounds[1:-1])
@@ -111,7 +127,7 @@ def _seeds(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _candidate_pairs(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """The pairs of ``KEY`` and ``item`` that may be leaks, since a tile covers no more than its seeds do."""
+    """The ``KEY``, ``item`` and its ``n_words`` of the pairs that may be leaks: tiles cover no more than seeds do."""
     known, known_count = materialize_counted(_item_seeds(items, rule), "item-seeds")
     bits = min(max(known_count, 1) * FILTER_BITS_PER_SEED, MAX_FILTER_BITS).bit_length() - 1
     seed_filter = texts.sparkSession.sparkContext.broadcast(_bitmap(known, bits))
@@ -130,9 +146,9 @@ def _candidate_pairs(texts: DataFrame, items: DataFrame, rule: LeakRule) -> Data
     if not fits_broadcast(known_count):
         # A salted join reads this side twice.
         found = materialize(found, "document-seeds")
-    reach = F.expr(f"(sum(places) * {rule.min_tile} + max(unjoined_words)) / max(n_words)")
-    shared = lookup_join(found, known, known_count, "seed").groupBy(*KEY, "item").agg(reach.alias("reach"))
-    return shared.where(F.col("reach") >= rule.min_coverage).drop("reach")
+    reach = F.expr(f"(sum(places) * {rule.min_tile} + max(unjoined_words)) / n_words")
+    shared = lookup_join(found, known, known_count, "seed").groupBy(*KEY, "item", "n_words")
+    return shared.agg(reach.alias("reach")).where(F.col("reach") >= rule.min_coverage).drop("reach")
 
 
 def _item_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.arrays import bounds_of
+from tallyhouse.llm.arrays import bounds_of, row_numbers
 from tallyhouse.llm.hashing import DEFAULT_BASE, PrefixHashes
 
 
@@ -54,3 +54,38 @@ def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_length: int, base: int =
                     in_item.is_marked[here] = in_doc.is_marked[there] = True
                     tiles.append(Tile(int(start), int(doc_start), length))
     return tiles
+
+
+class SeededDocument:
+    """A document indexed by its seeds, the windows of ``min_length`` tokens.
+
+    Every tile lies under seeds that the item has too. Only those stretches are tiled, so an item costs what it shares
+    with the document, however long that is.
+    """
+
+    def __init__(self, tokens: np.ndarray, min_length: int, base: int = DEFAULT_BASE):
+        self._tokens, self._min_length, self._base = tokens, min_length, base
+        seeds = self._seeds_of(tokens)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """The ``greedy_tiles`` of ``item`` and the whole document."""
+        places = self._under_shared_seeds(item)
+        # A token that the item lacks keeps tiles from reaching over a gap.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        barrier = np.setdiff1d(np.arange(len(item) + 1, dtype=item.dtype), item)[0]
+        excerpt, origins = np.insert(self._tokens[places], gaps, barrier), np.insert(places, gaps, -1)
+        tiles = greedy_tiles(item, excerpt, self._min_length, self._base)
+        return [tile._replace(doc_start=int(origins[tile.doc_start])) for tile in tiles]
+
+    def _seeds_of(self, tokens: np.ndarray) -> np.ndarray:
+        return PrefixHashes(tokens, self._base).of_windows(self._min_length)
+
+    def _under_shared_seeds(self, item: np.ndarray) -> np.ndarray:
+        seeds = np.unique(self._seeds_of(item))
+        firsts, ends = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        bounds = bounds_of(ends - firsts)
+        seed = row_numbers(bounds)
+        starts = self._starts[firsts[seed] + np.arange(len(seed)) - bounds[seed]]
+        return np.unique(starts[:, None] + np.arange(self._min_length))

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import LeakRule, drop_leaks, find_leaks
 from tallyhouse.llm.hashing import DEFAULT_BASE
-from tallyhouse.llm.tiling import greedy_tiles
+from tallyhouse.llm.tiling import SeededDocument, greedy_tiles
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, in_order, odd_documents, prose, with_clashing_columns
@@ -44,6 +45,29 @@ def test_tiles_are_the_greedy_ones_even_if_hashes_collide(item, doc, min_length,
     assert tiles == slow_tiles(item, doc, min_length)
 
 
+@given(TOKENS, st.lists(st.integers(0, 4), max_size=60), st.integers(1, 4), st.sampled_from([DEFAULT_BASE, 1]))
+def test_tiling_only_under_shared_seeds_gives_the_same_tiles(item, doc, min_length, base):
+    seeded = SeededDocument(np.array(doc, np.uint64), min_length, base)
+    assert seeded.tiles(np.array(item, np.uint64)) == slow_tiles(item, doc, min_length)
+
+
+def test_a_page_with_the_whole_benchmark_meets_its_items_in_a_few_even_bundles(spark, as_if_large, monkeypatch):
+    items = [(number, prose(number, 50)) for number in range(2_000)]
+    rows = [(1, " ".join(text for _, text in items)), (2, items[7][1]), (3, prose(-9_999, 50))]
+    bundle_up, bundle_sizes = decontamination._bundles, []
+
+    def noting_sizes(*arguments):
+        bundles = bundle_up(*arguments)
+        bundle_sizes.extend(size for size, in rows_of(bundles.where("key_id = 1").selectExpr("size(items) AS size")))
+        return bundles
+
+    monkeypatch.setattr(decontamination, "BUNDLE_WORDS", 25_000)
+    monkeypatch.setattr(decontamination, "_bundles", noting_sizes)
+    found = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "n_items", "item_id") == [(1, 2_000, 0), (2, 1, 7), (3, 0, None)]
+    assert len(bundle_sizes) == 4 and sum(bundle_sizes) == 2_000 and max(bundle_sizes) < 600
+
+
 def test_reordered_and_restyled_passages_are_caught_but_fragments_are_not(spark):
     words = [f"word{number}" for number in range(20)]
     reordered = " filler ".join(" ".join(words[start : start + 5]) for start in (15, 5, 10, 0))
