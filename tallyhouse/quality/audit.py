@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.codes import UNKNOWN
+from tallyhouse.functions.hashing import fingerprint
 from tallyhouse.functions.times import year_and_month
 from tallyhouse.operators.sets import union_all
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import keep_keys, lookup_join
 from tallyhouse.plans import silver
 from tallyhouse.scope import DEFAULT_SCOPE, Scope
 from tallyhouse.sources.datasets import LOAD_NO, SOURCE_YEAR, Dataset
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
-from tallyhouse.storage.scratch import materialize_counted
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
 KEPT = "kept"
 
@@ -41,6 +42,20 @@ def _contests(rows: DataFrame, dataset: Dataset, scope: Scope) -> DataFrame:
     )
 
 
+def _contests_without_bodies(rows: DataFrame, dataset: Dataset, scope: Scope) -> DataFrame:
+    """``_contests``, comparing the body and the columns after it only for the ids where they break a tie."""
+    if "body" not in dataset.columns:
+        return _contests(rows, dataset, scope)
+    first_text = dataset.columns.index("body")
+    leading, texts = dataset.columns[:first_text], dataset.columns[first_text:]
+    short = materialize(rows.select(*leading, fingerprint(*texts).alias("_texts"), SOURCE_YEAR, "_place"), "short-rows")
+    alike = short.groupBy("id", fingerprint(*leading, SOURCE_YEAR).alias("_leading"))
+    tied = alike.agg((F.min("_texts") != F.max("_texts")).alias("_differ")).where("_differ").select("id").distinct()
+    tied, tied_count = materialize_counted(tied, "ties")
+    settled = lookup_join(_contests(short, dataset, scope), tied, tied_count, "id", "left_anti")
+    return settled.union(_contests(keep_keys(rows, tied, tied_count), dataset, scope)) if tied_count else settled
+
+
 def row_fates(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every row of ``raw`` with its ``fate`` in Silver's cleaning, its ``source_file`` and its ``source_row``.
 
@@ -51,7 +66,8 @@ def row_fates(raw: DataFrame, dataset: Dataset, scope: Scope = DEFAULT_SCOPE) ->
     place = F.shiftright(F.xxhash64(file), 1) + row
     columns = dataset.schema.names
     rows = raw.select(*columns, place.alias("_place"), file.alias("source_file"), row.alias("source_row"))
-    contests, count = materialize_counted(_contests(rows.select(*columns, "_place"), dataset, scope), "contests")
+    contests = _contests_without_bodies(rows.select(*columns, "_place"), dataset, scope)
+    contests, count = materialize_counted(contests, "contests")
 
     fate = (
         _fate_on_arrival(dataset, scope)
