@@ -58,8 +58,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     leaks, _ = _leaks(docs, benchmark, rule)
     best_first = F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "tiles")
     per_doc = leaks.groupBy(*KEY).agg(F.count("*").alias("n_items"), F.min(best_first).alias("best"))
-    every_doc = docs.select(doc_id(), *row_key()).join(per_doc, KEY, "left")
-    return every_doc.select(
+    every_doc, doc_count = materialize_counted(docs.select(doc_id(), *row_key()), "document-keys")
+    return salted_join(every_doc, per_doc, KEY, "left", doc_count).select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),

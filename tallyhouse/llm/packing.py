@@ -6,6 +6,7 @@ each length, ``best_fit`` plans from these counts, and each piece finds its plac
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
 
     ``ids`` holds little-endian 32-bit integers. Every row ends with ``end_id``, so a null or empty text gives that
     one id, and a repeated row is packed again. Only documents over ``capacity`` are cut; their first piece takes the
-    remainder and the others are full.
+    remainder and the others are full. Where rows close to each other share an id, a further column ``origin`` holds
+    their partition, by which ``pack`` spreads a very frequent id over many tasks.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -45,18 +47,26 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
                     "start": end - length,
                     "length": length,
                     "ids": as_binaries(ids.astype(ID_TYPE, copy=False), bounds_of(length)),
+                    "origin": _origin_of_shared(batch["doc_id"]).take(doc),
                 }
             )
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
+    schema = "doc_id long, piece int, start long, length long, ids binary, origin int"
     with lean_scratch(docs.sparkSession):
         return materialize(map_batches(docs.select(doc_id(), whole_text()), cut, schema), "pieces")
 
 
+def _origin_of_shared(doc_ids: pa.Array) -> pa.Array:
+    """Null for an id that occurs once, so that the layout of distinct ids does not depend on the partitioning."""
+    _, number, uses = np.unique(doc_ids.fill_null(0).to_numpy(), return_inverse=True, return_counts=True)
+    return pa.array(np.full(len(doc_ids), TaskContext.get().partitionId(), np.int32), mask=uses[number] == 1)
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, by best-fit decreasing over all ``pieces``.
 
-    They need the columns ``doc_id``, ``piece`` and ``length``, and are read three times. Others are carried along.
+    They need the columns ``doc_id``, ``piece`` and ``length``, and are read three times. Others are carried along,
+    but for the optional ``origin`` of ``cut_documents``.
     """
     counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     steps = np.array(list(plan_placements(counts, capacity)), np.int64).reshape(-1, len(Placement._fields))
@@ -75,9 +85,9 @@ def _ranked_within_length(pieces: DataFrame, largest_count: int) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is dealt into stripes that are numbered apart."""
     partitions = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes = min(largest_count // PIECES_PER_STRIPE + 1, 4 * partitions)
-    striped = pieces.drop("sequence_id", "offset").select(
-        "length", F.pmod(F.xxhash64("doc_id", "piece"), stripes).alias("stripe"), F.struct("*").alias("row")
-    )
+    draw = F.xxhash64(*(name for name in ("doc_id", "piece", "origin") if name in pieces.columns))
+    row = F.struct("*").dropFields("sequence_id", "offset", "origin")
+    striped = pieces.select("length", F.pmod(draw, stripes).alias("stripe"), row.alias("row"))
     in_earlier_stripes = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
     bases = striped.groupBy("length", "stripe").count().select("length", "stripe", in_earlier_stripes.alias("base"))
     in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("row.doc_id", "row.piece"))

@@ -75,8 +75,10 @@ def write_tokens(
             )
             offset += len(ids)
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select(doc_id(), whole_text()).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Copies of a row differ in their origin, so a very frequent one can fill several ranges.
+    rows = docs.select(doc_id(), whole_text(), F.spark_partition_id().alias("origin"))
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     with lean_scratch(spark):
         map_batches(ordered, encode_shard, CHUNK_SCHEMA).write.options(**_CHUNK_FILE_OPTIONS).parquet(f"{path}/chunks")
         _index_of(_read_chunks(spark, path)).write.parquet(f"{path}/index")

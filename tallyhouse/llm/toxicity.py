@@ -152,12 +152,16 @@ def train_toxicity(
         unlabelled = _as_examples(pa.concat_arrays(lists), len(start) - 1)
         return np.append(learning.minimizer.fit(shared_examples.value, unlabelled, prior, start), 1) * unlabelled.count
 
-    examples = texts.select(F.xxhash64("doc_id", "text").alias("draw"), densities)
-    shards = examples.repartition(ceil(doc_count / DOCUMENTS_PER_SHARD), "draw").sortWithinPartitions("draw")
-    sums = sum_over_partitions(shards, fit_shard, len(start) + 1)
+    sums = sum_over_partitions(_in_shards(texts, densities, doc_count), fit_shard, len(start) + 1)
     return ToxicityModel(cues, sums[:-1] / sums[-1])
 
 
+def _in_shards(texts: DataFrame, features: Column, doc_count: int) -> DataFrame:
+    """The ``features`` of ``texts`` in random partitions that fit in memory. Copies of a row go by their origin."""
+    rows = texts.select(F.xxhash64("doc_id", "text").alias("draw"), F.spark_partition_id().alias("origin"), features)
+    return rows.repartition(ceil(doc_count / DOCUMENTS_PER_SHARD), "draw", "origin").sortWithinPartitions("draw")
+
+
 def _find_cues(
     positives: DataFrame, positive_count: int, texts: DataFrame, prior: float, learning: Learning
 ) -> tuple[TermSet, int]:
