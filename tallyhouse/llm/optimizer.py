@@ -20,3 +20,21 @@ class Adam:
         self._square += (1 - SQUARE_DECAY) * (gradient * gradient + 1e-16 - self._square)
         rate = self._rate * (1 - SQUARE_DECAY**self._steps) ** 0.5 / (1 - MEAN_DECAY**self._steps)
         self._weights -= rate * self._mean / np.sqrt(self._square)
+
+
+class RowRmsProp:
+    """Updates some rows of a large ``table`` in place, at no cost for the others.
+
+    A row's step is divided by the root of the running mean square of its own gradients.
+    """
+
+    def __init__(self, table: np.ndarray, rate: float):
+        self._table, self._rate = table, rate
+        self._square, self._mass = np.zeros((2, len(table)), table.dtype)
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """``rows`` are distinct, and ``gradient`` has a row for each of them."""
+        mean_square = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+        self._square[rows] = square = SQUARE_DECAY * self._square[rows] + mean_square + 1e-16
+        self._mass[rows] = mass = SQUARE_DECAY * self._mass[rows] + 1
+        self._table[rows] = self._table.take(rows, axis=0) - gradient * (self._rate * np.sqrt(mass / square))[:, None]

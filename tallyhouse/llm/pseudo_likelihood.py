@@ -2,44 +2,41 @@
 
 Each word is masked in turn and predicted from both sides, and the log-probabilities are summed. The network is
 trained on the corpus itself: in each pass every partition trains a copy on its own documents, and Spark averages
-the copies.
+the copies. The vocabulary, and with it the network, grows with the corpus.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_binaries, row_numbers, text_bytes
+from tallyhouse.llm.arrays import as_binaries, as_lists, row_numbers, text_bytes
 from tallyhouse.llm.documents import doc_id, whole_text
-from tallyhouse.llm.execution import (
-    Batches,
-    apply_to_texts,
-    lean_scratch,
-    map_batches,
-    sum_over_partitions,
-    text_slices,
-)
+from tallyhouse.llm.execution import Batches, apply_to_texts, lean_scratch, map_batches, text_slices
 from tallyhouse.llm.hashing import HashIndex
-from tallyhouse.llm.optimizer import Adam
-from tallyhouse.llm.window_network import WindowNetwork
+from tallyhouse.llm.optimizer import Adam, RowRmsProp
+from tallyhouse.llm.window_network import UNSEEN_COUNT, WindowNetwork
 from tallyhouse.llm.words import Words
-from tallyhouse.storage.scratch import materialize, materialize_with
+from tallyhouse.storage.scratch import materialize
 
-TOKEN_TYPE = np.dtype("<u2")
 SHARED_TOKEN_SHARE = 1 / 8
-# Only a word with this share of the corpus may get a token of its own, which bounds how many have to be ranked.
-MIN_WORD_SHARE = 1e-6
+# Averaging copies that have each seen few words learns less than one copy that has seen them all.
+WORDS_PER_COPY = 1_000_000
+WEIGHT_BLOCK = 1 << 14
 
 
 @dataclass(frozen=True)
 class Training:
     """Each of the ``passes`` reads all documents and masks a new ``mask_share`` of their words. In a small corpus the
     share is raised to reach ``min_masked`` words.
+
+    Every word that occurs ``min_count`` times or more gets a token of its own.
     """
 
     passes: int = 3
@@ -48,73 +45,106 @@ class Training:
     batch_size: int = 2_048
     rate: float = 0.02
     seed: int = 0
+    min_count: int = 5
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``frequent`` words have tokens of their own, and the others share the remaining tokens by their hash.
-
-    A shared token's probability is divided among its ``words_per_token``, so every word of the corpus has one.
-    """
+    """The ``frequent`` words have tokens of their own, and the rare ones share the remaining tokens by their hash."""
 
     frequent: HashIndex
-    words_per_token: np.ndarray
     token_counts: np.ndarray
 
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        hashes = words.hashes()
+    def tokens(self, hashes: np.ndarray) -> np.ndarray:
         tokens = self.frequent.find(hashes)
         rare = np.flatnonzero(tokens < 0)
         tokens[rare] = len(self.frequent) + hashes[rare].view(np.int64) % (len(self.token_counts) - len(self.frequent))
-        return tokens.astype(TOKEN_TYPE), words.bounds
+        return tokens.astype(_token_type(len(self.token_counts)))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = Words(texts)
+        return as_binaries(self.tokens(words.hashes()), words.bounds)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """A shared token's probability is divided among its ``rare_words`` by their counts, which stay in a table."""
+
     vocabulary: Vocabulary
+    rare_words: DataFrame
     network: WindowNetwork
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, from all its words.
 
-        A text without words, null or empty, has the log-likelihood 0 and a null perplexity.
+        A text without words, null or empty, has the log-likelihood 0 and a null perplexity. A word that the training
+        corpus lacks counts as seen ``UNSEEN_COUNT`` times. The network runs at once, into a scratch table.
         """
-        scores = apply_to_texts(self._sums, "n_tokens long, log_likelihood double", F.col("text"))
-        summed = docs.select(doc_id(), scores.alias("scores")).select("doc_id", "scores.*")
+        model = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.weights))
+        score_tokens = partial(_score_tokens, self.network, model)
+        scores = apply_to_texts(score_tokens, "n_tokens long, of_tokens double, rare array<long>", F.col("text"))
+        rows = docs.select(F.monotonically_increasing_id().alias("row"), doc_id(), scores.alias("scores"))
+        with lean_scratch(docs.sparkSession):
+            rows = materialize(rows.select("row", "doc_id", "scores.*"), "token-scores")
+
+        uses = rows.select("row", F.explode("rare").alias("word")).join(self.rare_words, "word", "left")
+        counted = uses.groupBy("row").agg(F.sum(F.log(F.coalesce("count", F.lit(UNSEEN_COUNT)))).alias("of_counts"))
+        log_likelihood = (F.col("of_tokens") + F.zeroifnull("of_counts")).alias("log_likelihood")
+        summed = rows.join(counted, "row", "left").select("doc_id", "n_tokens", log_likelihood)
         return summed.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
-    def _sums(self, texts: pa.Array) -> pa.Array:
-        tokens, bounds = self.vocabulary.tokens(texts)
-        of_tokens = self.network.log_probabilities(self.weights, self.network.windows(tokens, bounds))
-        of_words = of_tokens - np.log(self.vocabulary.words_per_token)[tokens]
-        sums = np.bincount(row_numbers(bounds), of_words, len(texts)).astype(np.float64)
-        return pa.record_batch({"n_tokens": np.diff(bounds), "log_likelihood": sums}).to_struct_array()
+
+def _score_tokens(network: WindowNetwork, model: Broadcast, texts: pa.Array) -> pa.Array:
+    """Each text's ``rare`` words, and its log-likelihood but for the logarithms of their counts."""
+    (vocabulary, weights), words = model.value, Words(texts)
+    hashes, bounds = words.hashes(), words.bounds
+    tokens = vocabulary.tokens(hashes)
+    scores = network.log_probabilities(weights, network.windows(tokens, bounds)).astype(np.float64)
+    rare = np.flatnonzero(tokens >= len(vocabulary.frequent))
+    scores[rare] -= np.log(vocabulary.token_counts[tokens[rare]] + UNSEEN_COUNT)
+    columns = {
+        "n_tokens": np.diff(bounds),
+        "of_tokens": np.bincount(row_numbers(bounds), scores, len(texts)).astype(np.float64),
+        "rare": as_lists(hashes[rare].view(np.int64), np.searchsorted(rare, bounds)),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _token_type(token_count: int) -> np.dtype:
+    return np.min_scalar_type(token_count - 1).newbyteorder("<")
 
 
 def train_masked_model(
     docs: DataFrame, network: WindowNetwork = WindowNetwork(), training: Training = Training()
 ) -> MaskedModel:
-    """Count the words of all ``docs`` and train on them. Without any words, all tokens are equally likely."""
-    if network.token_count > np.iinfo(TOKEN_TYPE).max:
-        raise ValueError("the network has more tokens than 16 bits can number")
-    texts = docs.select(whole_text())
-    with lean_scratch(docs.sparkSession):
-        vocabulary = _count_vocabulary(texts, network.token_count)
-        as_tokens = apply_to_texts(lambda rows: as_binaries(*vocabulary.tokens(rows)), "binary", F.col("text"))
+    """Count the words of all ``docs``, grow the ``network`` to hold them, and train it on them.
+
+    Without any words, all tokens are equally likely.
+    """
+    spark, texts = docs.sparkSession, docs.select(whole_text())
+    with lean_scratch(spark):
+        counts, is_frequent = _count_words(texts), F.col("count") >= training.min_count
+        frequent, rare = counts.where(is_frequent).toArrow(), counts.where(~is_frequent)
+        network = network.grown_to(ceil(frequent.num_rows / (1 - SHARED_TOKEN_SHARE)))
+        vocabulary = _vocabulary(frequent, rare, network.token_count)
+        as_tokens = apply_to_texts(vocabulary.encode, "binary", F.col("text"))
         encoded = materialize(texts.select(as_tokens.alias("text")), "encoded-texts")
 
-    weights = network.initial_weights(vocabulary.token_counts, training.seed)
-    mask_share = max(training.mask_share, training.min_masked / max(vocabulary.token_counts.sum(), 1))
-    for number in range(training.passes if vocabulary.token_counts.any() else 0):
-        train_copy = partial(_train_copy, network, weights, training, mask_share, number)
-        sums = sum_over_partitions(encoded, train_copy, len(weights) + 1)
-        weights = weights + (sums[:-1] / max(sums[-1], 1)).astype(weights.dtype)
-    return MaskedModel(vocabulary, network, weights)
+        weights = network.initial_weights(vocabulary.token_counts, training.seed)
+        mask_share = max(training.mask_share, training.min_masked / max(vocabulary.token_counts.sum(), 1))
+        # Each copy sends all its weights, so there are no more of them than can run at once.
+        copies = min(ceil(vocabulary.token_counts.sum() / WORDS_PER_COPY), spark.sparkContext.defaultParallelism)
+        for number in range(training.passes if copies else 0):
+            start = spark.sparkContext.broadcast(weights)
+            train_copy = partial(_train_copy, network, start, training, mask_share, number)
+            changes = map_batches(encoded.coalesce(copies), train_copy, "first long, masked long, change binary")
+            _add_mean_change(weights, changes)
+            start.destroy()
+    return MaskedModel(vocabulary, rare, network, weights)
 
 
-def _count_vocabulary(texts: DataFrame, token_count: int) -> Vocabulary:
+def _count_words(texts: DataFrame) -> DataFrame:
     def count_words(batches: Batches) -> Batches:
         for batch in text_slices(batches, 16 << 20):
             hashes = np.concatenate([Words(rows["text"]).hashes() for rows in text_slices([batch])])
@@ -122,33 +152,59 @@ def _count_vocabulary(texts: DataFrame, token_count: int) -> Vocabulary:
             yield pa.record_batch({"word": words, "count": counts})
 
     counts = map_batches(texts, count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counts, total = materialize_with(counts, "word-counts", F.zeroifnull(F.sum("count")))
-    ranked = counts.where(F.col("count") >= MIN_WORD_SHARE * total).orderBy(F.desc("count"), "word")
-    frequent = ranked.limit(int(token_count * (1 - SHARED_TOKEN_SHARE))).toArrow()
-
-    own = frequent.num_rows
-    rare = counts.join(F.broadcast(texts.sparkSession.createDataFrame(frequent)), "word", "left_anti")
-    shared = rare.groupBy(own + F.pmod("word", token_count - own)).agg(F.count("*"), F.sum("count"))
-    words_per_token, token_counts = np.ones(token_count), np.zeros(token_count)
+    return materialize(counts, "word-counts")
+
+
+def _vocabulary(frequent: pa.Table, rare: DataFrame, token_count: int) -> Vocabulary:
+    frequent, own = frequent.sort_by([("count", "descending"), ("word", "ascending")]), frequent.num_rows
+    shared_token = (own + F.pmod("word", token_count - own)).alias("token")
+    shared = rare.groupBy(shared_token).agg(F.sum("count").alias("count")).toArrow()
+    token_counts = np.zeros(token_count)
     token_counts[:own] = frequent["count"]
-    for token, words, occurrences in shared.collect():
-        words_per_token[token], token_counts[token] = words, occurrences
-    return Vocabulary(HashIndex(frequent["word"].to_numpy().view(np.uint64)), words_per_token, token_counts)
+    token_counts[shared["token"].to_numpy()] = shared["count"]
+    return Vocabulary(HashIndex(frequent["word"].to_numpy().view(np.uint64)), token_counts)
 
 
 def _train_copy(
-    network: WindowNetwork, start: np.ndarray, training: Training, mask_share: float, number: int, batches: Batches
-) -> np.ndarray:
-    """Train on one partition. Returns the change of the weights times the masked words, and then their number."""
+    network: WindowNetwork, start: Broadcast, training: Training, mask_share: float, number: int, batches: Batches
+) -> Batches:
+    """Train on one partition. Gives the ``change`` of each block of weights, and the number of ``masked`` words."""
     random = np.random.default_rng([training.seed, number, TaskContext.get().partitionId()])
-    weights, masked = start.copy(), 0
-    optimizer = Adam(weights, training.rate / (1 + number))
+    weights, masked, rate = start.value.copy(), 0, training.rate / (1 + number)
+    layers = network.layers(weights)
+    dense = {name: Adam(getattr(layers, name), rate) for name in ("to_hidden", "to_digit")}
+    sparse = {name: RowRmsProp(layer, rate) for name, layer in layers._asdict().items() if name not in dense}
     for batch in text_slices(batches, 2 << 20):
         data, byte_bounds = text_bytes(batch["text"])
-        tokens = data.view(TOKEN_TYPE)
+        tokens = data.view(_token_type(network.token_count))
+        bounds = byte_bounds // tokens.itemsize
         targets = random.permutation(np.flatnonzero(random.random(len(tokens), np.float32) < mask_share))
-        windows = network.windows(tokens, byte_bounds // TOKEN_TYPE.itemsize, targets)
+        windows = network.windows(tokens, bounds, targets)
         for first in range(0, len(windows), training.batch_size):
-            optimizer.step(network.gradient(weights, windows[first : first + training.batch_size]))
+            rows, slopes = network.sparse_gradient(layers, windows[first : first + training.batch_size])
+            for name, optimizer in dense.items():
+                optimizer.step(getattr(slopes, name))
+            for name, optimizer in sparse.items():
+                optimizer.step(getattr(rows, name), getattr(slopes, name))
         masked += len(windows)
-    return np.append((weights - start).astype(np.float64), 1) * masked
+    weights -= start.value
+    for first in range(0, len(weights) if masked else 0, WEIGHT_BLOCK):
+        change = weights[first : first + WEIGHT_BLOCK].tobytes()
+        yield pa.record_batch({"first": [first], "masked": [masked], "change": [change]})
+
+
+def _add_mean_change(weights: np.ndarray, changes: DataFrame) -> None:
+    """Move the ``weights`` by the mean of the copies' changes, weighted by their masked words, block by block."""
+
+    def average(batches: Batches) -> Batches:
+        sums, totals = defaultdict(float), defaultdict(int)
+        for batch in batches:
+            for first, masked, change in zip(*batch.to_pydict().values()):
+                sums[first] += masked * np.frombuffer(change, np.float32)
+                totals[first] += masked
+        for first, total in totals.items():
+            yield pa.record_batch({"first": [first], "change": [(sums[first] / total).tobytes()]})
+
+    means = map_batches(changes.repartition("first"), average, "first long, change binary").toArrow()
+    for first, change in zip(means["first"].to_pylist(), means["change"]):
+        weights[first : first + WEIGHT_BLOCK] += np.frombuffer(change.as_buffer(), np.float32)

@@ -1,11 +1,13 @@
 """A small network that predicts a token from the tokens on both sides of it.
 
 The neighbours' embeddings are joined and fed to one hidden layer. A softmax over all tokens would cost far more than
-the rest, so the tokens are laid out in a square table (Li et al., 2016): one softmax picks the row, and a second,
-which is told the row, picks the column. Their product is a normalized distribution over all tokens.
+the rest, so the tokens are laid out in a table (Li et al., 2016): one softmax picks the row, and a second, which is
+told the row, picks the column. A large vocabulary gets a table of more dimensions, with a softmax for each, so a
+prediction's cost grows only with the logarithm of its size. Their product is a normalized distribution over all tokens.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 from math import prod
 from typing import NamedTuple
 
@@ -13,28 +15,31 @@ import numpy as np
 
 from tallyhouse.llm.arrays import row_numbers
 
+# What has never been seen counts as this many occurrences.
+UNSEEN_COUNT = 0.1
+
 
 class Layers(NamedTuple):
+    """A token's digits are its coordinates in the table, and a prefix is a choice of the first few of them."""
+
     embeddings: np.ndarray
     to_hidden: np.ndarray
-    to_row: np.ndarray
-    row_bias: np.ndarray
-    row_to_hidden: np.ndarray
-    to_column: np.ndarray
-    column_bias: np.ndarray
+    to_digit: np.ndarray
+    prefix_to_hidden: np.ndarray
+    digit_bias: np.ndarray
 
 
 class _Activations(NamedTuple):
     joined: np.ndarray
-    row_state: np.ndarray
-    row_logits: np.ndarray
-    column_state: np.ndarray
-    column_logits: np.ndarray
+    prefixes: np.ndarray
+    digits: np.ndarray
+    states: np.ndarray
+    logits: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The shape of a network for ``side`` squared tokens that sees ``reach`` tokens to the left and to the right.
+    """The shape of a network for ``side ** depth`` tokens that sees ``reach`` tokens to the left and to the right.
 
     Its weights are one flat vector. A batch of windows has a row for each predicted token: the token, then its
     neighbours.
@@ -44,21 +49,28 @@ class WindowNetwork:
     reach: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
+    depth: int = 2
 
     @property
     def token_count(self) -> int:
-        return self.side**2
+        return self.side**self.depth
+
+    def grown_to(self, token_count: int) -> "WindowNetwork":
+        """This network if it has so many tokens, or else the shallowest and then narrowest with no wider softmax."""
+        if token_count <= self.token_count:
+            return self
+        depth = next(depth for depth in count(self.depth) if max(self.side, 2) ** depth >= token_count)
+        return replace(self, depth=depth, side=next(side for side in count(2) if side**depth >= token_count))
 
     @property
     def _shapes(self) -> Layers:
+        prefix_count = sum(self.side**length for length in range(self.depth))
         return Layers(
             embeddings=(self.token_count + 1, self.embedding_size),
             to_hidden=(2 * self.reach * self.embedding_size, self.hidden_size),
-            to_row=(self.hidden_size, self.side),
-            row_bias=(self.side,),
-            row_to_hidden=(self.side, self.hidden_size),
-            to_column=(self.hidden_size, self.side),
-            column_bias=(self.side, self.side),
+            to_digit=(self.depth, self.hidden_size, self.side),
+            prefix_to_hidden=(prefix_count, self.hidden_size),
+            digit_bias=(prefix_count, self.side),
         )
 
     def layers(self, weights: np.ndarray) -> Layers:
@@ -70,11 +82,13 @@ class WindowNetwork:
         random = np.random.default_rng(seed)
         weights = np.zeros(sum(map(prod, self._shapes)), np.float32)
         layers = self.layers(weights)
-        layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
+        random.standard_normal(dtype=np.float32, out=layers.embeddings)
+        layers.embeddings[:] *= 0.1
         layers.to_hidden[:] = random.normal(0, len(layers.to_hidden) ** -0.5, layers.to_hidden.shape)
-        layers.row_to_hidden[:] = random.normal(0, 1, layers.row_to_hidden.shape)
-        table = token_counts.reshape(self.side, self.side) + 0.1
-        layers.row_bias[:], layers.column_bias[:] = np.log(table.sum(axis=1)), np.log(table)
+        layers.prefix_to_hidden[1:] = random.normal(0, 1, layers.prefix_to_hidden[1:].shape)
+        smoothed = token_counts + UNSEEN_COUNT
+        tables = [smoothed.reshape(self.side**length, self.side, -1).sum(axis=2) for length in range(self.depth)]
+        layers.digit_bias[:] = np.log(np.concatenate(tables))
         return weights
 
     def windows(self, tokens: np.ndarray, bounds: np.ndarray, targets: np.ndarray | slice = slice(None)) -> np.ndarray:
@@ -85,53 +99,73 @@ class WindowNetwork:
         return padded[places[targets, None] + [0, *range(-self.reach, 0), *range(1, self.reach + 1)]]
 
     def _forward(self, layers: Layers, windows: np.ndarray) -> _Activations:
-        rows = windows[:, 0] // self.side
+        """``prefixes``, ``digits`` and ``logits`` have a row for each window's first digit, then for each second."""
+        sizes = self.side ** np.arange(self.depth)[:, None]
+        prefixes, digits = np.divmod(windows[:, 0] // sizes[::-1], self.side)
+        prefixes += sizes.cumsum(axis=0) - sizes
         joined = layers.embeddings.take(windows[:, 1:], axis=0).reshape(len(windows), len(layers.to_hidden))
-        hidden = joined @ layers.to_hidden
-        row_state, column_state = np.tanh(hidden), np.tanh(hidden + layers.row_to_hidden.take(rows, axis=0))
-        row_logits, column_logits = row_state @ layers.to_row, column_state @ layers.to_column
-        row_logits += layers.row_bias
-        column_logits += layers.column_bias.take(rows, axis=0)
-        return _Activations(joined, row_state, row_logits, column_state, column_logits)
+        states = layers.prefix_to_hidden.take(prefixes, axis=0)
+        states += joined @ layers.to_hidden
+        logits = np.tanh(states, out=states) @ layers.to_digit
+        logits += layers.digit_bias.take(prefixes, axis=0)
+        return _Activations(joined, prefixes.ravel(), digits.ravel(), states, logits.reshape(-1, self.side))
 
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, batch_size: int = 1_024) -> np.ndarray:
         """The natural logarithm of each predicted token's probability, given its neighbours."""
         layers, results = self.layers(weights), []
         for batch in np.split(windows, range(batch_size, len(windows), batch_size)):
-            rows, columns = np.divmod(batch[:, 0], self.side)
             seen = self._forward(layers, batch)
-            results.append(_log_softmax_at(seen.row_logits, rows) + _log_softmax_at(seen.column_logits, columns))
+            results.append(_log_softmax_at(seen.logits, seen.digits).reshape(self.depth, -1).sum(axis=0))
         return np.concatenate(results)
 
-    def gradient(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The gradient of the windows' mean negative log-probability."""
-        layers = self.layers(weights)
-        rows, columns = np.divmod(windows[:, 0], self.side)
+    def sparse_gradient(self, layers: Layers, windows: np.ndarray) -> tuple[Layers, Layers]:
+        """The rows of each layer that the windows use, and the ``gradient`` in those rows. Elsewhere it is zero."""
         seen = self._forward(layers, windows)
-        row_error, column_error = _softmax_error(seen.row_logits, rows), _softmax_error(seen.column_logits, columns)
-        through_column = column_error @ layers.to_column.T * (1 - seen.column_state**2)
-        hidden_error = row_error @ layers.to_row.T * (1 - seen.row_state**2) + through_column
-        by_row = np.eye(self.side, dtype=weights.dtype)[rows].T
-        cells = windows[:, 1:, None] * self.embedding_size + np.arange(self.embedding_size)
+        errors = _softmax_error(seen.logits, seen.digits, 1 / len(windows)).reshape(self.depth, -1, self.side)
+        state_errors = errors @ layers.to_digit.mT
+        state_errors *= 1 - seen.states**2
+        hidden_error = state_errors.sum(axis=0)
+        tokens, token_places = np.unique(windows[:, 1:].ravel(), return_inverse=True)
+        prefixes, prefix_places = np.unique(seen.prefixes, return_inverse=True)
         slopes = Layers(
-            embeddings=np.bincount(cells.ravel(), (hidden_error @ layers.to_hidden.T).ravel(), layers.embeddings.size),
+            embeddings=_sums_by(token_places, hidden_error @ layers.to_hidden.T),
             to_hidden=seen.joined.T @ hidden_error,
-            to_row=seen.row_state.T @ row_error,
-            row_bias=row_error.sum(axis=0),
-            row_to_hidden=by_row @ through_column,
-            to_column=seen.column_state.T @ column_error,
-            column_bias=by_row @ column_error,
+            to_digit=seen.states.mT @ errors,
+            prefix_to_hidden=_sums_by(prefix_places, state_errors),
+            digit_bias=_sums_by(prefix_places, errors),
         )
-        return np.concatenate([slope.ravel() for slope in slopes], dtype=weights.dtype)
+        return Layers(tokens, np.arange(len(layers.to_hidden)), np.arange(self.depth), prefixes, prefixes), slopes
+
+    def gradient(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """The gradient of the windows' mean negative log-probability."""
+        gradient = np.zeros_like(weights)
+        for layer, rows, slopes in zip(self.layers(gradient), *self.sparse_gradient(self.layers(weights), windows)):
+            layer[rows] = slopes
+        return gradient
+
+
+def _sums_by(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the ``rows`` of each group, given each row's group as a number from 0."""
+    width = rows.size // len(groups)
+    cells = np.arange((groups.max() + 1) * width).reshape(-1, width)
+    sums = np.zeros(cells.shape, rows.dtype)
+    np.add.at(sums.ravel(), cells.take(groups, axis=0).ravel(), rows.ravel())
+    return sums
+
+
+def _subtract_largest(logits: np.ndarray) -> None:
+    # On short rows, finding the place of the maximum is much faster than ``max``.
+    logits -= logits[np.arange(len(logits)), logits.argmax(axis=1), None]
 
 
 def _log_softmax_at(logits: np.ndarray, choices: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
+    _subtract_largest(logits)
     return logits[np.arange(len(choices)), choices] - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
 
 
-def _softmax_error(logits: np.ndarray, choices: np.ndarray) -> np.ndarray:
-    shares = np.exp(logits - logits.max(axis=1, keepdims=True))
-    shares /= shares.sum(axis=1, keepdims=True)
-    shares[np.arange(len(choices)), choices] -= 1
-    return shares / len(choices)
+def _softmax_error(logits: np.ndarray, choices: np.ndarray, scale: float) -> np.ndarray:
+    _subtract_largest(logits)
+    shares = np.exp(logits, out=logits)
+    shares *= scale / np.einsum("ij->i", shares)[:, None]
+    shares[np.arange(len(choices)), choices] -= scale
+    return shares

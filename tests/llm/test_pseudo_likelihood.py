@@ -4,10 +4,12 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.pseudo_likelihood import Training, train_masked_model
 from tallyhouse.llm.window_network import WindowNetwork
+from tallyhouse.llm.words import Words
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, odd_documents
 
@@ -69,3 +71,38 @@ def test_a_model_of_no_documents_finds_all_tokens_equally_likely(spark, no_docs)
     model = train_masked_model(no_docs, SMALL)
     assert model.score(no_docs).collect() == []
     assert model.score(documents(spark, [(1, "any words")])).first().pseudo_perplexity == pytest.approx(16)
+
+
+def test_a_grown_network_stays_normalized_and_has_the_right_gradient():
+    network, random = SMALL.grown_to(20), np.random.default_rng(3)
+    assert (network.side, network.depth) == (3, 3)
+    counts = random.integers(1, 50, 27)
+    start = network.initial_weights(counts, 0)
+    weights = random.normal(size=len(start))
+    windows = np.array([[token, 3, 27, 7, 2] for token in range(27)])
+    frequencies = (counts + 0.1) / (counts + 0.1).sum()
+    assert np.exp(network.log_probabilities(start, windows)) == pytest.approx(frequencies, rel=1e-4)
+    assert np.exp(network.log_probabilities(weights, windows)).sum() == pytest.approx(1)
+
+    def loss(step):
+        return -network.log_probabilities(weights + step, windows).mean()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert network.gradient(weights, windows) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_every_frequent_word_has_its_own_token_even_beyond_16_bits(spark):
+    text = " ".join(f"word{number}" for number in range(70_000))
+    model = train_masked_model(documents(spark, [(number, text) for number in range(5)]))
+    assert len(model.vocabulary.frequent) == 70_000
+    assert len(set(model.vocabulary.tokens(Words(pa.array([text])).hashes()))) == 70_000
+
+
+def test_rare_words_divide_their_token_by_their_counts(spark):
+    frequent = [f"word{number}" for number in range(3)]
+    corpus = documents(spark, [(1, " ".join(frequent * 5 + ["once"] + ["twice"] * 2 + ["often"] * 4))])
+    model = train_masked_model(corpus, WindowNetwork(side=2))
+    probes = documents(spark, list(enumerate(["never", "once", "twice", "often", *frequent])))
+    chances = np.exp([total for _, _, total, _ in rows_of(model.score(probes))])
+    assert chances[:4] / chances[1] == pytest.approx([0.1, 1, 2, 4], rel=1e-4)
+    assert chances.sum() == pytest.approx(1, rel=1e-4)
