@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import as_binaries, as_lists, row_numbers, text_bytes
 from tallyhouse.llm.documents import doc_id, whole_text
 from tallyhouse.llm.execution import Batches, apply_to_texts, lean_scratch, map_batches, text_slices
-from tallyhouse.llm.hashing import HashIndex
+from tallyhouse.llm.hashing import HashIndex, scramble
 from tallyhouse.llm.optimizer import Adam, RowRmsProp
 from tallyhouse.llm.window_network import UNSEEN_COUNT, WindowNetwork
 from tallyhouse.llm.words import Words
@@ -33,15 +33,12 @@ WEIGHT_BLOCK = 1 << 14
 
 @dataclass(frozen=True)
 class Training:
-    """Each of the ``passes`` reads all documents and masks a new ``mask_share`` of their words. In a small corpus the
-    share is raised to reach ``min_masked`` words.
+    """The words of all documents are dealt among the ``passes``, so that each is masked and learned exactly once.
 
     Every word that occurs ``min_count`` times or more gets a token of its own.
     """
 
     passes: int = 3
-    mask_share: float = 0.05
-    min_masked: int = 100_000
     batch_size: int = 2_048
     rate: float = 0.02
     seed: int = 0
@@ -132,12 +129,11 @@ def train_masked_model(
         encoded = materialize(texts.select(as_tokens.alias("text")), "encoded-texts")
 
         weights = network.initial_weights(vocabulary.token_counts, training.seed)
-        mask_share = max(training.mask_share, training.min_masked / max(vocabulary.token_counts.sum(), 1))
         # Each copy sends all its weights, so there are no more of them than can run at once.
         copies = min(ceil(vocabulary.token_counts.sum() / WORDS_PER_COPY), spark.sparkContext.defaultParallelism)
         for number in range(training.passes if copies else 0):
             start = spark.sparkContext.broadcast(weights)
-            train_copy = partial(_train_copy, network, start, training, mask_share, number)
+            train_copy = partial(_train_copy, network, start, training, number)
             changes = map_batches(encoded.coalesce(copies), train_copy, "first long, masked long, change binary")
             _add_mean_change(weights, changes)
             start.destroy()
@@ -165,9 +161,15 @@ def _vocabulary(frequent: pa.Table, rare: DataFrame, token_count: int) -> Vocabu
     return Vocabulary(HashIndex(frequent["word"].to_numpy().view(np.uint64)), token_counts)
 
 
-def _train_copy(
-    network: WindowNetwork, start: Broadcast, training: Training, mask_share: float, number: int, batches: Batches
-) -> Batches:
+def _pass_numbers(bounds: np.ndarray, training: Training) -> np.ndarray:
+    """The pass that masks each word. It depends on the word's own text only, however texts are cut into batches."""
+    rows = row_numbers(bounds)
+    offsets = scramble((np.diff(bounds) + training.seed).astype(np.uint64))
+    places = (np.arange(len(rows)) - bounds[rows]).astype(np.uint64)
+    return scramble(offsets[rows] + places) % training.passes
+
+
+def _train_copy(network: WindowNetwork, start: Broadcast, training: Training, number: int, batches: Batches) -> Batches:
     """Train on one partition. Gives the ``change`` of each block of weights, and the number of ``masked`` words."""
     random = np.random.default_rng([training.seed, number, TaskContext.get().partitionId()])
     weights, masked, rate = start.value.copy(), 0, training.rate / (1 + number)
@@ -178,7 +180,7 @@ def _train_copy(
         data, byte_bounds = text_bytes(batch["text"])
         tokens = data.view(_token_type(network.token_count))
         bounds = byte_bounds // tokens.itemsize
-        targets = random.permutation(np.flatnonzero(random.random(len(tokens), np.float32) < mask_share))
+        targets = random.permutation(np.flatnonzero(_pass_numbers(bounds, training) == number))
         windows = network.windows(tokens, bounds, targets)
         for first in range(0, len(windows), training.batch_size):
             rows, slopes = network.sparse_gradient(layers, windows[first : first + training.batch_size])

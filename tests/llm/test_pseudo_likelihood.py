@@ -2,6 +2,7 @@
 
 import math
 from random import Random
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def test_held_out_sentences_score_far_better_than_their_shuffled_words(spark):
 
 
 def test_odd_documents_get_a_score_from_all_their_words(odd_docs):
-    model = train_masked_model(odd_docs, WindowNetwork(side=8), Training(passes=1, min_masked=1_000))
+    model = train_masked_model(odd_docs, WindowNetwork(side=8), Training(passes=1))
     scores = rows_of(model.score(odd_docs))
     assert len(scores) == len(odd_documents())
     assert [row[1:] for row in scores if row[0] in (2, 3, 4)] == [(0, 0.0, None)] * 3
@@ -106,3 +107,19 @@ def test_rare_words_divide_their_token_by_their_counts(spark):
     chances = np.exp([total for _, _, total, _ in rows_of(model.score(probes))])
     assert chances[:4] / chances[1] == pytest.approx([0.1, 1, 2, 4], rel=1e-4)
     assert chances.sum() == pytest.approx(1, rel=1e-4)
+
+
+@pytest.mark.parametrize("repeats", [1, 150])
+def test_every_word_is_a_training_target_exactly_once_at_any_size(spark, tmp_path, repeats):
+    class Recording(WindowNetwork):
+        def sparse_gradient(self, layers, windows):
+            np.save(tmp_path / uuid4().hex, windows)
+            return super().sparse_gradient(layers, windows)
+
+    random = Random(4)
+    texts = [sentences(random, count * repeats) for count in range(1, 21)]
+    model = train_masked_model(documents(spark, list(enumerate(texts))), Recording(side=7))
+    words = Words(pa.array(texts))
+    expected = model.network.windows(model.vocabulary.tokens(words.hashes()), words.bounds)
+    trained = np.concatenate([np.load(path) for path in tmp_path.glob("*.npy")])
+    assert sorted(trained.tolist()) == sorted(expected.tolist())
