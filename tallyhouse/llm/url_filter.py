@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.url_rules import Mining, matches, mine_rules, part_tokens
+from tallyhouse.llm.url_rules import Mining, apply_rules, mine_rules, part_tokens
 from tallyhouse.operators.skew import salted_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -66,7 +66,7 @@ def judge_urls(pages: DataFrame, listed: Iterable[ListedRule], mined: DataFrame)
     """
     url = F.coalesce("url", F.lit(""))
     urls = pages.select("page_id", url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
-    matched = matches(urls.select("url", tokens_of(url).alias("tokens")), mined)
+    matched = apply_rules(urls.select("url", tokens_of(url).alias("tokens")), mined, "url")
     best = matched.groupBy("url").agg(F.max(F.struct("confidence", "support", "pattern")).alias("mined"))
     judged = salted_join(urls, best, "url", "left").withColumn("listed", _longest_fit(listed))
     return judged.select(

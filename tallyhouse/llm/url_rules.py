@@ -40,8 +40,9 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """The shortest rules that hold for ``examples`` with ``tokens`` and the boolean label ``blocked``.
 
     A rule has its sorted ``pattern`` of tokens, the rarest of them as ``token``, the number of blocked examples that
-    ``support`` it, and its ``confidence``. Of tokens that only ever occur together, the first stands for all. Examples
-    with a null label are ignored; without blocked ones there is no rule.
+    ``support`` it, and its ``confidence``. Tokens that only ever occur together form a class. The pattern names the
+    first of each, and ``classes`` lists them all: the rule holds for any choice of one token from each. Examples with
+    a null label are ignored; without blocked ones there is no rule.
     """
     baskets = examples.groupBy("tokens").agg(F.count_if("blocked").alias("hits"), F.count("blocked").alias("seen"))
     baskets = baskets.withColumn("basket", F.xxhash64("tokens"))
@@ -50,8 +51,9 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     tallies = [F.sum("hits").alias("hits"), F.sum("seen").alias("seen")]
     uses = baskets.withColumn("token", F.explode("tokens"))
     tokens = uses.groupBy("token").agg(*tallies, F.bit_xor("basket").alias("company")).where(F.col("hits") >= min_hits)
-    frequent = tokens.groupBy("company", "hits", "seen").agg(F.min("token").alias("token")).drop("company")
-    frequent, frequent_count = materialize_counted(frequent, "url-tokens")
+    classes = tokens.groupBy("company", "hits", "seen").agg(F.sort_array(F.collect_list("token")).alias("members"))
+    classes, frequent_count = materialize_counted(classes.withColumn("token", F.col("members")[0]), "url-tokens")
+    frequent = classes.select("hits", "seen", "token")
 
     itemsets = _frequent_itemsets(_transactions(baskets, frequent, frequent_count, mining), min_hits)
     patterns = itemsets.where(F.size("items") <= mining.max_tokens).select(F.sort_array("items").alias("pattern"))
@@ -63,7 +65,26 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     strong = rules.where((F.col("support") >= min_hits) & (F.col("confidence") >= mining.min_confidence))
     strong = materialize(strong, "url-rules")
     implied = matches(strong.select(F.col("pattern").alias("tokens")), strong).where("tokens != pattern")
-    return materialize(strong.join(implied.selectExpr("tokens AS pattern"), "pattern", "left_anti"), "url-rules")
+    shortest = strong.join(implied.selectExpr("tokens AS pattern"), "pattern", "left_anti")
+    members = classes.selectExpr("token AS leader", "members")
+    by_class = shortest.withColumn("leader", F.explode("pattern")).join(members, "leader")
+    with_classes = by_class.groupBy(*shortest.columns).agg(F.sort_array(F.collect_list("members")).alias("classes"))
+    return materialize(with_classes, "url-rules")
+
+
+def apply_rules(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` with each of the mined ``rules`` that has one of its ``tokens`` in every class.
+
+    The returned ``pattern`` names those tokens of the row. Rows with the same key must have the same tokens.
+    """
+    classes = rules.selectExpr("explode(classes) AS members").distinct()
+    leaders = classes.selectExpr("members[0] AS leader", "explode(members) AS token")
+    leaders, token_count = materialize_counted(leaders, "url-classes")
+    known = lookup_join(rows.select(key, F.explode("tokens").alias("token")), leaders, token_count, "token")
+    found = known.groupBy(key).agg(F.sort_array(F.collect_set(F.struct("leader", "token"))).alias("found"))
+    matched = matches(found.withColumn("tokens", F.col("found.leader")), rules.drop("classes"))
+    own_tokens = F.transform("pattern", lambda leader: F.filter("found", lambda one: one.leader == leader)[0].token)
+    return matched.select(key, F.sort_array(own_tokens).alias("pattern"), "support", "confidence")
 
 
 def matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -87,3 +87,17 @@ def test_a_long_url_that_is_often_repeated_does_not_flood_the_miner(spark):
     url = "http://a.org/" + "/".join(f"step{number}" for number in range(2_000))
     examples = [(f"{url}?{number}{'=spam' * (number % 2)}", number % 2 == 1) for number in range(40)]
     assert rows_of(learn_url_rules(labelled(spark, examples)), "pattern") == [(["query:spam"],)]
+
+
+def test_tokens_that_were_only_labelled_together_also_block_apart(spark):
+    hosts = {"best-casino": True, "free-gratis-bets-odds": True, "free-gratis": False, "bets-odds": False}
+    rules = learn_url_rules(labelled(spark, [(f"http://{host}.org", bad) for host, bad in hosts.items()] * 12))
+    cases = {
+        "http://best.io": ("block", ["host:best"]),
+        "http://casino.net": ("block", ["host:casino"]),
+        "http://gratis-odds.io": ("block", ["host:gratis", "host:odds"]),
+        "http://free-odds.io": ("block", ["host:free", "host:odds"]),
+        "http://free-gratis.io": ("allow", None),
+    }
+    judged = judge_urls(pages(spark, enumerate(cases)), [], rules)
+    assert [row[1:] for row in rows_of(judged, "page_id", "verdict", "mined_pattern")] == list(cases.values())
