@@ -3,6 +3,7 @@
 import argparse
 import logging
 import signal
+import sys
 import threading
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -43,6 +44,8 @@ STREAMS = {
     "close-feed-days": ([FEED], lambda lake, scope, feed: closing.close_vote_days(lake, feed, delivered_at=ARRIVED_AT)),
     "first-day": (DATASETS, lambda lake, scope, posts, votes: first_day.match_first_day_votes(lake, posts, votes)),
 }
+# Landed files are in no order, so these jobs must read them all in one batch before they close a day.
+WHOLE_DELIVERY_STREAMS = {"close-days", "close-feed-days"}
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
@@ -179,7 +182,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed the files of a landing folder to a streaming job."""
     datasets, build_job = STREAMS[args.job]
-    streams = [runner.read_landing(Location(spark, args.landing) / dataset.name, dataset) for dataset in datasets]
+    landing = Location(spark, args.landing)
+    options = {"max_batch_bytes": sys.maxsize} if args.job in WHOLE_DELIVERY_STREAMS else {}
+    streams = [runner.read_landing(landing / dataset.name, dataset, **options) for dataset in datasets]
     job = build_job(_lake(spark, args), _scope(args), *streams)
     if args.every:
         runner.keep_running(spark, job, args.every, args.state_partitions).awaitTermination()

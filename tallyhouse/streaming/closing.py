@@ -1,8 +1,9 @@
 """Closing the books on each day: its vote counts are published once and never corrected.
 
 A watermark would do the closing, but it discards late rows without a trace, and one misdated vote can move it. Here
-the clock is the day of delivery, which no vote's own date affects, and late votes go to a side table. Whether a vote
-is late thus follows from its own row, however deliveries are cut into batches.
+the clock is the day of delivery, which no vote's own date affects, and late votes go to a side table. A vote is late
+if its own row says so, or if an earlier batch has published its day. Unless files land in the order of their delivery
+times, the stream must therefore take all that has landed in one batch, without a cap on its size.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,14 +1,18 @@
 """Streaming jobs batch by batch: corrections, late rows, restarts and failures."""
 
+import os
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.cli import main
 from tallyhouse.plans import bronze, silver
-from tallyhouse.sources.datasets import POSTS, VOTES
+from tallyhouse.sources.datasets import FEED, POSTS, VOTES
 from tallyhouse.sources.deliveries import Load
 from tallyhouse.storage.files import Location
+from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming import activity, closing, events, first_day, layers, runner
 from tests.builders import arrow_table, at, post, posts, vote, votes, write_file
@@ -157,6 +161,18 @@ def test_the_ledger_does_not_depend_on_the_size_of_batches(spark, lake, tmp_path
     assert ledger(lake) == {"2022-03-01": ("final", 1, 1), "2022-12-31": ("open", 2, 0)}
 
 
+@pytest.mark.parametrize("job, dataset", [("close-feed-days", FEED), ("close-days", VOTES)])
+def test_a_backlog_out_of_order_and_over_the_batch_size_makes_no_vote_late(spark, tmp_path, monkeypatch, job, dataset):
+    monkeypatch.setattr(runner, "read_landing", partial(runner.read_landing, max_batch_bytes=1))
+    for number, year in enumerate((2023, 2022)):
+        row = vote(year, time=f"{year}-03-01", year=year, arrived_at=at(f"{year}-03-02"))
+        path = write_file(tmp_path / dataset.name / f"{number}.parquet", arrow_table(dataset, [row]))
+        os.utime(path, (os.path.getmtime(path) - 60 + 10 * number,) * 2)
+    root, prefix = str(tmp_path / "lake"), f"backlog_{dataset.name}_"
+    assert main(["stream", job, str(tmp_path), "--lake", root, "--namespace-prefix", prefix]) == 0
+    assert ledger(Lakehouse(spark, root, prefix)) == {"2022-03-01": ("final", 1, 0), "2023-03-01": ("open", 1, 0)}
+
+
 def test_a_closing_batch_that_fails_at_its_end_publishes_its_days_once(lake, landing, deliver, monkeypatch):
     job = closing.close_vote_days(lake, landing.stream)
     deliver(job, vote(1))
