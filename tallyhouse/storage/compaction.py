@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.hashing import fingerprint
+from tallyhouse.storage.layout import Layout
 from tallyhouse.storage.table import Table
 
 DEFAULT_FILE_BYTES = 256 << 20
@@ -21,14 +22,34 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     rows = table.read_folders(base.folders, base.schema)
     files = rows.sparkSession.read.load([(table.data / folder).path for folder in base.folders], "binaryFile")
     stored_bytes = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
-    task_count = max(1, math.ceil(stored_bytes / target_file_bytes))
 
-    order = [*table.layout.partition_columns, *table.layout.keys]
-    folders = table.write_folders(table.layout.with_partitions(rows).repartitionByRange(task_count, *order))
+    folders = table.write_folders(_one_task_per_file(rows, table.layout, stored_bytes / target_file_bytes))
     if _checksum(table.read_folders(folders, base.schema)) != _checksum(rows):
         raise RuntimeError(f"compaction changed the rows of {table.name}; the table keeps its old files")
     table.publish(base.successor(folders, blocking=table.layout.blocking))
 
 
+def _one_task_per_file(rows: DataFrame, layout: Layout, size_in_files: float) -> DataFrame:
+    """``rows`` with their partition columns, dealt so that a task sorts about one file's worth at most.
+
+    A file cannot span folders, so a folder that fits one file gets a task to itself. Larger ones are cut by key.
+    """
+    rows, columns = layout.with_partitions(rows), layout.partition_columns
+    counts = rows.groupBy(F.struct(*columns).alias("_folder")).count()
+    sizes = dict(counts.collect())
+    files_per_row = size_in_files / max(1, sum(sizes.values()))
+    small = [folder for folder, size in sizes.items() if size * files_per_row <= 1]
+    large_rows = sum(sizes.values()) - sum(sizes[folder] for folder in small)
+
+    tasks = rows.sparkSession.createDataFrame([(folder, task) for task, folder in enumerate(small)], counts.schema)
+    tasks = F.broadcast(tasks.toDF("_folder", "_task"))
+    numbered = rows.withColumn("_folder", F.struct(*columns)).join(tasks, "_folder", "left").drop("_folder")
+    dealt = numbered.where(F.isnotnull("_task")).repartitionById(max(1, len(small)), F.col("_task").cast("int"))
+    if large_rows:
+        large = numbered.where(F.isnull("_task"))
+        dealt = dealt.union(large.repartitionByRange(math.ceil(large_rows * files_per_row), *columns, *layout.keys))
+    return dealt.drop("_task")
+
+
 def _checksum(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.sum(fingerprint(*rows.columns).cast("decimal(20,0)"))).first()

@@ -244,3 +244,17 @@ def test_compaction_that_changes_a_row_is_not_published(table, things, monkeypat
     with pytest.raises(RuntimeError, match="changed the rows"):
         compaction.compact(table)
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("target_file_bytes", [100_000, compaction.DEFAULT_FILE_BYTES])
+def test_compaction_sorts_each_small_folder_in_a_task_of_its_own(spark, lake, target_file_bytes):
+    table = lake.table("silver", "dated", Layout(("id",), month_of="time"))
+    time = F.expr("make_timestamp_ntz(2023, nullif(least(id div 100, 4), 0), 1, 0, 0, 0)")
+    table.merge(spark.range(40_000).withColumns({"time": time, "noise": F.xxhash64("id")}))
+    before = rows_of(table.read())
+
+    compaction.compact(table, target_file_bytes)
+    tasks = [Path(file).name.split("-")[1] for file in table.read().inputFiles()]
+    assert len(tasks) == len(set(tasks))
+    assert len(tasks) > 7 if target_file_bytes == 100_000 else len(tasks) == 5
+    assert rows_of(table.read()) == before
