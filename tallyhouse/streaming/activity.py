@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, is_known, is_up, sum_vote_counts
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.sizing import in_bounded_tasks
 from tallyhouse.sources.datasets import VOTES
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.layout import Layout
@@ -58,6 +59,8 @@ def list_trending_posts(
         with daily.staged(new_upvotes.groupBy("post_id", day).agg(this_batch, F.count("*").alias("upvotes"))) as gains:
             daily.append(gains.rows, batch_no)
             history = daily.lookup(gains.narrowed_to(gains.rows.select("post_id")))
+            # With a post's days in one task, its windows are summed and ranked there and are never shuffled.
+            history = in_bounded_tasks(history, daily.read_blocks(gains.blocks).count() * window_days, "post_id")
             with table.staged(leaders(_raised_windows(history, batch_no, window_days))) as raised:
                 windows = raised.narrowed_to(raised.rows.select("window_start"))
                 contenders = raised.rows.unionByName(table.lookup(windows)) if table.exists() else raised.rows
