@@ -12,9 +12,10 @@ from tallyhouse.functions.posts import is_answer, is_question
 from tallyhouse.functions.times import SECONDS_PER_HOUR, slot_start, time_slot
 from tallyhouse.functions.votes import VOTE_COUNTS, count_votes, sum_vote_counts
 from tallyhouse.models.evaluation import report_quality
+from tallyhouse.operators.sizing import in_bounded_tasks
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.outputs import write_output
-from tallyhouse.storage.scratch import materialize_with
+from tallyhouse.storage.scratch import materialize_counted, materialize_with
 
 # A day is also compared with the post's votes within this many days around it.
 NEIGHBOURHOOD_DAYS = 14
@@ -54,9 +55,10 @@ def post_days(posts: DataFrame, votes: DataFrame) -> DataFrame:
     hour = time_slot(F.col("creation_date"), SECONDS_PER_HOUR)
     kind = F.when(is_question(), "question").when(is_answer(), "answer").otherwise("other")
     dated = posts.where(F.isnotnull("creation_date")).select("id", kind, hour).toDF("post_id", "kind", "posted_hour")
+    hourly, count = materialize_counted(votes.groupBy("post_id", hour.alias("hour")).agg(*count_votes()), "post-hours")
+    # One task joins, sums and sorts a post's hours, and so holds them several times over.
     return (
-        votes.groupBy("post_id", hour.alias("hour"))
-        .agg(*count_votes())
+        in_bounded_tasks(hourly, count, "post_id")
         .join(dated, "post_id")
         .groupBy(*dated.columns, _age_days(F.col("hour")).alias("age_days"))
         .agg(*sum_vote_counts(), F.max("hour").alias("last_hour"))
