@@ -16,6 +16,7 @@ ROWS_PER_SALT = 200_000
 MAX_SALTS = 8_192
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
+FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(key_count: int) -> bool:
@@ -114,6 +115,20 @@ def keep_keys(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return lookup_join(rows, keys, key_count, keys.columns, "left_semi").select(rows.columns)
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that match one of any number of integer ``keys``, and some others. ``rows`` are not shuffled.
+
+    The keys are broadcast as a Bloom filter, in which each sets three bits of one of ``FILTER_WORDS`` words. Few
+    other rows pass up to some ten million keys, and gradually more beyond.
+    """
+    hashed = f"xxhash64({', '.join(f'bigint(`{name}`)' for name in keys.columns)})"
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 48, 56)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
-    """``keep_keys`` if that takes no shuffle, else all rows. For a job that discards the other keys later anyway."""
-    return keep_keys(rows, keys, key_count) if fits_broadcast(key_count) else rows
+    """``keep_keys`` if that takes no shuffle, else ``likely_matches``. For a job that discards other keys later."""
+    return keep_keys(rows, keys, key_count) if fits_broadcast(key_count) else likely_matches(rows, keys)
