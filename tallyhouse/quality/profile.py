@@ -1,5 +1,7 @@
 """Profiles of the raw deliveries: their columns, their conflicting versions and their lateness."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, IntegralType, TimestampNTZType
@@ -8,8 +10,11 @@ from tallyhouse.functions.hashing import digest
 from tallyhouse.functions.times import year_and_month
 from tallyhouse.operators.sets import union_all
 from tallyhouse.operators.skew import prefilter
+from tallyhouse.session import session_settings
 from tallyhouse.sources.datasets import LOAD_NO, SOURCE_YEAR, VOTES, Dataset
-from tallyhouse.storage.scratch import materialize_counted
+from tallyhouse.storage.scratch import materialize, materialize_counted
+
+CELLS_PER_TASK = 4_000_000
 
 
 def _cell(position: int, value: Column, data_type: DataType) -> Column:
@@ -26,11 +31,15 @@ def _cell(position: int, value: Column, data_type: DataType) -> Column:
 
 
 def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per source year and column: rows, nulls, exact distinct values and, if binary, the longest value's bytes."""
+    """Per source year and column: rows, nulls, exact distinct values and, if binary, the longest value's bytes.
+
+    A task holds its distinct cells in a hash table, many times the size that they have in a file. So the profile is
+    computed at once, in as many tasks as the number of cells calls for.
+    """
     cells = F.array(*(_cell(position, F.col(name), kind) for position, (name, kind) in enumerate(dataset.fields)))
     values = raw.select(SOURCE_YEAR, F.inline(cells))
     is_null = F.isnull("number") & F.isnull("time") & F.isnull("bytes")
-    return (
+    profile = (
         values.groupBy(*values.columns)
         .count()
         .groupBy(SOURCE_YEAR, F.get(F.lit(dataset.columns), "position").alias("column_name"))
@@ -41,6 +50,15 @@ def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
             F.max("length").alias("max_bytes"),
         )
     )
+    spark = raw.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(raw.count() * len(dataset.fields) / CELLS_PER_TASK))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        return materialize(profile, "profile")
 
 
 def version_conflicts(raw: DataFrame, dataset: Dataset) -> DataFrame:
