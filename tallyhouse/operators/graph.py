@@ -35,16 +35,19 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         return nodes.select("node", F.lit(0.0).alias("rank"))
 
     # The edges are salted and partitioned once; an iteration then shuffles only ranks and their partial sums.
+    # That takes two partitions at least, as a join does not regard a single one as partitioned by its keys.
     links = (
         salted_join(edges.withColumnRenamed("src", "node"), nodes, "node", row_count=edge_count)
         .select("node", salt("salts", "dst").alias("salt"), "dst", F.expr("weight / out_weight").alias("share"))
-        .repartition(edge_count // EDGES_PER_PARTITION + 1, "node", "salt")
+        .repartition(edge_count // EDGES_PER_PARTITION + 2, "node", "salt")
         .sortWithinPartitions("node", "salt")
     )
     ranks = nodes.withColumn("rank", F.lit(1 / node_count))
     with cached(links):
         for _ in range(iterations):
-            flows = links.join(ranks.select("node", every_salt("salts").alias("salt"), "rank"), ["node", "salt"])
+            # Without the hint, ranks whose files are small would be broadcast anew in every iteration.
+            senders = ranks.select("node", every_salt("salts").alias("salt"), "rank").hint("merge")
+            flows = links.join(senders, ["node", "salt"])
             received = flows.select("dst", F.lit(0), F.col("rank") * F.col("share") * damping)
             inflows, total_inflow = materialize_with(
                 nodes.select("node", "salts", F.lit(0.0).alias("inflow"))

@@ -165,3 +165,17 @@ def test_communities_separate_cliques_that_a_single_link_joins(spark):
     links = [*combinations(range(6), 2), *permutations(range(10, 16), 2), (5, 10), (30, 31)]
     groups = dict(rows_of(graph.communities(edges_of(spark, links)), "node", "group"))
     assert groups == dict.fromkeys(range(6), 0) | dict.fromkeys(range(10, 16), 10) | {30: 30, 31: 30}
+
+
+def test_page_rank_broadcasts_no_ranks(spark, monkeypatch, capsys):
+    store = graph.materialize_with
+
+    def explained(rows, *arguments):
+        rows.explain()
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(graph, "materialize_with", explained)
+    ring = frame(spark, "src bigint, dst bigint, weight bigint", [(node, (node + 1) % 4, 1) for node in range(4)])
+    assert dict(rows_of(graph.page_rank(ring, 2))) == pytest.approx(dict.fromkeys(range(4), 0.25))
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and " salt#" in line]
+    assert len(joins) >= 2 and not any("Broadcast" in join for join in joins)
