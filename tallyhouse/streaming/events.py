@@ -48,3 +48,15 @@ def seen_before(seen: Table, batch: DataFrame, batch_no: int, by: str) -> DataFr
     named = batch.select("day_no", by)
     earlier = seen.lookup(measure(named, seen.layout).narrowed_to(named.distinct()))
     return earlier.where(F.col("batch_no") < batch_no).select(batch.columns)
+
+
+def seen_around(seen: Table, batch: DataFrame, batch_no: int) -> DataFrame:
+    """At least the events of earlier batches that share their day and post with one of ``batch``, with its columns.
+
+    Nothing stored is shuffled: a batch too large to broadcast gets all events in the blocks of its days.
+    """
+    if not seen.exists():
+        return no_rows(seen.location.spark, batch.schema)
+    named = measure(batch.select("day_no", "post_id"), seen.layout)
+    earlier = seen.lookup(named.narrowed_to(named.rows.distinct())) if named.are_few else seen.read_blocks(named.blocks)
+    return earlier.where(F.col("batch_no") < batch_no).select(batch.columns)

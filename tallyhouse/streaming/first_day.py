@@ -14,12 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.times import days, seconds_between
 from tallyhouse.functions.votes import or_unknown
 from tallyhouse.operators.sets import union_all
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.skew import fits_broadcast, likely_matches, lookup_join
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.datasets import POSTS, VOTES
 from tallyhouse.storage.lakehouse import Lakehouse
 from tallyhouse.storage.table import Table
-from tallyhouse.streaming.events import by_day, day_number, seen_before
+from tallyhouse.streaming.events import by_day, day_number, seen_around
 from tallyhouse.streaming.runner import on_batches
 
 VOTE_COLUMNS = ("vote_id", "vote_type_id", "voted_at")
@@ -29,16 +29,22 @@ def matches_table(lake: Lakehouse) -> Table:
     return lake.table("gold", "first_day_votes", lake.by_post("post_id", "posted_at", *VOTE_COLUMNS, salted=True))
 
 
-def first_day_pairs(post_events: DataFrame, vote_events: DataFrame, post_count: int) -> DataFrame:
-    """The votes cast within 24 hours from ``posted_at``, with their ``delay_seconds``. Other events are ignored.
+def first_day_pairs(events: DataFrame, batch_no: int) -> DataFrame:
+    """The votes cast within 24 hours from ``posted_at``, with their ``delay_seconds``, where the later of the two
+    ``events`` came in ``batch_no``.
 
     The day is part of the join's key, so a post that came with many dates does not meet all of its votes each time.
     """
     posted_at, voted_at, keys = F.col("posted_at"), F.col("voted_at"), ["day_no", "post_id"]
-    posts = post_events.where(posted_at.isNotNull()).select(*keys, posted_at)
-    votes = vote_events.where(voted_at.isNotNull()).select(*keys, *VOTE_COLUMNS)
+    is_new = F.col("batch_no") == batch_no
+    posts = events.where(posted_at.isNotNull()).select(*keys, posted_at, is_new.alias("new_post"))
+    votes = events.where(voted_at.isNotNull()).select(*keys, *VOTE_COLUMNS, is_new.alias("new_vote"))
+    post_count = posts.count()
+    if not fits_broadcast(post_count):
+        votes = likely_matches(votes, posts.select(keys))
     return (
         lookup_join(votes, posts, post_count, keys)
+        .where(F.col("new_post") | F.col("new_vote"))
         .where((voted_at >= posted_at) & (voted_at - posted_at < days(1)))
         .select("post_id", "posted_at", *VOTE_COLUMNS, seconds_between(posted_at, voted_at).alias("delay_seconds"))
     )
@@ -52,15 +58,13 @@ def match_first_day_votes(lake: Lakehouse, raw_posts: DataFrame, raw_votes: Data
     matches, seen = matches_table(lake), lake.table("silver", "first_day_events", by_day("posted_at", *VOTE_COLUMNS))
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        earlier = seen_before(seen, batch, batch_no, by="post_id")
-        with seen.staged(batch.distinct().subtract(earlier)) as new:
-            known_posts = new.count + earlier.where(F.isnotnull("posted_at")).count()
-            for_new_votes = first_day_pairs(new.rows.unionByName(earlier), new.rows, known_posts)
-            for_new_posts = first_day_pairs(new.rows, earlier, new.count)
-            jobs = [
-                partial(matches.append, for_new_votes.unionByName(for_new_posts), batch_no),
-                partial(seen.append, new.rows.withColumn("batch_no", F.lit(batch_no)), batch_no),
-            ]
+        batch = batch.withColumn("batch_no", F.lit(batch_no))
+        earlier = seen_around(seen, batch, batch_no)
+        # One shuffle by the table's key drops the repeats within the batch and those of earlier events.
+        arrivals = earlier.unionByName(batch).groupBy(*seen.layout.keys).agg(F.min("batch_no").alias("batch_no"))
+        with seen.staged(arrivals.where(F.col("batch_no") == batch_no)) as new:
+            pairs = first_day_pairs(new.rows.unionByName(earlier), batch_no)
+            jobs = [partial(matches.append, pairs, batch_no), partial(seen.append, new.rows, batch_no)]
             side_by_side(lake.spark, jobs)
 
     day_no = day_number(F.col("creation_date"))
