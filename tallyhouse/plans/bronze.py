@@ -76,7 +76,8 @@ def _ingest_years(lake: Lakehouse, dataset: Dataset, years: Sequence[int], sourc
 
 def _replace_year(folder: Location, rows: DataFrame, year: int) -> int:
     written = Observation()
-    counted = rows.withColumn(SOURCE_YEAR, F.lit(year)).observe(written, F.count("*").alias("rows"))
+    # The year is added last. The writer then sees that it is constant, and does not sort the rows by it.
+    counted = rows.observe(written, F.count("*").alias("rows")).withColumn(SOURCE_YEAR, F.lit(year))
     write_partitions(counted, folder, SOURCE_YEAR)
     if written.get["rows"] == 0:
         # A partition overwrite replaces only the partitions it has rows for, and has left the old year in place.

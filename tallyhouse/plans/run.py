@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -53,12 +54,20 @@ def run_silver(
     run_time: datetime | None = None,
     should_stop: StopCheck = _never,
 ) -> None:
-    """Merge Bronze into both Silver tables. If posts or votes have no files, neither table is written."""
+    """Merge Bronze into both Silver tables. If posts or votes have no files, neither table is written.
+
+    The merges run side by side. ``should_stop`` is asked about each before they begin, so that a stopped one is not
+    computed, and again before it is published.
+    """
     _begin("silver", should_stop)
-    cleaned = silver.clean_load(stored_load(lake, scope, load_no), scope, run_time)
-    for name, draft in silver.draft_merges(lake, cleaned).items():
+    cleaned = silver.clean_load(stored_load(lake, scope, load_no), scope, run_time).rows
+    allowed = {name: cleaned[name] for name in takewhile(lambda name: not should_stop(f"silver.{name}"), cleaned)}
+    drafts = silver.draft_merges(lake, Load(load_no, allowed))
+    for name in cleaned:
+        if name not in drafts:
+            raise RunStopped(f"stopped before silver.{name}")
         _begin(f"silver.{name}", should_stop)
-        draft.publish()
+        drafts[name].publish()
 
 
 def run_text_votes(lake: Lakehouse, delivery: DataFrame, scope: Scope = DEFAULT_SCOPE) -> None:

@@ -198,3 +198,12 @@ def test_compacted_votes_have_one_file_per_month(spark, sample_dir):
     report = queries.silver_votes_compaction(spark, sample_dir)
     assert_matches_definition(report.drop("file_count"), "silver_vote_months", sample_dir)
     assert set(rows_of(report, "file_count")) == {(1,)}
+
+
+def test_a_stopped_merge_writes_no_files(lake, first, second):
+    run.run_load(lake, first)
+    writes = set(lake.silver_votes.data.glob("*"))
+    with pytest.raises(run.RunStopped, match="silver.votes"):
+        run.run_load(lake, second, should_stop=lambda step: step == "silver.votes")
+    assert lake.silver_posts.has_load(1) and not lake.silver_votes.has_load(1)
+    assert set(lake.silver_votes.data.glob("*")) == writes
