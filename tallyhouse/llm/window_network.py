@@ -6,6 +6,7 @@ told the row, picks the column. A large vocabulary gets a table of more dimensio
 prediction's cost grows only with the logarithm of its size. Their product is a normalized distribution over all tokens.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import count
 from math import prod
@@ -17,6 +18,11 @@ from tallyhouse.llm.arrays import row_numbers
 
 # What has never been seen counts as this many occurrences.
 UNSEEN_COUNT = 0.1
+# While a row's exponentials add up to something in this range, 32-bit arithmetic on them needs no shift.
+SAFE_TOTALS = (1e-15, 1e25)
+RUN_LENGTH = 16
+# BLAS multiplies matrices of so few rows in place, without first copying them into a layout of its own.
+PRODUCT_ROWS = 64
 
 
 class Layers(NamedTuple):
@@ -29,12 +35,13 @@ class Layers(NamedTuple):
     digit_bias: np.ndarray
 
 
-class _Activations(NamedTuple):
-    joined: np.ndarray
-    prefixes: np.ndarray
-    digits: np.ndarray
+class _Softmax(NamedTuple):
+    """The hidden ``states`` behind one digit, and the ``odds`` of its values, which add up to ``totals``."""
+
     states: np.ndarray
-    logits: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    chosen_logits: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -98,43 +105,54 @@ class WindowNetwork:
         padded[places] = tokens
         return padded[places[targets, None] + [0, *range(-self.reach, 0), *range(1, self.reach + 1)]]
 
-    def _forward(self, layers: Layers, windows: np.ndarray) -> _Activations:
-        """``prefixes``, ``digits`` and ``logits`` have a row for each window's first digit, then for each second."""
-        sizes = self.side ** np.arange(self.depth)[:, None]
-        prefixes, digits = np.divmod(windows[:, 0] // sizes[::-1], self.side)
-        prefixes += sizes.cumsum(axis=0) - sizes
-        joined = layers.embeddings.take(windows[:, 1:], axis=0).reshape(len(windows), len(layers.to_hidden))
-        states = layers.prefix_to_hidden.take(prefixes, axis=0)
-        states += joined @ layers.to_hidden
-        logits = np.tanh(states, out=states) @ layers.to_digit
-        logits += layers.digit_bias.take(prefixes, axis=0)
-        return _Activations(joined, prefixes.ravel(), digits.ravel(), states, logits.reshape(-1, self.side))
+    def _path(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each digit in turn, the tokens' prefixes before it and their values of it."""
+        first_prefix, before = 0, np.zeros_like(tokens)
+        for level in range(self.depth):
+            through = tokens // self.side ** (self.depth - 1 - level)
+            yield first_prefix + before, through - before * self.side
+            first_prefix, before = first_prefix + self.side**level, through
 
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, batch_size: int = 1_024) -> np.ndarray:
         """The natural logarithm of each predicted token's probability, given its neighbours."""
-        layers, results = self.layers(weights), []
-        for batch in np.split(windows, range(batch_size, len(windows), batch_size)):
-            seen = self._forward(layers, batch)
-            results.append(_log_softmax_at(seen.logits, seen.digits).reshape(self.depth, -1).sum(axis=0))
-        return np.concatenate(results)
+        layers, results = self.layers(weights), np.zeros(len(windows), weights.dtype)
+        for first in range(0, len(windows), batch_size):
+            batch = windows[first : first + batch_size]
+            hidden = _product(_joined_neighbours(layers, batch), layers.to_hidden)
+            for level, (prefixes, digits) in enumerate(self._path(batch[:, 0])):
+                softmax = _softmax(layers, level, hidden, prefixes, digits)
+                results[first : first + batch_size] += softmax.chosen_logits - np.log(softmax.totals)
+        return results
 
     def sparse_gradient(self, layers: Layers, windows: np.ndarray) -> tuple[Layers, Layers]:
         """The rows of each layer that the windows use, and the ``gradient`` in those rows. Elsewhere it is zero."""
-        seen = self._forward(layers, windows)
-        errors = _softmax_error(seen.logits, seen.digits, 1 / len(windows)).reshape(self.depth, -1, self.side)
-        state_errors = errors @ layers.to_digit.mT
-        state_errors *= 1 - seen.states**2
-        hidden_error = state_errors.sum(axis=0)
-        tokens, token_places = np.unique(windows[:, 1:].ravel(), return_inverse=True)
-        prefixes, prefix_places = np.unique(seen.prefixes, return_inverse=True)
-        slopes = Layers(
-            embeddings=_sums_by(token_places, hidden_error @ layers.to_hidden.T),
-            to_hidden=seen.joined.T @ hidden_error,
-            to_digit=seen.states.mT @ errors,
-            prefix_to_hidden=_sums_by(prefix_places, state_errors),
-            digit_bias=_sums_by(prefix_places, errors),
-        )
-        return Layers(tokens, np.arange(len(layers.to_hidden)), np.arange(self.depth), prefixes, prefixes), slopes
+        # In the order of their tokens, the windows are also in the order of each prefix.
+        windows = windows.take(_sorted_with_places(windows[:, 0])[1], axis=0)
+        joined = _joined_neighbours(layers, windows)
+        hidden = _product(joined, layers.to_hidden)
+        hidden_error, by_level = np.zeros_like(hidden), []
+        for level, (prefixes, digits) in enumerate(self._path(windows[:, 0])):
+            states, errors, totals, _ = _softmax(layers, level, hidden, prefixes, digits)
+            errors.ravel()[_cells(errors, digits)] -= totals
+            # The errors are the widest array, so their rows' scales are applied to what they are multiplied with.
+            scales = 1 / (len(windows) * totals)
+            state_scales = scales.repeat(self.hidden_size).reshape(states.shape)
+            scaled_states = states * state_scales
+            to_digit = _outer_sum(scaled_states, errors)
+            state_errors = _product(errors, layers.to_digit[level].T)
+            groups = _Groups(prefixes)
+            digit_bias = groups.sums(errors, scales)
+            state_scales -= np.multiply(states, scaled_states, out=states)
+            state_errors *= state_scales
+            hidden_error += state_errors
+            by_level.append((groups.keys, to_digit[None], groups.sums(state_errors), digit_bias))
+
+        prefixes, *digit_slopes = map(np.concatenate, zip(*by_level))
+        tokens, places = _sorted_with_places(windows[:, 1:].ravel())
+        neighbours, errors = _Groups(tokens), _product(hidden_error, layers.to_hidden.T).reshape(len(tokens), -1)
+        rows = Layers(neighbours.keys, np.arange(len(layers.to_hidden)), np.arange(self.depth), prefixes, prefixes)
+        embeddings = neighbours.sums(errors.take(places, axis=0))
+        return rows, Layers(embeddings, _outer_sum(joined, hidden_error), *digit_slopes)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The gradient of the windows' mean negative log-probability."""
@@ -144,28 +162,86 @@ class WindowNetwork:
         return gradient
 
 
-def _sums_by(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the ``rows`` of each group, given each row's group as a number from 0."""
-    width = rows.size // len(groups)
-    cells = np.arange((groups.max() + 1) * width).reshape(-1, width)
-    sums = np.zeros(cells.shape, rows.dtype)
-    np.add.at(sums.ravel(), cells.take(groups, axis=0).ravel(), rows.ravel())
-    return sums
+def _joined_neighbours(layers: Layers, windows: np.ndarray) -> np.ndarray:
+    return layers.embeddings.take(windows[:, 1:], axis=0).reshape(len(windows), len(layers.to_hidden))
+
+
+def _stacked(rows: np.ndarray, height: int) -> np.ndarray:
+    """A view of the ``rows`` as matrices of that ``height``, without those that are left over."""
+    return rows[: len(rows) - len(rows) % height].reshape(-1, height, rows.shape[1])
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    if len(rows) % PRODUCT_ROWS:
+        return rows @ matrix
+    return (_stacked(rows, PRODUCT_ROWS) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
 
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    if len(left) % PRODUCT_ROWS:
+        return left.T @ right
+    return (_stacked(left, PRODUCT_ROWS).mT @ _stacked(right, PRODUCT_ROWS)).sum(axis=0)
 
-def _subtract_largest(logits: np.ndarray) -> None:
-    # On short rows, finding the place of the maximum is much faster than ``max``.
-    logits -= logits[np.arange(len(logits)), logits.argmax(axis=1), None]
 
+def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat places of one column in each row."""
+    return np.arange(0, table.size, table.shape[1]) + columns
 
-def _log_softmax_at(logits: np.ndarray, choices: np.ndarray) -> np.ndarray:
-    _subtract_largest(logits)
-    return logits[np.arange(len(choices)), choices] - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
 
+def _softmax(layers: Layers, level: int, hidden: np.ndarray, prefixes: np.ndarray, digits: np.ndarray) -> _Softmax:
+    """Subtracting each row's largest logit costs as much as the rest, so it is done only if a total is unsafe."""
+    states = layers.prefix_to_hidden.take(prefixes, axis=0)
+    states += hidden
+    np.tanh(states, out=states)
+    for shifted in (False, True):
+        logits = _product(states, layers.to_digit[level])
+        logits += layers.digit_bias.take(prefixes, axis=0) if level else layers.digit_bias[0]
+        if shifted:
+            logits -= logits.max(axis=1, keepdims=True)
+        chosen = logits.take(_cells(logits, digits))
+        with np.errstate(over="ignore", invalid="ignore"):
+            odds = np.exp(logits, out=logits)
+            totals = odds @ np.ones(odds.shape[1], odds.dtype)
+        if SAFE_TOTALS[0] < totals.min() and totals.max() < SAFE_TOTALS[1]:
+            break
+    return _Softmax(states, odds, totals, chosen)
+
+
+def _sorted_with_places(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens)))
+    return packed >> 32, packed & 0xFFFFFFFF
+
+
+class _Groups:
+    """Adds up the rows that share one of some sorted keys. ``keys`` are the distinct ones.
+
+    The first key, that of the most frequent tokens, takes one product. Each further run of ``RUN_LENGTH`` rows takes a
+    small one, which leaves the slow ``np.add.at`` only the groups that continue from one run into the next.
+    """
 
-def _softmax_error(logits: np.ndarray, choices: np.ndarray, scale: float) -> np.ndarray:
-    _subtract_largest(logits)
-    shares = np.exp(logits, out=logits)
-    shares *= scale / np.einsum("ij->i", shares)[:, None]
-    shares[np.arange(len(choices)), choices] -= scale
-    return shares
+    def __init__(self, sorted_keys: np.ndarray):
+        self._leading = sorted_keys.searchsorted(sorted_keys[0], "right")
+        rest = sorted_keys[self._leading :]
+        places, opens = np.arange(len(rest)), rest != sorted_keys[self._leading - 1 : -1]
+        self._firsts, self._continued = np.flatnonzero(opens), np.flatnonzero(~opens[::RUN_LENGTH]) * RUN_LENGTH
+        self._owners = self._firsts.searchsorted(self._continued)
+        self.keys = np.concatenate([sorted_keys[:1], rest[self._firsts]])
+        opens[::RUN_LENGTH] = True
+        self._cells = np.maximum.accumulate(places * opens) * RUN_LENGTH + (places & RUN_LENGTH - 1)
+
+    def sums(self, rows: np.ndarray, scales: np.ndarray | float = 1) -> np.ndarray:
+        """For each key the sum of its ``rows``, each times its scale."""
+        scales, width = np.full(len(rows), scales, rows.dtype), rows.shape[1]
+        sums = np.empty((len(self.keys), width), rows.dtype)
+        sums[0], rest = scales[: self._leading] @ rows[: self._leading], rows[self._leading :]
+        if not len(rest):
+            return sums
+        factors, parts = np.zeros((len(rest), RUN_LENGTH), rows.dtype), np.empty_like(rest)
+        factors.ravel()[self._cells] = scales[self._leading :]
+        np.matmul(_stacked(factors, RUN_LENGTH), _stacked(rest, RUN_LENGTH), out=_stacked(parts, RUN_LENGTH))
+        if left_over := len(rest) % RUN_LENGTH:
+            parts[-left_over:] = factors[-left_over:, :left_over] @ rest[-left_over:]
+        parts.take(self._firsts, axis=0, out=sums[1:], mode="clip")
+        cells = self._owners[:, None] * width + np.arange(width)
+        np.add.at(sums.ravel(), cells.ravel(), parts.take(self._continued, axis=0).ravel())
+        return sums

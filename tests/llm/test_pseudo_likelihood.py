@@ -1,6 +1,7 @@
 """The window network's arithmetic, and the trained model on held-out sentences."""
 
 import math
+import tracemalloc
 from random import Random
 from uuid import uuid4
 
@@ -123,3 +124,30 @@ def test_every_word_is_a_training_target_exactly_once_at_any_size(spark, tmp_pat
     expected = model.network.windows(model.vocabulary.tokens(words.hashes()), words.bounds)
     trained = np.concatenate([np.load(path) for path in tmp_path.glob("*.npy")])
     assert sorted(trained.tolist()) == sorted(expected.tolist())
+
+
+@pytest.mark.parametrize("size", [128, 150])
+def test_a_batch_has_the_scores_and_the_mean_gradient_of_its_windows(weights, size):
+    windows = np.random.default_rng(5).zipf(1.3, (size, 5)) % 16
+    slopes = [SMALL.gradient(weights, window[None]) for window in windows]
+    assert SMALL.gradient(weights, windows) == pytest.approx(np.mean(slopes, axis=0))
+    assert SMALL.log_probabilities(weights, windows) == pytest.approx(SMALL.log_probabilities(weights, windows, 1))
+
+
+@pytest.mark.parametrize("offset", [-200, 200])
+def test_logits_beyond_the_range_of_the_exponential_change_nothing(weights, offset):
+    windows, moved = np.random.default_rng(6).integers(16, size=(30, 5)), weights.astype(np.float32)
+    SMALL.layers(moved).digit_bias[:] += offset
+    assert SMALL.log_probabilities(moved, windows) == pytest.approx(SMALL.log_probabilities(weights, windows), abs=1e-3)
+    assert SMALL.gradient(moved, windows) == pytest.approx(SMALL.gradient(weights, windows), abs=1e-3)
+
+
+def test_a_training_step_takes_less_than_three_times_the_memory_of_its_logits():
+    network = WindowNetwork().grown_to(500_000)
+    layers = network.layers(network.initial_weights(np.ones(network.token_count), 0))
+    windows = np.random.default_rng(7).zipf(1.2, (2_048, 5)) % network.token_count
+    tracemalloc.start()
+    network.sparse_gradient(layers, windows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * len(windows) * network.depth * network.side * 4
