@@ -25,6 +25,7 @@ Batches = Iterable[pa.RecordBatch]
 TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TRANSFER_BYTES = 3 << 20
 SLICE_BYTES = 1 << 18
+READ_ROWS = 64
 ROW_OVERHEAD_BYTES = 64
 VECTOR_BLOCK = 1_024
 
@@ -38,6 +39,12 @@ def lean_scratch(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, settings)
 
 
+def short_reads(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a task decodes few rows of a file at once. By default it holds 4,096 texts of any length."""
+    settings = {f"spark.sql.{kind}.columnarReaderBatchSize": str(READ_ROWS) for kind in ("parquet", "orc")}
+    return session_settings(spark, settings)
+
+
 @lru_cache(maxsize=1)
 def _ship_package(context: SparkContext) -> None:
     """Let the Python workers import this package, unless it came as an archive and so was shipped already."""

@@ -3,6 +3,8 @@
 Each word is masked in turn and predicted from both sides, and the log-probabilities are summed. The network is
 trained on the corpus itself: in each pass every partition trains a copy on its own documents, and Spark averages
 the copies. The vocabulary, and with it the network, grows with the corpus.
+
+Texts stream through ``map_batches``, since for a column function the executor would queue a copy of each.
 """
 
 from collections import defaultdict
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_binaries, as_lists, row_numbers, text_bytes
 from tallyhouse.llm.documents import doc_id, whole_text
-from tallyhouse.llm.execution import Batches, apply_to_texts, lean_scratch, map_batches, text_slices
+from tallyhouse.llm.execution import Batches, lean_scratch, map_batches, short_reads, text_slices
 from tallyhouse.llm.hashing import HashIndex, scramble
 from tallyhouse.llm.optimizer import Adam, RowRmsProp
 from tallyhouse.llm.window_network import UNSEEN_COUNT, WindowNetwork
@@ -78,12 +80,12 @@ class MaskedModel:
         A text without words, null or empty, has the log-likelihood 0 and a null perplexity. A word that the training
         corpus lacks counts as seen ``UNSEEN_COUNT`` times. The network runs at once, into a scratch table.
         """
-        model = docs.sparkSession.sparkContext.broadcast((self.vocabulary, self.weights))
+        spark, texts = docs.sparkSession, docs.select(doc_id(), whole_text())
+        model = spark.sparkContext.broadcast((self.vocabulary, self.weights))
         score_tokens = partial(_score_tokens, self.network, model)
-        scores = apply_to_texts(score_tokens, "n_tokens long, of_tokens double, rare array<long>", F.col("text"))
-        rows = docs.select(F.monotonically_increasing_id().alias("row"), doc_id(), scores.alias("scores"))
-        with lean_scratch(docs.sparkSession):
-            rows = materialize(rows.select("row", "doc_id", "scores.*"), "token-scores")
+        scores = map_batches(texts, score_tokens, "doc_id long, n_tokens long, of_tokens double, rare array<long>")
+        with lean_scratch(spark), short_reads(spark):
+            rows = materialize(scores.withColumn("row", F.monotonically_increasing_id()), "token-scores")
 
         uses = rows.select("row", F.explode("rare").alias("word")).join(self.rare_words, "word", "left")
         counted = uses.groupBy("row").agg(F.sum(F.log(F.coalesce("count", F.lit(UNSEEN_COUNT)))).alias("of_counts"))
@@ -92,20 +94,23 @@ class MaskedModel:
         return summed.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def _score_tokens(network: WindowNetwork, model: Broadcast, texts: pa.Array) -> pa.Array:
+def _score_tokens(network: WindowNetwork, model: Broadcast, batches: Batches) -> Batches:
     """Each text's ``rare`` words, and its log-likelihood but for the logarithms of their counts."""
-    (vocabulary, weights), words = model.value, Words(texts)
-    hashes, bounds = words.hashes(), words.bounds
-    tokens = vocabulary.tokens(hashes)
-    scores = network.log_probabilities(weights, network.windows(tokens, bounds)).astype(np.float64)
-    rare = np.flatnonzero(tokens >= len(vocabulary.frequent))
-    scores[rare] -= np.log(vocabulary.token_counts[tokens[rare]] + UNSEEN_COUNT)
-    columns = {
-        "n_tokens": np.diff(bounds),
-        "of_tokens": np.bincount(row_numbers(bounds), scores, len(texts)).astype(np.float64),
-        "rare": as_lists(hashes[rare].view(np.int64), np.searchsorted(rare, bounds)),
-    }
-    return pa.record_batch(columns).to_struct_array()
+    vocabulary, weights = model.value
+    for batch in text_slices(batches):
+        words = Words(batch["text"])
+        hashes, bounds = words.hashes(), words.bounds
+        tokens = vocabulary.tokens(hashes)
+        scores = network.log_probabilities(weights, network.windows(tokens, bounds)).astype(np.float64)
+        rare = np.flatnonzero(tokens >= len(vocabulary.frequent))
+        scores[rare] -= np.log(vocabulary.token_counts[tokens[rare]] + UNSEEN_COUNT)
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_tokens": np.diff(bounds),
+            "of_tokens": np.bincount(row_numbers(bounds), scores, len(batch)).astype(np.float64),
+            "rare": as_lists(hashes[rare].view(np.int64), np.searchsorted(rare, bounds)),
+        }
+        yield pa.record_batch(columns)
 
 
 def _token_type(token_count: int) -> np.dtype:
@@ -120,13 +125,12 @@ def train_masked_model(
     Without any words, all tokens are equally likely.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text())
-    with lean_scratch(spark):
+    with lean_scratch(spark), short_reads(spark):
         counts, is_frequent = _count_words(texts), F.col("count") >= training.min_count
         frequent, rare = counts.where(is_frequent).toArrow(), counts.where(~is_frequent)
         network = network.grown_to(ceil(frequent.num_rows / (1 - SHARED_TOKEN_SHARE)))
         vocabulary = _vocabulary(frequent, rare, network.token_count)
-        as_tokens = apply_to_texts(vocabulary.encode, "binary", F.col("text"))
-        encoded = materialize(texts.select(as_tokens.alias("text")), "encoded-texts")
+        encoded = _encode_texts(texts, vocabulary)
 
         weights = network.initial_weights(vocabulary.token_counts, training.seed)
         # Each copy sends all its weights, so there are no more of them than can run at once.
@@ -161,6 +165,18 @@ def _vocabulary(frequent: pa.Table, rare: DataFrame, token_count: int) -> Vocabu
     return Vocabulary(HashIndex(frequent["word"].to_numpy().view(np.uint64)), token_counts)
 
 
+def _encode_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            yield pa.record_batch({"text": shared.value.encode(batch["text"])})
+
+    encoded = materialize(map_batches(texts, encode, "text binary"), "encoded-texts")
+    shared.destroy()
+    return encoded
+
+
 def _pass_numbers(bounds: np.ndarray, training: Training) -> np.ndarray:
     """The pass that masks each word. It depends on the word's own text only, however texts are cut into batches."""
     rows = row_numbers(bounds)

@@ -2,16 +2,20 @@
 
 import math
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from random import Random
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm.pseudo_likelihood import Training, train_masked_model
 from tallyhouse.llm.window_network import WindowNetwork
 from tallyhouse.llm.words import Words
+from tallyhouse.session import build_session
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, odd_documents
 
@@ -151,3 +155,21 @@ def test_a_training_step_takes_less_than_three_times_the_memory_of_its_logits():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 3 * len(windows) * network.depth * network.side * 4
+
+
+def scores_in_a_small_heap(path):
+    settings = {"spark.master": "local[1]", "spark.driver.memory": "480m", "spark.sql.shuffle.partitions": "1"}
+    with build_session(settings=settings | {"spark.checkpoint.dir": str(path.parent / "scratch")}) as spark:
+        docs = spark.read.parquet(str(path))
+        return rows_of(train_masked_model(docs, SMALL).score(docs))
+
+
+def test_long_texts_of_one_file_need_not_fit_the_heap_together(tmp_path):
+    # Made-up texts, 270 MB in all. They are mostly blanks, so that the network has little to do.
+    texts = [f"page {number}".ljust(1 << 16) + "end" for number in range(4_096)]
+    path = tmp_path / "documents.parquet"
+    pq.write_table(pa.table({"doc_id": range(4_096), "text": texts}), path, use_dictionary=False, write_batch_size=16)
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        scores = process.submit(scores_in_a_small_heap, path).result()
+    assert [row[:2] for row in scores] == [(number, 3) for number in range(4_096)]
+    assert all(-math.inf < total < 0 for _, _, total, _ in scores)
