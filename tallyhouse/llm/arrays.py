@@ -34,3 +34,9 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in non-null lists, and their bounds."""
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
+
+
+def put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, but with each row copied as one item, which is several times as fast for short rows."""
+    whole_row = f"V{table.shape[1] * table.itemsize}"
+    table.view(whole_row).put(rows, np.ascontiguousarray(values, table.dtype).view(whole_row))

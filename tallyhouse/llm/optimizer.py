@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from tallyhouse.llm.arrays import put_rows
+
 MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.99
 
@@ -30,11 +32,16 @@ class RowRmsProp:
 
     def __init__(self, table: np.ndarray, rate: float):
         self._table, self._rate = table, rate
-        self._square, self._mass = np.zeros((2, len(table)), table.dtype)
+        self._moments = np.zeros((len(table), 2), table.dtype)
 
     def step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
         """``rows`` are distinct, and ``gradient`` has a row for each of them."""
-        mean_square = np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-        self._square[rows] = square = SQUARE_DECAY * self._square[rows] + mean_square + 1e-16
-        self._mass[rows] = mass = SQUARE_DECAY * self._mass[rows] + 1
-        self._table[rows] = self._table.take(rows, axis=0) - gradient * (self._rate * np.sqrt(mass / square))[:, None]
+        moments, weights = SQUARE_DECAY * self._moments.take(rows, axis=0), self._table.take(rows, axis=0)
+        (square, mass), width = moments.T, gradient.shape[1]
+        square += np.square(gradient) @ np.full(width, 1 / width, gradient.dtype)
+        square += 1e-16
+        mass += 1
+        moves = (self._rate * np.sqrt(mass / square)).repeat(width).reshape(gradient.shape)
+        weights -= np.multiply(moves, gradient, out=moves)
+        put_rows(self._moments, rows, moments)
+        put_rows(self._table, rows, weights)

@@ -31,6 +31,8 @@ SHARED_TOKEN_SHARE = 1 / 8
 # Averaging copies that have each seen few words learns less than one copy that has seen them all.
 WORDS_PER_COPY = 1_000_000
 WEIGHT_BLOCK = 1 << 14
+# So many words are dealt to their passes at once, which keeps the hashing within the processor's cache.
+DRAW_BLOCK = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,32 @@ class Vocabulary:
         tokens[rare] = len(self.frequent) + hashes[rare].view(np.int64) % (len(self.token_counts) - len(self.frequent))
         return tokens.astype(_token_type(len(self.token_counts)))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        return as_binaries(self.tokens(words.hashes()), words.bounds)
+    def encode(self, batches: Batches) -> Batches:
+        """The same rows with each ``text`` as its tokens, and the hashes of its ``rare`` words in a last column."""
+        for batch in text_slices(batches):
+            words = Words(batch["text"])
+            hashes = words.hashes()
+            tokens = self.tokens(hashes)
+            rare = np.flatnonzero(tokens >= len(self.frequent))
+            columns = dict(zip(batch.column_names, batch.columns))
+            columns["text"] = as_binaries(tokens, words.bounds)
+            columns["rare"] = as_lists(hashes[rare].view(np.int64), np.searchsorted(rare, words.bounds))
+            yield pa.record_batch(columns)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A shared token's probability is divided among its ``rare_words`` by their counts, which stay in a table."""
+    """A shared token's probability is divided among its ``rare_words`` by their counts, which stay in a table.
+
+    The training ``corpus`` is kept ``encoded``, so that scoring it need not read and split its texts again.
+    """
 
     vocabulary: Vocabulary
     rare_words: DataFrame
     network: WindowNetwork
     weights: np.ndarray
+    corpus: DataFrame
+    encoded: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``, from all its words.
@@ -80,10 +95,13 @@ class MaskedModel:
         A text without words, null or empty, has the log-likelihood 0 and a null perplexity. A word that the training
         corpus lacks counts as seen ``UNSEEN_COUNT`` times. The network runs at once, into a scratch table.
         """
-        spark, texts = docs.sparkSession, docs.select(doc_id(), whole_text())
+        if docs is self.corpus:
+            texts, score_batches = self.encoded.withColumn("doc_id", doc_id()), _score_tokens
+        else:
+            texts, score_batches = docs.select(doc_id(), whole_text()), _score_texts
+        spark, schema = docs.sparkSession, "doc_id long, n_tokens long, of_tokens double, rare array<long>"
         model = spark.sparkContext.broadcast((self.vocabulary, self.weights))
-        score_tokens = partial(_score_tokens, self.network, model)
-        scores = map_batches(texts, score_tokens, "doc_id long, n_tokens long, of_tokens double, rare array<long>")
+        scores = map_batches(texts, partial(score_batches, self.network, model), schema)
         with lean_scratch(spark), short_reads(spark):
             rows = materialize(scores.withColumn("row", F.monotonically_increasing_id()), "token-scores")
 
@@ -94,13 +112,16 @@ class MaskedModel:
         return summed.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
+def _score_texts(network: WindowNetwork, model: Broadcast, batches: Batches) -> Batches:
+    vocabulary, _ = model.value
+    return _score_tokens(network, model, vocabulary.encode(batches))
+
+
 def _score_tokens(network: WindowNetwork, model: Broadcast, batches: Batches) -> Batches:
-    """Each text's ``rare`` words, and its log-likelihood but for the logarithms of their counts."""
+    """Each encoded text's ``rare`` words, and its log-likelihood but for the logarithms of their counts."""
     vocabulary, weights = model.value
     for batch in text_slices(batches):
-        words = Words(batch["text"])
-        hashes, bounds = words.hashes(), words.bounds
-        tokens = vocabulary.tokens(hashes)
+        tokens, bounds = _stored_tokens(batch["text"], network.token_count)
         scores = network.log_probabilities(weights, network.windows(tokens, bounds)).astype(np.float64)
         rare = np.flatnonzero(tokens >= len(vocabulary.frequent))
         scores[rare] -= np.log(vocabulary.token_counts[tokens[rare]] + UNSEEN_COUNT)
@@ -108,7 +129,7 @@ def _score_tokens(network: WindowNetwork, model: Broadcast, batches: Batches) ->
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),
             "of_tokens": np.bincount(row_numbers(bounds), scores, len(batch)).astype(np.float64),
-            "rare": as_lists(hashes[rare].view(np.int64), np.searchsorted(rare, bounds)),
+            "rare": batch["rare"],
         }
         yield pa.record_batch(columns)
 
@@ -117,6 +138,13 @@ def _token_type(token_count: int) -> np.dtype:
     return np.min_scalar_type(token_count - 1).newbyteorder("<")
 
 
+def _stored_tokens(encoded: pa.Array, token_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of ``encoded`` texts, and their bounds."""
+    data, byte_bounds = text_bytes(encoded)
+    tokens = data.view(_token_type(token_count))
+    return tokens, byte_bounds // tokens.itemsize
+
+
 def train_masked_model(
     docs: DataFrame, network: WindowNetwork = WindowNetwork(), training: Training = Training()
 ) -> MaskedModel:
@@ -130,7 +158,7 @@ def train_masked_model(
         frequent, rare = counts.where(is_frequent).toArrow(), counts.where(~is_frequent)
         network = network.grown_to(ceil(frequent.num_rows / (1 - SHARED_TOKEN_SHARE)))
         vocabulary = _vocabulary(frequent, rare, network.token_count)
-        encoded = _encode_texts(texts, vocabulary)
+        encoded = _encode_texts(docs, vocabulary)
 
         weights = network.initial_weights(vocabulary.token_counts, training.seed)
         # Each copy sends all its weights, so there are no more of them than can run at once.
@@ -138,10 +166,11 @@ def train_masked_model(
         for number in range(training.passes if copies else 0):
             start = spark.sparkContext.broadcast(weights)
             train_copy = partial(_train_copy, network, start, training, number)
-            changes = map_batches(encoded.coalesce(copies), train_copy, "first long, masked long, change binary")
+            shares = encoded.select("text").coalesce(copies)
+            changes = map_batches(shares, train_copy, "first long, masked long, change binary")
             _add_mean_change(weights, changes)
             start.destroy()
-    return MaskedModel(vocabulary, rare, network, weights)
+    return MaskedModel(vocabulary, rare, network, weights, docs, encoded)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -165,24 +194,28 @@ def _vocabulary(frequent: pa.Table, rare: DataFrame, token_count: int) -> Vocabu
     return Vocabulary(HashIndex(frequent["word"].to_numpy().view(np.uint64)), token_counts)
 
 
-def _encode_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            yield pa.record_batch({"text": shared.value.encode(batch["text"])})
-
-    encoded = materialize(map_batches(texts, encode, "text binary"), "encoded-texts")
+def _encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store the encoded texts, with the ``doc_id`` if there is one. Only scoring needs it."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    texts = docs.select(docs.colRegex("`doc_id`"), whole_text())
+    ids = [f"doc_id {kind}" for _, kind in texts.dtypes[:-1]]
+    schema = ", ".join([*ids, "text binary", "rare array<long>"])
+    encoded = materialize(map_batches(texts, lambda batches: shared.value.encode(batches), schema), "encoded-texts")
     shared.destroy()
     return encoded
 
 
-def _pass_numbers(bounds: np.ndarray, training: Training) -> np.ndarray:
-    """The pass that masks each word. It depends on the word's own text only, however texts are cut into batches."""
-    rows = row_numbers(bounds)
-    offsets = scramble((np.diff(bounds) + training.seed).astype(np.uint64))
-    places = (np.arange(len(rows)) - bounds[rows]).astype(np.uint64)
-    return scramble(offsets[rows] + places) % training.passes
+def _masked_in_pass(bounds: np.ndarray, training: Training, number: int) -> np.ndarray:
+    """The words that a pass masks. That depends on a word's own text only, however texts are cut into batches."""
+    lengths = np.diff(bounds)
+    offsets = scramble((lengths + training.seed).astype(np.uint64)) - bounds[:-1].astype(np.uint64)
+    offsets, masked = offsets.repeat(lengths), np.empty(bounds[-1], bool)
+    for first in range(0, len(masked), DRAW_BLOCK):
+        last = min(first + DRAW_BLOCK, len(masked))
+        draws = scramble(offsets[first:last] + np.arange(first, last, dtype=np.uint64))
+        # numpy divides far faster than it takes remainders.
+        masked[first:last] = draws - draws // training.passes * training.passes == number
+    return np.flatnonzero(masked)
 
 
 def _train_copy(network: WindowNetwork, start: Broadcast, training: Training, number: int, batches: Batches) -> Batches:
@@ -193,10 +226,8 @@ def _train_copy(network: WindowNetwork, start: Broadcast, training: Training, nu
     dense = {name: Adam(getattr(layers, name), rate) for name in ("to_hidden", "to_digit")}
     sparse = {name: RowRmsProp(layer, rate) for name, layer in layers._asdict().items() if name not in dense}
     for batch in text_slices(batches, 2 << 20):
-        data, byte_bounds = text_bytes(batch["text"])
-        tokens = data.view(_token_type(network.token_count))
-        bounds = byte_bounds // tokens.itemsize
-        targets = random.permutation(np.flatnonzero(_pass_numbers(bounds, training) == number))
+        tokens, bounds = _stored_tokens(batch["text"], network.token_count)
+        targets = random.permutation(_masked_in_pass(bounds, training, number))
         windows = network.windows(tokens, bounds, targets)
         for first in range(0, len(windows), training.batch_size):
             rows, slopes = network.sparse_gradient(layers, windows[first : first + training.batch_size])

@@ -8,21 +8,27 @@ prediction's cost grows only with the logarithm of its size. Their product is a
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cache, cached_property
 from itertools import count
-from math import prod
+from math import gcd, prod
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.arrays import row_numbers
+from tallyhouse.llm.arrays import put_rows, row_numbers
 
 # What has never been seen counts as this many occurrences.
 UNSEEN_COUNT = 0.1
 # While a row's exponentials add up to something in this range, 32-bit arithmetic on them needs no shift.
 SAFE_TOTALS = (1e-15, 1e25)
-RUN_LENGTH = 16
+# While a prefix adds at most this to a hidden unit, tanh is 1 or -1 wherever the unit's exponential is out of range.
+SAFE_OFFSET = 30
+# Groups of rows are padded to the next of these sizes, so that all groups of one size are added up at once.
+GROUP_SIZES = (4, 16, 64)
 # BLAS multiplies matrices of so few rows in place, without first copying them into a layout of its own.
-PRODUCT_ROWS = 64
+PRODUCT_ROWS = 256
+# numpy broadcasts a block of so many equal rows far faster than a single short row.
+SPREAD_ROWS = 256
 
 
 class Layers(NamedTuple):
@@ -43,6 +49,9 @@ class _Softmax(NamedTuple):
     totals: np.ndarray
     chosen_logits: np.ndarray
 
+    def log_probabilities(self) -> np.ndarray:
+        return self.chosen_logits - np.log(self.totals)
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -103,7 +112,9 @@ class WindowNetwork:
         places = np.arange(len(tokens)) + (row_numbers(bounds) + 1) * self.reach
         padded = np.full(len(tokens) + len(bounds) * self.reach, self.token_count, np.int32)
         padded[places] = tokens
-        return padded[places[targets, None] + [0, *range(-self.reach, 0), *range(1, self.reach + 1)]]
+        firsts = places[targets] - self.reach
+        shifts = [self.reach, *range(self.reach), *range(self.reach + 1, 2 * self.reach + 1)]
+        return np.stack([padded[shift:].take(firsts) for shift in shifts], axis=1)
 
     def _path(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each digit in turn, the tokens' prefixes before it and their values of it."""
@@ -113,45 +124,36 @@ class WindowNetwork:
             yield first_prefix + before, through - before * self.side
             first_prefix, before = first_prefix + self.side**level, through
 
-    def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, batch_size: int = 1_024) -> np.ndarray:
+    def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, batch_size: int = 4_096) -> np.ndarray:
         """The natural logarithm of each predicted token's probability, given its neighbours."""
         layers, results = self.layers(weights), np.zeros(len(windows), weights.dtype)
+        # In the order of their tokens, the windows of most batches have a prefix in common.
+        tokens, places = _sorted_with_places(windows[:, 0])
+        windows, path = windows.take(places, axis=0), list(self._path(tokens))
         for first in range(0, len(windows), batch_size):
-            batch = windows[first : first + batch_size]
-            hidden = _product(_joined_neighbours(layers, batch), layers.to_hidden)
-            for level, (prefixes, digits) in enumerate(self._path(batch[:, 0])):
-                softmax = _softmax(layers, level, hidden, prefixes, digits)
-                results[first : first + batch_size] += softmax.chosen_logits - np.log(softmax.totals)
+            batch, scores = slice(first, first + batch_size), 0
+            hidden = _Hidden(_joined_neighbours(layers, windows[batch]), layers.to_hidden)
+            for level, (prefixes, digits) in enumerate(path):
+                scores += _softmax(layers, level, hidden, _Groups(prefixes[batch]), digits[batch]).log_probabilities()
+            results[places[batch]] = scores
         return results
 
     def sparse_gradient(self, layers: Layers, windows: np.ndarray) -> tuple[Layers, Layers]:
         """The rows of each layer that the windows use, and the ``gradient`` in those rows. Elsewhere it is zero."""
         # In the order of their tokens, the windows are also in the order of each prefix.
-        windows = windows.take(_sorted_with_places(windows[:, 0])[1], axis=0)
+        tokens, places = _sorted_with_places(windows[:, 0])
+        windows = windows.take(places, axis=0)
         joined = _joined_neighbours(layers, windows)
-        hidden = _product(joined, layers.to_hidden)
-        hidden_error, by_level = np.zeros_like(hidden), []
-        for level, (prefixes, digits) in enumerate(self._path(windows[:, 0])):
-            states, errors, totals, _ = _softmax(layers, level, hidden, prefixes, digits)
-            errors.ravel()[_cells(errors, digits)] -= totals
-            # The errors are the widest array, so their rows' scales are applied to what they are multiplied with.
-            scales = 1 / (len(windows) * totals)
-            state_scales = scales.repeat(self.hidden_size).reshape(states.shape)
-            scaled_states = states * state_scales
-            to_digit = _outer_sum(scaled_states, errors)
-            state_errors = _product(errors, layers.to_digit[level].T)
-            groups = _Groups(prefixes)
-            digit_bias = groups.sums(errors, scales)
-            state_scales -= np.multiply(states, scaled_states, out=states)
-            state_errors *= state_scales
-            hidden_error += state_errors
-            by_level.append((groups.keys, to_digit[None], groups.sums(state_errors), digit_bias))
-
+        hidden = _Hidden(joined, layers.to_hidden)
+        hidden_error = np.zeros((len(windows), self.hidden_size), joined.dtype)
+        by_level = [
+            _digit_slopes(layers, level, hidden, _Groups(prefixes), digits, hidden_error)
+            for level, (prefixes, digits) in enumerate(self._path(tokens))
+        ]
         prefixes, *digit_slopes = map(np.concatenate, zip(*by_level))
-        tokens, places = _sorted_with_places(windows[:, 1:].ravel())
-        neighbours, errors = _Groups(tokens), _product(hidden_error, layers.to_hidden.T).reshape(len(tokens), -1)
+        neighbours = _Groups(*_sorted_with_places(windows[:, 1:].ravel()))
+        embeddings = neighbours.sums(_product(hidden_error, layers.to_hidden.T).reshape(-1, self.embedding_size))
         rows = Layers(neighbours.keys, np.arange(len(layers.to_hidden)), np.arange(self.depth), prefixes, prefixes)
-        embeddings = neighbours.sums(errors.take(places, axis=0))
         return rows, Layers(embeddings, _outer_sum(joined, hidden_error), *digit_slopes)
 
     def gradient(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -188,14 +190,101 @@ def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.arange(0, table.size, table.shape[1]) + columns
 
 
-def _softmax(layers: Layers, level: int, hidden: np.ndarray, prefixes: np.ndarray, digits: np.ndarray) -> _Softmax:
+def _sorted_with_places(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens)))
+    return packed >> 32, packed & 0xFFFFFFFF
+
+
+class _Groups:
+    """The rows that share one of some sorted keys. ``keys`` are the distinct ones.
+
+    The rows lie in the order of the keys, unless ``places`` tells the row of each.
+    """
+
+    def __init__(self, sorted_keys: np.ndarray, places: np.ndarray | None = None):
+        bounds = np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1], [True]]).nonzero()[0]
+        self._starts, self._sizes, self._places = bounds[:-1], bounds[1:] - bounds[:-1], places
+        self.keys = sorted_keys[self._starts]
+
+    def spread(self, rows: np.ndarray) -> np.ndarray:
+        """Each key's row once for each of its members, end to end. A lone key gives only a block to broadcast."""
+        repeats = gcd(self._sizes[0], SPREAD_ROWS) if len(self.keys) == 1 else self._sizes
+        return rows.repeat(repeats, axis=0).ravel()
+
+    def _rows(self, members: np.ndarray) -> np.ndarray:
+        return members if self._places is None else self._places.take(members)
+
+    @cached_property
+    def _by_size(self) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], list[tuple[int, slice]]]:
+        """For each of the ``GROUP_SIZES`` its groups, their rows and which are not padding; then the larger groups."""
+        padded, larger = [], (self._sizes > 1).nonzero()[0]
+        for size in GROUP_SIZES:
+            fits = self._sizes[larger] <= size
+            groups, larger = larger[fits], larger[~fits]
+            ranks, real = (table.take(self._sizes[groups], axis=0) for table in _padding(size))
+            ranks += self._starts[groups].repeat(size).reshape(ranks.shape)
+            padded.append((groups, self._rows(ranks), real))
+        extents = zip(larger.tolist(), self._starts[larger].tolist(), self._sizes[larger].tolist())
+        return padded, [(group, slice(start, start + size)) for group, start, size in extents]
+
+    def sums(self, rows: np.ndarray, scales: np.ndarray | None = None) -> np.ndarray:
+        """For each key the sum of its ``rows``, each times its scale."""
+        factors = np.ones(len(rows), rows.dtype) if scales is None else scales
+        if len(self.keys) == 1:
+            return (factors @ rows)[None]
+        firsts, (padded, large) = self._rows(self._starts), self._by_size
+        sums = rows.take(firsts, axis=0)
+        if scales is not None:
+            sums *= scales[firsts][:, None]
+        for groups, members, real in padded:
+            shares = real if scales is None else real * scales.take(members)
+            put_rows(sums, groups, shares[:, None] @ rows.take(members, axis=0))
+        for group, members in large:
+            if self._places is None:
+                np.dot(factors[members], rows[members], out=sums[group])
+            else:
+                np.dot(factors[self._places[members]], rows.take(self._places[members], axis=0), out=sums[group])
+        return sums
+
+
+@cache
+def _padding(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each number of members up to ``size``, their ranks and as many ones, both padded with zeros."""
+    real = np.tri(size + 1, size, -1, bool)
+    return real * np.arange(size), real.astype(np.float32)
+
+
+class _Hidden:
+    """The hidden layer's inputs from the ``joined`` neighbours, to which each digit's prefix adds an offset.
+
+    As tanh(x + y) = 2 exp(2y) / (exp(2y) + exp(-2x)) - 1, one exponential of the inputs serves all digits.
+    """
+
+    def __init__(self, joined: np.ndarray, to_hidden: np.ndarray):
+        self._joined, self._to_hidden, self._decays = joined, to_hidden, _product(joined, -2 * to_hidden)
+        with np.errstate(over="ignore"):
+            np.exp(self._decays, out=self._decays)
+
+    def states(self, offsets: np.ndarray, prefixes: _Groups) -> np.ndarray:
+        if np.abs(offsets).max() > SAFE_OFFSET:
+            inputs, offsets = _product(self._joined, self._to_hidden), prefixes.spread(offsets)
+            return np.tanh(inputs.reshape(-1, len(offsets)) + offsets).reshape(inputs.shape)
+        growths = prefixes.spread(np.exp(2 * offsets))
+        states = self._decays.reshape(-1, len(growths)) + growths
+        growths *= 2
+        np.divide(growths, states, out=states)
+        states -= 1
+        return states.reshape(self._decays.shape)
+
+
+def _softmax(layers: Layers, level: int, hidden: _Hidden, prefixes: _Groups, digits: np.ndarray) -> _Softmax:
     """Subtracting each row's largest logit costs as much as the rest, so it is done only if a total is unsafe."""
-    states = layers.prefix_to_hidden.take(prefixes, axis=0)
-    states += hidden
-    np.tanh(states, out=states)
+    states = hidden.states(layers.prefix_to_hidden.take(prefixes.keys, axis=0), prefixes)
+    biases = prefixes.spread(layers.digit_bias.take(prefixes.keys, axis=0))
     for shifted in (False, True):
         logits = _product(states, layers.to_digit[level])
-        logits += layers.digit_bias.take(prefixes, axis=0) if level else layers.digit_bias[0]
+        blocks = logits.reshape(-1, len(biases))
+        blocks += biases
         if shifted:
             logits -= logits.max(axis=1, keepdims=True)
         chosen = logits.take(_cells(logits, digits))
@@ -207,41 +296,20 @@ def _softmax(layers: Layers, level: int, hidden: np.ndarray, prefixes: np.ndarra
     return _Softmax(states, odds, totals, chosen)
 
 
-def _sorted_with_places(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens)))
-    return packed >> 32, packed & 0xFFFFFFFF
-
-
-class _Groups:
-    """Adds up the rows that share one of some sorted keys. ``keys`` are the distinct ones.
-
-    The first key, that of the most frequent tokens, takes one product. Each further run of ``RUN_LENGTH`` rows takes a
-    small one, which leaves the slow ``np.add.at`` only the groups that continue from one run into the next.
-    """
-
-    def __init__(self, sorted_keys: np.ndarray):
-        self._leading = sorted_keys.searchsorted(sorted_keys[0], "right")
-        rest = sorted_keys[self._leading :]
-        places, opens = np.arange(len(rest)), rest != sorted_keys[self._leading - 1 : -1]
-        self._firsts, self._continued = np.flatnonzero(opens), np.flatnonzero(~opens[::RUN_LENGTH]) * RUN_LENGTH
-        self._owners = self._firsts.searchsorted(self._continued)
-        self.keys = np.concatenate([sorted_keys[:1], rest[self._firsts]])
-        opens[::RUN_LENGTH] = True
-        self._cells = np.maximum.accumulate(places * opens) * RUN_LENGTH + (places & RUN_LENGTH - 1)
-
-    def sums(self, rows: np.ndarray, scales: np.ndarray | float = 1) -> np.ndarray:
-        """For each key the sum of its ``rows``, each times its scale."""
-        scales, width = np.full(len(rows), scales, rows.dtype), rows.shape[1]
-        sums = np.empty((len(self.keys), width), rows.dtype)
-        sums[0], rest = scales[: self._leading] @ rows[: self._leading], rows[self._leading :]
-        if not len(rest):
-            return sums
-        factors, parts = np.zeros((len(rest), RUN_LENGTH), rows.dtype), np.empty_like(rest)
-        factors.ravel()[self._cells] = scales[self._leading :]
-        np.matmul(_stacked(factors, RUN_LENGTH), _stacked(rest, RUN_LENGTH), out=_stacked(parts, RUN_LENGTH))
-        if left_over := len(rest) % RUN_LENGTH:
-            parts[-left_over:] = factors[-left_over:, :left_over] @ rest[-left_over:]
-        parts.take(self._firsts, axis=0, out=sums[1:], mode="clip")
-        cells = self._owners[:, None] * width + np.arange(width)
-        np.add.at(sums.ravel(), cells.ravel(), parts.take(self._continued, axis=0).ravel())
-        return sums
+def _digit_slopes(
+    layers: Layers, level: int, hidden: _Hidden, prefixes: _Groups, digits: np.ndarray, hidden_error: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """One digit's distinct prefixes and its gradient in the last three layers. Adds its part to ``hidden_error``."""
+    states, errors, totals, _ = _softmax(layers, level, hidden, prefixes, digits)
+    errors.ravel()[_cells(errors, digits)] -= totals
+    # The errors are the widest array, so their rows' scales are applied to what they are multiplied with.
+    scales = 1 / (len(totals) * totals)
+    digit_bias = prefixes.sums(errors, scales)
+    state_errors = _product(errors, layers.to_digit[level].T)
+    state_scales = scales.repeat(states.shape[1]).reshape(states.shape)
+    scaled_states = states * state_scales
+    state_scales -= np.multiply(states, scaled_states, out=states)
+    state_errors *= state_scales
+    hidden_error += state_errors
+    prefix_to_hidden = prefixes.sums(state_errors)
+    return prefixes.keys, _outer_sum(errors, scaled_states).T[None], prefix_to_hidden, digit_bias

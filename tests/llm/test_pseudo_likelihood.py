@@ -157,6 +157,80 @@ def test_a_training_step_takes_less_than_three_times_the_memory_of_its_logits():
     assert peak < 3 * len(windows) * network.depth * network.side * 4
 
 
+def plain_log_probability(network, weights, window):
+    layers, total, prefix = network.layers(weights), 0, 0
+    hidden = layers.embeddings[window[1:]].ravel() @ layers.to_hidden
+    for level, digit in enumerate(np.unravel_index(window[0], [network.side] * network.depth)):
+        logits = np.tanh(hidden + layers.prefix_to_hidden[prefix]) @ layers.to_digit[level] + layers.digit_bias[prefix]
+        total += logits[digit] - np.logaddexp.reduce(logits)
+        prefix = prefix * network.side + digit + 1
+    return total
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("input_scale, offset_scale", [(1, 1), (100, 1), (10, 10), (30, 100)])
+def test_scores_follow_the_plain_formula_however_saturated_the_hidden_layer(weights, input_scale, offset_scale):
+    SMALL.layers(weights).to_hidden[:] *= input_scale
+    SMALL.layers(weights).prefix_to_hidden[:] *= offset_scale
+    windows = np.random.default_rng(8).integers(16, size=(512, 5))
+    expected = [plain_log_probability(SMALL, weights, window) for window in windows]
+    assert SMALL.log_probabilities(weights.astype(np.float32), windows) == pytest.approx(expected, abs=1e-4)
+
+
+def test_gradients_add_up_over_tokens_of_every_frequency():
+    network, random = SMALL.grown_to(200), np.random.default_rng(9)
+    weights = random.normal(size=len(network.initial_weights(np.ones(network.token_count), 0)))
+    tokens = np.arange(0, 240, 20).repeat([1, 2, 65, 3, 4, 5, 16, 17, 1, 64, 331, 3])
+    windows = np.stack([random.permutation(tokens) for _ in range(5)], axis=1)
+    windows[:50, 1] = np.arange(50)
+    slopes = [network.gradient(weights, window[None]) for window in windows]
+    assert network.gradient(weights, windows) == pytest.approx(np.mean(slopes, axis=0))
+
+
+def test_all_digits_of_a_window_share_one_activation_of_the_hidden_layer(monkeypatch):
+    network, sizes = WindowNetwork(side=4, depth=3), []
+    weights = network.initial_weights(np.ones(network.token_count), 0)
+    windows = np.random.default_rng(10).integers(network.token_count, size=(2_048, 5))
+
+    def counted(function):
+        def call(values, **options):
+            sizes.append(values.size)
+            return function(values, **options)
+
+        return call
+
+    for name in ("exp", "tanh"):
+        monkeypatch.setattr(np, name, counted(getattr(np, name)))
+    for compute in (network.log_probabilities, network.gradient):
+        sizes.clear()
+        compute(weights, windows)
+        assert sum(sizes) // len(windows) == network.hidden_size + network.depth * network.side
+
+
+def test_the_training_corpus_is_scored_without_reading_its_texts_again(spark):
+    rows_read, docs = spark.sparkContext.accumulator(0), documents(spark, odd_documents())
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    corpus = docs.mapInArrow(counted, docs.schema)
+    model = train_masked_model(corpus, WindowNetwork(side=8), Training(passes=1))
+    read_for_training = rows_read.value
+    scores = rows_of(model.score(corpus))
+    assert rows_read.value == read_for_training > 0
+    assert scores == [pytest.approx(row) for row in rows_of(model.score(docs))]
+
+
+def test_training_needs_no_ids_and_scoring_reads_them_as_numbers(spark):
+    docs = spark.createDataFrame([("7", "a few words")], "doc_id string, text string")
+    without_ids = train_masked_model(docs.drop("doc_id"), SMALL, Training(passes=1))
+    scores = rows_of(train_masked_model(docs, SMALL, Training(passes=1)).score(docs))
+    assert [row[:2] for row in scores] == [(7, 3)]
+    assert scores == rows_of(without_ids.score(docs))
+
+
 def scores_in_a_small_heap(path):
     settings = {"spark.master": "local[1]", "spark.driver.memory": "480m", "spark.sql.shuffle.partitions": "1"}
     with build_session(settings=settings | {"spark.checkpoint.dir": str(path.parent / "scratch")}) as spark:
